@@ -1,0 +1,33 @@
+"""Solve one diagonal block of a sparse linear system: the preconditioner of the distributed solver."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+RELATIVE_ERROR = 1e-13
+MOST_STEPS = 100_000
+
+
+def solve_block(equations: pa.Table, couplings: pa.Table, symmetric: bool) -> pa.Table:
+    """Add to `equations` the `correction` that removes their `residual` while other blocks stand still.
+
+    Uses conjugate gradients on a symmetric block and Jacobi steps on any other.
+    """
+    equations = equations.sort_by("slot")
+    slots, diagonal, residual = (equations[name].to_numpy() for name in ("slot", "diagonal", "residual"))
+    own, other = (np.searchsorted(slots, couplings[name].to_numpy()) for name in ("own_slot", "other_slot"))
+    weight = couplings["weight"].to_numpy()
+
+    correction, direction = np.zeros(len(slots)), residual / diagonal
+    error = np.sum(residual * direction)
+    small_enough = error * RELATIVE_ERROR**2
+    for _ in range(MOST_STEPS):
+        if error <= small_enough:
+            return equations.append_column("correction", pa.array(correction))
+        image = diagonal * direction - np.bincount(own, weight * direction[other], len(slots))
+        step = error / np.sum(direction * image) if symmetric else 1.0
+        correction, residual = correction + step * direction, residual - step * image
+        previous_error, error = error, np.sum(residual**2 / diagonal)
+        direction = residual / diagonal + (error / previous_error if symmetric else 0.0) * direction
+    raise ArithmeticError(f"A block of {len(slots)} equations did not converge; is it diagonally dominant?")

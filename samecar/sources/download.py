@@ -1,0 +1,38 @@
+"""Open the tables of an ingested download, whose columns are camelCase and typed by their values."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from samecar.functions.numbers import whole_number
+from samecar.sources.tables import load_table
+
+# The download's column names and ours, for the columns that a ranking needs.
+COLUMNS = {
+    "results": {"raceId": "race_id", "driverId": "driver_id", "constructorId": "constructor_id", "laps": "laps"},
+    "lap_times": {"raceId": "race_id", "driverId": "driver_id", "lap": "lap", "milliseconds": "milliseconds"},
+    "races": {"raceId": "race_id", "seriesId": "series_id", "year": "season"},
+    "drivers": {"driverId": "driver_id", "driverRef": "driver_ref"},
+}
+
+# The fields of a results file, in order.
+RESULTS_SCHEMA = """
+    result_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, car_number int, grid int,
+    finish_position int, position_text string, position_order int, points double, laps int, time_text string,
+    milliseconds bigint, fastest_lap int, fastest_lap_time string, status_id bigint
+"""
+
+
+def load_downloaded(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Open one of `COLUMNS` under our names. An id, count or duration that is no whole number becomes null."""
+    table = load_table(spark, root, name)
+    if missing := [column for column in COLUMNS[name] if column not in table.columns]:
+        raise ValueError(f"Table '{name}' lacks the columns {', '.join(missing)}")
+
+    def converted(column: str):
+        if column == "driverRef":
+            return F.col(column).cast("string")
+        return whole_number(column, table.schema[column].dataType)
+
+    return table.select(*(converted(theirs).alias(ours) for theirs, ours in COLUMNS[name].items()))
