@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from samecar.models import scorecard
 from samecar.operators.deltas import PAIR
+from samecar.operators.laps import clean_lap_gaps
 from samecar.operators.ordered import running_totals
+from samecar.operators.pairing import with_mirrors
 from samecar.operators.trials import DEFAULT_SEED
-from samecar.plans import inputs
 from samecar.runtime import materialize, materialize_counted, task_count
+from samecar.sources.tables import load_tables
 
 BEST_CIRCUITS = 5
 TRAITS = 3
 SWEEPS = 8
 PENALTY = 0.1
-# Seconds per lap. A larger gap is a pit stop or a stoppage, not pace.
+# Seconds per lap. A larger gap between teammates is a damaged car, not a circuit.
 LARGEST_GAP = 2.0
-HELD_OUT_SHARE = 0.1
+HELD_OUT_PERCENT = 10
 LEAST_CELLS_PER_BLOCK = 25_000
 MOST_CELLS_PER_BLOCK = 5_000_000
 
@@ -29,62 +31,74 @@ def circuit_affinity_model(
 ) -> DataFrame:
     """Name the `best` circuits for every compared driver, visited or not, by matrix factorisation.
 
-    `predicted_gap_ms` is how the driver's gap per lap to a teammate there should differ from the pair's usual
-    one; negative suits the driver. `observed_gap_ms` is null for a circuit never visited. The error on
-    held-out cells is stored beside that of predicting no affinity, as the table `circuit_affinity_scorecard`.
+    `predicted_gap_ms` is how the driver's clean-lap gap to a teammate there should differ from the pair's
+    usual one; negative suits the driver. `observed_gap_ms` is null for a circuit never visited.
+
+    The suggestions come from all races. A second fit leaves some races out, and its error on them is stored
+    beside that of expecting the usual gap everywhere, as the table `circuit_affinity_scorecard`.
     """
-    observed = materialize(observed_affinities(inputs.dated_deltas(spark, root)))
+    gaps = materialize(_race_gaps(*load_tables(spark, root, "results", "lap_times", "races")))
     # The factorisation takes 32-bit ids.
-    drivers, circuits = (
-        running_totals(observed.select(key).distinct(), [], [key], **{index: "1"})
-        for key, index in (("driver_id", "user"), ("circuit_id", "item"))
-    )
-    cells, cell_count = materialize_counted(observed.join(drivers, "driver_id").join(circuits, "circuit_id"))
-    blocks = task_count(spark, cell_count, LEAST_CELLS_PER_BLOCK, MOST_CELLS_PER_BLOCK)
-
-    held_out = F.expr(f"pmod(xxhash64({int(seed)}L, driver_id, circuit_id), 1000) < {1000 * HELD_OUT_SHARE}")
-    if not cells.where(~held_out).isEmpty():
-        tested = _fit(cells.where(~held_out), blocks, seed).transform(cells.where(held_out))
-        error = "1000 * sqrt(avg(pow(rating - {}, 2)))".format
-        scorecard.report(tested, "circuit_affinity", "root mean squared error", error("nanvl(prediction, 0)"), error(0), out)
-
-    suggested = (
-        _fit(cells, blocks, seed).recommendForAllUsers(best)
-        if cell_count
-        else cells.selectExpr("user", "array(struct(item, rating)) AS recommendations")
-    )
+    drivers = materialize(running_totals(gaps.select("driver_id").distinct(), [], ["driver_id"], user="1"))
+    circuits = materialize(running_totals(gaps.select("circuit_id").distinct(), [], ["circuit_id"], item="1"))
+    gaps = gaps.join(drivers, "driver_id").join(circuits, "circuit_id")
+    _validate(gaps, seed, out)
+
+    observed, model = _fit(gaps, seed)
+    if model:
+        suggested = model.recommendForAllUsers(best)
+    else:
+        suggested = observed.selectExpr("user", "array(struct(item, rating)) AS recommendations")
     return (
         suggested.selectExpr("user", "posexplode(recommendations) AS (place, pick)")
-        .selectExpr("user", "pick.item", "place + 1 AS suit_rank", "1000d * pick.rating AS predicted_gap_ms")
+        .selectExpr("user", "pick.item", "place + 1 AS suit_rank", "-1000d * pick.rating AS predicted_gap_ms")
+        .join(observed, ["user", "item"], "left")
         .join(drivers, "user")
         .join(circuits, "item")
-        .join(observed, ["driver_id", "circuit_id"], "left")
         .selectExpr(
             "driver_id",
             "circuit_id",
             "suit_rank",
             "predicted_gap_ms",
-            "1000 * rating AS observed_gap_ms",
+            "-1000 * rating AS observed_gap_ms",
             "rating IS NOT NULL AS visited",
         )
     )
 
 
-def observed_affinities(dated_deltas: DataFrame) -> DataFrame:
-    """Return a `rating` per driver and circuit: the mean gap there beyond each pair's usual, in seconds per lap."""
-    gaps = materialize(
-        dated_deltas.where("circuit_id IS NOT NULL").selectExpr(
-            *PAIR, "circuit_id", "laps", f"greatest(least(delta_ms / laps / 1000, {LARGEST_GAP}), -{LARGEST_GAP}) AS gap"
-        )
-    )
-    usual = gaps.groupBy(*PAIR).agg(F.expr("sum(gap * laps) / sum(laps) AS usual_gap"))
-    return (
-        gaps.join(usual, PAIR)
-        .groupBy("driver_id", "circuit_id")
-        .agg(F.expr("sum((gap - usual_gap) * laps) / sum(laps) AS rating"))
+def _race_gaps(results: DataFrame, lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Return each ordered pair's mean `gap` on clean laps in each race, in seconds."""
+    gap = f"greatest(least(avg(lap_gap_ms) / 1000, {LARGEST_GAP}), -{LARGEST_GAP})"
+    means = (
+        clean_lap_gaps(results, lap_times)
+        .groupBy("race_id", *PAIR)
+        .agg(F.expr(f"{gap} AS gap"), F.expr("count(*) AS laps"))
+        .join(races.where("circuit_id IS NOT NULL").select("race_id", "circuit_id"), "race_id")
     )
+    return with_mirrors(means, ["gap"])
+
+
+def _beyond_usual(gaps: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `rating`: the time gained on the pair's mean gap in the `known` races, so higher is better."""
+    usual = known.groupBy(*PAIR).agg(F.expr("sum(gap * laps) / sum(laps) AS usual_gap"))
+    return gaps.join(usual, PAIR).selectExpr("*", "usual_gap - gap AS rating")
 
 
-def _fit(cells: DataFrame, blocks: int, seed: int) -> ALSModel:
+def _fit(gaps: DataFrame, seed: int) -> tuple[DataFrame, ALSModel | None]:
+    """Return the mean `rating` of each driver at each circuit and, unless there is none, its factorisation."""
+    cells, cell_count = materialize_counted(
+        _beyond_usual(gaps, gaps).groupBy("user", "item").agg(F.expr("sum(rating * laps) / sum(laps) AS rating"))
+    )
+    blocks = task_count(gaps.sparkSession, cell_count, LEAST_CELLS_PER_BLOCK, MOST_CELLS_PER_BLOCK)
     als = ALS(rank=TRAITS, maxIter=SWEEPS, regParam=PENALTY, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
-    return als.fit(cells)
+    return cells, als.fit(cells) if cell_count else None
+
+
+def _validate(gaps: DataFrame, seed: int, out: str | None) -> None:
+    """Whole races are held out, because a teammate's gap in the same race would give the answer away."""
+    held_out = F.expr(f"pmod(xxhash64({int(seed)}L, race_id), 100) < {HELD_OUT_PERCENT}")
+    _, model = _fit(gaps.where(~held_out), seed)
+    if model:
+        tested = model.transform(_beyond_usual(gaps.where(held_out), gaps.where(~held_out)))
+        error, baseline = (f"1000 * sqrt(avg(pow(rating - {guess}, 2)))" for guess in ("nanvl(prediction, 0)", 0))
+        scorecard.report(tested, "circuit_affinity", "root mean squared error", error, baseline, out)

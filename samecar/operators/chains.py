@@ -33,17 +33,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.walks import EMPTY_CHAIN, HopTable, merge_chains
-from samecar.runtime import materialize_counted, task_count
+from samecar.operators.walks import EMPTY_CHAIN, HopTable
+from samecar.runtime import checkpoint, materialize_counted, materialize_measured, task_count
 
 DEFAULT_DEPTH = 1
-STEPS_PER_WRITE = 3
 # An end waits if expanding it makes this many times the rows of the other end, plus an allowance.
 IMBALANCE = 4
 FREE_ROWS = 32
-# Rows per task at the start of a run of steps, during which they may grow a hundredfold.
-LEAST_ROWS_PER_TASK = 500
-MOST_ROWS_PER_TASK = 200_000
+# Each step knows how many rows the next will make; only the first has to guess.
+FIRST_ROWS_PER_PAIR = 12
+LEAST_ROWS_PER_TASK = 25_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 _SEARCH = "OVER (PARTITION BY search)"
 _GATE = "OVER (PARTITION BY search, via)"
@@ -99,17 +99,13 @@ def _search(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool
         .selectExpr("*", "monotonically_increasing_id() AS search")
     )
     graph = HopTable(edges, by)
-    state, open_rows = _both_ends(searches, by, listing), 2 * pair_count
-    met = []
-    while open_rows or not met:
-        tasks = task_count(edges.sparkSession, open_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        state = state.selectExpr("*", "NULL AS halves")
-        for _ in range(STEPS_PER_WRITE):
-            rows = _find_meetings(_advance(state, graph, tasks))
-            state = _choose_movers(_settle_gates(rows), state.columns)
-        state, open_rows = materialize_counted(state, "needed")
-        met.append(state.where("halves IS NOT NULL"))
-        state = state.where("needed").drop("halves")
+    state, next_rows, met = _both_ends(searches, by, listing), FIRST_ROWS_PER_PAIR * pair_count, []
+    while next_rows or not met:
+        tasks = task_count(edges.sparkSession, next_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        rows = _choose_movers(_settle_gates(_find_meetings(_advance(state, graph, tasks))), state.columns)
+        rows, measured = materialize_measured(rows, checkpoint, next_rows="count_if(needed) + sum(if(moving, degree, 0))")
+        met.append(rows.where("halves IS NOT NULL"))
+        state, next_rows = rows.where("needed").drop("needed", "halves"), measured["next_rows"]
     return searches.join(_join_halves(reduce(DataFrame.union, met)), "search").drop("search")
 
 
@@ -128,37 +124,45 @@ def _both_ends(searches: DataFrame, by: Sequence[str], listing: bool) -> DataFra
         "1 AS target_level",
         "0L AS degree",
         "true AS seeking",
-        "true AS needed",
         *EMPTY_CHAIN,
         *(["CAST(array() AS array<bigint>) AS trail"] if listing else []),
     )
 
 
 def _advance(state: DataFrame, graph: HopTable, tasks: int) -> DataFrame:
-    """Move the fronts one hop. With broadcast edges the rows stay put, and Spark drops the shuffle."""
+    """Move the fronts one hop, keep only the first arrivals at each node and merge those that are alike."""
     extra = {"degree": "next_degree", "via": "if(via IS NOT NULL AND hops = 0, next_node, via)"}
+    arrivals = "PARTITION BY search, node, via ORDER BY hops, bottleneck"
     if "trail" in state.columns:
-        return graph.hop(state, trail="array_append(trail, node)", **extra).repartition(tasks, "search")
-    return merge_chains(graph.hop(state, **extra).repartition(tasks, "search"))
+        extra["trail"] = "array_append(trail, node)"
+        arrivals += ", trail"
+    alike = f"OVER ({arrivals} RANGE CURRENT ROW)"
+    return (
+        graph.hop(state, **extra)
+        .repartition(tasks, "search")
+        .selectExpr(
+            "* EXCEPT (chains, total)",
+            f"sum(chains) {alike} AS chains",
+            f"sum(total) {alike} AS total",
+            f"hops = min(hops) OVER ({arrivals}) AND row_number() OVER ({arrivals}) = rank() OVER ({arrivals}) AS kept",
+        )
+        .where("kept")
+    )
 
 
 def _find_meetings(rows: DataFrame) -> DataFrame:
-    """Drop the rows that turned back, entered another gate or took the origin for a gate; flag meetings."""
+    """Drop the rows that entered another gate or took the origin for one; flag those that meet its front."""
     half = ", ".join(name for name in ("hops", "bottleneck", "chains", "total", "trail") if name in rows.columns)
-    return (
-        rows.selectExpr("*", "min(hops) OVER (PARTITION BY search, node, via) AS first_hops")
-        .where("hops = first_hops")
-        .selectExpr(
-            "*",
-            f"bool_or(via IS NOT NULL AND hops <= 1) {_NODE} AS at_gate",
-            f"min(if(via IS NULL, hops, NULL)) {_NODE} AS origin_hops",
-            f"collect_list(if(via IS NULL, struct({half}), NULL)) {_NODE} AS origin_halves",
-        )
-        .where("via IS NULL OR ((hops <= 1 OR NOT at_gate) AND origin_hops IS DISTINCT FROM 0)")
-        .selectExpr(
-            "* EXCEPT (origin_halves)",
-            "if(via IS NOT NULL AND seeking AND origin_hops = origin_level, origin_halves, NULL) AS meets",
-        )
+    origin_hops = f"min(if(via IS NULL, hops, NULL)) {_NODE}"
+    return rows.selectExpr(
+        "*",
+        f"bool_or(via IS NOT NULL AND hops <= 1) {_NODE} AS at_gate",
+        f"{origin_hops} <=> 0 AS at_origin",
+        f"""CASE WHEN via IS NOT NULL AND seeking AND {origin_hops} = origin_level
+                 THEN collect_list(if(via IS NULL, struct({half}), NULL)) {_NODE} END AS meets""",
+    ).where(
+        """(via IS NULL OR NOT (at_origin OR (at_gate AND hops > 1)))
+           AND (meets IS NOT NULL OR max_hops IS DISTINCT FROM origin_level + target_level)"""
     )
 
 
@@ -192,15 +196,14 @@ def _choose_movers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             OR ({hops_left} > 1 AND target_cost <= {IMBALANCE} * origin_cost + {FREE_ROWS}) AS target_moves""",
     )
     updates = {
-        "halves": "if(hops = meeting_hops AND origin_level + hops <= max_hops, meets, halves)",
+        "halves": "if(hops = meeting_hops AND origin_level + hops <= max_hops, meets, NULL)",
         "needed": "goes_on AND ((via IS NOT NULL AND hops <= 1) OR (seeking AND behind <= 1))",
         "moving": "goes_on AND seeking AND behind = 0 AND if(via IS NULL, origin_moves, target_moves)",
         "origin_level": "origin_level + if(origin_moves, 1, 0)",
         "target_level": "target_level + if(target_moves, 1, 0)",
     }
-    return chosen.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in columns)).where(
-        "needed OR halves IS NOT NULL"
-    )
+    kept = (f"{updates.get(name, name)} AS {name}" for name in (*columns, "needed", "halves"))
+    return chosen.selectExpr(*kept).where("needed OR halves IS NOT NULL")
 
 
 def _join_halves(met: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.deltas import PAIR, RUN
+from samecar.operators.deltas import PAIR, RUN, race_pairs
 
 LAP = [*RUN, "lap"]
 
@@ -72,3 +72,10 @@ def lap_gaps(filed_laps: DataFrame) -> DataFrame:
         .agg(F.expr("max(driver_ms) - max(rival_ms) AS lap_gap_ms"))
         .where("lap_gap_ms IS NOT NULL")
     )
+
+
+def clean_lap_gaps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Return the `lap_gaps` between teammates on the laps that were clean for both."""
+    flying = lap_times.where(FLYING)
+    fastest = flying.groupBy(*RUN).agg(F.expr("min(milliseconds) AS fastest_ms"))
+    return lap_gaps(laps_by_pair(flying, race_pairs(results).join(fastest, RUN)).where(CLEAN))

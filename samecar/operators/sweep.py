@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.operators.components import driver_networks
-from samecar.operators.walks import EMPTY_CHAIN, HopTable, merge_chains
-from samecar.runtime import materialize, materialize_counted
+from samecar.operators.walks import EMPTY_CHAIN, HopTable
+from samecar.runtime import checkpoint, materialize, materialize_measured
 
-LEVELS_PER_WRITE = 5
+LEVELS_PER_WRITE = 3
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
@@ -34,19 +34,21 @@ def shortest_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Return all shortest chains from each `origin` to each `node` it reaches, merged as in `walks`."""
     graph = HopTable(edges)
     state = origins.selectExpr("origin", "origin AS node", "0 AS level", *EMPTY_CHAIN)
-    reached, front_rows = [], 1
-    while front_rows:
+    reached, spreading = [], True
+    while spreading:
         for _ in range(LEVELS_PER_WRITE):
             state = (
-                merge_chains(graph.hop(state).repartition("origin", "node"))
+                graph.hop(state)
+                .groupBy("origin", "node", "level", "hops", "bottleneck")
+                .agg(F.expr("sum(chains) AS chains"), F.expr("sum(total) AS total"))
                 .selectExpr("*", "min(hops) OVER (PARTITION BY origin, node) AS first_hops")
                 .where("hops = first_hops")
                 .selectExpr("* EXCEPT (first_hops, level)", "level + 1 AS level", "hops > level AS moving")
             )
-        state, front_rows = materialize_counted(state, "moving")
+        state, measured = materialize_measured(state, checkpoint, spreading="bool_or(moving)")
         reached.append(state.where(f"hops > level - {LEVELS_PER_WRITE}") if reached else state)
         # Edges run both ways, so the last two levels are enough to bar every return.
-        state = state.where("hops >= level - 1")
+        state, spreading = state.where("hops >= level - 1"), measured["spreading"]
     return materialize(reduce(DataFrame.union, reached).drop("level", "moving"))
 
 

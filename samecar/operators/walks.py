@@ -50,9 +50,3 @@ class HopTable:
             if name != "moving"
         ]
         return rows.join(self._table, self._keys, "left").selectExpr(*columns)
-
-
-def merge_chains(rows: DataFrame) -> DataFrame:
-    """Merge the rows that differ only in `chains` and `total`."""
-    keys = [name for name in rows.columns if name not in ("chains", "total")]
-    return rows.groupBy(*keys).agg(F.expr("sum(chains) AS chains"), F.expr("sum(total) AS total"))

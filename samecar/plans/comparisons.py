@@ -13,9 +13,11 @@ from samecar.functions.numbers import gap_sign
 from samecar.operators import deltas, sweep
 from samecar.operators.chains import DEFAULT_DEPTH, compare_pairs, list_chains, with_weight_shares
 from samecar.operators.deltas import PAIR
+from samecar.operators.lookup import resolve_requests
 from samecar.plans import inputs
 from samecar.plans.gaps import build_teammate_deltas
-from samecar.runtime import materialize
+from samecar.runtime import literal_rows, materialize
+from samecar.sources.download import load_downloaded
 from samecar.sources.tables import load_edges, load_table
 
 QUESTION = ["from_id", "to_id", "depth"]
@@ -43,6 +45,13 @@ def compare_named_drivers(spark: SparkSession, root: str, out: str | None = None
     return answer_requests(load_edges(spark, out), inputs.requests(spark, root))
 
 
+def compare_two(spark: SparkSession, root: str, from_ref: str, to_ref: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """Answer one question from the stored tables `teammate_lap_deltas` and `drivers`."""
+    question = {"request_id": 1, "from_ref": from_ref, "to_ref": to_ref, "additional_depth": depth}
+    asked = literal_rows(spark, [question], "request_id long, from_ref string, to_ref string, additional_depth int")
+    return answer_requests(load_edges(spark, root), resolve_requests(asked, load_downloaded(spark, root, "drivers")))
+
+
 def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each resolved request a `delta`, or an `outcome` that says why it has none."""
     paired = edges.select("driver_id").distinct()

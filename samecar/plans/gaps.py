@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.operators import deltas, laps
-from samecar.operators.deltas import PAIR, RUN
+from samecar.operators.deltas import PAIR
 from samecar.operators.ordered import exact_medians
 from samecar.operators.pairing import with_mirrors
 from samecar.plans import inputs
@@ -68,11 +68,8 @@ def matched_lap_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_pace_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Measure each pair's mean and median gap on laps that were clean for both: no start, stop or caution."""
-    results, lap_times = load_tables(spark, root, "results", "lap_times")
-    flying = lap_times.where(laps.FLYING)
-    fastest = flying.groupBy(*RUN).agg(F.expr("min(milliseconds) AS fastest_ms"))
-    clean = laps.laps_by_pair(flying, deltas.race_pairs(results).join(fastest, RUN)).where(laps.CLEAN)
-    summary = exact_medians(laps.lap_gaps(clean), PAIR, "lap_gap_ms").selectExpr(
+    lap_gaps = laps.clean_lap_gaps(*load_tables(spark, root, "results", "lap_times"))
+    summary = exact_medians(lap_gaps, PAIR, "lap_gap_ms").selectExpr(
         *PAIR, "row_count AS laps", "value_sum / row_count AS mean_gap_ms", "median AS median_gap_ms"
     )
     return with_mirrors(summary, ["mean_gap_ms", "median_gap_ms"])

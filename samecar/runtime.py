@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -38,29 +38,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/samecar-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of `frame` with a reliable checkpoint, which survives the loss of any executor."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write `frame` to the shared folder and return it as read back.
+    """Cut the lineage of `frame` with a table in the shared folder, for results that are joined again.
 
-    The result survives the loss of any executor. Unlike `checkpoint()`, a written table also has a true
-    size: checkpoints inherit the planner's estimate, which squares with every self-join of a loop.
+    A table has a true size, from which Spark can choose a join. A checkpoint is cheaper to write but keeps
+    the planner's estimate, which squares with every self-join of a loop.
     """
     path = scratch_path(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `frame` and evaluate the named SQL aggregates over it in the same pass."""
+def materialize_measured(
+    frame: DataFrame, cut: Callable[[DataFrame], DataFrame] = materialize, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut the lineage of `frame` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(sql).alias(name) for name, sql in measures.items()]
-    stored = materialize(frame.observe(observation, *aggregates))
-    return stored, observation.get
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
+    return cut(frame.observe(observation, *aggregates)), observation.get
 
 
 def materialize_counted(frame: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """Materialize `frame` and count its rows that satisfy `where`."""
-    stored, measured = materialize_measured(frame, rows=f"count_if({where})")
-    return stored, measured["rows"]
+    stored, measured = materialize_measured(frame, row_count=f"count_if({where})")
+    return stored, measured["row_count"]
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

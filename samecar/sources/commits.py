@@ -80,7 +80,7 @@ class KeyedTable(_Commits):
         """
         if len(self._since_full_copy()) > COMPACT_AFTER:
             self.compact()
-        return self._write(rows.selectExpr("*", f"{delete_where} AS deleted"), label).drop("deleted")
+        return self._write(rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted"), label).drop("deleted")
 
     def compact(self) -> None:
         """Commit a full copy, after which reads ignore all earlier folders."""

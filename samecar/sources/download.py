@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.functions.numbers import whole_number
@@ -26,13 +26,13 @@ RESULTS_SCHEMA = """
 
 def load_downloaded(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Open one of `COLUMNS` under our names. An id, count or duration that is no whole number becomes null."""
-    table = load_table(spark, root, name)
-    if missing := [column for column in COLUMNS[name] if column not in table.columns]:
+    table = load_table(spark, root, name).withColumnsRenamed(COLUMNS[name])
+    if missing := [theirs for theirs, ours in COLUMNS[name].items() if ours not in table.columns]:
         raise ValueError(f"Table '{name}' lacks the columns {', '.join(missing)}")
 
-    def converted(column: str):
-        if column == "driverRef":
+    def converted(column: str) -> Column:
+        if column == "driver_ref":
             return F.col(column).cast("string")
         return whole_number(column, table.schema[column].dataType)
 
-    return table.select(*(converted(theirs).alias(ours) for theirs, ours in COLUMNS[name].items()))
+    return table.select(*(converted(column).alias(column) for column in COLUMNS[name].values()))

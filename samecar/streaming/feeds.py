@@ -30,9 +30,10 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, feed: str, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the files that arrive in `inbox`, with the declared schema of one of `FEED_SCHEMAS`."""
-    return spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
+def read_feed(spark: SparkSession, inbox: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the files that arrive in `<inbox>/<feed>`, with the feed's declared schema."""
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{inbox}/{feed}")
 
 
 def start(
