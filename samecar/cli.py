@@ -17,6 +17,7 @@ from samecar.plans import (
     downloads,
     estimates,
     gaps,
+    identities,
     matrices,
     networks,
     rankings,
@@ -27,10 +28,10 @@ from samecar.plans import (
 from samecar.session import build_session
 from samecar.sources.tables import save_table
 
-JOB_MODULES = (
-    *(downloads, gaps, careers, audits, upkeep, comparisons, matrices, rankings, networks, ratings, estimates),
-    *(ageing, duels, expected_laps, styles, circuits, streams),
-)
+TABLE_JOBS = (downloads, identities, audits, upkeep, streams)
+PACE_JOBS = (gaps, careers, comparisons, matrices, rankings, networks, ratings, estimates)
+MODEL_JOBS = (ageing, duels, expected_laps, styles, circuits)
+JOB_MODULES = (*TABLE_JOBS, *PACE_JOBS, *MODEL_JOBS)
 # The parameter annotations that can be given on a command line.
 ARGUMENT_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 PREVIEW_ROWS = 40

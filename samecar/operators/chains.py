@@ -11,10 +11,12 @@ How they are found
     and one from every gate, and a gate is settled where its search first meets the origin's. Two balls of
     half the radius are far smaller than one of the whole, and take half the steps. An end that would cost
     much more to expand waits for the other, so a driver with very many teammates is met rather than
-    expanded, and an unconnected pair stops once its smaller network is used up.
+    expanded, and an unconnected pair stops once its smaller network is used up. If the target is such a
+    *hub*, not even its gates are listed: each appears when the origin's search arrives at it.
 
 Columns of the search state, besides those of `walks`
     search        the pair
+    hub           the target, if it is a hub
     via           the gate that the row spreads from; null for the origin's rows
     origin_level  hops that the origin's front has made
     target_level  hops that the gates' fronts have made, counted from the target
@@ -99,70 +101,103 @@ def _search(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool
         .selectExpr("*", "monotonically_increasing_id() AS search")
     )
     graph = HopTable(edges, by)
-    state, next_rows, met = _both_ends(searches, by, listing), FIRST_ROWS_PER_PAIR * pair_count, []
+    state, next_rows, met = _both_ends(searches, graph, listing), FIRST_ROWS_PER_PAIR * pair_count, []
     while next_rows or not met:
         tasks = task_count(edges.sparkSession, next_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        rows = _choose_movers(_settle_gates(_find_meetings(_advance(state, graph, tasks))), state.columns)
-        rows, measured = materialize_measured(rows, checkpoint, next_rows="count_if(needed) + sum(if(moving, degree, 0))")
+        arrivals = _first_arrivals(_advance(state, graph).repartition(tasks, "search"))
+        rows, measured = materialize_measured(
+            _choose_movers(_settle_gates(_find_meetings(arrivals)), state.columns),
+            checkpoint,
+            next_rows="count_if(needed) + sum(if(moving, degree, 0))",
+        )
         met.append(rows.where("halves IS NOT NULL"))
         state, next_rows = rows.where("needed").drop("needed", "halves"), measured["next_rows"]
     return searches.join(_join_halves(reduce(DataFrame.union, met)), "search").drop("search")
 
 
-def _both_ends(searches: DataFrame, by: Sequence[str], listing: bool) -> DataFrame:
+def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame:
     """Start one row at the origin and one at the target, which serves as the gate of the direct edge.
 
-    To list chains, rows also carry their `trail` of earlier nodes and are never merged.
+    A hub does not take the first hop; of two hubs, the origin does. If the origin stays, the target's hop
+    finds the direct edge instead. To list chains, rows also carry their `trail` of earlier nodes, which keeps
+    them from being merged.
     """
-    return searches.selectExpr(
+    hubs = graph.hubs()
+    ends = (
+        searches.join(hubs.toDF(*graph.by, "from_id", "origin_hub_degree"), [*graph.by, "from_id"], "left")
+        .join(hubs.toDF(*graph.by, "to_id", "target_hub_degree"), [*graph.by, "to_id"], "left")
+        .selectExpr(
+            "*",
+            "if(target_hub_degree IS NULL, NULL, to_id) AS hub",
+            "origin_hub_degree IS NULL OR target_hub_degree IS NOT NULL AS origin_moves",
+        )
+    )
+    return ends.selectExpr(
         "search",
-        *by,
-        "stack(2, bigint(NULL), bigint(from_id), bigint(to_id), bigint(to_id)) AS (via, node)",
+        *graph.by,
+        "hub",
         "bigint(greatest(depth, 0)) AS depth",
         "bigint(NULL) AS max_hops",
-        "1 AS origin_level",
+        "int(origin_moves) AS origin_level",
         "1 AS target_level",
-        "0L AS degree",
-        "true AS seeking",
+        """stack(2, bigint(NULL), bigint(from_id), origin_hub_degree, true, origin_moves,
+                    bigint(to_id), bigint(to_id), target_hub_degree, origin_moves, hub IS NULL)
+           AS (via, node, degree, seeking, moving)""",
         *EMPTY_CHAIN,
         *(["CAST(array() AS array<bigint>) AS trail"] if listing else []),
     )
 
 
-def _advance(state: DataFrame, graph: HopTable, tasks: int) -> DataFrame:
-    """Move the fronts one hop, keep only the first arrivals at each node and merge those that are alike."""
-    extra = {"degree": "next_degree", "via": "if(via IS NOT NULL AND hops = 0, next_node, via)"}
-    arrivals = "PARTITION BY search, node, via ORDER BY hops, bottleneck"
-    if "trail" in state.columns:
-        extra["trail"] = "array_append(trail, node)"
-        arrivals += ", trail"
-    alike = f"OVER ({arrivals} RANGE CURRENT ROW)"
-    return (
-        graph.hop(state, **extra)
-        .repartition(tasks, "search")
-        .selectExpr(
-            "* EXCEPT (chains, total)",
-            f"sum(chains) {alike} AS chains",
-            f"sum(total) {alike} AS total",
-            f"hops = min(hops) OVER ({arrivals}) AND row_number() OVER ({arrivals}) = rank() OVER ({arrivals}) AS kept",
-        )
-        .where("kept")
+def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
+    """Move the fronts one hop. The target's first hop makes its gates."""
+    rows = graph.hop(
+        state,
+        degree="next_degree",
+        seeking="true",
+        via="if(via IS NOT NULL AND hops = 0, next_node, via)",
+        trail="array_append(trail, node)",
     )
+    if not graph.has_hubs:
+        return rows
+    gate = {"via": "node", "hops": 1, "bottleneck": "laps", "chains": 1, "total": "-delta_per_lap", "trail": "array(hub)"}
+    new_gates = (
+        rows.where("via IS NULL AND hops = origin_level")
+        .join(graph.edges_to_hubs(), [*graph.by, "node", "hub"])
+        .join(state.select("search", "node"), ["search", "node"], "left_anti")
+        .dropDuplicates(["search", "node"])
+    )
+    return rows.union(new_gates.selectExpr(*(f"{gate.get(name, name)} AS {name}" for name in rows.columns)))
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Keep the rows that reach a node at its first level, and merge those that are alike."""
+    arrivals = "PARTITION BY search, node, via ORDER BY hops, bottleneck" + (", trail" if "trail" in rows.columns else "")
+    alike = f"OVER ({arrivals} RANGE CURRENT ROW)"
+    return rows.selectExpr(
+        "* EXCEPT (chains, total)",
+        f"sum(chains) {alike} AS chains",
+        f"sum(total) {alike} AS total",
+        f"hops = min(hops) OVER ({arrivals}) AND row_number() OVER ({arrivals}) = rank() OVER ({arrivals}) AS kept",
+    ).where("kept")
 
 
 def _find_meetings(rows: DataFrame) -> DataFrame:
-    """Drop the rows that entered another gate or took the origin for one; flag those that meet its front."""
+    """Flag the gates' rows that meet the origin's front.
+
+    Drop those that entered another gate or came up behind that front, and on a search's last hop all
+    rows that met nothing.
+    """
     half = ", ".join(name for name in ("hops", "bottleneck", "chains", "total", "trail") if name in rows.columns)
     origin_hops = f"min(if(via IS NULL, hops, NULL)) {_NODE}"
     return rows.selectExpr(
         "*",
-        f"bool_or(via IS NOT NULL AND hops <= 1) {_NODE} AS at_gate",
-        f"{origin_hops} <=> 0 AS at_origin",
+        f"bool_or(via IS NOT NULL AND hops <= 1) {_NODE} AND {origin_hops} IS DISTINCT FROM 0 AS at_gate",
+        f"({origin_hops} < origin_level) IS TRUE AS behind_origin",
         f"""CASE WHEN via IS NOT NULL AND seeking AND {origin_hops} = origin_level
                  THEN collect_list(if(via IS NULL, struct({half}), NULL)) {_NODE} END AS meets""",
     ).where(
-        """(via IS NULL OR NOT (at_origin OR (at_gate AND hops > 1)))
-           AND (meets IS NOT NULL OR max_hops IS DISTINCT FROM origin_level + target_level)"""
+        """(via IS NULL OR NOT (behind_origin OR (at_gate AND hops > 1)))
+           AND (meets IS NOT NULL OR coalesce(max_hops > origin_level + target_level, true))"""
     )
 
 
@@ -187,13 +222,12 @@ def _settle_gates(rows: DataFrame) -> DataFrame:
 def _choose_movers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pick the ends that hop next. Keep the gates, the fronts and the level behind them, which bars return."""
     hops_left = "coalesce(max_hops - origin_level - target_level, 2)"
+    affordable = f"{hops_left} > 1 AND {{}} <= {IMBALANCE} * {{}} + {FREE_ROWS}".format
     chosen = rows.selectExpr(
         "*",
-        f"origin_cost + target_cost IS NOT NULL AND {hops_left} > 0 AS goes_on",
-        f"""origin_cost <= target_cost
-            OR ({hops_left} > 1 AND origin_cost <= {IMBALANCE} * target_cost + {FREE_ROWS}) AS origin_moves""",
-        f"""target_cost < origin_cost
-            OR ({hops_left} > 1 AND target_cost <= {IMBALANCE} * origin_cost + {FREE_ROWS}) AS target_moves""",
+        f"origin_cost IS NOT NULL AND (target_cost IS NOT NULL OR hub IS NOT NULL) AND {hops_left} > 0 AS goes_on",
+        f"hub IS NOT NULL OR origin_cost <= target_cost OR {affordable('origin_cost', 'target_cost')} AS origin_moves",
+        f"target_cost < origin_cost OR {affordable('target_cost', 'origin_cost')} AS target_moves",
     )
     updates = {
         "halves": "if(hops = meeting_hops AND origin_level + hops <= max_hops, meets, NULL)",

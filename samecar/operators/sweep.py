@@ -33,7 +33,7 @@ def best_connected(edges: DataFrame) -> DataFrame:
 def shortest_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Return all shortest chains from each `origin` to each `node` it reaches, merged as in `walks`."""
     graph = HopTable(edges)
-    state = origins.selectExpr("origin", "origin AS node", "0 AS level", *EMPTY_CHAIN)
+    state = origins.selectExpr("origin", "origin AS node", "0 AS level", "true AS moving", *EMPTY_CHAIN)
     reached, spreading = [], True
     while spreading:
         for _ in range(LEVELS_PER_WRITE):

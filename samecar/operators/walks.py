@@ -7,29 +7,46 @@ the number of chains can double with every hop. `chains` is a double for the sam
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.runtime import broadcast_if_small, materialize_counted
+from samecar.runtime import broadcast_if_small, materialize_measured
 
-EMPTY_CHAIN = ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total", "true AS moving"]
+EMPTY_CHAIN = ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total"]
 
 
 class HopTable:
     """The edges, stored once in the form that `hop` joins. `by` names columns that keep graphs apart."""
 
     def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
-        self._keys = [*by, "node", "moving"]
+        self.by = list(by)
         degrees = edges.groupBy(*by, "rival_id").agg(F.expr("count(*) AS next_degree"))
         onward = edges.join(degrees, [*by, "rival_id"]).selectExpr(
             *by, "driver_id AS node", "rival_id AS next_node", "next_degree", "laps", "delta_per_lap"
         )
         # One row per driver that leads nowhere leaves a copy behind, so a hop reads its input only once.
-        stay = degrees.selectExpr(*by, "rival_id AS node")
-        table = onward.unionByName(stay, allowMissingColumns=True).selectExpr("*", "true AS moving")
-        self._table = broadcast_if_small(*materialize_counted(table))
+        stay = degrees.withColumnRenamed("rival_id", "node")
+        self._table, measured = materialize_measured(
+            onward.unionByName(stay, allowMissingColumns=True),
+            row_count="count(*)",
+            most_teammates="coalesce(max(next_degree), 0)",
+        )
+        self._hops = broadcast_if_small(self._table.selectExpr("*", "true AS moving"), measured["row_count"])
+        self._hub_degree = hub_degree(measured["row_count"])
+        self.has_hubs = measured["most_teammates"] > self._hub_degree
+
+    def hubs(self) -> DataFrame:
+        """Return each `node` that has too many teammates to expand once per search, with its `degree`."""
+        hubs = self._table.where(f"next_node IS NULL AND next_degree > {self._hub_degree}")
+        return hubs.selectExpr(*self.by, "node", "next_degree AS degree")
+
+    def edges_to_hubs(self) -> DataFrame:
+        """Return (`node`, `hub`, `laps`, `delta_per_lap`)."""
+        edges = self._table.where(f"next_node IS NOT NULL AND next_degree > {self._hub_degree}")
+        return edges.selectExpr(*self.by, "node", "next_node AS hub", "laps", "delta_per_lap")
 
     def hop(self, rows: DataFrame, **extra: str) -> DataFrame:
         """Keep all `rows` and add, for those that are `moving`, one per teammate of their `node`.
@@ -49,4 +66,9 @@ class HopTable:
             for name in rows.columns
             if name != "moving"
         ]
-        return rows.join(self._table, self._keys, "left").selectExpr(*columns)
+        return rows.join(self._hops, [*self.by, "node", "moving"], "left").selectExpr(*columns)
+
+
+def hub_degree(edge_count: int) -> int:
+    """Beyond the root of the edge count, finding a driver's teammates by search is cheaper than listing them."""
+    return math.isqrt(edge_count)

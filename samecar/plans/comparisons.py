@@ -23,11 +23,6 @@ from samecar.sources.tables import load_edges, load_table
 QUESTION = ["from_id", "to_id", "depth"]
 
 
-def resolve_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Show which driver ids and search depth each request stands for, before anything is compared."""
-    return inputs.requests(spark, root)
-
-
 def direct_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Return each requested pair's shared laps and gap as teammates; null if they never were."""
     edges = deltas.teammate_edges(inputs.race_deltas(spark, root))

@@ -6,8 +6,6 @@ _REQUESTED_CHAINS = f"""
 WITH RECURSIVE {shared.EDGES}, {shared.REQUESTS}, {shared.ONE_GRAPH},
 searches AS (SELECT DISTINCT 0 AS graph, from_id, to_id, depth FROM requests), {shared.CHAINS}"""
 
-RESOLVE_IDS = f"WITH {shared.REQUESTS} SELECT * FROM requests"
-
 DIRECT_DELTAS = f"""
 WITH {shared.EDGES}, {shared.REQUESTS}
 SELECT request_id, from_id, to_id, laps, delta_per_lap

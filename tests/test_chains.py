@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from samecar.operators import chains, sweep
+from samecar.operators import chains, sweep, walks
 from tests import brute_force
 from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings
 
@@ -63,7 +63,8 @@ def tangle():
     return rows, graph, sorted(pairs)
 
 
-def test_listed_chains_equal_brute_force(spark, tangle):
+def test_listed_chains_equal_brute_force_with_and_without_hubs_at_the_ends(spark, tangle, monkeypatch):
+    monkeypatch.setattr(walks, "hub_degree", lambda _: 5)
     rows, graph, pairs = tangle
     expected = [
         (*pair, list(chain[1:]), len(chain) - 1, *brute_force.score(graph, chain))
@@ -75,6 +76,7 @@ def test_listed_chains_equal_brute_force(spark, tangle):
 
 
 def test_comparisons_equal_brute_force_when_shuffled_and_one_end_waits(spark, tangle, as_if_large, monkeypatch):
+    monkeypatch.setattr(walks, "hub_degree", lambda _: 7)
     monkeypatch.setattr(chains, "IMBALANCE", 1.5)
     monkeypatch.setattr(chains, "FREE_ROWS", 0)
     rows, graph, pairs = tangle
@@ -102,12 +104,13 @@ def test_a_hundred_billion_chains_are_compared_without_listing_them(spark):
     assert_same_rows(compared.collect(), [(0, 1, 1, 11 * 4.5 + 1, 12)])
 
 
-def test_searches_meet_at_a_hub_without_expanding_it(spark, monkeypatch):
+def test_searches_from_to_and_through_a_hub_do_not_expand_it(spark, monkeypatch):
     spokes = range(1, 2001)
     pairings = [row for i in spokes for row in ((0, i, 10, 1), (i, -i, 10, 2))]
-    pairs = [(-i, -i - 1, 1) for i in spokes[:-1]]
+    expected = [row for i in spokes[:-1] for row in ((-i, -i - 1, 1, 0.0, 4), (0, -i, 1, 3.0, 2), (-i, 0, 1, -3.0, 2))]
+    pairs = [row[:3] for row in expected]
     planned_rows = []
     monkeypatch.setattr(chains, "task_count", lambda _, rows, *__: planned_rows.append(rows) or 2)
     compared = chains.compare_pairs(frame(spark, mirrored(pairings), EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
-    assert_same_rows(compared.collect(), [(*pair, 0.0, 4) for pair in pairs])
+    assert_same_rows(compared.collect(), expected)
     assert max(planned_rows) <= 20 * len(pairs)

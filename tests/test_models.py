@@ -129,7 +129,8 @@ def test_planted_circuit_affinities_are_found_also_for_unvisited_circuits(spark,
         return -400 if driver % 2 == circuit % 2 else 400
 
     generator = np.random.default_rng(0)
-    visits = [visit for visit in itertools.product(range(0, 60, 2), range(12)) if generator.random() < 0.7]
+    # Every pair sees both kinds of circuit; otherwise its affinity could not be told from its usual gap.
+    visits = [(d, c) for d, c in itertools.product(range(0, 60, 2), range(12)) if generator.random() < 0.7 or c < 2]
     gaps = [
         (race, driver, driver + 1, 200 + gain(driver, circuit) - gain(driver + 1, circuit) + generator.normal(0, 50))
         for race, (driver, circuit) in enumerate(visits)
