@@ -18,6 +18,7 @@ from samecar.plans import (
     estimates,
     gaps,
     identities,
+    incidents,
     matrices,
     networks,
     rankings,
@@ -28,7 +29,7 @@ from samecar.plans import (
 from samecar.session import build_session
 from samecar.sources.tables import save_table
 
-TABLE_JOBS = (downloads, identities, audits, upkeep, streams)
+TABLE_JOBS = (downloads, identities, audits, incidents, upkeep, streams)
 PACE_JOBS = (gaps, careers, comparisons, matrices, rankings, networks, ratings, estimates)
 MODEL_JOBS = (ageing, duels, expected_laps, styles, circuits)
 JOB_MODULES = (*TABLE_JOBS, *PACE_JOBS, *MODEL_JOBS)

@@ -1 +1 @@
-"""Column expressions. Each takes the name of a column, or any SQL expression, and returns a Column."""
+"""Expressions on single rows. Each takes the name of a column, or any SQL expression."""

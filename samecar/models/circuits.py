@@ -6,9 +6,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import PAIR
 from samecar.models import scorecard
-from samecar.operators.deltas import PAIR
-from samecar.operators.laps import clean_lap_gaps
+from samecar.operators.laps import clean_gap_blocks
 from samecar.operators.ordered import running_totals
 from samecar.operators.pairing import with_mirrors
 from samecar.operators.trials import DEFAULT_SEED
@@ -70,7 +70,8 @@ def _race_gaps(results: DataFrame, lap_times: DataFrame, races: DataFrame) -> Da
     """Return each ordered pair's mean `gap` on clean laps in each race, in seconds."""
     gap = f"greatest(least(avg(lap_gap_ms) / 1000, {LARGEST_GAP}), -{LARGEST_GAP})"
     means = (
-        clean_lap_gaps(results, lap_times)
+        clean_gap_blocks(results, lap_times)
+        .selectExpr("race_id", *PAIR, "explode(array_compact(gaps)) AS lap_gap_ms")
         .groupBy("race_id", *PAIR)
         .agg(F.expr(f"{gap} AS gap"), F.expr("count(*) AS laps"))
         .join(races.where("circuit_id IS NOT NULL").select("race_id", "circuit_id"), "race_id")

@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import PAIR, TEAM
 from samecar.models import scorecard
 from samecar.models.ageing import AGE_GAP, SQUARED_AGE_GAP, with_ages
-from samecar.operators.deltas import PAIR, TEAM, first_entry_pairs
+from samecar.operators.deltas import first_entry_pairs
 from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_tables

@@ -5,65 +5,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import LAP, RUN
 from samecar.models import scorecard
-from samecar.operators.laps import CLEAN, LAP, timed_laps
-from samecar.operators.ordered import exact_medians
+from samecar.operators.blocks import BLOCK_LAPS, fold_laps, per_slot
+from samecar.operators.laps import TIMED, timed_blocks
 from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_tables
 
-# Ratios are learnt as whole multiples of one part in this many.
+# Ratios are learnt in whole steps up to a ceiling, so a situation has at most 50,000 different ones.
 RATIO_STEPS = 5_000
+HIGHEST_RATIO = 10
 FEWEST_EXAMPLES = 20
 
-# What is known before a lap, in classes: at most 6 * 6 * 5 situations.
+
+def _loss_class(duration: str) -> str:
+    """SQL for how far `duration` is off the driver's best so far: 0 up to 3%, then one more per doubling, to 5."""
+    return f"int(least(ceil(log2(greatest(({duration} / best_ms - 1) / 0.03d, 1))), 5))"
+
+
+# What is known before a lap, in classes: at most 6 * 6 * 6 situations.
 SITUATION = {
     "stage": "least(lap, 7)",
-    "previous_loss": "int(greatest(least(ceil(log2(greatest(previous_ms / usual_ms - 1, 0.01d) / 0.03d)), 5), 0))",
-    "field_slowed": "int(round(4 * slow_share))",
+    "own_loss": _loss_class("previous_ms"),
+    "field_loss": _loss_class("field_previous_ms"),
 }
 
 
 def expected_lap_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Train on earlier seasons and predict every lap of the latest that follows a timed lap.
+    """Predict each lap of the latest season from the laps before it, with a model of the earlier seasons.
+
+    The model is the median ratio of a lap to the driver's best so far, per situation: how far the race is,
+    and how slow the previous lap was for the driver and for the quickest of the field. That tells a pit stop,
+    which is over, from a caution, which goes on. Medians minimise the absolute error and ignore stoppages.
 
-    The model is the median ratio of a lap to the driver's usual pace so far, per situation; medians minimise
-    the absolute error and ignore stoppages. That error is stored beside the error of repeating the previous
-    lap, as the table `expected_lap_scorecard`.
+    Stores that error beside the error of repeating the previous lap, as the table `expected_lap_scorecard`.
+    Returns `actual_ms`, `previous_ms` and `predicted_ms` for every timed lap that follows a timed lap.
     """
     lap_times, races = load_tables(spark, root, "lap_times", "races")
-    cases = _cases(timed_laps(lap_times).join(races.select("race_id", "season"), "race_id"))
+    blocks = materialize(_blocks_with_context(lap_times).join(races.select("race_id", "season"), "race_id"))
     is_test = F.col("season") == inputs.latest_season(races)
-    ratios = cases.where(~is_test).selectExpr(*SITUATION, f"bigint(rint({RATIO_STEPS} * least(actual_ms / usual_ms, 100))) AS ratio")
-    learnt = exact_medians(ratios, list(SITUATION), "ratio").where(f"row_count >= {FEWEST_EXAMPLES} AND median > 0")
     predictions = materialize(
-        cases.where(is_test)
-        .join(F.broadcast(learnt), list(SITUATION), "left")
-        .selectExpr(*LAP, "actual_ms", "previous_ms", f"usual_ms * coalesce(median / {RATIO_STEPS}, 1) AS predicted_ms")
+        _cases(blocks.where(is_test))
+        .join(F.broadcast(_median_ratios(_cases(blocks.where(~is_test)))), list(SITUATION), "left")
+        .selectExpr(*LAP, "actual_ms", "previous_ms", "best_ms * coalesce(ratio, 1) AS predicted_ms")
     )
-    error = "avg(abs({} - actual_ms))".format
-    scorecard.report(predictions, "expected_lap", "mean absolute error", error("predicted_ms"), error("previous_ms"), out)
+    error, baseline = (f"avg(abs({guess} - actual_ms))" for guess in ("predicted_ms", "previous_ms"))
+    scorecard.report(predictions, "expected_lap", "mean absolute error", error, baseline, out)
     return predictions
 
 
-def _cases(laps: DataFrame) -> DataFrame:
-    """Describe each lap by lower-numbered laps of its race only."""
-    run = "PARTITION BY race_id, driver_id ORDER BY lap"
-    before = f"{run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    described = materialize(
-        laps.selectExpr("*", f"min(milliseconds) OVER ({run} ROWS UNBOUNDED PRECEDING) AS fastest_ms").selectExpr(
-            *LAP,
-            "season",
-            "milliseconds AS actual_ms",
-            f"NOT ({CLEAN}) AS slow",
-            f"if(lag(lap) OVER ({run}) = lap - 1, lag(milliseconds) OVER ({run}), NULL) AS previous_ms",
-            f"""least(avg(if(lap > 1 AND {CLEAN}, milliseconds, NULL)) OVER ({before}),
-                      1.02d * min(milliseconds) OVER ({before})) AS usual_ms""",
+def _blocks_with_context(lap_times: DataFrame) -> DataFrame:
+    """Add to each block what its run did before it, and per slot the field's best time on the previous lap."""
+    run = "PARTITION BY race_id, driver_id ORDER BY first_lap"
+    follows_on = f"lag(first_lap) OVER ({run}) = first_lap - {BLOCK_LAPS}"
+    a_lap_later = lap_times.where(TIMED).selectExpr("race_id", "lap + 1L AS lap", "milliseconds")
+    field = fold_laps(a_lap_later, ["race_id"], field_previous=per_slot("min(if(slot = {}, milliseconds, NULL))"))
+    return (
+        timed_blocks(lap_times)
+        .selectExpr(
+            "*",
+            f"min(array_min(durations)) OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before",
+            f"if({follows_on}, lag(durations[{BLOCK_LAPS - 1}]) OVER ({run}), NULL) AS last_before",
         )
+        .join(field, ["race_id", "first_lap"])
     )
-    field_before = described.groupBy("race_id", F.expr("lap + 1L AS lap")).agg(F.expr("avg(int(slow)) AS slow_share"))
+
+
+def _cases(blocks: DataFrame) -> DataFrame:
+    """Describe each lap by lower-numbered laps of its race only."""
     return (
-        described.where("previous_ms IS NOT NULL")
-        .join(field_before, ["race_id", "lap"])
+        blocks.selectExpr("*", "posexplode(durations) AS (slot, actual_ms)")
+        .selectExpr(
+            *RUN,
+            "int(first_lap + slot) AS lap",
+            "actual_ms",
+            "if(slot = 0, last_before, get(durations, slot - 1)) AS previous_ms",
+            "least(best_before, array_min(slice(durations, 1, slot))) AS best_ms",
+            "field_previous[slot] AS field_previous_ms",
+        )
+        .where("actual_ms IS NOT NULL AND previous_ms IS NOT NULL")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in SITUATION.items()))
     )
+
+
+def _median_ratios(cases: DataFrame) -> DataFrame:
+    steps = f"greatest(bigint(rint({RATIO_STEPS} * least(actual_ms / best_ms, {HIGHEST_RATIO}))), 1) AS steps"
+    return (
+        cases.groupBy(*SITUATION, F.expr(steps))
+        .agg(F.expr("count(*) AS examples"))
+        .groupBy(*SITUATION)
+        .agg(F.expr(f"percentile(steps, 0.5, examples) / {RATIO_STEPS} AS ratio"), F.expr("sum(examples) AS examples"))
+        .where(f"examples >= {FEWEST_EXAMPLES}")
+    )

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.operators.laps import flying_laps
+from samecar.operators.laps import flying_blocks, flying_laps
 from samecar.operators.trials import DEFAULT_SEED
 from samecar.runtime import materialize_measured
 from samecar.sources.tables import load_table
@@ -27,7 +27,7 @@ def driver_style_clusters(spark: SparkSession, root: str, styles: int = STYLES,
     are tried on a grid summary of bounded size, and the best one is then refined on all drivers.
     """
     profiles = (
-        flying_laps(load_table(spark, root, "lap_times"))
+        flying_laps(flying_blocks(load_table(spark, root, "lap_times")))
         .groupBy("driver_id")
         .agg(
             F.expr("avg(int(clean)) AS clean_share"),

@@ -1,55 +1,27 @@
 """Compare any two drivers through chains of teammates.
 
-Which chains count
-    The target's teammates, other than the origin, are its *gates*. For each gate, the candidates are the
-    shortest chains from the origin to that gate that pass no other gate, each followed by the target. The
-    direct edge is a candidate too. A candidate counts if it is at most `depth` hops longer than the
-    shortest. A chain's gap is the sum of its edges' gaps and its weight is their lowest lap count.
-
-How they are found
-    All pairs are searched together, each from both ends: one breadth-first search spreads from the origin
-    and one from every gate, and a gate is settled where its search first meets the origin's. Two balls of
-    half the radius are far smaller than one of the whole, and take half the steps. An end that would cost
-    much more to expand waits for the other, so a driver with very many teammates is met rather than
-    expanded, and an unconnected pair stops once its smaller network is used up. If the target is such a
-    *hub*, not even its gates are listed: each appears when the origin's search arrives at it.
-
-Columns of the search state, besides those of `walks`
-    search        the pair
-    hub           the target, if it is a hub
-    via           the gate that the row spreads from; null for the origin's rows
-    origin_level  hops that the origin's front has made
-    target_level  hops that the gates' fronts have made, counted from the target
-    max_hops      longest chain that counts; null until the ends first meet
-    degree        teammates of the row's node, which is what expanding the row costs
-    seeking       false once the row's gate is settled
-    needed        false once the row has no further part in the search
-    halves        the origin's chains that the row met, if it completes chains that count
+The target's teammates, other than the origin, are its *gates*. For each gate, the candidates are the
+shortest chains from the origin to that gate that pass no other gate, each followed by the target. The direct
+edge is a candidate too. A candidate counts if it is at most `depth` hops longer than the shortest.
+
+A chain's gap is the sum of its edges' gaps. Its weight is their lowest lap count, its *bottleneck*, because
+a chain is no better evidence than its weakest link. Gates belong to the target, so the two directions of a
+pair can have different chains, and one comparison need not be the negation of the other.
+
+`edges` is read several times by every function here, so it should be a stored table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.walks import EMPTY_CHAIN, HopTable
-from samecar.runtime import checkpoint, materialize_counted, materialize_measured, task_count
+from samecar.keys import QUESTION
+from samecar.operators.search import search_pairs
 
 DEFAULT_DEPTH = 1
-# An end waits if expanding it makes this many times the rows of the other end, plus an allowance.
-IMBALANCE = 4
-FREE_ROWS = 32
-# Each step knows how many rows the next will make; only the first has to guess.
-FIRST_ROWS_PER_PAIR = 12
-LEAST_ROWS_PER_TASK = 25_000
-MOST_ROWS_PER_TASK = 2_000_000
-
-_SEARCH = "OVER (PARTITION BY search)"
-_GATE = "OVER (PARTITION BY search, via)"
-_NODE = "OVER (PARTITION BY search, node)"
 
 
 def compare_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +32,7 @@ def compare_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) ->
     """
     return (
         chain_bundles(edges, pairs, by)
-        .groupBy(*by, "from_id", "to_id", "depth")
+        .groupBy(*by, *QUESTION)
         .agg(
             F.expr("sum(bottleneck * total) / sum(bottleneck * chains) AS delta"),
             F.expr("min(hops) AS shortest_hops"),
@@ -74,181 +46,19 @@ def chain_bundles(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) ->
     A row stands for `chains` chains of equal `hops` and `bottleneck` whose gaps sum to `total`.
     `extra_hops` is their length beyond the pair's shortest chain.
     """
-    return _search(edges, pairs, by, listing=False)
+    return search_pairs(edges, pairs, by, listing=False)
 
 
 def list_chains(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Return one row per chain: `path` (the ids after the origin), `hops`, `path_delta`, `bottleneck_laps`."""
-    return _search(edges, pairs, (), listing=True).selectExpr(
-        "from_id", "to_id", "depth", "path", "hops", "total AS path_delta", "bottleneck AS bottleneck_laps"
+    return search_pairs(edges, pairs, (), listing=True).selectExpr(
+        *QUESTION, "path", "hops", "total AS path_delta", "bottleneck AS bottleneck_laps"
     )
 
 
 def with_weight_shares(chains: DataFrame) -> DataFrame:
     """Add to `list_chains` each chain's `weight_share` in its pair's comparison."""
-    pair = ["from_id", "to_id", "depth"]
-    weights = chains.groupBy(*pair).agg(F.expr("sum(bottleneck_laps) AS pair_laps"))
-    return chains.join(weights, pair).selectExpr(
+    weights = chains.groupBy(*QUESTION).agg(F.expr("sum(bottleneck_laps) AS pair_laps"))
+    return chains.join(weights, QUESTION).selectExpr(
         "* EXCEPT (pair_laps)", "bottleneck_laps / pair_laps AS weight_share"
     )
-
-
-def _search(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool) -> DataFrame:
-    searches, pair_count = materialize_counted(
-        pairs.select(*by, "from_id", "to_id", "depth")
-        .dropna()
-        .distinct()
-        .selectExpr("*", "monotonically_increasing_id() AS search")
-    )
-    graph = HopTable(edges, by)
-    state, next_rows, met = _both_ends(searches, graph, listing), FIRST_ROWS_PER_PAIR * pair_count, []
-    while next_rows or not met:
-        tasks = task_count(edges.sparkSession, next_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        arrivals = _first_arrivals(_advance(state, graph).repartition(tasks, "search"))
-        rows, measured = materialize_measured(
-            _choose_movers(_settle_gates(_find_meetings(arrivals)), state.columns),
-            checkpoint,
-            next_rows="count_if(needed) + sum(if(moving, degree, 0))",
-        )
-        met.append(rows.where("halves IS NOT NULL"))
-        state, next_rows = rows.where("needed").drop("needed", "halves"), measured["next_rows"]
-    return searches.join(_join_halves(reduce(DataFrame.union, met)), "search").drop("search")
-
-
-def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame:
-    """Start one row at the origin and one at the target, which serves as the gate of the direct edge.
-
-    A hub does not take the first hop; of two hubs, the origin does. If the origin stays, the target's hop
-    finds the direct edge instead. To list chains, rows also carry their `trail` of earlier nodes, which keeps
-    them from being merged.
-    """
-    hubs = graph.hubs()
-    ends = (
-        searches.join(hubs.toDF(*graph.by, "from_id", "origin_hub_degree"), [*graph.by, "from_id"], "left")
-        .join(hubs.toDF(*graph.by, "to_id", "target_hub_degree"), [*graph.by, "to_id"], "left")
-        .selectExpr(
-            "*",
-            "if(target_hub_degree IS NULL, NULL, to_id) AS hub",
-            "origin_hub_degree IS NULL OR target_hub_degree IS NOT NULL AS origin_moves",
-        )
-    )
-    return ends.selectExpr(
-        "search",
-        *graph.by,
-        "hub",
-        "bigint(greatest(depth, 0)) AS depth",
-        "bigint(NULL) AS max_hops",
-        "int(origin_moves) AS origin_level",
-        "1 AS target_level",
-        """stack(2, bigint(NULL), bigint(from_id), origin_hub_degree, true, origin_moves,
-                    bigint(to_id), bigint(to_id), target_hub_degree, origin_moves, hub IS NULL)
-           AS (via, node, degree, seeking, moving)""",
-        *EMPTY_CHAIN,
-        *(["CAST(array() AS array<bigint>) AS trail"] if listing else []),
-    )
-
-
-def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
-    """Move the fronts one hop. The target's first hop makes its gates."""
-    rows = graph.hop(
-        state,
-        degree="next_degree",
-        seeking="true",
-        via="if(via IS NOT NULL AND hops = 0, next_node, via)",
-        trail="array_append(trail, node)",
-    )
-    if not graph.has_hubs:
-        return rows
-    gate = {"via": "node", "hops": 1, "bottleneck": "laps", "chains": 1, "total": "-delta_per_lap", "trail": "array(hub)"}
-    new_gates = (
-        rows.where("via IS NULL AND hops = origin_level")
-        .join(graph.edges_to_hubs(), [*graph.by, "node", "hub"])
-        .join(state.select("search", "node"), ["search", "node"], "left_anti")
-        .dropDuplicates(["search", "node"])
-    )
-    return rows.union(new_gates.selectExpr(*(f"{gate.get(name, name)} AS {name}" for name in rows.columns)))
-
-
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Keep the rows that reach a node at its first level, and merge those that are alike."""
-    arrivals = "PARTITION BY search, node, via ORDER BY hops, bottleneck" + (", trail" if "trail" in rows.columns else "")
-    alike = f"OVER ({arrivals} RANGE CURRENT ROW)"
-    return rows.selectExpr(
-        "* EXCEPT (chains, total)",
-        f"sum(chains) {alike} AS chains",
-        f"sum(total) {alike} AS total",
-        f"hops = min(hops) OVER ({arrivals}) AND row_number() OVER ({arrivals}) = rank() OVER ({arrivals}) AS kept",
-    ).where("kept")
-
-
-def _find_meetings(rows: DataFrame) -> DataFrame:
-    """Flag the gates' rows that meet the origin's front.
-
-    Drop those that entered another gate or came up behind that front, and on a search's last hop all
-    rows that met nothing.
-    """
-    half = ", ".join(name for name in ("hops", "bottleneck", "chains", "total", "trail") if name in rows.columns)
-    origin_hops = f"min(if(via IS NULL, hops, NULL)) {_NODE}"
-    return rows.selectExpr(
-        "*",
-        f"bool_or(via IS NOT NULL AND hops <= 1) {_NODE} AND {origin_hops} IS DISTINCT FROM 0 AS at_gate",
-        f"({origin_hops} < origin_level) IS TRUE AS behind_origin",
-        f"""CASE WHEN via IS NOT NULL AND seeking AND {origin_hops} = origin_level
-                 THEN collect_list(if(via IS NULL, struct({half}), NULL)) {_NODE} END AS meets""",
-    ).where(
-        """(via IS NULL OR NOT (behind_origin OR (at_gate AND hops > 1)))
-           AND (meets IS NOT NULL OR coalesce(max_hops > origin_level + target_level, true))"""
-    )
-
-
-def _settle_gates(rows: DataFrame) -> DataFrame:
-    """Close the gates that met the origin, bound the chain length and price the next hop of either end."""
-    return (
-        rows.selectExpr("*", f"min(if(meets IS NULL, NULL, hops)) {_GATE} AS meeting_hops")
-        .selectExpr(
-            "* EXCEPT (seeking)",
-            "if(via IS NULL, NOT at_gate, seeking AND meeting_hops IS NULL) AS seeking",
-            "if(via IS NULL, origin_level, target_level) - hops AS behind",
-        )
-        .selectExpr(
-            "* EXCEPT (max_hops)",
-            f"coalesce(max_hops, origin_level + min(meeting_hops) {_SEARCH} + depth) AS max_hops",
-            f"sum(if(seeking AND behind = 0 AND via IS NULL, degree, NULL)) {_SEARCH} AS origin_cost",
-            f"sum(if(seeking AND behind = 0 AND via IS NOT NULL, degree, NULL)) {_SEARCH} AS target_cost",
-        )
-    )
-
-
-def _choose_movers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick the ends that hop next. Keep the gates, the fronts and the level behind them, which bars return."""
-    hops_left = "coalesce(max_hops - origin_level - target_level, 2)"
-    affordable = f"{hops_left} > 1 AND {{}} <= {IMBALANCE} * {{}} + {FREE_ROWS}".format
-    chosen = rows.selectExpr(
-        "*",
-        f"origin_cost IS NOT NULL AND (target_cost IS NOT NULL OR hub IS NOT NULL) AND {hops_left} > 0 AS goes_on",
-        f"hub IS NOT NULL OR origin_cost <= target_cost OR {affordable('origin_cost', 'target_cost')} AS origin_moves",
-        f"target_cost < origin_cost OR {affordable('target_cost', 'origin_cost')} AS target_moves",
-    )
-    updates = {
-        "halves": "if(hops = meeting_hops AND origin_level + hops <= max_hops, meets, NULL)",
-        "needed": "goes_on AND ((via IS NOT NULL AND hops <= 1) OR (seeking AND behind <= 1))",
-        "moving": "goes_on AND seeking AND behind = 0 AND if(via IS NULL, origin_moves, target_moves)",
-        "origin_level": "origin_level + if(origin_moves, 1, 0)",
-        "target_level": "target_level + if(target_moves, 1, 0)",
-    }
-    kept = (f"{updates.get(name, name)} AS {name}" for name in (*columns, "needed", "halves"))
-    return chosen.selectExpr(*kept).where("needed OR halves IS NOT NULL")
-
-
-def _join_halves(met: DataFrame) -> DataFrame:
-    """Join the origin's half chains to the gates', which were walked backwards."""
-    path = "concat(slice(array_append(half.trail, node), 2, half.hops), reverse(trail)) AS path"
-    return met.selectExpr("*", "explode(halves) AS half").selectExpr(
-        "search",
-        "half.hops + hops AS hops",
-        "int(half.hops + hops - (max_hops - depth)) AS extra_hops",
-        "least(half.bottleneck, bottleneck) AS bottleneck",
-        "half.chains * chains AS chains",
-        "half.total * chains - total * half.chains AS total",
-        *([path] if "trail" in met.columns else []),
-    )

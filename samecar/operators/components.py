@@ -9,6 +9,7 @@ diameter (Bögeholz, Brand and Todor, "In-database connected component analysis"
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,26 @@ def driver_networks(edges: DataFrame) -> DataFrame:
     return connected_components(links).selectExpr("node AS driver_id", "leader AS network")
 
 
+def within_networks(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rule out the `pairs` (`from_id`, `to_id`) that no chain links, before a search for one.
+
+    The search would notice only after exploring a whole network, once per pair. `by` names columns of both
+    inputs that keep several graphs apart. A hash collision can let an unlinked pair pass, but drops none.
+    """
+
+    def node(driver: str) -> str:
+        return f"xxhash64({', '.join([*by, f'bigint({driver})'])})"
+
+    links = edges.where("driver_id < rival_id").selectExpr(f"{node('driver_id')} AS a", f"{node('rival_id')} AS b")
+    leaders = connected_components(links)
+    return (
+        pairs.selectExpr("*", f"{node('from_id')} AS a", f"{node('to_id')} AS b")
+        .join(leaders.toDF("a", "leader"), "a")
+        .join(leaders.toDF("b", "leader"), ["b", "leader"], "left_semi")
+        .select(*pairs.columns)
+    )
+
+
 def _elect_leaders(links: DataFrame, level: int, links_per_task: int) -> DataFrame:
     ranked = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS a_rank", f"xxhash64(b, {level}) AS b_rank")
     proposals = ranked.mapInArrow(partial(linking.local_leaders, chunk_links=links_per_task), "node long, leader long")

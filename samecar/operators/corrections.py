@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.laps import LAP
+from samecar.keys import LAP
 
 
 def rulings(corrections: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Time gaps between teammates, from race entries and lap times up to the career edge table.
 
-A *team* is a constructor in one race, an *entry* is one driver in a team and a *run* is one driver's laps
-in a race. Teammates are compared only over the laps that every car of the team completed. Gaps are own
-time minus the rival's, so negative means faster.
+Teammates are compared only over the laps that every car of their team completed, the team's *cap*. Gaps are
+own time minus the rival's, so negative means faster.
 """
 
 from __future__ import annotations
@@ -12,28 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samecar.keys import ENTRY, PAIR, RUN, TEAM
+from samecar.operators.blocks import BLOCK_LAPS, fold_laps, per_slot
 from samecar.operators.pairing import pair_drivers, with_group_size
 
-TEAM = ["race_id", "constructor_id"]
-ENTRY = [*TEAM, "driver_id"]
-RUN = ["race_id", "driver_id"]
-PAIR = ["driver_id", "rival_id"]
-
-STINT_LAPS = 16
-
 
 def _team_rows(results: DataFrame) -> DataFrame:
     return results.where("race_id IS NOT NULL AND constructor_id IS NOT NULL")
 
 
+def distinct_entries(results: DataFrame) -> DataFrame:
+    """Return each (`race_id`, `constructor_id`, `driver_id`) once, unless it lacks one of the three."""
+    return results.select(*ENTRY).where(" AND ".join(f"{key} IS NOT NULL" for key in ENTRY)).distinct()
+
+
 def comparable_laps(results: DataFrame) -> DataFrame:
-    """Return each distinct entry with `laps`, the fewest laps any car of its team completed (the *cap*).
+    """Return each distinct entry with its cap as `laps`: the fewest laps that any car of its team completed.
 
     `group_size` counts the team's rows, for `pair_drivers`.
     """
-    rows = _team_rows(results)
-    teams = rows.groupBy(*TEAM).agg(F.expr("bigint(min(laps)) AS laps"), F.expr("count(*) AS group_size"))
-    return rows.where("driver_id IS NOT NULL").select(*ENTRY).distinct().join(teams, TEAM)
+    cap, size = F.expr("bigint(min(laps)) AS laps"), F.expr("count(*) AS group_size")
+    return distinct_entries(results).join(_team_rows(results).groupBy(*TEAM).agg(cap, size), TEAM)
 
 
 def teammate_pairs(results: DataFrame) -> DataFrame:
@@ -53,30 +51,19 @@ def first_entry_pairs(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pair_drivers(with_group_size(entries, TEAM), TEAM, columns)
 
 
-def _stint_times(lap_times: DataFrame) -> DataFrame:
-    """Fold laps into one row per run and `STINT_LAPS` lap numbers; `elapsed[i]` sums up to `first_lap + i`.
-
-    The map side does this before any cap is known, so a fraction of the lap table is shuffled and a lap
-    with a great many copies is no hot key.
-    """
-    offset = f"pmod(lap, {STINT_LAPS})"
-    elapsed = ", ".join(f"sum(if({offset} <= {i}, milliseconds, NULL))" for i in range(STINT_LAPS))
-    return lap_times.groupBy(*RUN, F.expr(f"lap - {offset} AS first_lap")).agg(
-        F.expr(f"array({elapsed}) AS elapsed")
-    )
-
-
 def timed_entries(entries: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Return the `comparable_laps` entries that have a time up to a positive cap, as `comparable_ms`.
 
-    Lap rows are summed as they are: repeats count again and no duration is treated as an outlier.
+    Lap rows are summed as they are: repeats count again and no duration is treated as an outlier. Each block
+    holds the time `elapsed` up to each of its slots, so laps are folded before any cap is known.
     """
+    blocks = fold_laps(lap_times, RUN, elapsed=per_slot("sum(if(slot <= {}, milliseconds, NULL))"))
+    last_slot = f"int(least(laps - first_lap, {BLOCK_LAPS - 1}))"
     return (
-        _stint_times(lap_times)
-        .join(entries, RUN)
+        blocks.join(entries, RUN)
         .where("laps > 0 AND first_lap <= laps")
         .groupBy(*entries.columns)
-        .agg(F.expr(f"sum(elapsed[int(least(laps - first_lap, {STINT_LAPS - 1}))]) AS comparable_ms"))
+        .agg(F.expr(f"sum(elapsed[{last_slot}]) AS comparable_ms"))
         .where("comparable_ms IS NOT NULL")
     )
 

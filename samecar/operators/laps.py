@@ -1,6 +1,7 @@
-"""Select, match and count individual laps.
+"""Select and match individual laps.
 
-Rows of the lap table that agree in race, driver and lap are copies of each other.
+Rows of the lap table that agree in race, driver and lap are copies of each other. Everything here counts
+such a lap once, and works on `blocks` for as long as rows have to be shuffled.
 """
 
 from __future__ import annotations
@@ -8,74 +9,93 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.deltas import PAIR, RUN, race_pairs
-
-LAP = [*RUN, "lap"]
+from samecar.keys import LAP, PAIR, RUN
+from samecar.operators.blocks import fold_laps, per_slot, unfold_laps
+from samecar.operators.deltas import race_pairs
 
 TIMED = "lap >= 1 AND milliseconds > 0"
 # The first lap starts from a standstill.
 FLYING = "lap >= 2 AND milliseconds > 0"
-# A flying lap is clean within 107% of the driver's best of the race; pit stops and cautions are not.
-CLEAN = "100 * milliseconds <= 107 * fastest_ms"
+# A flying lap is clean within this percentage of the driver's best of the race; stops and cautions are not.
+CLEAN_PERCENT = 107
 # A lap, or a field, is abnormally slow beyond this multiple of its usual time.
 SLOW_RATIO = 1.25
 
-# Sets of lap numbers are kept as 64-bit words: lap 1 is bit 0 of word 0. OR-ing in a copy changes nothing.
-LAP_WORD = "shiftright(lap - 1L, 6)"
-LAP_BIT = "shiftleft(1L, int((lap - 1L) & 63))"
+SLOT_DURATION = "max(if(slot = {}, milliseconds, NULL))"
 
 
-def bits_up_to(last_lap: str) -> str:
-    """SQL for the bits of the column `word` that stand for laps 1 to `last_lap`; none if that is null."""
-    return f"""CASE WHEN word < 0 OR coalesce({last_lap}, 0) <= 64 * word THEN 0L
-                    WHEN {last_lap} >= 64 * (word + 1) THEN -1L
-                    ELSE ~shiftleft(-1L, int({last_lap} - 64 * word)) END"""
+def is_clean(duration: str) -> str:
+    """Return SQL that tells whether `duration` is clean beside the column `fastest_ms`."""
+    return f"100 * {duration} <= {CLEAN_PERCENT} * fastest_ms"
 
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:
-    """Return each lap and its duration once."""
-    return lap_times.select(*LAP, "milliseconds").distinct()
+    """Return each lap once with its `milliseconds`, even if those are null."""
+    blocks = fold_laps(lap_times, RUN, durations=per_slot(SLOT_DURATION), present="bit_or(shiftleft(1, slot))")
+    return unfold_laps(blocks, where="bit_get(present, slot) = 1").select(*LAP, "milliseconds")
 
 
-def timed_laps(lap_times: DataFrame) -> DataFrame:
-    return distinct_laps(lap_times.where(TIMED))
+def timed_blocks(lap_times: DataFrame) -> DataFrame:
+    """Return the blocks of each run, with the `durations` of its timed laps."""
+    return fold_laps(lap_times.where(TIMED), RUN, durations=per_slot(SLOT_DURATION))
 
 
-def flying_laps(lap_times: DataFrame) -> DataFrame:
-    """Return each flying lap once with `fastest_ms`, the run's best, and whether it is `clean`."""
-    return (
-        distinct_laps(lap_times.where(FLYING))
-        .selectExpr("*", "min(milliseconds) OVER (PARTITION BY race_id, driver_id) AS fastest_ms")
-        .selectExpr("*", f"{CLEAN} AS clean")
+def flying_blocks(lap_times: DataFrame) -> DataFrame:
+    """Return the blocks of each run, with the `durations` of its flying laps and `fastest_ms`, their best."""
+    return timed_blocks(lap_times.where(FLYING)).selectExpr(
+        "*", "min(array_min(durations)) OVER (PARTITION BY race_id, driver_id) AS fastest_ms"
     )
 
 
-def laps_by_pair(laps: DataFrame, pairs: DataFrame) -> DataFrame:
-    """File each lap under its driver's teammate `pairs`, turned so that `driver_id` is the lower id.
+def flying_laps(blocks: DataFrame) -> DataFrame:
+    """Turn `flying_blocks` into one row per lap, which tells whether it is `clean`."""
+    return unfold_laps(blocks).selectExpr("*", f"{is_clean('milliseconds')} AS clean")
+
 
-    The duration goes into `driver_ms` or `rival_ms`. Grouping these rows brings teammates' laps together
+def file_by_pair(rows: DataFrame, pairs: DataFrame, time: str) -> DataFrame:
+    """File each row of a run under the run's teammate `pairs`, turned so that `driver_id` is the lower id.
+
+    The column `time` goes into `driver_ms` or `rival_ms`. Grouping these rows brings teammates together
     without a self-join, in batches and in streams alike.
     """
-    return laps.select(*LAP, "milliseconds").join(pairs, RUN).selectExpr(
-        "* EXCEPT (driver_id, rival_id)",
+    return rows.join(pairs, RUN).selectExpr(
+        f"* EXCEPT (driver_id, rival_id, {time})",
         "least(driver_id, rival_id) AS driver_id",
         "greatest(driver_id, rival_id) AS rival_id",
-        "if(driver_id < rival_id, milliseconds, NULL) AS driver_ms",
-        "if(driver_id > rival_id, milliseconds, NULL) AS rival_ms",
+        f"if(driver_id < rival_id, {time}, NULL) AS driver_ms",
+        f"if(driver_id > rival_id, {time}, NULL) AS rival_ms",
     )
 
 
-def lap_gaps(filed_laps: DataFrame) -> DataFrame:
-    """From `laps_by_pair`, return `lap_gap_ms` for each race, pair and lap number that both drivers have."""
+def gap_blocks(results: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Return the blocks of each race and pair of teammates. A slot of `gaps` is null unless both have its lap."""
     return (
-        filed_laps.groupBy("race_id", *PAIR, "lap")
-        .agg(F.expr("max(driver_ms) - max(rival_ms) AS lap_gap_ms"))
-        .where("lap_gap_ms IS NOT NULL")
+        file_by_pair(blocks, race_pairs(results), "durations")
+        .groupBy("race_id", *PAIR, "first_lap")
+        .agg(F.expr("zip_with(max(driver_ms), max(rival_ms), (own, rival) -> own - rival) AS gaps"))
     )
 
 
-def clean_lap_gaps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
-    """Return the `lap_gaps` between teammates on the laps that were clean for both."""
-    flying = lap_times.where(FLYING)
-    fastest = flying.groupBy(*RUN).agg(F.expr("min(milliseconds) AS fastest_ms"))
-    return lap_gaps(laps_by_pair(flying, race_pairs(results).join(fastest, RUN)).where(CLEAN))
+def clean_gap_blocks(results: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Return the `gap_blocks` of the laps that were clean for both teammates."""
+    clean = F.expr(f"transform(durations, ms -> if({is_clean('ms')}, ms, NULL))")
+    return gap_blocks(results, flying_blocks(lap_times).withColumn("durations", clean))
+
+
+def running_lap_gaps(gaps: DataFrame) -> DataFrame:
+    """Turn `gap_blocks` into one row per shared lap, with `lap_gap_ms` and `running_gap_ms`, their sum so far."""
+    total = "aggregate({}, 0L, (so_far, gap) -> so_far + coalesce(gap, 0))".format
+    race_so_far = "OVER (PARTITION BY race_id, driver_id, rival_id ORDER BY first_lap)"
+    return (
+        gaps.selectExpr("*", f"{total('gaps')} AS block_ms")
+        .selectExpr("*", f"sum(block_ms) {race_so_far} - block_ms AS carried_ms")
+        .selectExpr("*", "posexplode(gaps) AS (slot, lap_gap_ms)")
+        .where("lap_gap_ms IS NOT NULL")
+        .selectExpr(
+            "race_id",
+            *PAIR,
+            "int(first_lap + slot) AS lap",
+            "lap_gap_ms",
+            f"carried_ms + {total('slice(gaps, 1, slot + 1)')} AS running_gap_ms",
+        )
+    )

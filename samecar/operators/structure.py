@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samecar.keys import PAIR
 from samecar.operators.components import connected_components, contract
-from samecar.operators.deltas import PAIR
 from samecar.operators.sweep import best_connected, shortest_chains
 from samecar.runtime import materialize, materialize_counted, materialize_measured
 

@@ -36,12 +36,16 @@ class HopTable:
         )
         self._hops = broadcast_if_small(self._table.selectExpr("*", "true AS moving"), measured["row_count"])
         self._hub_degree = hub_degree(measured["row_count"])
-        self.has_hubs = measured["most_teammates"] > self._hub_degree
+        self.most_teammates = measured["most_teammates"]
+        self.has_hubs = self.most_teammates > self._hub_degree
 
-    def hubs(self) -> DataFrame:
-        """Return each `node` that has too many teammates to expand once per search, with its `degree`."""
+    def with_hub_degree(self, rows: DataFrame, driver: str) -> DataFrame:
+        """Add `<driver>_hub_degree`: the teammates of that column's driver, if too many to list once per search."""
+        if not self.has_hubs:
+            return rows.selectExpr("*", f"bigint(NULL) AS {driver}_hub_degree")
         hubs = self._table.where(f"next_node IS NULL AND next_degree > {self._hub_degree}")
-        return hubs.selectExpr(*self.by, "node", "next_degree AS degree")
+        degrees = hubs.selectExpr(*self.by, f"node AS {driver}", f"next_degree AS {driver}_hub_degree")
+        return rows.join(degrees, [*self.by, driver], "left")
 
     def edges_to_hubs(self) -> DataFrame:
         """Return (`node`, `hub`, `laps`, `delta_per_lap`)."""

@@ -1,4 +1,4 @@
-"""Checks on the input tables, for faults that would silently distort teammate gaps."""
+"""Checks on the input tables. The gap jobs take their input as it comes, so these say where that misleads."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.functions.clock import clock_to_ms
+from samecar.functions.lap_sets import LAP_BIT, LAP_WORD, LAPS_PER_WORD, bits_up_to, leading_laps
 from samecar.functions.names import folded_name
-from samecar.operators.deltas import ENTRY, RUN, TEAM
-from samecar.operators.laps import LAP, LAP_BIT, LAP_WORD, SLOW_RATIO, bits_up_to, timed_laps
-from samecar.operators.ordered import exact_medians
-from samecar.runtime import materialize
+from samecar.keys import ENTRY, LAP, RUN, TEAM
+from samecar.operators.blocks import unfold_laps
+from samecar.operators.laps import timed_blocks
+from samecar.runtime import literal_rows, materialize
 from samecar.sources.tables import load_table, load_tables
 
 # The table in which each key is defined, and the tables that use it.
@@ -26,7 +27,13 @@ FOREIGN_KEYS = {
 
 
 def lap_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the drivers whose lap rows in a race are missing, surplus or repeated against their result."""
+    """Check each driver's lap rows in a race against the laps that their result declares.
+
+    Times are plain sums of rows, so a lost row makes a driver look a whole lap faster and a copy a lap slower.
+
+    Returns per faulty race and driver `declared_laps`, the `missing_laps` without a positive duration, the
+    `surplus_laps` outside the declared ones, `repeated_rows` and the `first_missing_lap`.
+    """
     results, lap_times = load_tables(spark, root, "results", "lap_times")
     declared = results.groupBy(*RUN).agg(F.expr("max(laps) AS declared_laps"))
     words = lap_times.groupBy(*RUN, F.expr(f"{LAP_WORD} AS word")).agg(
@@ -34,32 +41,76 @@ def lap_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
         F.expr(f"bit_or({LAP_BIT}) AS present"),
         F.expr(f"bit_or(if(milliseconds > 0, {LAP_BIT}, 0L)) AS timed"),
     )
-    # Laps run unbroken from lap 1 into a word only if the words before it hold 64 laps each.
-    unbroken_so_far = "sum(found) OVER (PARTITION BY race_id, driver_id ORDER BY word) - found = 64 * word"
+    found_before = "sum(found) OVER (PARTITION BY race_id, driver_id ORDER BY word) - found"
+    earlier_words_full = f"{found_before} = {LAPS_PER_WORD} * word"
     return (
         words.join(declared, RUN, "full")
         .selectExpr("*", f"{bits_up_to('declared_laps')} AS expected")
         .selectExpr("*", "bit_count(timed & expected) AS found")
-        .selectExpr("*", f"if({unbroken_so_far}, length(bin(timed)) - length(trim(TRAILING '1' FROM bin(timed))), 0) AS unbroken")
+        .selectExpr("*", f"if({earlier_words_full}, {leading_laps('timed')}, 0) AS unbroken")
         .groupBy(*RUN, "declared_laps")
         .agg(
             F.expr("greatest(declared_laps, 0) - coalesce(sum(found), 0) AS missing_laps"),
             F.expr("coalesce(sum(bit_count(present & ~expected)), 0) AS surplus_laps"),
             F.expr("coalesce(sum(lap_rows - bit_count(present)), 0) AS repeated_rows"),
-            F.expr("int(1 + coalesce(sum(unbroken), 0)) AS first_missing_lap"),
+            F.expr("coalesce(sum(unbroken), 0) AS unbroken"),
         )
         .where("missing_laps + surplus_laps + repeated_rows > 0")
-        .withColumn("first_missing_lap", F.expr("if(missing_laps > 0, first_missing_lap, NULL)"))
+        .selectExpr("* EXCEPT (unbroken)", "if(missing_laps > 0, int(unbroken + 1), NULL) AS first_missing_lap")
+    )
+
+
+def result_time_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile each finisher's official race time with the sum of their laps.
+
+    Only results with a time and at least one timed lap are checked. If a single lap is missing, the
+    difference is that lap's duration, so it can be issued as a correction.
+
+    Returns per result that does not add up its `missing_laps`, `unexplained_ms` and a `problem`: 'restorable',
+    with the lap's number as `restorable_lap`; 'incomplete' if more are missing; otherwise 'mismatch'.
+    """
+    results, lap_times = load_tables(spark, root, "results", "lap_times")
+    finishers = (
+        results.where("milliseconds IS NOT NULL")
+        .selectExpr("result_id", *RUN, "laps", "milliseconds AS official_ms")
+        .distinct()
+    )
+    problem = """CASE WHEN unexplained_ms <= 0 OR missing_laps = 0 THEN 'mismatch'
+                      WHEN missing_laps = 1 THEN 'restorable'
+                      ELSE 'incomplete' END AS problem"""
+    return (
+        unfold_laps(timed_blocks(lap_times).join(finishers, RUN))
+        .where("lap <= laps")
+        .groupBy(*finishers.columns)
+        .agg(
+            F.expr("laps - count(*) AS missing_laps"),
+            F.expr("official_ms - sum(milliseconds) AS unexplained_ms"),
+            F.expr("laps * (laps + 1L) DIV 2 - sum(lap) AS missing_numbers_sum"),
+        )
+        .where("missing_laps > 0 OR unexplained_ms != 0")
+        .selectExpr("*", problem)
+        .selectExpr(
+            "result_id",
+            *RUN,
+            "problem",
+            "missing_laps",
+            "unexplained_ms",
+            "if(problem = 'restorable', int(missing_numbers_sum), NULL) AS restorable_lap",
+        )
     )
 
 
 def entry_conflict_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the drivers whose entry in a race is claimed by several teams, made again, incomplete or copied."""
+    """Find the drivers who do not have exactly one complete result in a race, and so may be paired wrongly.
+
+    Returns per such race and driver the gravest `problem` ('several_teams', 'entered_again', 'incomplete' or
+    'copied'), the `row_count`, `entry_count` and `team_count`, and the `lowest_laps` and `highest_laps` claimed.
+    """
     problem = """CASE WHEN team_count > 1 THEN 'several_teams'
                       WHEN entry_count > 1 THEN 'entered_again'
                       WHEN team_count = 0 OR lowest_laps IS NULL THEN 'incomplete'
                       WHEN row_count > 1 THEN 'copied' END AS problem"""
-    # Rows with one result_id are copies, so each id lies in one team and the teams' counts add up.
+    # Rows with one result_id are copies, so the first grouping leaves one row per id.
     return (
         load_table(spark, root, "results")
         .groupBy(*ENTRY, "result_id", "laps")
@@ -78,7 +129,11 @@ def entry_conflict_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Count, for every foreign key, the rows that are null or point to nothing."""
+    """Count the rows that point to a race, driver, status or circuit which does not exist. Joins drop them.
+
+    Returns one row for each of `FOREIGN_KEYS`, clean or not: `table_name`, `column_name`, `row_count`,
+    `null_rows`, `orphan_rows` and the number of distinct `orphan_ids`.
+    """
     tables = {name: load_table(spark, root, name) for name in {*FOREIGN_KEYS, *KEY_OWNERS.values()}}
 
     def key_values(table: str, keys: list[str]) -> DataFrame:
@@ -86,13 +141,13 @@ def orphan_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
     known = reduce(DataFrame.union, (key_values(owner, [key]) for key, owner in KEY_OWNERS.items()))
     used = reduce(DataFrame.union, (key_values(table, keys) for table, keys in FOREIGN_KEYS.items()))
-    links = ", ".join(f"('{table}', '{key}')" for table, keys in FOREIGN_KEYS.items() for key in keys)
+    links = ({"table_name": table, "column_name": key} for table, keys in FOREIGN_KEYS.items() for key in keys)
     return (
         used.groupBy("table_name", "column_name", "id")
         .agg(F.expr("count(*) AS uses"))
         .join(known.selectExpr("column_name", "id", "true AS known"), ["column_name", "id"], "left")
         # An empty table still gets its rows.
-        .unionByName(spark.sql(f"VALUES {links} AS (table_name, column_name)"), allowMissingColumns=True)
+        .unionByName(literal_rows(spark, links, "table_name string, column_name string"), allowMissingColumns=True)
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("coalesce(sum(uses), 0) AS row_count"),
@@ -104,7 +159,11 @@ def orphan_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clock_text_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Find the laps whose clock text is unreadable, can restore a lost duration or contradicts the duration."""
+    """Use the clock text of each lap, such as `1:31.204`, as a second witness to its duration.
+
+    Returns per lap on which they disagree `milliseconds`, `text_ms` and a `problem`: 'unreadable' text,
+    'restorable' if only the text holds a positive duration, or 'mismatch'.
+    """
     problem = """CASE WHEN text_ms IS NULL THEN 'unreadable'
                       WHEN coalesce(milliseconds, 0) <= 0 AND text_ms > 0 THEN 'restorable'
                       ELSE 'mismatch' END AS problem"""
@@ -118,8 +177,33 @@ def clock_text_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feed_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Show how long after race day laps are still being logged, to decide when a race is safe to process.
+
+    Returns per season and `days_late` the `lap_rows` logged then and `share_logged`, the part of the season's
+    rows that was in by that day. Rows without a logging time or a known race are left out.
+    """
+    lap_times, races = load_tables(spark, root, "lap_times", "races")
+    in_season = "sum(lap_rows) OVER (PARTITION BY season {})".format
+    return (
+        lap_times.where("logged_at IS NOT NULL")
+        .groupBy("race_id", F.expr("date(logged_at) AS logged_on"))
+        .agg(F.expr("count(*) AS lap_rows"))
+        .join(races, "race_id")
+        .groupBy("season", F.expr("greatest(datediff(logged_on, race_date), 0) AS days_late"))
+        .agg(F.expr("sum(lap_rows) AS lap_rows"))
+        .selectExpr("*", f"{in_season('ORDER BY days_late')} / {in_season('')} AS share_logged")
+    )
+
+
 def duplicate_driver_records(spark: SparkSession, root: str) -> DataFrame:
-    """Find people registered under several ids, by birth date and name. Their careers are split in the network."""
+    """Find people who have more than one driver id. Such a split cuts the chains that run through them.
+
+    Records match on birth date, forename and surname, regardless of case, accents and surrounding spaces.
+
+    Returns per affected id the `person_id` (the lowest of them), the person's number of `records` and the
+    `races` entered under this id.
+    """
     drivers, results = load_tables(spark, root, "drivers", "results")
     person = ["dob", "forename", "surname"]
     records = materialize(
@@ -128,15 +212,20 @@ def duplicate_driver_records(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     people = records.groupBy(*person).agg(F.expr("min(driver_id) AS person_id"), F.expr("count(*) AS records"))
+    races = results.groupBy("driver_id").agg(F.expr("count(DISTINCT race_id) AS races"))
     return (
         records.join(people.where("records > 1"), person)
-        .join(results.select(*RUN).distinct().groupBy("driver_id").count(), "driver_id", "left")
-        .selectExpr("driver_id", "person_id", "records", "coalesce(count, 0) AS races")
+        .join(races, "driver_id", "left")
+        .selectExpr("driver_id", "person_id", "records", "coalesce(races, 0) AS races")
     )
 
 
 def laps_lost_by_status(spark: SparkSession, root: str) -> DataFrame:
-    """Count the completed laps that the team cap discards, by what stopped the team's first car."""
+    """Count the evidence that the team cap throws away, by what stopped the team's first car.
+
+    Returns per `status_text` the `teams` that lost laps, the `laps_lost` that their other cars still drove,
+    and how many teams were `wiped_out` because that car did not complete a lap.
+    """
     results, statuses = load_tables(spark, root, "results", "statuses")
     return (
         results.where("constructor_id IS NOT NULL AND laps IS NOT NULL")
@@ -150,23 +239,3 @@ def laps_lost_by_status(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.expr("coalesce(status_text, 'unknown') AS status_text"))
         .agg(F.expr("count(*) AS teams"), F.expr("sum(lost) AS laps_lost"), F.expr("count_if(cap <= 0) AS wiped_out"))
     )
-
-
-def neutralised_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Find the stretches in which the whole field ran slowly, when lap times say nothing about pace."""
-    timed = timed_laps(load_table(spark, root, "lap_times"))
-    usual = exact_medians(timed, ["race_id"], "milliseconds").selectExpr("race_id", "median AS race_median")
-    return (
-        exact_medians(timed, ["race_id", "lap"], "milliseconds")
-        .join(usual, "race_id")
-        .where(f"median > {SLOW_RATIO}d * race_median")
-        .selectExpr("*", "lap - row_number() OVER (PARTITION BY race_id ORDER BY lap) AS stretch")
-        .groupBy("race_id", "stretch")
-        .agg(
-            F.expr("min(lap) AS first_lap"),
-            F.expr("max(lap) AS last_lap"),
-            F.expr("sum(row_count) AS timed_laps"),
-            F.expr("max(median / race_median) AS peak_ratio"),
-        )
-        .drop("stretch")
-    )

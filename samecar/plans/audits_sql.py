@@ -91,16 +91,29 @@ SELECT coalesce(s.status_text, 'unknown') AS status_text, count(*) AS teams, sum
 FROM teams LEFT JOIN statuses s USING (status_id) GROUP BY ALL
 """
 
-NEUTRALISED_PERIODS = f"""
+RESULT_TIME_AUDIT = f"""
 WITH {shared.TIMED_LAPS},
-usual AS (SELECT race_id, median(milliseconds) AS race_median FROM timed GROUP BY ALL),
-slow AS (
-    SELECT race_id, lap, count(*) AS timed_laps, median(milliseconds) / race_median AS ratio,
-           lap - row_number() OVER (PARTITION BY race_id ORDER BY lap) AS stretch
-    FROM timed JOIN usual USING (race_id)
-    GROUP BY race_id, lap, race_median HAVING median(milliseconds) > 1.25 * race_median
+checked AS (
+    SELECT result_id, race_id, driver_id, laps, list(lap) AS numbers, laps - count(*) AS missing_laps,
+           (r.milliseconds - sum(t.milliseconds))::BIGINT AS unexplained_ms
+    FROM (SELECT DISTINCT * FROM results WHERE milliseconds IS NOT NULL) r JOIN timed t USING (race_id, driver_id)
+    WHERE lap <= laps GROUP BY result_id, race_id, driver_id, laps, r.milliseconds
 )
-SELECT race_id, min(lap) AS first_lap, max(lap) AS last_lap, sum(timed_laps)::BIGINT AS timed_laps,
-       max(ratio) AS peak_ratio
-FROM slow GROUP BY race_id, stretch
+SELECT result_id, race_id, driver_id,
+       CASE WHEN missing_laps = 1 AND unexplained_ms > 0 THEN 'restorable'
+            WHEN missing_laps > 1 AND unexplained_ms > 0 THEN 'incomplete' ELSE 'mismatch' END AS problem,
+       missing_laps, unexplained_ms,
+       if(problem = 'restorable', list_min([n FOR n IN range(1, laps + 1) IF NOT list_contains(numbers, n)]), NULL)::INT
+           AS restorable_lap
+FROM checked WHERE missing_laps > 0 OR unexplained_ms != 0
+"""
+
+FEED_DELAY_PROFILE = """
+WITH delays AS (
+    SELECT season, greatest(logged_at::DATE - race_date, 0)::INT AS days_late
+    FROM lap_times JOIN races USING (race_id) WHERE logged_at IS NOT NULL
+)
+SELECT DISTINCT season, days_late, count(*) OVER (PARTITION BY season, days_late) AS lap_rows,
+       cume_dist() OVER (PARTITION BY season ORDER BY days_late) AS share_logged
+FROM delays
 """

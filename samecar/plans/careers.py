@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import RUN, TEAM
 from samecar.operators import deltas
-from samecar.operators.deltas import ENTRY, RUN, TEAM
 from samecar.operators.laps import TIMED
 from samecar.operators.ordered import running_totals
 from samecar.plans import inputs
@@ -21,7 +21,7 @@ CHAMPIONSHIP = ["series_id", "season"]
 def driver_team_spells(spark: SparkSession, root: str) -> DataFrame:
     """List each driver's unbroken spells with one constructor: the moves that link teams into a network."""
     results, races = load_tables(spark, root, "results", "races")
-    entries = results.where("constructor_id IS NOT NULL").select(*ENTRY).distinct()
+    entries = deltas.distinct_entries(results)
     dated = entries.join(races.select("race_id", "race_date"), "race_id")
     numbered = running_totals(dated, DRIVER, ["race_date", *TEAM], entry_no="1")
     following = numbered.selectExpr(
@@ -115,7 +115,7 @@ def pace_versus_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _car_ratios(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Give each entry its team's best lap as a multiple of the best by any team in the race."""
-    entries = results.where("constructor_id IS NOT NULL").select(*ENTRY).distinct()
+    entries = deltas.distinct_entries(results)
     runs = lap_times.where(TIMED).groupBy(*RUN).agg(F.expr("min(milliseconds) AS best_ms"))
     teams = entries.join(runs, RUN).groupBy(*TEAM).agg(F.expr("min(best_ms) AS best_ms"))
     fields = teams.groupBy("race_id").agg(F.expr("min(best_ms) AS race_best_ms"))

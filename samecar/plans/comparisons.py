@@ -1,7 +1,7 @@
 """Compare named drivers, directly and through chains of teammates.
 
-The table `pair_requests` holds the questions: `from_ref`, `to_ref` and `additional_depth`, the hops that a
-chain may exceed the shortest by. A negative gap means that the first driver is faster.
+The table `pair_requests` holds the questions: `from_ref`, `to_ref` and `additional_depth`, the hops by which
+a chain may exceed the shortest. `operators.chains` says which chains count.
 """
 
 from __future__ import annotations
@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.functions.numbers import gap_sign
+from samecar.keys import PAIR, QUESTION
 from samecar.operators import deltas, sweep
 from samecar.operators.chains import DEFAULT_DEPTH, compare_pairs, list_chains, with_weight_shares
-from samecar.operators.deltas import PAIR
+from samecar.operators.components import driver_networks, within_networks
 from samecar.operators.lookup import resolve_requests
 from samecar.plans import inputs
 from samecar.plans.gaps import build_teammate_deltas
 from samecar.runtime import literal_rows, materialize
-from samecar.sources.download import load_downloaded
 from samecar.sources.tables import load_edges, load_table
 
-QUESTION = ["from_id", "to_id", "depth"]
+PATH_IDS = "array_join(path, ',') AS path_ids"
 
 
 def direct_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Return each requested pair's shared laps and gap as teammates; null if they never were."""
+    """Answer each request from first-hand evidence only: the races that the two drove as teammates.
+
+    Returns per request `from_id`, `to_id`, their shared `laps` and `delta_per_lap`; the last two are null if
+    they were never compared.
+    """
     edges = deltas.teammate_edges(inputs.race_deltas(spark, root))
     return (
         inputs.requests(spark, root)
@@ -34,60 +38,81 @@ def direct_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_named_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store the edge table, then answer every request: how much faster per lap is one driver than the other?"""
+    """Estimate the gap per lap that two drivers would have in the same car, for every request.
+
+    The edge table is built, stored under `out` and searched for chains between the two. The gap is the mean
+    of the chains' gaps, each weighted by the laps of its weakest edge.
+
+    Returns per request `from_id`, `to_id`, `delta` and an `outcome`: 'compared', or why there is no answer,
+    which is 'unknown_driver', 'no_teammates' or 'not_connected'.
+    """
     out = inputs.output_root(spark, out)
+    requests = inputs.requests(spark, root)
     build_teammate_deltas(spark, root, out)
-    return answer_requests(load_edges(spark, out), inputs.requests(spark, root))
+    return answer_requests(load_edges(spark, out), requests)
 
 
 def compare_two(spark: SparkSession, root: str, from_ref: str, to_ref: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Answer one question from the stored tables `teammate_lap_deltas` and `drivers`."""
+    """Ask a single question by name, of the edge table that is already stored under `root`.
+
+    Returns one row like those of `compare_named_drivers`.
+    """
     question = {"request_id": 1, "from_ref": from_ref, "to_ref": to_ref, "additional_depth": depth}
     asked = literal_rows(spark, [question], "request_id long, from_ref string, to_ref string, additional_depth int")
-    return answer_requests(load_edges(spark, root), resolve_requests(asked, load_downloaded(spark, root, "drivers")))
+    return answer_requests(load_edges(spark, root), resolve_requests(asked, load_table(spark, root, "drivers")))
 
 
 def answer_requests(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each resolved request a `delta`, or an `outcome` that says why it has none."""
-    paired = edges.select("driver_id").distinct()
+    networks = driver_networks(edges)
     outcome = """CASE WHEN from_id IS NULL OR to_id IS NULL THEN 'unknown_driver'
-                      WHEN from_paired IS NULL OR to_paired IS NULL THEN 'no_teammates'
-                      WHEN delta IS NULL THEN 'not_connected'
+                      WHEN from_network IS NULL OR to_network IS NULL THEN 'no_teammates'
+                      WHEN from_network != to_network THEN 'not_connected'
                       ELSE 'compared' END AS outcome"""
-    return (
-        requests.join(compare_pairs(edges, requests), QUESTION, "left")
-        .join(paired.selectExpr("driver_id AS from_id", "true AS from_paired"), "from_id", "left")
-        .join(paired.selectExpr("driver_id AS to_id", "true AS to_paired"), "to_id", "left")
-        .selectExpr("request_id", "from_id", "to_id", outcome, "delta")
+    screened = materialize(
+        requests.join(networks.toDF("from_id", "from_network"), "from_id", "left")
+        .join(networks.toDF("to_id", "to_network"), "to_id", "left")
+        .selectExpr("request_id", *QUESTION, outcome)
     )
+    compared = compare_pairs(edges, screened.where("outcome = 'compared'"))
+    return screened.join(compared, QUESTION, "left").select("request_id", "from_id", "to_id", "outcome", "delta")
 
 
 def teammate_paths(spark: SparkSession, root: str) -> DataFrame:
-    """List the shortest and near-shortest chains of teammates between each requested pair."""
-    requests = inputs.requests(spark, root)
-    return requests.join(list_chains(inputs.edges(spark, root), requests), QUESTION).selectExpr(
-        "request_id", "array_join(path, ',') AS path_ids", "hops"
-    )
+    """Show through whom the two drivers of each request are compared.
+
+    Returns one row per request and chain: `path_ids`, the drivers after the first, joined by commas, and
+    `hops`. A request that cannot be answered has no rows.
+    """
+    edges, requests = inputs.edges(spark, root), inputs.requests(spark, root)
+    chains = list_chains(edges, within_networks(edges, requests))
+    return requests.join(chains, QUESTION).selectExpr("request_id", PATH_IDS, "hops")
 
 
 def score_paths(spark: SparkSession, root: str) -> DataFrame:
-    """Explain each requested comparison by the gap, evidence and share of every chain behind it."""
-    requests = inputs.requests(spark, root)
-    chains = with_weight_shares(list_chains(inputs.edges(spark, root), requests))
+    """Break each answer of `compare_named_drivers` down into its chains, to see which of them decide it.
+
+    Returns one row per request and chain: `path_ids`, the chain's gap `path_delta`, its `bottleneck_laps` and
+    the `weight_share` that these give it. The share-weighted gaps add up to the answer.
+    """
+    edges, requests = inputs.edges(spark, root), inputs.requests(spark, root)
+    chains = with_weight_shares(list_chains(edges, within_networks(edges, requests)))
     return requests.join(chains, QUESTION).selectExpr(
-        "request_id", "array_join(path, ',') AS path_ids", "path_delta", "bottleneck_laps", "weight_share"
+        "request_id", PATH_IDS, "path_delta", "bottleneck_laps", "weight_share"
     )
 
 
 def comparison_history(spark: SparkSession, root: str) -> DataFrame:
-    """Answer each request as of the end of every season. All seasons are searched together."""
+    """Show whether an answer is stable, by asking again with the evidence as it stood after each season.
+
+    The graphs of all seasons are searched together.
+
+    Returns `delta` and `shortest_hops` per request and season, from the first season that links the two.
+    """
     edges = materialize(_edges_by_season(inputs.dated_deltas(spark, root), load_table(spark, root, "races")))
-    paired = edges.select("season", "driver_id").distinct()
-    requests = materialize(
-        inputs.requests(spark, root)
-        .join(paired.toDF("season", "from_id"), "from_id")
-        .join(paired.toDF("season", "to_id"), ["season", "to_id"], "left_semi")
-    )
+    seasons_in_graph = edges.selectExpr("season", "driver_id AS from_id").distinct()
+    asked = inputs.requests(spark, root).join(seasons_in_graph, "from_id")
+    requests = materialize(within_networks(edges, asked, by=["season"]))
     return requests.join(compare_pairs(edges, requests, by=["season"]), ["season", *QUESTION]).select(
         "request_id", "season", "delta", "shortest_hops"
     )
@@ -106,7 +131,13 @@ def _edges_by_season(dated: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def new_pairing_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Test the method: predict the gaps of the latest season's new pairings from earlier chains alone."""
+    """Find out whether chains predict anything, on the drivers who first became teammates in the latest season.
+
+    Their gap is predicted from the edges of earlier seasons and set beside the one that they then showed.
+
+    Returns per ordered pair `laps`, `actual_delta`, `predicted_delta` and `right_sign`; the last two are null
+    if no earlier chain linked them.
+    """
     latest = inputs.latest_season(load_table(spark, root, "races"))
     dated = inputs.dated_deltas(spark, root).withColumn("is_new", F.col("season") == latest)
     edges = materialize(deltas.per_lap(deltas.pooled(dated, ["is_new", *PAIR])))
@@ -116,7 +147,7 @@ def new_pairing_backtest(spark: SparkSession, root: str) -> DataFrame:
         .join(old.select(*PAIR), PAIR, "left_anti")
         .selectExpr("*", "driver_id AS from_id", "rival_id AS to_id", f"{DEFAULT_DEPTH} AS depth")
     )
-    return pairings.join(compare_pairs(old, pairings), QUESTION, "left").select(
+    return pairings.join(compare_pairs(old, within_networks(old, pairings)), QUESTION, "left").select(
         *PAIR,
         "laps",
         F.col("delta_per_lap").alias("actual_delta"),
@@ -126,7 +157,11 @@ def new_pairing_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Put everyone on one scale: the gap from their network's best-connected driver. Positive is faster."""
+    """Give a whole network one scale, by comparing its best-connected driver with everyone else in it.
+
+    Returns per driver with an edge the `benchmark_id`, the `hops` from there and `delta`, the benchmark's gap
+    to the driver. So here positive means that the driver is the faster.
+    """
     edges = inputs.edges(spark, root)
     return sweep.compare_from(edges, sweep.best_connected(edges)).selectExpr(
         "driver_id", "origin AS benchmark_id", "hops", "delta"

@@ -16,10 +16,18 @@ from samecar.plans import inputs
 from samecar.plans.rankings import rank_members, report_unranked
 from samecar.runtime import literal_rows, materialize
 from samecar.sources import csv_ingest, files
-from samecar.sources.download import COLUMNS, RESULTS_SCHEMA, load_downloaded
 from samecar.sources.lap_sheets import LAP_COLUMNS, judge_lines
 from samecar.sources.ranking_files import export_ranking
-from samecar.sources.tables import EDGE_TABLE, has_table, load_edges, load_table, load_tables, save_edges, save_table
+from samecar.sources.schemas import SCHEMAS
+from samecar.sources.tables import (
+    EDGE_TABLE,
+    has_table,
+    load_edges,
+    load_raw_table,
+    load_tables,
+    save_edges,
+    save_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +47,7 @@ def resume_csv_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Finish an ingest into `out` that was stopped, and report what became of each file."""
     outcomes = csv_ingest.ingest_directory(spark, folder, out)
     counts = (
-        load_table(spark, out, file.table_name).select(F.lit(file.file_path), F.expr("count(*)"))
+        load_raw_table(spark, out, file.table_name).select(F.lit(file.file_path), F.expr("count(*)"))
         for file in outcomes
         if file.is_stored
     )
@@ -51,8 +59,8 @@ def resume_csv_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def convert_results_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Convert one file of race or sprint results to a table of declared types, keeping clock text intact."""
     out = inputs.output_root(spark, out)
-    csv_ingest.ingest_file(spark, path, out, RESULTS_SCHEMA)
-    return load_table(spark, out, csv_ingest.table_name(path))
+    csv_ingest.ingest_file(spark, path, out, SCHEMAS["results"])
+    return load_raw_table(spark, out, csv_ingest.table_name(path))
 
 
 def load_lap_sheets(spark: SparkSession, root: str, out: str | None = None, folder: str = SHEET_FOLDER) -> DataFrame:
@@ -78,7 +86,7 @@ def rank_season_from_csv(
     """
     out = inputs.output_root(spark, out)
     csv_ingest.ingest_directory(spark, folder, out)
-    results, lap_times, races, drivers = (load_downloaded(spark, out, name) for name in COLUMNS)
+    results, lap_times, races, drivers = load_tables(spark, out, "results", "lap_times", "races", "drivers")
     if _is_due(EDGE_TABLE, has_table(spark, out, EDGE_TABLE)):
         save_edges(deltas.teammate_edges(deltas.race_deltas(results, lap_times)), out)
     if _is_due(SEASON_RANKINGS, has_table(spark, out, SEASON_RANKINGS)):
@@ -89,7 +97,7 @@ def rank_season_from_csv(
         ranking = rank_members(cohorts, drivers, trials, seed).withColumnRenamed("cohort_id", "series_id")
         columns = ["series_id", "driver_id", "try_cast(season AS int) AS season", "driver_ref", "cohort_size", "mean_position"]
         save_table(ranking.join(seasons, "series_id").selectExpr(*columns), out, SEASON_RANKINGS)
-    ranking = load_table(spark, out, SEASON_RANKINGS)
+    ranking = load_raw_table(spark, out, SEASON_RANKINGS)
     if _is_due("export", files.is_finished(spark, f"{out}/{SEASON_RANKINGS}")):
         export_ranking(ranking, f"{out}/{SEASON_RANKINGS}", "series_id", file_per_group=True)
     return ranking

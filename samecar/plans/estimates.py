@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import RUN
 from samecar.operators import bootstrap, structure
-from samecar.operators.deltas import RUN
-from samecar.operators.laps import timed_laps
+from samecar.operators.blocks import unfold_laps
+from samecar.operators.laps import timed_blocks
 from samecar.operators.trials import DEFAULT_SEED
 from samecar.plans import inputs
 from samecar.sources.tables import load_table
@@ -28,9 +29,9 @@ def _venues(spark: SparkSession, root: str) -> DataFrame:
 def approx_lap_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Summarise the spread of lap times per circuit and season, to set thresholds for abnormal laps."""
     fractions = [percent / 100 for percent in LAP_PERCENTILES]
+    blocks = timed_blocks(load_table(spark, root, "lap_times")).join(_venues(spark, root), "race_id")
     return (
-        timed_laps(load_table(spark, root, "lap_times"))
-        .join(_venues(spark, root), "race_id")
+        unfold_laps(blocks)
         .groupBy(*VENUE)
         .agg(
             F.expr("count(*) AS laps"),

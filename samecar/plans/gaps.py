@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.operators import deltas, laps
-from samecar.operators.deltas import PAIR
-from samecar.operators.ordered import exact_medians
-from samecar.operators.pairing import with_mirrors
+from samecar.keys import PAIR, RUN, TEAM
+from samecar.operators import deltas, laps, race_events
+from samecar.operators.medians import exact_medians
+from samecar.operators.pairing import pair_drivers, with_mirrors
 from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_table, load_tables, save_edges
@@ -17,32 +17,63 @@ HALF_LIFE_DAYS = 730
 
 
 def teammate_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """List who shared a team with whom in each race, timed or not."""
+    """List the drivers who raced side by side for one constructor.
+
+    Only `results` is read, so pairs appear whether or not they were timed. Repeated entries count once, and
+    a driver entered by two teams is paired in both.
+
+    Returns `race_id`, `constructor_id`, `driver_id` and `rival_id`, with each pair in both orders.
+    """
     return deltas.teammate_pairs(load_table(spark, root, "results")).drop("laps")
 
 
 def comparable_laps(spark: SparkSession, root: str) -> DataFrame:
-    """Give each entry the number of laps that its whole team completed, over which it is compared."""
+    """Show over how many laps each entry can be compared.
+
+    Once one car of a team has stopped, the others have nobody to be measured against. So all are cut off at
+    the team's *cap*, the lowest lap count among its results.
+
+    Returns each distinct entry with the cap as `laps`, which is null if the team declares no lap count.
+    """
     return deltas.comparable_laps(load_table(spark, root, "results")).drop("group_size")
 
 
 def comparable_times(spark: SparkSession, root: str) -> DataFrame:
-    """Give each entry the laps its whole team completed and the driver's time over them."""
+    """Time each entry up to its team's cap, the lowest lap count of any of the team's cars.
+
+    Lap rows are added up as delivered, including repeats and implausible values; the audits report those.
+
+    Returns each distinct entry, lone drivers too, with `laps` (the cap) and `comparable_ms`. The time is null
+    without a positive cap or without a duration to add.
+    """
     return deltas.comparable_times(*load_tables(spark, root, "results", "lap_times"))
 
 
 def race_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Measure the time between teammates in each race, over the laps their whole team completed."""
+    """Subtract teammates' `comparable_times`, race by race. This is the evidence behind every comparison.
+
+    Returns one row per race, team and ordered pair of timed drivers, with `delta_ms` and the `laps` it covers.
+    """
     return inputs.race_deltas(spark, root)
 
 
 def build_teammate_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store the career gap per lap between every two teammates, in place of any earlier edge table."""
+    """Pool all `race_deltas` into the edge table, `teammate_lap_deltas`, and store it under `out`.
+
+    An earlier edge table is replaced. With `out` equal to `root`, later graph jobs read this table and leave
+    the laps alone.
+
+    Returns the stored rows: per ordered pair, the compared `laps` and `delta_per_lap`, the total gap over them.
+    """
     return save_edges(deltas.teammate_edges(inputs.race_deltas(spark, root)), inputs.output_root(spark, out))
 
 
 def season_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Split each pair's gap by season, beside that of their previous season together."""
+    """Follow a pairing from year to year, to see who is gaining on whom.
+
+    Returns per season and ordered pair the `races`, `laps` and `delta_per_lap`, beside the `previous_season`
+    that the two spent together, however long ago, and its `previous_delta_per_lap`.
+    """
     earlier = "OVER (PARTITION BY driver_id, rival_id ORDER BY season)"
     return (
         inputs.dated_deltas(spark, root)
@@ -59,24 +90,66 @@ def season_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched_lap_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Trace the gap between teammates through each race, over the lap numbers that both have timed."""
+    """Show where in a race the gap between two teammates arose.
+
+    Laps are matched by number, and one that either driver lacks is left out for both. The team's cap plays
+    no part.
+
+    Returns per race, pair (lower id first) and lap the `lap_gap_ms` and `running_gap_ms`, their sum so far.
+    """
     results, lap_times = load_tables(spark, root, "results", "lap_times")
-    gaps = laps.lap_gaps(laps.laps_by_pair(lap_times.where(laps.TIMED), deltas.race_pairs(results)))
-    so_far = "OVER (PARTITION BY race_id, driver_id, rival_id ORDER BY lap ROWS UNBOUNDED PRECEDING)"
-    return gaps.selectExpr("*", f"sum(lap_gap_ms) {so_far} AS running_gap_ms")
+    return laps.running_lap_gaps(laps.gap_blocks(results, laps.timed_blocks(lap_times)))
 
 
 def clean_pace_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Measure each pair's mean and median gap on laps that were clean for both: no start, stop or caution."""
-    lap_gaps = laps.clean_lap_gaps(*load_tables(spark, root, "results", "lap_times"))
-    summary = exact_medians(lap_gaps, PAIR, "lap_gap_ms").selectExpr(
-        *PAIR, "row_count AS laps", "value_sum / row_count AS mean_gap_ms", "median AS median_gap_ms"
+    """Compare teammates on pure speed, since one slow stop can outweigh a whole race of small gaps.
+
+    A lap counts if it is not the first and both drivers were within 107% of their own best of that race.
+
+    Returns per ordered pair the number of such `laps`, `mean_gap_ms` and the exact `median_gap_ms`.
+    """
+    gaps = materialize(laps.clean_gap_blocks(*load_tables(spark, root, "results", "lap_times")).select(*PAIR, "gaps"))
+    summary = exact_medians(gaps, PAIR, "gaps").selectExpr(
+        *PAIR, "value_count AS laps", "value_sum / value_count AS mean_gap_ms", "median AS median_gap_ms"
     )
     return with_mirrors(summary, ["mean_gap_ms", "median_gap_ms"])
 
 
+def same_strategy_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Check how much of a gap is due to strategy: the edges assume that teammates stop equally often.
+
+    A race is *like for like* if both drivers made the same number of `pit_stop_laps` up to the team's cap.
+
+    Returns per ordered pair the edge's `laps` and `delta_per_lap`, and the same over those races alone as
+    `like_for_like_laps` and `like_for_like_delta_per_lap`. The latter is null if there are none.
+    """
+    results, lap_times = load_tables(spark, root, "results", "lap_times")
+    times = deltas.timed_entries(deltas.comparable_laps(results), lap_times)
+    strategies = (
+        times.join(race_events.pit_stop_laps(lap_times), RUN, "left")
+        .groupBy(*times.columns)
+        .agg(F.expr("count_if(lap <= laps) AS stops"))
+    )
+    return (
+        pair_drivers(strategies, TEAM, ["comparable_ms", "stops"])
+        .selectExpr(*PAIR, "laps", "comparable_ms - rival_comparable_ms AS ms", "int(stops = rival_stops) AS alike")
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("sum(laps) AS laps"),
+            F.expr("sum(ms) / sum(laps) AS delta_per_lap"),
+            F.expr("sum(alike * laps) AS like_for_like_laps"),
+            F.expr("try_divide(sum(alike * ms), sum(alike * laps)) AS like_for_like_delta_per_lap"),
+        )
+    )
+
+
 def recency_weighted_deltas(spark: SparkSession, root: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
-    """Weight each pair's gap towards recent races, since a driver's pace changes over a career."""
+    """Estimate teammates' present gap by letting old races fade.
+
+    A race's weight halves with every `half_life_days` between it and the latest race on the calendar.
+
+    Returns per ordered pair the weighted `effective_laps`, `delta_per_lap` and the `last_date` they met.
+    """
     today = load_table(spark, root, "races").agg(F.max("race_date")).scalar()
     return (
         inputs.dated_deltas(spark, root)
@@ -91,7 +164,12 @@ def recency_weighted_deltas(spark: SparkSession, root: str, half_life_days: floa
 
 
 def sprint_inclusive_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Add sprints to the evidence. They have no lap rows, so they count where both cars ran equal laps."""
+    """Widen the evidence on each pair with their sprint races.
+
+    Sprints have a total time but no lap rows, so one counts only if both cars covered the same laps.
+
+    Returns per ordered pair `race_laps`, `sprint_laps`, `sprint_delta_per_lap` and the joint `delta_per_lap`.
+    """
     sprints = (
         deltas.first_entry_pairs(load_table(spark, root, "sprint_results"), ["laps", "milliseconds"])
         .where("laps > 0 AND laps = rival_laps")
@@ -112,7 +190,13 @@ def sprint_inclusive_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    """Tally teammates' records in starts, finishes and points, which exist even for untimed races."""
+    """Keep score between teammates from results alone, which also exist for races that nobody timed.
+
+    Of repeated entries the one with the lowest `result_id` counts. Ties and pit-lane starts favour neither.
+
+    Returns per ordered pair their `meetings`, how often the driver `finished_ahead` and `started_ahead`, and
+    both sides' `points` and `rival_points`.
+    """
     return (
         deltas.first_entry_pairs(load_table(spark, root, "results"), ["position_order", "grid", "points"])
         .groupBy(*PAIR)
@@ -127,7 +211,11 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edge_standard_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Tell clear gaps from noise by their standard error, and name each pair's most lopsided race."""
+    """Measure how far each edge can be trusted, from the scatter of its races.
+
+    Returns per ordered pair the number of `comparisons`, `delta_per_lap`, its `standard_error` as a ratio of
+    sums (null after a single race) and `extreme_race_id`, the race with the largest gap, to look at first.
+    """
     races = materialize(inputs.race_deltas(spark, root).where("driver_id < rival_id"))
     errors = (
         races.join(deltas.teammate_edges(races).drop("laps"), PAIR)

@@ -51,6 +51,20 @@ JOIN clean b ON b.race_id = p.race_id AND b.driver_id = p.rival_id AND b.lap = a
 GROUP BY ALL
 """
 
+SAME_STRATEGY_DELTAS = f"""
+WITH {shared.RACE_DELTAS}, {shared.PIT_STOPS},
+judged AS (
+    SELECT *, (SELECT count(*) FROM stops WHERE race_id = d.race_id AND driver_id = d.driver_id AND lap <= d.laps)
+            = (SELECT count(*) FROM stops WHERE race_id = d.race_id AND driver_id = d.rival_id AND lap <= d.laps)
+           AS alike
+    FROM deltas d
+)
+SELECT driver_id, rival_id, sum(laps)::BIGINT AS laps, sum(delta_ms) / sum(laps) AS delta_per_lap,
+       coalesce(sum(laps) FILTER (alike), 0)::BIGINT AS like_for_like_laps,
+       sum(delta_ms) FILTER (alike) / sum(laps) FILTER (alike) AS like_for_like_delta_per_lap
+FROM judged GROUP BY ALL
+"""
+
 RECENCY_WEIGHTED_DELTAS = f"""
 WITH {shared.RACE_DELTAS},
 weighted AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from samecar.operators import deltas
 from samecar.operators.cohorts import ScreenedCohorts
 from samecar.operators.lookup import resolve_requests
 from samecar.runtime import materialize, scratch_path
-from samecar.sources.tables import load_table, load_tables
+from samecar.sources.tables import EDGE_TABLE, has_table, load_edges, load_table, load_tables
+
+log = logging.getLogger(__name__)
 
 
 def output_root(spark: SparkSession, out: str | None) -> str:
+    """Return `out`, or without it a new folder in the shared scratch space."""
     return str(out) if out else scratch_path(spark, "output")
 
 
 def race_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Return the gap between teammates in each race."""
     return deltas.race_deltas(*load_tables(spark, root, "results", "lap_times"))
 
 
@@ -27,17 +33,23 @@ def dated_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edges(spark: SparkSession, root: str) -> DataFrame:
-    """Return the edge table, stored so that graph jobs read the laps only once."""
+    """Return the edge table that was stored under `root`, or else build one, so that laps are read only once."""
+    if has_table(spark, root, EDGE_TABLE):
+        log.info("Using the stored table %s. Build it again when laps or results change.", EDGE_TABLE)
+        return load_edges(spark, root)
     return materialize(deltas.teammate_edges(race_deltas(spark, root)))
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
+    """Return the table `pair_requests` as (`request_id`, `from_id`, `to_id`, `depth`)."""
     return resolve_requests(*load_tables(spark, root, "pair_requests", "drivers"))
 
 
 def cohorts(spark: SparkSession, root: str) -> ScreenedCohorts:
+    """Return the table `cohorts`, checked against the edges."""
     return ScreenedCohorts.of(edges(spark, root), load_table(spark, root, "cohorts"))
 
 
 def latest_season(races: DataFrame) -> int | None:
+    """Return the highest season, or None if there are no races."""
     return races.agg(F.max("season")).first()[0]

@@ -49,6 +49,16 @@ race_pairs AS (
 TIMED_LAPS = """
 timed AS (SELECT DISTINCT race_id, driver_id, lap, milliseconds FROM lap_times WHERE lap >= 1 AND milliseconds > 0)"""
 
+PIT_STOPS = f"""{TIMED_LAPS},
+flying AS (
+    SELECT *, min(milliseconds) OVER (PARTITION BY race_id, driver_id) AS best, 100 * milliseconds > 107 * best AS slow
+    FROM timed WHERE lap >= 2
+),
+stops AS (
+    SELECT race_id, driver_id, lap, milliseconds - best AS lost_ms FROM flying
+    QUALIFY slow AND avg(slow::INT) OVER (PARTITION BY race_id, lap) < 0.5
+)"""
+
 REQUESTS = """
 requests AS (
     SELECT request_id,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.functions.numbers import GAP_DECIMALS
+from samecar.keys import PAIR
 from samecar.operators import deltas, structure
 from samecar.operators.communities import modularity_communities
 from samecar.operators.components import driver_networks
-from samecar.operators.deltas import PAIR
 from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_table

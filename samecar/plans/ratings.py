@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import RUN
 from samecar.operators import ratings
-from samecar.operators.deltas import ENTRY, RUN
-from samecar.operators.laps import flying_laps
+from samecar.operators.deltas import distinct_entries
+from samecar.operators.laps import flying_blocks, flying_laps
 from samecar.operators.linear import fit_differences
 from samecar.plans import inputs
 from samecar.runtime import materialize
@@ -72,11 +73,10 @@ def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def _relative_paces(results: DataFrame, lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Give each entry its mean clean lap, in log percent above the average of its championship race."""
-    runs = flying_laps(lap_times).where("clean").groupBy(*RUN).agg(F.expr("100 * ln(avg(milliseconds)) AS log_pace"))
+    clean_laps = flying_laps(flying_blocks(lap_times)).where("clean")
+    runs = clean_laps.groupBy(*RUN).agg(F.expr("100 * ln(avg(milliseconds)) AS log_pace"))
     observed = materialize(
-        results.where("constructor_id IS NOT NULL")
-        .select(*ENTRY)
-        .distinct()
+        distinct_entries(results)
         .join(runs, RUN)
         .join(races.where("series_id IS NOT NULL").select("race_id", "season"), "race_id")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.operators.deltas import PAIR
+from samecar.keys import PAIR
 from samecar.plans import inputs
 from samecar.sources.stores import CorrectableEdges, GrowingEdges, LapStore, side_by_side
 from samecar.sources.tables import load_tables

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from samecar.sources import files
+
 # A million rows of a few numeric columns make a hash table of about 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_step_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -35,7 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/samecar-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def step_path(spark: SparkSession) -> str:
+    """Return an unused path in the shared folder for something that is not needed after the application ends."""
+    parent = _application_folder(spark)
+    if parent not in _step_folders:
+        _step_folders[parent] = files.temporary_folder(spark, parent)
+    return f"{_step_folders[parent]}/step-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/samecar-{spark.sparkContext.applicationId}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -52,7 +68,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     A table has a true size, from which Spark can choose a join. A checkpoint is cheaper to write but keeps
     the planner's estimate, which squares with every self-join of a loop.
     """
-    path = scratch_path(frame.sparkSession, "step")
+    path = step_path(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

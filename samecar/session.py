@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs repeat a few dozen generated classes; the default cache of 100 evicts them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -27,10 +28,13 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Every sort and hash table starts by zeroing one page, which is up to 64 MB by default.
         "spark.buffer.pageSize": "2m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

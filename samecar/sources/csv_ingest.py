@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samecar.functions.csv_fields import NULL_MARKER
+from samecar.runtime import step_path
 from samecar.sources import files
-from samecar.sources.tables import has_table, load_table, save_table
+from samecar.sources.tables import has_table, load_raw_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ class FileOutcome:
 
     @property
     def is_stored(self) -> bool:
+        """Whether the file's rows are in a table now."""
         return self.outcome in ("converted", "kept")
 
 
@@ -63,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, null_mar
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
     reader = spark.read.options(header=True, escape='"', nullValue=null_marker)
-    source = files.literal_path(files.readable_copy(spark, path))
+    source = files.literal_path(_readable(spark, path))
     if schema:
         fields = StructType.fromDDL(schema)
         text = reader.csv(source, schema=", ".join(f"c{i} string" for i in range(len(fields))))
@@ -75,13 +77,22 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, null_mar
     return _by_position(text).selectExpr(*typed).toDF(*names)
 
 
+def _readable(spark: SparkSession, path: str) -> str:
+    """Return `path`, or a copy of the file if its name begins with `_` or `.`, which Spark's readers skip."""
+    if not path.rpartition("/")[2].startswith(("_", ".")):
+        return path
+    copy = step_path(spark)
+    files.copy(spark, path, copy)
+    return copy
+
+
 def _by_position(frame: DataFrame) -> DataFrame:
     """Rename the columns to c0, c1, ..., since a header may hold any text."""
     return frame.toDF(*(f"c{i}" for i in range(len(frame.columns))))
 
 
 def _narrowest_types(text: DataFrame) -> list[str]:
-    """Classify every value in one pass; the classes seen in a column decide its type."""
+    """Find each column's type in one pass. A value sets the bit of its narrowest type, and plain text sets all."""
 
     def classes_seen(column: str) -> str:
         cases = " ".join(
@@ -90,11 +101,12 @@ def _narrowest_types(text: DataFrame) -> list[str]:
         )
         return f"bit_or(CASE WHEN coalesce({column}, '') = '' THEN 0 {cases} ELSE -1 END)"
 
-    types = []
-    for mask in text.selectExpr(*map(classes_seen, text.columns)).first():
-        seen = [sql_type for bit, (sql_type, _, _) in enumerate(_VALUE_TYPES) if (mask or 0) >> bit & 1]
-        types.append(seen[-1] if seen == ["date"] or (seen and "date" not in seen) else "string")
-    return types
+    def common_type(classes: int | None) -> str:
+        seen = [sql_type for bit, (sql_type, _, _) in enumerate(_VALUE_TYPES) if (classes or 0) >> bit & 1]
+        mixes_dates_and_numbers = "date" in seen and len(seen) > 1
+        return seen[-1] if seen and not mixes_dates_and_numbers else "string"
+
+    return [common_type(classes) for classes in text.selectExpr(*map(classes_seen, text.columns)).first()]
 
 
 def ingest_file(spark: SparkSession, path: str, root: str, schema: str | None = None) -> str:
@@ -133,7 +145,7 @@ def ingest_directory(spark: SparkSession, folder: str, root: str) -> list[FileOu
 
 def describe_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Return one row of `CATALOGUE_SCHEMA` per column of a stored table."""
-    table = load_table(spark, root, name)
+    table = load_raw_table(spark, root, name)
     labels = {sql_type: label for sql_type, _, label in _VALUE_TYPES}
     present = ", ".join(f"count(c{i})" for i in range(len(table.columns)))
     counts = _by_position(table).selectExpr("count(*) AS row_count", f"array({present}) AS present")

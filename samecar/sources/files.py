@@ -1,13 +1,12 @@
-"""File listings on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
-from samecar.runtime import scratch_path
-
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -21,6 +20,7 @@ def literal_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
@@ -36,14 +36,19 @@ def files_under(spark: SparkSession, folder: str) -> list[str]:
     return sorted(paths)
 
 
-def readable_copy(spark: SparkSession, path: str) -> str:
-    """Return `path`, or a copy of the file if its name begins with `_` or `.`, which Spark's readers skip."""
-    if not path.rpartition("/")[2].startswith(("_", ".")):
-        return path
-    copy = scratch_path(spark, "copy")
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file."""
     configuration = spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, path), *locate(spark, copy), False, configuration)
-    return copy
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, configuration)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in `parent`. That folder, and nothing else, is removed when the application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.functions.csv_fields import has_unclosed_quote, split_fields
-from samecar.operators.laps import LAP
+from samecar.keys import LAP
 from samecar.runtime import materialize
 
 # A sheet's required columns and our names for them.

@@ -7,18 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import ENTRY, LAP, PAIR, RUN
 from samecar.operators.corrections import rulings
-from samecar.operators.deltas import (
-    ENTRY,
-    PAIR,
-    RUN,
-    comparable_laps,
-    deltas_between,
-    pooled,
-    race_deltas,
-    timed_entries,
-)
-from samecar.operators.laps import LAP, distinct_laps
+from samecar.operators.deltas import comparable_laps, deltas_between, pooled, race_deltas, timed_entries
+from samecar.operators.laps import distinct_laps
 from samecar.sources.commits import KeyedTable
 from samecar.sources.tables import EDGE_TABLE
 

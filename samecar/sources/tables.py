@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samecar.sources import files
+from samecar.sources import files, schemas
 
 COMPRESSION = "zstd"
 EDGE_TABLE = "teammate_lap_deltas"
@@ -15,6 +15,7 @@ class MissingTableError(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Return where the table `name` lies under `root`."""
     return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
@@ -23,15 +24,21 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
     return files.is_finished(spark, table_path(root, name))
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Open a table by name, or raise `MissingTableError`."""
+def load_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Open a table by name, exactly as it is stored, or raise `MissingTableError`."""
     path = table_path(root, name)
     if not files.exists(spark, path):
         raise MissingTableError(f"Table '{name}' is missing: there is nothing at {path}")
     return spark.read.parquet(files.literal_path(path))
 
 
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Open a table by name, with the library's column names even if it was ingested from a download."""
+    return schemas.conform(load_raw_table(spark, root, name), name)
+
+
 def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Open several tables as `load_table` does."""
     return [load_table(spark, root, name) for name in names]
 
 
@@ -48,4 +55,5 @@ def save_edges(edges: DataFrame, root: str) -> DataFrame:
 
 
 def load_edges(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, EDGE_TABLE)
+    """Open the table that `save_edges` stored, or raise `MissingTableError`."""
+    return load_raw_table(spark, root, EDGE_TABLE)

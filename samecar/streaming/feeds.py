@@ -7,17 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from samecar.sources.download import RESULTS_SCHEMA
-
-LAP_SCHEMA = """
-    race_id bigint, driver_id bigint, lap int, track_position int, time_text string, milliseconds bigint,
-    logged_at timestamp_ntz
-"""
-CORRECTION_SCHEMA = """
-    correction_id bigint, race_id bigint, driver_id bigint, lap int, milliseconds bigint, voided boolean,
-    issued_at timestamp_ntz, reason string
-"""
-FEED_SCHEMAS = {"lap_times": LAP_SCHEMA, "results": RESULTS_SCHEMA, "lap_corrections": CORRECTION_SCHEMA}
+from samecar.sources.schemas import SCHEMAS
+
 FILES_PER_BATCH = 1_000
 
 STATE_SETTINGS = {
@@ -32,7 +23,7 @@ STATE_SETTINGS = {
 
 def read_feed(spark: SparkSession, inbox: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files that arrive in `<inbox>/<feed>`, with the feed's declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{inbox}/{feed}")
 
 

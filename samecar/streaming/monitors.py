@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samecar.keys import LAP, RUN
+from samecar.operators.blocks import BLOCK_LAPS, SLOT, per_slot
 from samecar.operators.corrections import rulings
-from samecar.operators.deltas import RUN
-from samecar.operators.laps import LAP, SLOW_RATIO, TIMED, timed_laps
+from samecar.operators.laps import SLOT_DURATION, SLOW_RATIO, TIMED
 from samecar.sources.commits import AppendTable, KeyedTable
 from samecar.streaming.feeds import start
 
 FEED_WINDOW = "10 minutes"
+# A lap is judged against the median of this many laps before it.
+BASELINE_LAPS = 3
 
 
 def accepted_laps(spark: SparkSession, out: str) -> AppendTable:
@@ -85,22 +88,29 @@ def watch_feed(laps: DataFrame, out: str, interval: str | None = None) -> Stream
 def alert_on_pace(laps: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Append to `pace_alerts` each lap that is far slower than the median of the driver's three before it.
 
-    A lap reports to itself and to the three that it helps to judge. Copies are dropped first, so a group
-    that has all four laps is never updated again and alerts once.
+    The state is one row per block of a run, with extra slots for the laps that judge the block's first. Each
+    slot also keeps the time of the batch that first filled it. A lap is judged only by the batch that fills
+    the last of its four slots, so later copies and neighbours raise no second alert.
     """
-    durations = [F.expr(f"max(if(ahead = {ahead}, milliseconds, NULL)) AS ms_{ahead}") for ahead in range(4)]
-    alerts = (
-        timed_laps(laps)
-        .selectExpr("*", "explode(array(0L, 1L, 2L, 3L)) AS ahead")
-        .groupBy(*RUN, F.expr("lap + ahead AS judged_lap"))
-        .agg(*durations)
-        .selectExpr(
-            *RUN,
-            "try_cast(judged_lap AS int) AS lap",
-            "ms_0 AS milliseconds",
-            "ms_1 + ms_2 + ms_3 - least(ms_1, ms_2, ms_3) - greatest(ms_1, ms_2, ms_3) AS baseline_ms",
+    slots = range(-BASELINE_LAPS, BLOCK_LAPS)
+    blocks = (
+        laps.where(TIMED)
+        .selectExpr(*LAP, "milliseconds", "current_timestamp() AS batch_time")
+        .selectExpr("*", f"explode(array({SLOT}, {SLOT} - {BLOCK_LAPS})) AS slot")
+        .where(f"slot >= {slots.start}")
+        .groupBy(*RUN, F.expr("bigint(lap) - slot AS first_lap"))
+        .agg(
+            F.expr(f"{per_slot(SLOT_DURATION, slots)} AS durations"),
+            F.expr(f"{per_slot('min(if(slot = {}, batch_time, NULL))', slots)} AS arrivals"),
         )
-        .where(f"milliseconds > {SLOW_RATIO}d * baseline_ms")
+    )
+    alerts = (
+        blocks.selectExpr("*", f"posexplode(slice(durations, {BASELINE_LAPS + 1}, {BLOCK_LAPS})) AS (slot, ms)")
+        .selectExpr("*", f"sort_array(slice(durations, slot + 1, {BASELINE_LAPS})) AS earlier")
+        .selectExpr("*", f"if(earlier[0] IS NULL, NULL, earlier[{BASELINE_LAPS // 2}]) AS baseline_ms")
+        .where(f"ms > {SLOW_RATIO}d * baseline_ms")
+        .where(f"array_contains(slice(arrivals, slot + 1, {BASELINE_LAPS + 1}), current_timestamp())")
+        .selectExpr(*RUN, "int(first_lap + slot) AS lap", "ms AS milliseconds", "baseline_ms")
     )
     return start(alerts, out, "alert_on_pace", pace_alerts(laps.sparkSession, out).append, interval)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samecar.functions.lap_sets import LAP_BIT, LAP_WORD, bits_up_to
+from samecar.keys import ENTRY, PAIR, RUN, TEAM
 from samecar.operators import deltas
-from samecar.operators.deltas import ENTRY, PAIR, RUN, TEAM
-from samecar.operators.laps import LAP_BIT, LAP_WORD, TIMED, bits_up_to, laps_by_pair
+from samecar.operators.laps import TIMED, file_by_pair
 from samecar.operators.pairing import with_mirrors
 from samecar.runtime import materialize
 from samecar.sources.commits import KeyedTable
@@ -36,7 +37,7 @@ def track_edges(laps: DataFrame, results: DataFrame, out: str, interval: str | N
     """
     pairs = materialize(deltas.teammate_pairs(results).where("laps > 0"))
     races = (
-        laps_by_pair(laps, pairs)
+        file_by_pair(laps, pairs, "milliseconds")
         .where("lap <= laps")
         .groupBy(*TEAM, *PAIR, "laps")
         .agg(F.expr("sum(driver_ms) - sum(rival_ms) AS delta_ms"))
@@ -61,7 +62,7 @@ def track_live_gaps(laps: DataFrame, results: DataFrame, out: str, interval: str
     laps_of = "map_from_entries(collect_set(if({0} IS NULL, NULL, struct(lap, {0}))))".format
     gaps = f"map_zip_with({laps_of('driver_ms')}, {laps_of('rival_ms')}, (lap_no, own, rival) -> own - rival)"
     running = (
-        laps_by_pair(laps.where(TIMED), materialize(deltas.race_pairs(results)))
+        file_by_pair(laps.where(TIMED), materialize(deltas.race_pairs(results)), "milliseconds")
         .groupBy("race_id", *PAIR)
         .agg(F.expr(f"map_filter({gaps}, (lap_no, gap) -> gap IS NOT NULL) AS gaps"))
         .selectExpr(

@@ -1,9 +1,10 @@
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from samecar.operators import chains, sweep, walks
+from samecar.operators import chains, search, sweep, walks
 from tests import brute_force
 from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings
 
@@ -77,14 +78,24 @@ def test_listed_chains_equal_brute_force_with_and_without_hubs_at_the_ends(spark
 
 def test_comparisons_equal_brute_force_when_shuffled_and_one_end_waits(spark, tangle, as_if_large, monkeypatch):
     monkeypatch.setattr(walks, "hub_degree", lambda _: 7)
-    monkeypatch.setattr(chains, "IMBALANCE", 1.5)
-    monkeypatch.setattr(chains, "FREE_ROWS", 0)
+    monkeypatch.setattr(search, "IMBALANCE", 1.5)
+    monkeypatch.setattr(search, "FREE_ROWS", 0)
     rows, graph, pairs = tangle
     compared = chains.compare_pairs(frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
     expected = [(*pair, delta) for pair in pairs if (delta := brute_force.compare(graph, *pair)) is not None]
     assert_same_rows(compared.drop("shortest_hops").collect(), expected)
 
 
+def test_comparisons_equal_brute_force_when_large_searches_are_spread_over_tasks(spark, tangle, monkeypatch):
+    monkeypatch.setattr(search, "MOST_ROWS_PER_SEARCH", 100)
+    monkeypatch.setattr(search, "_step", step := Mock(wraps=search._step))
+    rows, graph, pairs = tangle
+    compared = chains.compare_pairs(frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
+    expected = [(*pair, delta) for pair in pairs if (delta := brute_force.compare(graph, *pair)) is not None]
+    assert_same_rows(compared.drop("shortest_hops").collect(), expected)
+    assert {call.kwargs["spread"] for call in step.call_args_list} == {False, True}
+
+
 def test_a_sweep_equals_brute_force_for_every_target(spark, tangle):
     rows, graph, _ = tangle
     origins = sorted(graph)[::9]
@@ -110,7 +121,7 @@ def test_searches_from_to_and_through_a_hub_do_not_expand_it(spark, monkeypatch)
     expected = [row for i in spokes[:-1] for row in ((-i, -i - 1, 1, 0.0, 4), (0, -i, 1, 3.0, 2), (-i, 0, 1, -3.0, 2))]
     pairs = [row[:3] for row in expected]
     planned_rows = []
-    monkeypatch.setattr(chains, "task_count", lambda _, rows, *__: planned_rows.append(rows) or 2)
+    monkeypatch.setattr(search, "task_count", lambda _, rows, *__: planned_rows.append(rows) or 2)
     compared = chains.compare_pairs(frame(spark, mirrored(pairings), EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
     assert_same_rows(compared.collect(), expected)
     assert max(planned_rows) <= 20 * len(pairs)

@@ -3,7 +3,7 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
-from samecar.operators import deltas, pairing
+from samecar.operators import blocks, pairing
 from samecar.plans import gaps
 from samecar.sources.tables import MissingTableError
 from tests import tables
@@ -50,8 +50,8 @@ def test_edges_follow_the_team_cap_however_often_an_entry_is_repeated(spark, tmp
     assert_same_rows(gaps.build_teammate_deltas(spark, root).collect(), EDGES)
 
 
-def test_a_cap_may_fall_on_any_lap_of_a_stint(spark, tmp_path):
-    caps = range(1, 2 * deltas.STINT_LAPS + 3)
+def test_a_cap_may_fall_on_any_lap_of_a_block(spark, tmp_path):
+    caps = range(1, 2 * blocks.BLOCK_LAPS + 3)
     durations = [2**lap for lap in range(40)]
     root = write_entries(tmp_path, [(cap, 1, 1, cap, durations) for cap in caps])
     assert_same_rows(gaps.comparable_times(spark, root).collect(), [(cap, 1, 1, cap, 2**cap - 1) for cap in caps])

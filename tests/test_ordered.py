@@ -2,7 +2,8 @@ import itertools
 import random
 import statistics
 
-from samecar.operators.ordered import exact_medians, running_totals
+from samecar.operators import medians
+from samecar.operators.ordered import running_totals
 from tests.support import assert_same_rows, frame
 
 
@@ -18,10 +19,13 @@ def test_running_totals_carry_across_the_slices_of_a_hot_key(spark, as_if_large)
     assert_same_rows(running_totals(rows, ["key"], ["step"], number="1", total="amount").collect(), expected)
 
 
-def test_medians_are_exact_within_and_between_bands(spark):
-    generator = random.Random(2)
+@pytest.mark.parametrize("most_in_one_sort", [0, 20, medians.MOST_VALUES_IN_ONE_SORT])
+def test_medians_are_exact_whether_all_some_or_no_keys_are_hot(spark, monkeypatch, most_in_one_sort):
+    monkeypatch.setattr(medians, "MOST_VALUES_IN_ONE_SORT", most_in_one_sort)
+    draw = random.Random(2).randint
     samples = [[5], [1023, 1024], [-1, 0], [-(10**15), 10**15], [7, 7, 7, 9], [7, 7, 9, 9], [90_000] * 5000 + [1]]
-    samples += [[generator.randint(-spread, spread) for _ in range(size)] for size in range(1, 40) for spread in (3, 5000)]
-    rows = frame(spark, [(key, value) for key, values in enumerate(samples) for value in values], "key int, ms long")
+    samples += [[draw(-spread, spread) for _ in range(size)] for size in range(1, 40) for spread in (3, 5000)]
+    parts = [(key, [None, *values[part::3]]) for key, values in enumerate(samples) for part in range(3)]
+    rows = frame(spark, [*parts, (0, None), (-1, [None]), (-2, None)], "key int, ms array<long>")
     expected = [(key, len(values), sum(values), float(statistics.median(values))) for key, values in enumerate(samples)]
-    assert_same_rows(exact_medians(rows, ["key"], "ms").collect(), expected, tolerance=0)
+    assert_same_rows(medians.exact_medians(rows, ["key"], "ms").collect(), expected, tolerance=0)
