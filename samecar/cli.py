@@ -52,12 +52,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Return a parser with a subcommand for each of `jobs`, explained by the job's docstring."""
     parser = argparse.ArgumentParser(prog="samecar", description="Rank racing drivers by their pace against teammates.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in jobs().items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         for parameter in inspect.signature(function).parameters.values():
             if kind := ARGUMENT_TYPES.get(parameter.annotation):
                 if parameter.default is parameter.empty:

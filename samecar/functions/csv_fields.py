@@ -16,6 +16,7 @@ _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 
 
 def has_unclosed_quote(line: str) -> Column:
+    """Whether the line holds an odd number of double quotes."""
     return F.expr(f"""(length({line}) - length(replace({line}, '"'))) % 2 = 1""")
 
 

@@ -30,10 +30,14 @@ SQUARED_AGE_GAP = f"({AGE_GAP} * ((age_days + rival_age_days) / {DAYS_PER_YEAR}d
 
 
 def age_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a parabola by lap-weighted least squares and return the time per lap lost against a 30-year-old.
+    """Estimate what age costs or gains, by fitting a parabola to the gaps between teammates of different ages.
 
-    The normal equations are five sums, so the fit is one aggregation. It is unique, and has rows, only if
-    pairs of unequal age differ in their combined age; that is tested on whole days, free of rounding.
+    The fit is least squares weighted by laps. Its normal equations are five sums, so it takes one aggregation. It
+    is unique, and has rows, only if pairs of unequal age differ in their combined age; that is tested on whole
+    days, free of rounding.
+
+    Returns per `age` from 18 to 45 `gap_ms`, the time per lap lost against a 30-year-old, and the number of
+    `comparisons` fitted.
     """
     deltas = inputs.dated_deltas(spark, root).where("driver_id < rival_id")
     combined_age = "if(age_days != rival_age_days, age_days + rival_age_days, NULL)"

@@ -34,10 +34,13 @@ FEATURES = (
 
 
 def duel_winner_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Train a logistic regression on earlier seasons and give each duel of the latest a `win_probability`.
+    """Predict which teammate is quicker in each race of the latest season, with a model of the earlier seasons.
 
-    Of a duel's own season the model sees only grid slots and ages. Its log loss is stored beside that of
-    always answering one half, as the table `duel_winner_scorecard`.
+    The model is a logistic regression on grid slots, ages and both drivers' records in earlier seasons; it sees
+    no lap of the season that it predicts. Its log loss is stored beside that of always answering one half, as the
+    table `duel_winner_scorecard`.
+
+    Returns per race, team and pair (lower id first) whether the first driver `won`, and the `win_probability`.
     """
     results, races, drivers = load_tables(spark, root, "results", "races", "drivers")
     duels = materialize(inputs.dated_deltas(spark, root).where("delta_ms != 0"))

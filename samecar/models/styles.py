@@ -21,10 +21,13 @@ SETTLED_SHARE = 0.002
 
 
 def driver_style_clusters(spark: SparkSession, root: str, styles: int = STYLES, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cluster drivers by their share of clean laps and how close those laps are to their best of the race.
+    """Sort drivers into styles, from metronomes to those who mix brilliant laps with scruffy ones.
 
-    This is k-means on the standardised features. A single start often ends in a poor optimum, so many starts
-    are tried on a grid summary of bounded size, and the best one is then refined on all drivers.
+    This is k-means on two standardised features. A single start often ends in a poor optimum, so many starts are
+    tried on a grid summary of bounded size, and the best one is then refined on all drivers.
+
+    Returns per driver `clean_share`, the part of their laps within 107% of their best of the race, `mean_ratio`,
+    how close those laps were to that best, and the `style_no`.
     """
     profiles = (
         flying_laps(flying_blocks(load_table(spark, root, "lap_times")))
@@ -40,6 +43,7 @@ def driver_style_clusters(spark: SparkSession, root: str, styles: int = STYLES,
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
+    """Store the profiles and add the `FEATURES` with mean 0 and variance 1; a constant one becomes 0."""
     moments = {
         axis: f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))"
         for axis, name in FEATURES.items()
@@ -54,12 +58,12 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    return F.least(
-        *(
-            F.struct(((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"), F.lit(i).alias("style_no"))
-            for i, (x, y) in enumerate([*centres.tolist(), (np.inf, np.inf)])
-        )
-    )
+    """The squared `distance` to the closest centre, and its `style_no`."""
+    candidates = [
+        F.struct(((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"), F.lit(number).alias("style_no"))
+        for number, (x, y) in enumerate(centres.tolist())
+    ]
+    return F.array_min(F.array(*candidates))
 
 
 def _best_start(points: DataFrame, styles: int, generator: np.random.Generator) -> np.ndarray:

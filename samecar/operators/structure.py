@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from samecar.keys import PAIR
 from samecar.operators.components import connected_components, contract
 from samecar.operators.sweep import best_connected, shortest_chains
-from samecar.runtime import materialize, materialize_counted, materialize_measured
+from samecar.runtime import materialize, materialize_counted
 
 # 2 ** 12 registers give a standard error of 1.6%; small sets are counted almost exactly.
 REACH_SKETCH_BITS = 12
@@ -26,8 +26,9 @@ def shared_teammates(edges: DataFrame) -> DataFrame:
     Candidates come from the end with fewer teammates, so the teammates of a hub are never paired up.
     """
     degrees = edges.groupBy("driver_id").agg(F.expr("count(*) AS degree"))
-    first_leg = edges.selectExpr("driver_id AS near", "rival_id AS third_id", "laps AS laps_1", "delta_per_lap AS gap_1")
-    second_leg = edges.selectExpr("driver_id AS third_id", "rival_id AS far", "laps AS laps_2", "delta_per_lap AS gap_2")
+    legs = edges.select(*PAIR, "laps", "delta_per_lap")
+    first_leg = legs.toDF("near", "third_id", "laps_1", "gap_1")
+    second_leg = legs.toDF("third_id", "far", "laps_2", "gap_2")
     return (
         edges.where("driver_id < rival_id")
         .join(degrees, "driver_id")
@@ -154,16 +155,14 @@ def approximate_reach(edges: DataFrame, most_hops: int) -> DataFrame:
             F.expr("array(count_if(seen != driver_id)) AS reaches"),
         )
     )
+    next_reach = "greatest(array_max(reaches), hll_sketch_estimate(sketch) - 1)"
     for _ in range(1, most_hops):
         passed_on = edges.select(*PAIR).join(sketches, "driver_id").selectExpr("rival_id AS driver_id", "sketch")
         sketches = materialize(
             sketches.unionByName(passed_on, allowMissingColumns=True)
             .groupBy("driver_id")
             .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("any_value(reaches, true) AS reaches"))
-            .withColumn(
-                "reaches", F.expr("array_append(reaches, greatest(array_max(reaches), hll_sketch_estimate(sketch) - 1))")
-            )
+            .withColumn("reaches", F.expr(f"array_append(reaches, {next_reach})"))
         )
-    return sketches.selectExpr("driver_id", "reaches[0] AS teammates", "posexplode(reaches) AS (hop, reach)").selectExpr(
-        "driver_id", "hop + 1 AS max_hops", "teammates", "reach"
-    )
+    by_hop = sketches.selectExpr("driver_id", "reaches[0] AS teammates", "posexplode(reaches) AS (hop, reach)")
+    return by_hop.selectExpr("driver_id", "hop + 1 AS max_hops", "teammates", "reach")

@@ -19,7 +19,14 @@ CHAMPIONSHIP = ["series_id", "season"]
 
 
 def driver_team_spells(spark: SparkSession, root: str) -> DataFrame:
-    """List each driver's unbroken spells with one constructor: the moves that link teams into a network."""
+    """Tell each driver's career as spells with one constructor. Every move links two teams in the network.
+
+    Entries are taken in calendar order. A break from racing does not end a spell, but a return to a team starts a
+    new one.
+
+    Returns per driver and `spell_no` the `constructor_id`, `first_date`, `last_date`, `races` and `next_date`,
+    the start of the following spell.
+    """
     results, races = load_tables(spark, root, "results", "races")
     entries = deltas.distinct_entries(results)
     dated = entries.join(races.select("race_id", "race_date"), "race_id")
@@ -43,7 +50,11 @@ def driver_team_spells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_form(spark: SparkSession, root: str, form_races: int = FORM_RACES) -> DataFrame:
-    """Track each driver's gap to teammates in every race, over the last few races and over the career so far."""
+    """Follow each driver's gap to their teammates through the calendar, to see slumps and improvement.
+
+    Returns per driver and race its `race_no` and three gaps per lap: `race_delta_per_lap`, `form_delta_per_lap`
+    over the last `form_races` races, and `career_delta_per_lap` over all so far.
+    """
     races = deltas.pooled(inputs.dated_deltas(spark, root), ["driver_id", "race_date", "race_id"])
     careers = running_totals(
         races, DRIVER, ["race_date", "race_id"], race_no="1", career_ms="delta_ms", career_laps="laps"
@@ -62,7 +73,11 @@ def driver_form(spark: SparkSession, root: str, form_races: int = FORM_RACES) ->
 
 
 def driver_delta_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """Break each driver's gap to teammates down by constructor, season and host country, with a career total."""
+    """Show where each driver did well or badly against teammates: by constructor, season and host country.
+
+    Returns per driver, `slice_kind` and `slice_value` the `races`, `laps` and `delta_per_lap`. The kind 'career'
+    is the total, and the value 'unknown' takes the races that cannot be placed.
+    """
     races, circuits = load_tables(spark, root, "races", "circuits")
     hosts = races.join(circuits, "circuit_id", "left").select("race_id", "season", "country")
     slices = """stack(4, 'career', 'all',
@@ -83,7 +98,12 @@ def driver_delta_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pace_versus_points(spark: SparkSession, root: str) -> DataFrame:
-    """Set each championship's standings beside driver pace and car pace, to show whom the car flattered."""
+    """Ask whether a championship position was earned by the driver or by the car.
+
+    Returns per series, season and driver the `points` from races and sprints, their `standing`, the driver's
+    `delta_per_lap` to teammates, and `car_ratio`: the team's best lap as a multiple of the best by any team,
+    averaged over the driver's races.
+    """
     results, sprints, lap_times, races = load_tables(spark, root, "results", "sprint_results", "lap_times", "races")
     facts = results.select("result_id", *RUN, "points").distinct()
     for more in (

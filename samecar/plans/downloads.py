@@ -36,7 +36,13 @@ SEASON_RANKINGS = "season_rankings"
 
 
 def ingest_csv_tree(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Convert every CSV file under `folder` to a typed table, and describe each stored column."""
+    """Turn a download into tables: every `.csv` file at any depth under `folder` becomes `<out>/<stem>.parquet`.
+
+    Columns are typed by their values. A file whose table is already finished is skipped and logged.
+
+    Returns a catalogue with one row per stored column: `table_name`, `column_no`, `column_name`, `value_type`,
+    `row_count` and `null_count`.
+    """
     out = inputs.output_root(spark, out)
     stored = [file.table_name for file in csv_ingest.ingest_directory(spark, folder, out) if file.is_stored]
     descriptions = (csv_ingest.describe_table(spark, out, name) for name in stored)
@@ -44,7 +50,11 @@ def ingest_csv_tree(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def resume_csv_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Finish an ingest into `out` that was stopped, and report what became of each file."""
+    """Finish an ingest into `out` that was stopped. Only missing and half-written tables are written.
+
+    Returns per file its `table_name`, the table's `row_count` and an `outcome`: 'converted', 'kept', 'shadowed'
+    by a lower path with the same stem, or 'ignored' as no CSV file.
+    """
     outcomes = csv_ingest.ingest_directory(spark, folder, out)
     counts = (
         load_raw_table(spark, out, file.table_name).select(F.lit(file.file_path), F.expr("count(*)"))
@@ -57,7 +67,13 @@ def resume_csv_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def convert_results_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Convert one file of race or sprint results to a table of declared types, keeping clock text intact."""
+    """Store one file of race or sprint results under `out`, with declared types instead of guessed ones.
+
+    Fields are taken by position. A value that does not fit its type becomes null, and clock text such as `+1.430`
+    stays as it is. A finished table is not written again.
+
+    Returns the stored rows, in the layout of the table `results`.
+    """
     out = inputs.output_root(spark, out)
     csv_ingest.ingest_file(spark, path, out, SCHEMAS["results"])
     return load_raw_table(spark, out, csv_ingest.table_name(path))
@@ -66,7 +82,11 @@ def convert_results_csv(spark: SparkSession, path: str, out: str | None = None)
 def load_lap_sheets(spark: SparkSession, root: str, out: str | None = None, folder: str = SHEET_FOLDER) -> DataFrame:
     """Load the hand-timed sheets of a download that is held line by line, in `csv_files` and `csv_lines`.
 
-    Good laps go to the table `sheet_laps` and all other lines to `sheet_quarantine`. Returns every verdict.
+    Each sheet under `folder` is read by its own header. Good laps go to the table `sheet_laps`, and all other
+    lines to `sheet_quarantine` with their raw text, so that someone can repair them.
+
+    Returns per line a `verdict` ('accepted', 'repeat', 'bad_number', 'missing_value' or 'bad_shape') and, for the
+    first two, the lap's values.
     """
     in_folder = F.col("file_path").startswith(folder)
     headers, lines = (table.where(in_folder) for table in load_tables(spark, root, "csv_files", "csv_lines"))
@@ -80,9 +100,13 @@ def load_lap_sheets(spark: SparkSession, root: str, out: str | None = None, fold
 def rank_season_from_csv(
     spark: SparkSession, folder: str, out: str | None = None, trials: int = DEFAULT_TRIALS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Go from a download to a ranking file of each series' current season: ingest, edges, ranking, export.
+    """Go from a raw download to the ranking of each series' current drivers in one call.
 
-    The stages share only what they store under `out`, and a rerun skips those that finished.
+    The stages are ingest, edges, ranking as in `rank_cohorts`, and export of one CSV file per series to
+    `season_rankings`. They share only what they store under `out`, and a rerun skips those that finished. Drivers
+    who cannot be ranked are listed in the table `unranked_members`.
+
+    Returns per series and ranked driver `season`, `driver_ref`, `cohort_size` and `mean_position`.
     """
     out = inputs.output_root(spark, out)
     csv_ingest.ingest_directory(spark, folder, out)
@@ -90,19 +114,30 @@ def rank_season_from_csv(
     if _is_due(EDGE_TABLE, has_table(spark, out, EDGE_TABLE)):
         save_edges(deltas.teammate_edges(deltas.race_deltas(results, lap_times)), out)
     if _is_due(SEASON_RANKINGS, has_table(spark, out, SEASON_RANKINGS)):
-        seasons = races.groupBy("series_id").agg(F.expr("max(season) AS season"))
-        grids = results.join(races.join(seasons, ["series_id", "season"]), "race_id").where("driver_id IS NOT NULL")
-        cohorts = ScreenedCohorts.of(load_edges(spark, out), grids.selectExpr("series_id AS cohort_id", "driver_id"))
-        report_unranked(cohorts.unrankable().withColumnRenamed("cohort_id", "series_id"), out)
-        ranking = rank_members(cohorts, drivers, trials, seed).withColumnRenamed("cohort_id", "series_id")
-        columns = ["series_id", "driver_id", "try_cast(season AS int) AS season", "driver_ref", "cohort_size", "mean_position"]
-        save_table(ranking.join(seasons, "series_id").selectExpr(*columns), out, SEASON_RANKINGS)
+        save_table(_rank_current_grids(results, races, drivers, out, trials, seed), out, SEASON_RANKINGS)
     ranking = load_raw_table(spark, out, SEASON_RANKINGS)
     if _is_due("export", files.is_finished(spark, f"{out}/{SEASON_RANKINGS}")):
         export_ranking(ranking, f"{out}/{SEASON_RANKINGS}", "series_id", file_per_group=True)
     return ranking
 
 
+def _rank_current_grids(
+    results: DataFrame, races: DataFrame, drivers: DataFrame, out: str, trials: int, seed: int
+) -> DataFrame:
+    """Rank, on the edges stored under `out`, everyone who raced in the latest season of each series."""
+    seasons = races.groupBy("series_id").agg(F.expr("max(season) AS season"))
+    grids = results.join(races.join(seasons, ["series_id", "season"]), "race_id").where("driver_id IS NOT NULL")
+    edges = load_edges(results.sparkSession, out)
+    cohorts = ScreenedCohorts.of(edges, grids.selectExpr("series_id AS cohort_id", "driver_id"))
+    report_unranked(cohorts.unrankable().withColumnRenamed("cohort_id", "series_id"), out)
+    return (
+        rank_members(cohorts, drivers, trials, seed)
+        .withColumnRenamed("cohort_id", "series_id")
+        .join(seasons.selectExpr("series_id", "try_cast(season AS int) AS season"), "series_id")
+        .select("series_id", "driver_id", "season", "driver_ref", "cohort_size", "mean_position")
+    )
+
+
 def _is_due(stage: str, finished: bool) -> bool:
     log.info("Skipping finished stage %s." if finished else "Running stage %s.", stage)
     return not finished

@@ -27,7 +27,11 @@ def _venues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_lap_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Summarise the spread of lap times per circuit and season, to set thresholds for abnormal laps."""
+    """Describe what a normal lap is at each circuit in each season, as a basis for outlier thresholds.
+
+    Returns the exact number of timed `laps` and `fastest_ms`, and the percentiles `p10_ms`, `p50_ms`, `p90_ms`
+    and `p99_ms`, whose ranks are right to one part in a thousand.
+    """
     fractions = [percent / 100 for percent in LAP_PERCENTILES]
     blocks = timed_blocks(load_table(spark, root, "lap_times")).join(_venues(spark, root), "race_id")
     return (
@@ -43,7 +47,11 @@ def approx_lap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_timed_drivers(spark: SparkSession, root: str) -> DataFrame:
-    """Estimate how many different drivers were timed at each circuit, per season and to date."""
+    """Track how much of the driver population the timing data of each circuit covers.
+
+    Returns per circuit and season the exact `lap_rows`, and estimates to about 1% of the different
+    `season_drivers` and of the `drivers_to_date` over all seasons so far.
+    """
     # A sketch that was never merged estimates from its insertion order; merging it with itself stops that.
     estimate = "hll_sketch_estimate(hll_union({0}, {0}))".format
     return (
@@ -56,18 +64,31 @@ def approx_timed_drivers(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.expr("sum(lap_rows) AS lap_rows"), F.expr(f"hll_sketch_agg(driver_id, {DRIVER_SKETCH_BITS}) AS seen"))
         .selectExpr("*", "hll_union_agg(seen) OVER (PARTITION BY circuit_id ORDER BY season) AS seen_to_date")
         .selectExpr(
-            *VENUE, "lap_rows", f"{estimate('seen')} AS season_drivers", f"{estimate('seen_to_date')} AS drivers_to_date"
+            *VENUE,
+            "lap_rows",
+            f"{estimate('seen')} AS season_drivers",
+            f"{estimate('seen_to_date')} AS drivers_to_date",
         )
     )
 
 
 def approx_teammate_reach(spark: SparkSession, root: str, most_hops: int = REACH_HOPS) -> DataFrame:
-    """Estimate for every driver how many others can be compared within each number of teammate hops."""
+    """Show how central each driver is. Comparisons with someone on the fringe need long, uncertain chains.
+
+    Returns per driver and `max_hops`, from 1 to `most_hops`, the exact number of `teammates` and `reach`, an
+    estimate of the other drivers within that many hops.
+    """
     return structure.approximate_reach(inputs.edges(spark, root), most_hops)
 
 
 def bootstrap_edge_intervals(
     spark: SparkSession, root: str, resamples: int = bootstrap.EDGE_RESAMPLES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Put a 90% interval on every teammate gap by resampling the pair's races."""
+    """Bracket each edge without assuming that gaps are normally distributed, which stoppages rule out.
+
+    A resample draws as many of the pair's races as there are, with replacement.
+
+    Returns per pair (lower id first) the number of `comparisons`, `delta_per_lap`, and the resamples' 5th and
+    95th percentiles, `low_delta` and `high_delta`.
+    """
     return bootstrap.edge_intervals(inputs.race_deltas(spark, root), resamples, seed)

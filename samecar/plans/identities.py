@@ -15,7 +15,12 @@ def driver_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Show which driver ids and search depth each request stands for, before anything is compared."""
+    """Show what each request stands for before anything is compared, so that misspelt names can be fixed.
+
+    Names must match exactly, and a shared name means the lowest of its ids.
+
+    Returns per request `from_id` and `to_id`, null for an unknown name, and the search `depth`.
+    """
     return inputs.requests(spark, root)
 
 

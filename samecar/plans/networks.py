@@ -16,8 +16,13 @@ from samecar.sources.tables import load_table
 
 
 def teammate_graph(spark: SparkSession, root: str) -> DataFrame:
-    """List every registered or compared driver with their teammates, as `rival_id:laps` by ascending id."""
-    listed = "array_join(transform(sort_array(collect_list(struct(rival_id, laps))), e -> e.rival_id || ':' || e.laps), ',')"
+    """Export the teammate network as an adjacency list.
+
+    Returns, for everyone who is in `drivers` or has an edge, `driver_ref`, `teammate_count`, `shared_laps` and
+    `teammates`: a text of `rival_id:laps` items by ascending id, joined by commas.
+    """
+    by_id = "sort_array(collect_list(struct(rival_id, laps)))"
+    listed = f"array_join(transform({by_id}, edge -> edge.rival_id || ':' || edge.laps), ',')"
     neighbours = (
         deltas.teammate_edges(inputs.race_deltas(spark, root))
         .groupBy("driver_id")
@@ -28,7 +33,11 @@ def teammate_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teammate_networks(spark: SparkSession, root: str) -> DataFrame:
-    """Split all drivers who raced into networks, within which any two can be compared."""
+    """Show who can be compared with whom at all: the connected parts of the teammate network.
+
+    Returns per driver in `results` the `network_id`, which is its lowest driver id, the `network_size` in drivers
+    and its number of `network_pairs`. A driver without an edge is a network alone.
+    """
     edges = inputs.edges(spark, root)
     members = (
         load_table(spark, root, "results")
@@ -40,13 +49,20 @@ def teammate_networks(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("network", F.coalesce("network", "driver_id"))
     )
     networks = members.groupBy("network").agg(
-        F.expr("min(driver_id) AS network_id"), F.expr("count(*) AS network_size"), F.expr("sum(pairs) AS network_pairs")
+        F.expr("min(driver_id) AS network_id"),
+        F.expr("count(*) AS network_size"),
+        F.expr("sum(pairs) AS network_pairs"),
     )
     return members.join(networks, "network").drop("network", "pairs")
 
 
 def shared_teammate_check(spark: SparkSession, root: str) -> DataFrame:
-    """Test every direct gap against what the two drivers' common teammates imply."""
+    """Get a second opinion on each edge, from the drivers who were teammates of both its ends.
+
+    Returns per edge (lower id first) that has such `shared_teammates` its `direct_laps` and `direct_delta`, the
+    `indirect_laps` and `indirect_delta` by way of them, and whether the second opinion `disagrees` on who is
+    faster.
+    """
     return (
         structure.shared_teammates(inputs.edges(spark, root))
         .groupBy(*PAIR, F.col("laps").alias("direct_laps"), F.col("delta_per_lap").alias("direct_delta"))
@@ -60,7 +76,11 @@ def shared_teammate_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strongest_chains(spark: SparkSession, root: str) -> DataFrame:
-    """Find the most evidence that any chain offers between each requested pair, judged by its weakest link."""
+    """Say how well founded a comparison could be at best, if chains of any length were allowed.
+
+    Returns per request for two different, linked drivers `best_bottleneck_laps`, the laps of the weakest edge on
+    the best chain, beside `direct_laps`, those of their own edge if they have one.
+    """
     edges, requests, ends = inputs.edges(spark, root), inputs.requests(spark, root), ["from_id", "to_id"]
     direct = edges.selectExpr("driver_id AS from_id", "rival_id AS to_id", "laps AS direct_laps")
     return (
@@ -71,15 +91,22 @@ def strongest_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def critical_links(spark: SparkSession, root: str) -> DataFrame:
-    """Find the pairings that alone connect two groups of drivers, so that every comparison across rests on them."""
+    """Find the single points of failure in the network. An error in such an edge shifts a whole side.
+
+    Returns per edge (lower id first) without which its drivers would be unconnected the `laps`, and `driver_side`
+    and `rival_side`, the numbers of drivers at either end.
+    """
     return structure.bridges(inputs.edges(spark, root))
 
 
 def teammate_communities(spark: SparkSession, root: str, resolution: float = 1.0) -> DataFrame:
-    """Discover densely linked groups, such as eras and series, which make cohorts with well-supported gaps.
+    """Suggest cohorts: groups such as eras and series, whose members mostly raced with each other.
+
+    A higher `resolution` gives smaller groups.
 
-    `community_id` is the group's lowest driver id. `inside_share` is the part of the driver's compared laps
-    that was run against other members, and `community_inside_share` the same for the whole group.
+    Returns per driver with an edge the `community_id`, which is its lowest driver id, the `community_size`,
+    `inside_share`, the part of the driver's compared laps that was run against other members, and
+    `community_inside_share`, the same for the whole group.
     """
     edges = inputs.edges(spark, root)
     members = materialize(modularity_communities(edges, resolution))

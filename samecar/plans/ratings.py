@@ -22,7 +22,13 @@ CAR = ["constructor_id", "season"]
 
 
 def least_squares_ratings(spark: SparkSession, root: str, penalty: float = RATING_PENALTY) -> DataFrame:
-    """Fit one lap time per driver to all teammate gaps at once, where an average driver takes 90 seconds."""
+    """Fit one lap time per driver to all edges at once, each weighted by its laps.
+
+    The `penalty` keeps drivers with little evidence close to the average.
+
+    Returns per driver with an edge `rated_lap_ms`, their time where the average driver of the network takes 90
+    seconds, and the `laps` behind it.
+    """
     edges = inputs.edges(spark, root)
     terms = edges.where("driver_id < rival_id").selectExpr(
         "driver_id AS a", "rival_id AS b", "laps AS weight", "delta_per_lap AS target"
@@ -35,24 +41,42 @@ def least_squares_ratings(spark: SparkSession, root: str, penalty: float = RATIN
 
 
 def dominance_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score drivers by beating teammates who themselves beat others, whatever the margins."""
+    """Rate drivers by whom they beat, so that one freak gap counts for no more than any other win.
+
+    This is PageRank, with a link from the loser to the winner of every race between teammates.
+
+    Returns per compared driver a `score`, which averages 1, and their `wins` and `losses`.
+    """
     return ratings.dominance(materialize(ratings.duel_records(inputs.race_deltas(spark, root))))
 
 
 def duel_strengths(spark: SparkSession, root: str) -> DataFrame:
-    """Learn a strength per driver that gives the chance of beating any other in equal cars."""
+    """Turn the record of races between teammates into odds for any two drivers (the Bradley-Terry model).
+
+    Returns per compared driver `strength`, `wins` and `losses`. In equal cars, a beats b with the chance
+    `strength(a) / (strength(a) + strength(b))`.
+    """
     return ratings.bradley_terry(materialize(ratings.duel_records(inputs.race_deltas(spark, root))))
 
 
 def season_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Follow each driver's strength over time, with an Elo rating that every season's duels update."""
+    """Chart the rise and fall of each driver with an Elo rating, from the races against teammates.
+
+    Everyone starts at 1500, and ratings move once, at the end of each season.
+
+    Returns per driver and season raced the number of `duels`, `rating_before` and `rating_after`.
+    """
     return ratings.season_elo(inputs.dated_deltas(spark, root))
 
 
 def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
-    """Separate driver from car: fit clean race pace as a driver effect plus one per constructor and season.
+    """Split race pace into the part of the driver and the part of the car.
+
+    A driver's mean clean lap, relative to the field, is fitted by ridge regression as one effect per driver plus
+    one per constructor and season. Only championship races count.
 
-    An index of 99 is one percent quicker than the field.
+    Returns per driver, constructor and season the `observations`, `driver_index` and `car_index`. An index of 99
+    is one percent quicker than the field.
     """
     paces = _relative_paces(*load_tables(spark, root, "results", "lap_times", "races"))
     seats = paces.groupBy("driver_id", *CAR).agg(F.expr("count(*) AS weight"), F.expr("avg(pace) AS target"))

@@ -14,25 +14,45 @@ from samecar.streaming.feeds import read_feed
 
 
 def stream_lap_ingest(spark: SparkSession, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Land the lap feed exactly once per lap, with unusable laps set aside, and summarise it per race."""
+    """Turn the lap feed, which repeats itself and runs weeks late, into tables that hold each lap once.
+
+    Laps from 1 on with a positive duration go to `accepted_laps` and all others to `rejected_laps`.
+
+    Returns per race the numbers of both, and the `drivers` and `total_ms` of those accepted.
+    """
     monitors.land_laps(read_feed(spark, inbox, "lap_times"), out, interval).awaitTermination()
     return monitors.landed_by_race(spark, out)
 
 
 def stream_feed_windows(spark: SparkSession, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Monitor each race's lap feed in ten-minute windows of logging time, late rows included."""
+    """Watch the health of each race's lap feed, in ten-minute windows of logging time.
+
+    A late row revises its window in the table `feed_windows`. Repeats count, since they are part of the feed.
+
+    Returns per race and `window_start` the `lap_rows`, the `bad_rows` without a positive duration, and
+    `fastest_ms` and `mean_ms` of the others.
+    """
     monitors.watch_feed(read_feed(spark, inbox, "lap_times"), out, interval).awaitTermination()
     return monitors.feed_windows(spark, out).read()
 
 
 def stream_pace_alerts(spark: SparkSession, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Flag, as laps arrive, each lap on which a driver suddenly falls off their own pace."""
+    """Raise an alert when a lap takes over 1.25 times the median of the driver's three laps before it.
+
+    Each alert is appended to `pace_alerts` once, by the batch that brings the last of those four laps.
+
+    Returns per alert the lap, its `milliseconds` and that median, `baseline_ms`.
+    """
     monitors.alert_on_pace(read_feed(spark, inbox, "lap_times"), out, interval).awaitTermination()
     return monitors.pace_alerts(spark, out).read()
 
 
 def stream_lap_corrections(spark: SparkSession, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Keep the current ruling on every corrected lap, from corrections that arrive out of order."""
+    """Keep the standing ruling on each lap in `lap_rulings`, although corrections arrive out of order.
+
+    Returns per corrected lap the ruling's `correction_id`, `voided` and `milliseconds`, and the number of
+    different `corrections` seen.
+    """
     monitors.track_rulings(read_feed(spark, inbox, "lap_corrections"), out, interval).awaitTermination()
     return monitors.lap_rulings(spark, out).read()
 
@@ -40,21 +60,38 @@ def stream_lap_corrections(spark: SparkSession, inbox: str, out: str, interval:
 def stream_teammate_deltas(
     spark: SparkSession, root: str, inbox: str, out: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep the edge table current while laps stream in, for the table `results` under `root`."""
+    """Keep the edges under `out` equal to a batch build over all laps so far, without rereading them.
+
+    The entries come from the table `results` under `root`.
+
+    Returns per ordered pair `laps` and `delta_per_lap`.
+    """
     results = load_table(spark, root, "results")
     teammates.track_edges(read_feed(spark, inbox, "lap_times"), results, out, interval).awaitTermination()
     return teammates.live_edges(spark, out).read()
 
 
 def stream_live_gaps(spark: SparkSession, root: str, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Match teammates' laps as they arrive and keep the running gap of every pair in every race."""
+    """Feed a live timing screen: the gap between teammates in each race, kept in `live_gaps`.
+
+    A lap number counts once both have timed it. The entries come from the table `results` under `root`.
+
+    Returns per race and pair (lower id first) `matched_laps`, `last_lap`, the total `gap_ms` and `laps_faster`,
+    those that the first driver won.
+    """
     results = load_table(spark, root, "results")
     teammates.track_live_gaps(read_feed(spark, inbox, "lap_times"), results, out, interval).awaitTermination()
     return teammates.live_gaps(spark, out).read()
 
 
 def stream_team_readiness(spark: SparkSession, inbox: str, out: str, interval: str | None = None) -> DataFrame:
-    """Combine the results feed with the lap feed to tell when a team is fully timed and safe to compare."""
+    """Signal in `team_readiness` when all of a team's laps are in. Comparing it any earlier gives false gaps.
+
+    Results and laps are both streams, and either may come first.
+
+    Returns per race and constructor its `cars`, `cap_laps`, the `complete_cars` that are timed on every lap up to
+    that cap, and `ready`, once there are at least two and all are complete.
+    """
     results, laps = (read_feed(spark, inbox, feed) for feed in ("results", "lap_times"))
     teammates.track_readiness(results, laps, out, interval).awaitTermination()
     return teammates.team_readiness(spark, out).read()

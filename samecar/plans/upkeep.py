@@ -12,7 +12,14 @@ from samecar.sources.tables import load_tables
 
 
 def merge_lap_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the stewards' corrections to the stored lap table as updates, inserts and deletes."""
+    """Keep the official version of every lap in the table `corrected_laps` under `out`.
+
+    The first run fills the table from `lap_times`. Each run then merges `lap_corrections`, in which the latest
+    ruling on a lap changes, supplies or strikes it. Neither their order of arrival nor a rerun changes the
+    outcome.
+
+    Returns each lap that stands, with its `milliseconds` and the `correction_id` that set them, if any.
+    """
     lap_times, corrections = load_tables(spark, root, "lap_times", "lap_corrections")
     laps = LapStore(spark, inputs.output_root(spark, out))
     laps.load(lap_times)
@@ -21,7 +28,13 @@ def merge_lap_corrections(spark: SparkSession, root: str, out: str | None = None
 
 
 def refresh_corrected_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bring the stored edge table up to date after lap corrections, and show which gaps this run moved."""
+    """Carry the stewards' corrections through to the edges stored under `out`, timing only the corrected runs again.
+
+    The first run builds the edges from the uncorrected laps, each counted once.
+
+    Returns per ordered pair what this run did, an `outcome` of 'added', 'removed', 'changed' or 'same', with the
+    old and new laps and gap per lap.
+    """
     results, lap_times, corrections = load_tables(spark, root, "results", "lap_times", "lap_corrections")
     out = inputs.output_root(spark, out)
     laps, edges = LapStore(spark, out), CorrectableEdges(spark, out)
@@ -41,9 +54,12 @@ def refresh_corrected_deltas(spark: SparkSession, root: str, out: str | None = N
 
 
 def append_season_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Add the latest season, once it is complete, to the stored edge table; `added_laps` is what it brought.
+    """Add the latest season, once it is complete, to the edges stored under `out`.
+
+    The first run seeds the table with all earlier seasons. Later runs compute the new season alone, and skip it
+    if it has been added before.
 
-    The first run seeds the table with all earlier seasons. Later runs compute the new season alone.
+    Returns per ordered pair `laps`, `delta_per_lap` and the `added_laps` that the season brought.
     """
     results, lap_times, races = load_tables(spark, root, "results", "lap_times", "races")
     edges = GrowingEdges(spark, inputs.output_root(spark, out))

@@ -15,7 +15,8 @@ FROM (SELECT DISTINCT * FROM main.lap_times) l FULL JOIN winners w USING (race_i
 WHERE voided IS NOT TRUE
 """
 
-_TOTALS = f"{shared.RACE_DELTAS} SELECT driver_id, rival_id, sum(laps) AS laps, sum(delta_ms) AS ms FROM deltas GROUP BY ALL"
+_TOTALS = f"""{shared.RACE_DELTAS}
+SELECT driver_id, rival_id, sum(laps) AS laps, sum(delta_ms) AS ms FROM deltas GROUP BY ALL"""
 
 REFRESH_CORRECTED_DELTAS = f"""
 SELECT driver_id, rival_id,

@@ -16,6 +16,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Throughput over short pauses, room for generated classes, and large pages where the system has them.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseTransparentHugePages",
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,7 +36,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Every sort and hash table starts by zeroing one page, which is up to 64 MB by default.

@@ -28,9 +28,11 @@ class _Commits:
         self._schema = None
 
     def exists(self) -> bool:
+        """Tell whether any commit has finished."""
         return bool(self._folders())
 
     def has_commit(self, label: str) -> bool:
+        """Tell whether a commit with this label has finished."""
         return any(_label(folder) == label for folder in self._folders())
 
     def _folders(self) -> list[str]:
@@ -59,9 +61,11 @@ class AppendTable(_Commits):
     """Rows that are only added. A label committed twice counts once, so replaying a batch is safe."""
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add `rows`, in place of any that were added under the same label."""
         self._write(rows, label)
 
     def read(self) -> DataFrame:
+        """Return all rows."""
         latest = {_label(folder): folder for folder in self._folders()}
         return self._scan(list(latest.values())).drop("commit_no")
 

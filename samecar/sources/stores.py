@@ -97,6 +97,7 @@ class GrowingEdges:
         self._edges = KeyedTable(spark, root, EDGE_TABLE, PAIR)
 
     def is_empty(self) -> bool:
+        """Tell whether nothing has been delivered yet."""
         return not self._edges.exists()
 
     def deliver(self, delivery: str, results: DataFrame, lap_times: DataFrame) -> bool:

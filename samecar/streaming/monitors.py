@@ -19,22 +19,27 @@ BASELINE_LAPS = 3
 
 
 def accepted_laps(spark: SparkSession, out: str) -> AppendTable:
+    """Open the table of usable laps that `land_laps` keeps under `out`."""
     return AppendTable(spark, out, "accepted_laps")
 
 
 def rejected_laps(spark: SparkSession, out: str) -> AppendTable:
+    """Open the quarantine that `land_laps` keeps under `out`."""
     return AppendTable(spark, out, "rejected_laps")
 
 
 def feed_windows(spark: SparkSession, out: str) -> KeyedTable:
+    """Open the table that `watch_feed` keeps under `out`."""
     return KeyedTable(spark, out, "feed_windows", ["race_id", "window_start"])
 
 
 def pace_alerts(spark: SparkSession, out: str) -> AppendTable:
+    """Open the table that `alert_on_pace` keeps under `out`."""
     return AppendTable(spark, out, "pace_alerts")
 
 
 def lap_rulings(spark: SparkSession, out: str) -> KeyedTable:
+    """Open the table that `track_rulings` keeps under `out`."""
     return KeyedTable(spark, out, "lap_rulings", LAP)
 
 

@@ -18,14 +18,17 @@ from samecar.streaming.feeds import start
 
 
 def live_edges(spark: SparkSession, out: str) -> KeyedTable:
+    """Open the table that `track_edges` keeps under `out`."""
     return KeyedTable(spark, out, EDGE_TABLE, PAIR)
 
 
 def live_gaps(spark: SparkSession, out: str) -> KeyedTable:
+    """Open the table that `track_live_gaps` keeps under `out`."""
     return KeyedTable(spark, out, "live_gaps", ["race_id", *PAIR])
 
 
 def team_readiness(spark: SparkSession, out: str) -> KeyedTable:
+    """Open the table that `track_readiness` keeps under `out`."""
     return KeyedTable(spark, out, "team_readiness", TEAM)
 
 

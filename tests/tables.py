@@ -87,13 +87,15 @@ def awkward_rows(seed=5):
         details = {"series_id": pick([None, 77, 77]), "circuit_id": pick([None, 1, 2, 10**10])}
         rows["races"].append({"race_id": race, "season": season, "race_date": date(season, pick([3, 9]), 1), **details})
 
-    clock_texts = [None, "", "1:30.000", " 1:30.010 ", "0:00.000", "1:60.000", "100:30.000", "01:02:03.456", "1:30.00\n"]
+    clock_texts = [None, "", "1:30.000", " 1:30.010 ", "0:00.000"]
+    clock_texts += ["1:60.000", "100:30.000", "01:02:03.456", "1:30.00\n"]
     for race in race_ids:
         distance = pick([3, 8, 8, 64, 130])
         for driver in generator.sample(people[:13] if race % 4 else people[13:], 5):
             for table in ("results", "sprint_results"):
                 for _ in range(pick([0, 1, 1, 1, 1, 2])):
-                    row = entry(race, pick([901, 901, 902, 902, None]), driver, pick([*[distance] * 12, 2, 0, -1, None]))
+                    team = pick([901, 901, 902, 902, None])
+                    row = entry(race, team, driver, pick([*[distance] * 12, 2, 0, -1, None]))
                     row.update(grid=pick([None, 0, 1, 2, 3]), points=pick([None, 0.0, 0.1, 0.2, 10.0]))
                     row.update(position_order=pick([1, 2]), status_id=pick([None, 1, 3, 10**10]))
                     rows[table] += [{**row, "milliseconds": pick([None, 400_000, 401_500])}] * pick([1, 1, 2])

@@ -111,7 +111,8 @@ def test_a_sweep_equals_brute_force_for_every_target(spark, tangle):
 def test_a_hundred_billion_chains_are_compared_without_listing_them(spark):
     layers = [[0], *([100 * level + i for i in range(10)] for level in range(1, 12)), [1]]
     pairings = [(a, b, 7, b % 10) for here, there in itertools.pairwise(layers) for a in here for b in there]
-    compared = chains.compare_pairs(frame(spark, mirrored(pairings), EDGE_SCHEMA), frame(spark, [(0, 1, 1)], PAIR_SCHEMA))
+    edges = frame(spark, mirrored(pairings), EDGE_SCHEMA)
+    compared = chains.compare_pairs(edges, frame(spark, [(0, 1, 1)], PAIR_SCHEMA))
     assert_same_rows(compared.collect(), [(0, 1, 1, 11 * 4.5 + 1, 12)])
 
 

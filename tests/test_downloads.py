@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from samecar import cli
-from samecar.plans import downloads, downloads_sql
+from samecar.plans import downloads, downloads_sql, gaps, inputs
 from samecar.sources import csv_ingest
 from samecar.sources.tables import MissingTableError, load_table
 from tests import tables
@@ -133,7 +133,8 @@ def test_every_sheet_line_gets_the_first_verdict_that_applies(spark, tmp_path):
     expected = [(i, *((v, *[None] * 5) if isinstance(v, str) else v)) for i, (_, _, v) in enumerate(cases)]
     assert_same_rows(downloads.load_lap_sheets(spark, root, tmp_path).collect(), expected)
     assert_same_rows(query(root, downloads_sql.LOAD_LAP_SHEETS).fetchall(), expected)
-    assert_same_rows(load_table(spark, tmp_path, "sheet_laps").collect(), [r[2:] for r in expected if r[1] == "accepted"])
+    accepted = [row[2:] for row in expected if row[1] == "accepted"]
+    assert_same_rows(load_table(spark, tmp_path, "sheet_laps").collect(), accepted)
     assert_same_rows(
         load_table(spark, tmp_path, "sheet_quarantine").collect(),
         [(i, *lines[i], verdict) for i, verdict, *_ in expected if verdict != "accepted"],
@@ -142,12 +143,13 @@ def test_every_sheet_line_gets_the_first_verdict_that_applies(spark, tmp_path):
 
 def test_a_download_is_ranked_from_the_command_line_and_a_rerun_skips_every_stage(spark, tmp_path, capsys):
     results = ["1,1,1,1", "1,2,1,1", "2,2,1,1", "2,3,1,1.0", "2,1,2,1", "2,4,3,1", "2,junk,3,1", "2,3,1,0.5", "3,5,1,1"]
+    laps = ["1,1,1,95", "1,2,1,90", "2,2,1,90", "2,3,1,93"]
     folder = write_tree(
         tmp_path / "download",
         {
             "races.csv": ["raceId,seriesId,year", "1,7,2023", "2,7,2024", "3,\\N,2025", "4,7,later"],
             "results.csv": ["raceId,driverId,constructorId,laps", *results],
-            "timing/lap_times.csv": ["raceId,driverId,lap,milliseconds", "1,1,1,95", "1,2,1,90", "2,2,1,90", "2,3,1,93"],
+            "timing/lap_times.csv": ["raceId,driverId,lap,milliseconds", *laps],
             "drivers.csv": ["driverId,driverRef", "1,slow", '2,"quick, very"', "2,rapid"],
         },
     )
@@ -165,3 +167,29 @@ def test_a_download_is_ranked_from_the_command_line_and_a_rerun_skips_every_stag
     capsys.readouterr()
     cli.main(["compare_two", str(out), "slow", "rapid", "--depth", "0"], spark)
     assert "|compared|5.0" in capsys.readouterr().out
+
+
+def test_a_single_championship_is_ingested_built_and_ranked_step_by_step(spark, tmp_path):
+    folder = write_tree(
+        tmp_path / "download",
+        {
+            "races.csv": ["raceId,year,circuitId,date", '1,2023,4,"2023-03-05"', "2,2024,4,postponed"],
+            "results.csv": ["raceId,driverId,constructorId,laps", "1,1,1,1", "1,2,1,1", "2,2,1,1", "2,3,1,1"],
+            "lap_times.csv": ["raceId,driverId,lap,milliseconds", "1,1,1,95", "1,2,1,90", "2,2,1,90", "2,3,1,93"],
+            "drivers.csv": ["driverId,driverRef", "1,slow", "2,quick", "3,steady"],
+        },
+    )
+    root = str(tmp_path / "tables")
+    cli.main(["ingest_csv_tree", folder, "--out", root], spark)
+    with pytest.raises(MissingTableError, match="teammate_lap_deltas"):
+        cli.main(["rank_drivers", root, "1,3"], spark)
+    cli.main(["build_teammate_deltas", root, "--out", root], spark)
+    cli.main(["rank_drivers", root, "1,3,404", "--out", root], spark)
+
+    parts = (tmp_path / "tables" / "cohort_rankings").glob("*.csv")
+    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == ["1,steady,0.0", "1,slow,1.0"]
+    assert all("teammate_lap_deltas" in path for path in inputs.edges(spark, root).inputFiles())
+    by_season = gaps.season_deltas(spark, root).where("driver_id = 2").select("season", "rival_id", "delta_per_lap")
+    assert_same_rows(by_season.collect(), [(2023, 1, -5.0), (2024, 3, -3.0)])
+    races = load_table(spark, root, "races").select("race_id", "series_id", "race_date")
+    assert_same_rows(races.collect(), [(1, 1, date(2023, 3, 5)), (2, 1, None)])

@@ -40,13 +40,14 @@ def test_lap_quantiles_are_durations_of_about_the_right_rank(spark, league):
 
 def test_driver_counts_are_close_and_ignore_repeats_and_row_order(spark, tmp_path):
     fields = {2020: range(5000), 2021: range(4000, 7000), 2023: range(3)}
-    races = [{"race_id": season, "season": season, "circuit_id": 1} for season in fields] + [{"race_id": 0, "season": 0}]
+    races = [{"race_id": season, "season": season, "circuit_id": 1} for season in fields]
+    races.append({"race_id": 0, "season": 0})
     laps = [tables.lap(race, driver, 1, 90) for race, drivers in fields.items() for driver in drivers]
-    laps += [tables.lap(2023, -1, 1, 0), tables.lap(2023, -2, 1, None), tables.lap(0, 1, 1, 90), tables.lap(9, 1, 1, 90)]
-    once, twice = (
-        sorted(estimates.approx_timed_drivers(spark, tables.write(tmp_path / name, races=races, lap_times=rows)).collect())
-        for name, rows in (("once", laps), ("twice", laps[::-1] * 2))
-    )
+    laps += [tables.lap(2023, -1, 1, 0), tables.lap(2023, -2, 1, None)]
+    laps += [tables.lap(0, 1, 1, 90), tables.lap(9, 1, 1, 90)]
+    deliveries = {"once": laps, "twice": laps[::-1] * 2}
+    roots = [tables.write(tmp_path / name, races=races, lap_times=rows) for name, rows in deliveries.items()]
+    once, twice = (sorted(estimates.approx_timed_drivers(spark, root).collect()) for root in roots)
     assert [row.lap_rows for row in once + twice] == [5000, 3000, 3, 10_000, 6000, 6]
     assert np.array(once)[:, 3:] == pytest.approx(np.array([[5000, 5000], [3000, 7000], [3, 7000]]), rel=0.05)
     assert [row[3:] for row in twice] == [row[3:] for row in once]

@@ -65,7 +65,9 @@ def test_duels_are_predicted_better_than_by_a_coin(spark, data_dir, tmp_path):
 
 def test_duel_predictions_do_not_see_the_test_seasons_laps(spark, league, tmp_path):
     changed = with_slower_laps(tmp_path, league, lambda lap: lap["driver_id"] % 2)
-    before, after = ({row[:4]: row for row in duels.duel_winner_model(spark, root).collect()} for root in (league, changed))
+    before, after = (
+        {row[:4]: row for row in duels.duel_winner_model(spark, root).collect()} for root in (league, changed)
+    )
     shared = before.keys() & after.keys()
     assert any(before[key].won != after[key].won for key in shared)
     assert all(0 < before[key].win_probability == after[key].win_probability < 1 for key in shared)

@@ -2,6 +2,8 @@ import itertools
 import random
 import statistics
 
+import pytest
+
 from samecar.operators import medians
 from samecar.operators.ordered import running_totals
 from tests.support import assert_same_rows, frame

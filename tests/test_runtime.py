@@ -30,7 +30,8 @@ def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
 @pytest.mark.parametrize("surplus", [0, 1])
 def test_only_tables_within_the_limit_are_broadcast(spark, settings, surplus):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    joined = spark.range(9).join(runtime.broadcast_if_small(spark.range(3), runtime.BROADCAST_ROW_LIMIT + surplus), "id")
+    side = runtime.broadcast_if_small(spark.range(3), runtime.BROADCAST_ROW_LIMIT + surplus)
+    joined = spark.range(9).join(side, "id")
     assert ("Broadcast" in physical_plan(joined)) == (surplus == 0)
 
 

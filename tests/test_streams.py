@@ -67,7 +67,8 @@ def test_each_lap_lands_once(spark, replay):
     expected = []
     for race, keys in grouped(LAPS, lambda key: key[0]):
         good = [key for key in keys if key in TIMED]
-        expected.append((race, len(good), len(keys) - len(good), len({key[1] for key in good}), sum(map(TIMED.get, good))))
+        drivers = {key[1] for key in good}
+        expected.append((race, len(good), len(keys) - len(good), len(drivers), sum(map(TIMED.get, good))))
     assert_same_rows(replay(partial(streams.stream_lap_ingest, spark), "lap_times"), expected)
     assert all(spark.conf.get(key, None) is None for key in feeds.STATE_SETTINGS)
 

@@ -60,7 +60,11 @@ def test_a_refresh_updates_inserts_and_deletes_and_a_second_one_changes_nothing(
         tmp_path / "in",
         results=[entry(1, driver // 2, driver, 1) for driver in range(8)],
         lap_times=[lap for driver in range(7) for lap in run(1, driver, [100 + driver])],
-        lap_corrections=[correction(1, 1, 2, 1, 90, 1), correction(2, 1, 4, 1, 0, 1, True), correction(3, 1, 7, 1, 99, 1)],
+        lap_corrections=[
+            correction(1, 1, 2, 1, 90, day=1),
+            correction(2, 1, 4, 1, 0, day=1, voided=True),
+            correction(3, 1, 7, 1, 99, day=1),
+        ],
     )
     first = upkeep.refresh_corrected_deltas(spark, root, tmp_path).where("driver_id < rival_id").collect()
     assert_same_rows(
@@ -82,7 +86,8 @@ def test_seasons_are_appended_once_and_without_earlier_laps(spark, tmp_path):
     results = [entry(race, 1, driver, 2) for race, pair in lineups.items() for driver in pair]
     laps = [lap for race, pair in lineups.items() for driver in pair for lap in run(race, driver, [race * driver] * 2)]
     out = tmp_path / "out"
-    upkeep.append_season_deltas(spark, tables.write(tmp_path / "old", races=races[:2], results=results, lap_times=laps), out)
+    last_year = tables.write(tmp_path / "old", races=races[:2], results=results, lap_times=laps)
+    upkeep.append_season_deltas(spark, last_year, out)
 
     new_laps = [lap for lap in laps if lap["race_id"] == 2024]
     delivery = tables.write(tmp_path / "new", races=races, results=results, lap_times=new_laps)
