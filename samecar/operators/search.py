@@ -107,7 +107,9 @@ def _step(state: DataFrame, graph: HopTable, tasks: int, spread: bool) -> DataFr
     `needed` marks the rows that the next step starts from, and `search_rows` bounds the rows that their
     search will then have. `halves` holds the origin's chains that a row met, if together they count.
     """
-    rows = _advance(state, graph).repartition(tasks, *(["search", "node"] if spread else ["search"]))
+    rows, together = _advance(state, graph), ["search", "node"] if spread else ["search"]
+    # The last few distant pairs take many steps of very few rows, which are not worth a shuffle.
+    rows = rows.repartition(tasks, *together) if tasks > 1 or not graph.is_broadcast else rows.coalesce(1)
     rows = _settle_gates(_find_meetings(_first_arrivals(rows)), spread)
     return _plan_next_hop(rows, state.columns, spread).where("needed OR halves IS NOT NULL")
 

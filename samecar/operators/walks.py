@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.runtime import broadcast_if_small, materialize_measured
+from samecar.runtime import broadcast_if_small, fits_broadcast, materialize_measured
 
 EMPTY_CHAIN = ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total"]
 
@@ -35,6 +35,7 @@ class HopTable:
             most_teammates="coalesce(max(next_degree), 0)",
         )
         self._hops = broadcast_if_small(self._table.selectExpr("*", "true AS moving"), measured["row_count"])
+        self.is_broadcast = fits_broadcast(measured["row_count"])
         self._hub_degree = hub_degree(measured["row_count"])
         self.most_teammates = measured["most_teammates"]
         self.has_hubs = self.most_teammates > self._hub_degree

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from samecar.keys import PAIR
 from samecar.plans import inputs
+from samecar.runtime import broadcast_if_small
 from samecar.sources.stores import CorrectableEdges, GrowingEdges, LapStore, side_by_side
 from samecar.sources.tables import load_tables
 
@@ -66,7 +67,8 @@ def append_season_deltas(spark: SparkSession, root: str, out: str | None = None)
     season = inputs.latest_season(races)
 
     def deliver(name: str, delivered_races: DataFrame) -> None:
-        edges.deliver(name, *(table.join(delivered_races, "race_id", "left_semi") for table in (results, lap_times)))
+        race_ids = broadcast_if_small(delivered_races.select("race_id"), delivered_races.count())
+        edges.deliver(name, *(table.join(race_ids, "race_id", "left_semi") for table in (results, lap_times)))
 
     if edges.is_empty():
         deliver(f"before-{season}", races.where(F.col("season") < season))

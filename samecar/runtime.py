@@ -93,9 +93,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Tell whether a narrow table of this many rows may be sent to every executor."""
+    return rows <= BROADCAST_ROW_LIMIT
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Broadcast a narrow table whose counted `rows` are within the limit; larger ones are shuffled."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame
+    return F.broadcast(frame) if fits_broadcast(rows) else frame
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:

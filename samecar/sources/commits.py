@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.sources import files
@@ -90,11 +90,14 @@ class KeyedTable(_Commits):
         """Commit a full copy, after which reads ignore all earlier folders."""
         self._write(self.read().selectExpr("*", "false AS deleted"), _FULL_COPY)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows; with `matching`, only those that agree with it in its key columns."""
+    def read(self, matching: DataFrame | None = None, within: Column | str = "true") -> DataFrame:
+        """Return the current rows; with `matching`, only those that agree with it in its key columns.
+
+        `within` is a condition on key columns. It reaches the scan, which skips the files that it rules out.
+        """
 
         def scan(folders: Sequence[str]) -> DataFrame:
-            rows = self._scan(folders)
+            rows = self._scan(folders).where(within)
             if matching is None:
                 return rows
             return rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)

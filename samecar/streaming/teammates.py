@@ -90,7 +90,7 @@ def track_readiness(results: DataFrame, laps: DataFrame, out: str, interval: str
 
     Both feeds are streams and either may be first. A late result can lower a cap or add a car, so a stream
     join would have to keep every lap. This keeps one bit per lap and judges again each team that a batch
-    touched.
+    touched, reading only the batch's range of races.
     """
     entries = results.where("constructor_id IS NOT NULL").select(*ENTRY, "laps")
     lap_bits = laps.where(TIMED).selectExpr(*RUN, f"{LAP_WORD} AS word", f"{LAP_BIT} AS timed")
@@ -106,13 +106,14 @@ def track_readiness(results: DataFrame, laps: DataFrame, out: str, interval: str
     def store(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
+            races = F.col("race_id").between(*batch.agg(F.min("race_id"), F.max("race_id")).first())
             new_entries = entry_table.upsert(batch.where("word IS NULL").select(*ENTRY, "laps"), label)
             new_words = word_table.upsert(batch.where("word IS NOT NULL").select(*RUN, "word", "timed"), label)
         finally:
             batch.unpersist()
-        touched = entry_table.read(matching=new_entries.select(*RUN).union(new_words.select(*RUN)))
-        cars = materialize(entry_table.read(matching=touched.select(*TEAM)))
-        team_table.upsert(_judge_teams(cars, word_table.read(matching=cars.select(*RUN))), label)
+        touched = entry_table.read(new_entries.select(*RUN).union(new_words.select(*RUN)), within=races)
+        cars = materialize(entry_table.read(touched.select(*TEAM), within=races))
+        team_table.upsert(_judge_teams(cars, word_table.read(cars.select(*RUN), within=races)), label)
 
     return start(facts, out, "track_readiness", store, interval)
 
