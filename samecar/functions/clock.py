@@ -13,6 +13,6 @@ def clock_to_ms(text: str) -> Column:
     """Milliseconds of a text such as `1:31.204` or `1:02:03.456`, spaces aside; null if it is unreadable."""
     clock = F.trim(F.expr(text))
     # Without its separators, either form is the decimal number HHMMSSfff.
-    digits = F.translate(clock, ":.", "").cast("bigint")
+    digits = F.replace(F.replace(clock, F.lit(":")), F.lit(".")).cast("bigint")
     hours, minutes = F.floor(digits / 10_000_000), F.floor(digits / 100_000) % 100
     return F.when(clock.rlike(CLOCK_PATTERN), (hours * 60 + minutes) * 60_000 + digits % 100_000)

@@ -60,7 +60,7 @@ def _blocks_with_context(lap_times: DataFrame) -> DataFrame:
     run = "PARTITION BY race_id, driver_id ORDER BY first_lap"
     follows_on = f"lag(first_lap) OVER ({run}) = first_lap - {BLOCK_LAPS}"
     a_lap_later = lap_times.where(TIMED).selectExpr("race_id", "lap + 1L AS lap", "milliseconds")
-    field = fold_laps(a_lap_later, ["race_id"], field_previous=per_slot("min(if(slot = {}, milliseconds, NULL))"))
+    field = fold_laps(a_lap_later, ["race_id"], field_previous=per_slot("min(if(slot = {0}, milliseconds, NULL))"))
     return (
         timed_blocks(lap_times)
         .selectExpr(

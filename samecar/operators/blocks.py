@@ -18,9 +18,18 @@ BLOCK_LAPS = 16
 SLOT = f"int(pmod(lap - 1L, {BLOCK_LAPS}))"
 
 
-def per_slot(aggregate: str, slots: Iterable[int] = range(BLOCK_LAPS)) -> str:
-    """Return SQL for an array of `aggregate`, with each slot number in turn in the place of `{}`."""
-    return f"array({', '.join(aggregate.format(slot) for slot in slots)})"
+def per_slot(sql: str, slots: Iterable[int] = range(BLOCK_LAPS)) -> str:
+    """Return SQL for an array of `sql`, with each slot number in turn in the place of `{0}`.
+
+    Unlike `transform` and its kin, an expression that is written out like this gets compiled.
+    """
+    return f"array({', '.join(sql.format(slot) for slot in slots)})"
+
+
+def slot_sum(array: str, last_slot: str | int = BLOCK_LAPS - 1) -> str:
+    """Return SQL for the sum of the slots of `array` up to `last_slot`, in which nulls count as 0."""
+    terms = (f"if({slot} <= {last_slot}, coalesce({array}[{slot}], 0), 0)" for slot in range(BLOCK_LAPS))
+    return f"({' + '.join(terms)})"
 
 
 def fold_laps(laps: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

@@ -8,6 +8,9 @@ A chain's gap is the sum of its edges' gaps. Its weight is their lowest lap coun
 a chain is no better evidence than its weakest link. Gates belong to the target, so the two directions of a
 pair can have different chains, and one comparison need not be the negation of the other.
 
+Pairs are found by `search`, one by one from both ends. An origin with very many targets, such as a member
+of a huge cohort, is served by a single `sweep` instead.
+
 `edges` is read several times by every function here, so it should be a stored table.
 """
 
@@ -20,9 +23,17 @@ from pyspark.sql import functions as F
 
 from samecar.keys import QUESTION
 from samecar.operators.search import search_pairs
+from samecar.operators.sweep import sweep_pairs
+from samecar.operators.walks import HopTable
+from samecar.runtime import materialize, materialize_counted
 
 DEFAULT_DEPTH = 1
 
+# An origin is swept if it has this many targets and their searches would make more rows than the graph has.
+FEWEST_TARGETS_TO_SWEEP = 100
+ROWS_PER_SEARCH = 200
+DEEPEST_SWEEP = 2
+
 
 def compare_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return `delta`, the weighted mean gap of a pair's chains, and `shortest_hops`.
@@ -46,12 +57,12 @@ def chain_bundles(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) ->
     A row stands for `chains` chains of equal `hops` and `bottleneck` whose gaps sum to `total`.
     `extra_hops` is their length beyond the pair's shortest chain.
     """
-    return search_pairs(edges, pairs, by, listing=False)
+    return _find_chains(edges, pairs, by, listing=False)
 
 
 def list_chains(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Return one row per chain: `path` (the ids after the origin), `hops`, `path_delta`, `bottleneck_laps`."""
-    return search_pairs(edges, pairs, (), listing=True).selectExpr(
+    return _find_chains(edges, pairs, (), listing=True).selectExpr(
         *QUESTION, "path", "hops", "total AS path_delta", "bottleneck AS bottleneck_laps"
     )
 
@@ -62,3 +73,30 @@ def with_weight_shares(chains: DataFrame) -> DataFrame:
     return chains.join(weights, QUESTION).selectExpr(
         "* EXCEPT (pair_laps)", "bottleneck_laps / pair_laps AS weight_share"
     )
+
+
+def _find_chains(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool) -> DataFrame:
+    searches, pair_count = materialize_counted(
+        pairs.select(*by, *QUESTION).dropna().distinct().selectExpr("*", "monotonically_increasing_id() AS search")
+    )
+    graph = HopTable(edges, by)
+    swept = _worth_sweeping(graph, searches)
+    if swept is None:
+        chains = search_pairs(graph, searches, pair_count, listing)
+    else:
+        swept_count, most_depth = swept.selectExpr("count(*)", "greatest(max(depth), 0)").first()
+        others = searches.join(swept, "search", "left_anti")
+        chains = search_pairs(graph, others, pair_count - swept_count, listing).union(
+            sweep_pairs(graph, swept, most_depth, listing)
+        )
+    return searches.join(chains, "search").drop("search")
+
+
+def _worth_sweeping(graph: HopTable, searches: DataFrame) -> DataFrame | None:
+    """Return the searches of origins with very many targets, if any. Hubs make searches short and tails many."""
+    if graph.by or graph.has_hubs:
+        return None
+    eligible = searches.where(f"from_id != to_id AND depth <= {DEEPEST_SWEEP}")
+    enough = max(FEWEST_TARGETS_TO_SWEEP, graph.size / ROWS_PER_SEARCH)
+    origins = eligible.groupBy("from_id").count().where(F.col("count") >= enough)
+    return None if origins.isEmpty() else materialize(eligible.join(origins, "from_id", "left_semi"))

@@ -57,7 +57,7 @@ def timed_entries(entries: DataFrame, lap_times: DataFrame) -> DataFrame:
     Lap rows are summed as they are: repeats count again and no duration is treated as an outlier. Each block
     holds the time `elapsed` up to each of its slots, so laps are folded before any cap is known.
     """
-    blocks = fold_laps(lap_times, RUN, elapsed=per_slot("sum(if(slot <= {}, milliseconds, NULL))"))
+    blocks = fold_laps(lap_times, RUN, elapsed=per_slot("sum(if(slot <= {0}, milliseconds, NULL))"))
     last_slot = f"int(least(laps - first_lap, {BLOCK_LAPS - 1}))"
     return (
         blocks.join(entries, RUN)

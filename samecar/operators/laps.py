@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.keys import LAP, PAIR, RUN
-from samecar.operators.blocks import fold_laps, per_slot, unfold_laps
+from samecar.operators.blocks import fold_laps, per_slot, slot_sum, unfold_laps
 from samecar.operators.deltas import race_pairs
 
 TIMED = "lap >= 1 AND milliseconds > 0"
@@ -21,7 +21,7 @@ CLEAN_PERCENT = 107
 # A lap, or a field, is abnormally slow beyond this multiple of its usual time.
 SLOW_RATIO = 1.25
 
-SLOT_DURATION = "max(if(slot = {}, milliseconds, NULL))"
+SLOT_DURATION = "max(if(slot = {0}, milliseconds, NULL))"
 
 
 def is_clean(duration: str) -> str:
@@ -72,22 +72,22 @@ def gap_blocks(results: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         file_by_pair(blocks, race_pairs(results), "durations")
         .groupBy("race_id", *PAIR, "first_lap")
-        .agg(F.expr("zip_with(max(driver_ms), max(rival_ms), (own, rival) -> own - rival) AS gaps"))
+        .agg(F.expr("any_value(driver_ms, true) AS driver_ms"), F.expr("any_value(rival_ms, true) AS rival_ms"))
+        .selectExpr("race_id", *PAIR, "first_lap", f"{per_slot('driver_ms[{0}] - rival_ms[{0}]')} AS gaps")
     )
 
 
 def clean_gap_blocks(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Return the `gap_blocks` of the laps that were clean for both teammates."""
-    clean = F.expr(f"transform(durations, ms -> if({is_clean('ms')}, ms, NULL))")
+    clean = F.expr(per_slot(f"if({is_clean('durations[{0}]')}, durations[{{0}}], NULL)"))
     return gap_blocks(results, flying_blocks(lap_times).withColumn("durations", clean))
 
 
 def running_lap_gaps(gaps: DataFrame) -> DataFrame:
     """Turn `gap_blocks` into one row per shared lap, with `lap_gap_ms` and `running_gap_ms`, their sum so far."""
-    total = "aggregate({}, 0L, (so_far, gap) -> so_far + coalesce(gap, 0))".format
     race_so_far = "OVER (PARTITION BY race_id, driver_id, rival_id ORDER BY first_lap)"
     return (
-        gaps.selectExpr("*", f"{total('gaps')} AS block_ms")
+        gaps.selectExpr("*", f"{slot_sum('gaps')} AS block_ms")
         .selectExpr("*", f"sum(block_ms) {race_so_far} - block_ms AS carried_ms")
         .selectExpr("*", "posexplode(gaps) AS (slot, lap_gap_ms)")
         .where("lap_gap_ms IS NOT NULL")
@@ -96,6 +96,6 @@ def running_lap_gaps(gaps: DataFrame) -> DataFrame:
             *PAIR,
             "int(first_lap + slot) AS lap",
             "lap_gap_ms",
-            f"carried_ms + {total('slice(gaps, 1, slot + 1)')} AS running_gap_ms",
+            f"carried_ms + {slot_sum('gaps', 'slot')} AS running_gap_ms",
         )
     )

@@ -21,9 +21,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: str) -> DataFram
     The column `values` holds arrays of whole numbers, in which nulls are ignored. `rows` is read more than
     once, so it should be a stored table.
     """
+    sizes = rows.groupBy(*keys).agg(F.expr(f"sum(array_size({values})) AS items"))
+    hot, hot_count = materialize_counted(sizes.where(f"items > {MOST_VALUES_IN_ONE_SORT}"))
     rows = rows.selectExpr(*keys, f"array_compact({values}) AS numbers")
-    sizes = rows.groupBy(*keys).agg(F.expr("sum(array_size(numbers)) AS value_count"))
-    hot, hot_count = materialize_counted(sizes.where(f"value_count > {MOST_VALUES_IN_ONE_SORT}"))
     if not hot_count:
         return _by_sorting(rows, keys)
     hot = broadcast_if_small(hot, hot_count)

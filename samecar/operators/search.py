@@ -25,7 +25,6 @@ Columns of the search state, besides those of `walks`
     degree        teammates of the row's node, which is what expanding the row costs
     seeking       false once the row may not be extended: its gate is settled, or it has reached a gate
     moving        true if the next step expands the row
-    trail         the nodes before this one, if chains are listed; it keeps rows from being merged
 """
 
 from __future__ import annotations
@@ -36,9 +35,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.keys import QUESTION
-from samecar.operators.walks import EMPTY_CHAIN, HopTable
-from samecar.runtime import checkpoint, materialize, materialize_counted, materialize_measured, task_count
+from samecar.operators.walks import HopTable, as_half, empty_chain, join_halves
+from samecar.runtime import checkpoint, materialize, materialize_measured, task_count
 
 # An end waits if expanding it makes this many times the rows of the other end, plus an allowance.
 IMBALANCE = 4
@@ -55,26 +53,23 @@ _FROM_GATE = "via IS NOT NULL"
 _IS_GATE = f"({_FROM_GATE} AND hops <= 1)"
 
 
-def search_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool) -> DataFrame:
-    """Return the chains of each distinct pair, merged as in `walks`; if `listing`, singly and with a `path`."""
-    searches, pair_count = materialize_counted(
-        pairs.select(*by, *QUESTION).dropna().distinct().selectExpr("*", "monotonically_increasing_id() AS search")
-    )
-    graph = HopTable(edges, by)
+def search_pairs(graph: HopTable, searches: DataFrame, pair_count: int, listing: bool) -> DataFrame:
+    """Return the `walks.join_halves` of (`search`, `from_id`, `to_id`, `depth`), which has `pair_count` rows."""
     state = _both_ends(searches, graph, listing)
     upcoming = {"all_rows": FIRST_ROWS_PER_PAIR * pair_count, "largest_search": graph.most_teammates}
-    met = []
-    while upcoming["all_rows"] or not met:
-        tasks = task_count(edges.sparkSession, upcoming["all_rows"], LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    steps = []
+    while upcoming["all_rows"] or not steps:
+        tasks = task_count(state.sparkSession, upcoming["all_rows"], LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         rows, upcoming = materialize_measured(
             _step(state, graph, tasks, spread=upcoming["largest_search"] > MOST_ROWS_PER_SEARCH),
             checkpoint,
             all_rows="count_if(needed) + sum(if(moving, degree, 0))",
             largest_search="max(if(needed, search_rows, 0))",
         )
-        met.append(rows.where("halves IS NOT NULL"))
+        steps.append(rows)
         state = rows.where("needed").drop("needed", "halves", "search_rows")
-    return searches.join(_join_halves(reduce(DataFrame.union, met)), "search").drop("search")
+    meetings = reduce(DataFrame.union, steps)
+    return join_halves(meetings.selectExpr("*", "max_hops - depth AS shortest_hops", "explode(halves) AS half"))
 
 
 def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame:
@@ -96,8 +91,7 @@ def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame
         f"""stack(2, bigint(NULL), bigint(from_id), from_id_hub_degree, true, {origin_moves},
                      bigint(to_id), bigint(to_id), to_id_hub_degree, {origin_moves}, to_id_hub_degree IS NULL)
             AS (via, node, degree, seeking, moving)""",
-        *EMPTY_CHAIN,
-        *(["CAST(array() AS array<bigint>) AS trail"] if listing else []),
+        *empty_chain(listing),
     )
 
 
@@ -116,13 +110,7 @@ def _step(state: DataFrame, graph: HopTable, tasks: int, spread: bool) -> DataFr
 
 def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
     """Move the fronts one hop. The target's first hop makes its gates; those of a hub appear when reached."""
-    rows = graph.hop(
-        state,
-        degree="next_degree",
-        seeking="true",
-        via=f"if({_FROM_GATE} AND hops = 0, next_node, via)",
-        trail="array_append(trail, node)",
-    )
+    rows = graph.hop(state, degree="next_degree", seeking="true", via=f"if({_FROM_GATE} AND hops = 0, next_node, via)")
     if not graph.has_hubs:
         return rows
     reached_gates = (
@@ -163,7 +151,6 @@ def _find_meetings(rows: DataFrame) -> DataFrame:
     """
     here = "OVER (PARTITION BY search, node)"
     origin_hops = f"min(if({_FROM_ORIGIN}, hops, NULL)) {here}"
-    half = ", ".join(name for name in ("hops", "bottleneck", "chains", "total", "trail") if name in rows.columns)
     strayed = f"{_FROM_GATE} AND (behind_origin OR (at_gate AND hops > 1))"
     in_vain = "meets IS NULL AND (origin_level + target_level >= max_hops) IS TRUE"
     return rows.selectExpr(
@@ -171,7 +158,7 @@ def _find_meetings(rows: DataFrame) -> DataFrame:
         f"bool_or({_IS_GATE}) {here} AND {origin_hops} IS DISTINCT FROM 0 AS at_gate",
         f"({origin_hops} < origin_level) IS TRUE AS behind_origin",
         f"""CASE WHEN {_FROM_GATE} AND seeking AND {origin_hops} = origin_level
-                 THEN collect_list(if({_FROM_ORIGIN}, struct({half}), NULL)) {here} END AS meets""",
+                 THEN collect_list(if({_FROM_ORIGIN}, {as_half(rows)}, NULL)) {here} END AS meets""",
     ).where(f"NOT ({strayed}) AND NOT ({in_vain})")
 
 
@@ -235,17 +222,3 @@ def _with_totals(rows: DataFrame, keys: Sequence[str], spread: bool, **totals: s
     keyed = materialize(rows.selectExpr("*", f"struct({key_list}) AS group_key"))
     groups = keyed.groupBy("group_key").agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
     return keyed.join(groups, "group_key").drop("group_key")
-
-
-def _join_halves(met: DataFrame) -> DataFrame:
-    """Join the origin's half chains to the gates', which were walked backwards."""
-    path = "concat(slice(array_append(half.trail, node), 2, half.hops), reverse(trail)) AS path"
-    return met.selectExpr("*", "explode(halves) AS half").selectExpr(
-        "search",
-        "half.hops + hops AS hops",
-        "int(half.hops + hops - (max_hops - depth)) AS extra_hops",
-        "least(half.bottleneck, bottleneck) AS bottleneck",
-        "half.chains * chains AS chains",
-        "half.total * chains - total * half.chains AS total",
-        *([path] if "trail" in met.columns else []),
-    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from samecar.keys import PAIR
 from samecar.operators.components import connected_components, contract
 from samecar.operators.sweep import best_connected, shortest_chains
+from samecar.operators.walks import HopTable
 from samecar.runtime import materialize, materialize_counted
 
 # 2 ** 12 registers give a standard error of 1.6%; small sets are counted almost exactly.
@@ -121,7 +122,7 @@ def bridges(edges: DataFrame) -> DataFrame:
 
 def _spanning_forest(edges: DataFrame) -> DataFrame:
     """Return a shallow tree per network: each `node` with its `line`, from itself up to the root, `origin`."""
-    levels = shortest_chains(edges, best_connected(edges)).select("origin", "node", "hops").distinct()
+    levels = shortest_chains(HopTable(edges), best_connected(edges)).select("origin", "node", "hops").distinct()
     parents = (
         edges.join(levels.selectExpr("node AS rival_id", "origin", "hops"), "rival_id")
         .groupBy("origin", F.col("driver_id").alias("node"))

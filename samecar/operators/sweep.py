@@ -1,4 +1,4 @@
-"""Compare a few origins with everyone in their networks.
+"""Compare an origin with many targets, up to everyone in its network.
 
 One breadth-first sweep per origin serves all targets, at a cost linear in the edges. Rows are shuffled by
 origin and node, so a single giant network spreads over the whole cluster.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.operators.components import driver_networks
-from samecar.operators.walks import EMPTY_CHAIN, HopTable
+from samecar.operators.walks import HopTable, as_half, empty_chain, join_halves
 from samecar.runtime import checkpoint, materialize, materialize_measured
 
 LEVELS_PER_WRITE = 3
@@ -30,16 +30,16 @@ def best_connected(edges: DataFrame) -> DataFrame:
     )
 
 
-def shortest_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_chains(graph: HopTable, origins: DataFrame, listing: bool = False) -> DataFrame:
     """Return all shortest chains from each `origin` to each `node` it reaches, merged as in `walks`."""
-    graph = HopTable(edges)
-    state = origins.selectExpr("origin", "origin AS node", "0 AS level", "true AS moving", *EMPTY_CHAIN)
+    state = origins.selectExpr("origin", "origin AS node", "0 AS level", "true AS moving", *empty_chain(listing))
+    alike = [name for name in state.columns if name not in ("moving", "chains", "total")]
     reached, spreading = [], True
     while spreading:
         for _ in range(LEVELS_PER_WRITE):
             state = (
                 graph.hop(state)
-                .groupBy("origin", "node", "level", "hops", "bottleneck")
+                .groupBy(*alike)
                 .agg(F.expr("sum(chains) AS chains"), F.expr("sum(total) AS total"))
                 .selectExpr("*", "min(hops) OVER (PARTITION BY origin, node) AS first_hops")
                 .where("hops = first_hops")
@@ -52,13 +52,49 @@ def shortest_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return materialize(reduce(DataFrame.union, reached).drop("level", "moving"))
 
 
+def sweep_pairs(graph: HopTable, searches: DataFrame, most_depth: int, listing: bool) -> DataFrame:
+    """Return the `walks.join_halves` of (`search`, `from_id`, `to_id`, `depth`), whose two ends differ.
+
+    No gate lies more than one level before the target. So every chain that counts is a shortest chain to
+    that level, which all pairs of an origin share, followed by a short tail, which all pairs of a target share.
+    """
+    shortest = shortest_chains(graph, searches.selectExpr("bigint(from_id) AS origin").distinct(), listing)
+    distances = shortest.selectExpr("origin AS from_id", "node AS to_id", "hops AS shortest_hops").distinct()
+    halves = shortest.selectExpr(
+        "origin AS from_id", "node", "hops + 1 AS shortest_hops", f"{as_half(shortest)} AS half"
+    )
+    return join_halves(
+        searches.join(distances, ["from_id", "to_id"])
+        .join(_tails(graph, searches.select("to_id").distinct(), most_depth + 1, listing), "to_id")
+        .where("hops <= greatest(depth, 0) + 1 AND (node = from_id OR NOT on_other_gate)")
+        .join(halves, ["from_id", "node", "shortest_hops"])
+        .selectExpr("*", "min(hops) OVER (PARTITION BY search, via) AS shortest_tail")
+        .where("hops = shortest_tail")
+    )
+
+
+def _tails(graph: HopTable, targets: DataFrame, most_hops: int, listing: bool) -> DataFrame:
+    """Walk back from each `to_id` through each gate, `via`. A walk ends when it is `on_other_gate`."""
+    gates = graph.teammates().selectExpr("node AS to_id", "next_node AS node", "true AS is_gate")
+    tails = targets.selectExpr("to_id", "to_id AS node", "bigint(NULL) AS via", "true AS moving", *empty_chain(listing))
+    for level in range(1, most_hops + 1):
+        tails = (
+            graph.hop(tails.drop("on_other_gate"), via="coalesce(via, next_node)")
+            .where("node != to_id")
+            .join(gates, ["to_id", "node"], "left")
+            .selectExpr("* EXCEPT (is_gate)", "hops > 1 AND is_gate IS TRUE AS on_other_gate")
+            .selectExpr("*", f"hops = {level} AND NOT on_other_gate AS moving")
+        )
+    return materialize(tails)
+
+
 def compare_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Return (`origin`, `driver_id`, `hops`, `delta`): `chains.compare_pairs` at depth 1 for every target.
 
     A chain that is one hop longer than the shortest ends parent -> gate -> target, where the gate is as far
     from the origin as the target, and the parent is the origin or no teammate of the target.
     """
-    shortest = shortest_chains(edges, origins)
+    shortest = shortest_chains(HopTable(edges), origins)
     levels = shortest.select("origin", "node", "hops")
     to_gate = _extend(shortest.selectExpr("*", "node AS parent"), edges).join(levels, levels.columns, "left_semi")
     level_with_gate = levels.selectExpr("origin", "node", "hops + 1 AS hops")

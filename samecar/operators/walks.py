@@ -2,7 +2,8 @@
 
 A row stands for `chains` different chains that end at `node` after `hops` hops and whose weakest edge has
 `bottleneck` laps; `total` sums their gaps. Merging chains like this keeps a search polynomial although
-the number of chains can double with every hop. `chains` is a double for the same reason.
+the number of chains can double with every hop. `chains` is a double for the same reason. Where chains are
+to be listed, a row also has a `trail`, the nodes before this one, which keeps it from being merged.
 """
 
 from __future__ import annotations
@@ -15,7 +16,35 @@ from pyspark.sql import functions as F
 
 from samecar.runtime import broadcast_if_small, fits_broadcast, materialize_measured
 
-EMPTY_CHAIN = ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total"]
+_CHAIN_COLUMNS = ("hops", "bottleneck", "chains", "total", "trail")
+
+
+def empty_chain(listing: bool) -> list[str]:
+    """Return SQL for the columns of a chain that has not left its first node."""
+    trail = ["CAST(array() AS array<bigint>) AS trail"] if listing else []
+    return ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total", *trail]
+
+
+def as_half(rows: DataFrame) -> str:
+    """Return SQL for a struct of the chain that one of `rows` stands for."""
+    return f"struct({', '.join(name for name in _CHAIN_COLUMNS if name in rows.columns)})"
+
+
+def join_halves(met: DataFrame) -> DataFrame:
+    """Complete chains that were walked back from a target with the origin's `half` that ends at the same node.
+
+    `met` also holds `search` and that pair's `shortest_hops`.
+    """
+    path = "concat(slice(array_append(half.trail, node), 2, half.hops), reverse(trail)) AS path"
+    return met.selectExpr(
+        "search",
+        "half.hops + hops AS hops",
+        "int(half.hops + hops - shortest_hops) AS extra_hops",
+        "least(half.bottleneck, bottleneck) AS bottleneck",
+        "half.chains * chains AS chains",
+        "half.total * chains - total * half.chains AS total",
+        *([path] if "trail" in met.columns else []),
+    )
 
 
 class HopTable:
@@ -34,12 +63,16 @@ class HopTable:
             row_count="count(*)",
             most_teammates="coalesce(max(next_degree), 0)",
         )
-        self._hops = broadcast_if_small(self._table.selectExpr("*", "true AS moving"), measured["row_count"])
-        self.is_broadcast = fits_broadcast(measured["row_count"])
-        self._hub_degree = hub_degree(measured["row_count"])
-        self.most_teammates = measured["most_teammates"]
+        self.size, self.most_teammates = measured["row_count"], measured["most_teammates"]
+        self._hops = broadcast_if_small(self._table.selectExpr("*", "true AS moving"), self.size)
+        self.is_broadcast = fits_broadcast(self.size)
+        self._hub_degree = hub_degree(self.size)
         self.has_hubs = self.most_teammates > self._hub_degree
 
+    def teammates(self) -> DataFrame:
+        """Return (`node`, `next_node`) for every edge."""
+        return self._table.where("next_node IS NOT NULL").select(*self.by, "node", "next_node")
+
     def with_hub_degree(self, rows: DataFrame, driver: str) -> DataFrame:
         """Add `<driver>_hub_degree`: the teammates of that column's driver, if too many to list once per search."""
         if not self.has_hubs:
@@ -64,6 +97,7 @@ class HopTable:
             "hops": "hops + 1",
             "bottleneck": "least(bottleneck, laps)",
             "total": "total + chains * delta_per_lap",
+            "trail": "array_append(trail, node)",
             **extra,
         }
         columns = [

@@ -14,7 +14,7 @@ from samecar.sources.commits import AppendTable, KeyedTable
 from samecar.streaming.feeds import start
 
 FEED_WINDOW = "10 minutes"
-# A lap is judged against the median of this many laps before it.
+# A lap is judged against the middle one of the three durations before it.
 BASELINE_LAPS = 3
 
 
@@ -106,13 +106,14 @@ def alert_on_pace(laps: DataFrame, out: str, interval: str | None = None) -> Str
         .groupBy(*RUN, F.expr("bigint(lap) - slot AS first_lap"))
         .agg(
             F.expr(f"{per_slot(SLOT_DURATION, slots)} AS durations"),
-            F.expr(f"{per_slot('min(if(slot = {}, batch_time, NULL))', slots)} AS arrivals"),
+            F.expr(f"{per_slot('min(if(slot = {0}, batch_time, NULL))', slots)} AS arrivals"),
         )
     )
+    before = [f"durations[slot + {i}]" for i in range(BASELINE_LAPS)]
+    middle = f"{' + '.join(before)} - least({', '.join(before)}) - greatest({', '.join(before)})"
     alerts = (
         blocks.selectExpr("*", f"posexplode(slice(durations, {BASELINE_LAPS + 1}, {BLOCK_LAPS})) AS (slot, ms)")
-        .selectExpr("*", f"sort_array(slice(durations, slot + 1, {BASELINE_LAPS})) AS earlier")
-        .selectExpr("*", f"if(earlier[0] IS NULL, NULL, earlier[{BASELINE_LAPS // 2}]) AS baseline_ms")
+        .selectExpr("*", f"{middle} AS baseline_ms")
         .where(f"ms > {SLOW_RATIO}d * baseline_ms")
         .where(f"array_contains(slice(arrivals, slot + 1, {BASELINE_LAPS + 1}), current_timestamp())")
         .selectExpr(*RUN, "int(first_lap + slot) AS lap", "ms AS milliseconds", "baseline_ms")

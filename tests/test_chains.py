@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -96,6 +97,24 @@ def test_comparisons_equal_brute_force_when_large_searches_are_spread_over_tasks
     assert {call.kwargs["spread"] for call in step.call_args_list} == {False, True}
 
 
+def test_origins_with_many_targets_share_one_sweep_and_find_the_same_chains(spark, monkeypatch):
+    monkeypatch.setattr(chains, "FEWEST_TARGETS_TO_SWEEP", 20)
+    monkeypatch.setattr(chains, "sweep_pairs", swept := Mock(wraps=chains.sweep_pairs))
+    rows = mirrored(random_pairings(4, 3, 30, (1.4, 2.5)))
+    graph = brute_force.adjacency(rows)
+    drivers = sorted(graph)
+    pairs = {*itertools.product(drivers[::3], drivers, [-1, 1, 2, 3]), *zip(drivers, drivers[1:], itertools.repeat(1))}
+    edges, asked = frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA)
+    found = {pair: brute_force.chains(graph, *pair) for pair in pairs}
+
+    listed = [(*pair, list(chain[1:]), *brute_force.score(graph, chain)) for pair in pairs for chain in found[pair]]
+    assert_same_rows(chains.list_chains(edges, asked).drop("hops").collect(), listed)
+    counts = Counter((*pair, len(chain) - len(found[pair][0])) for pair in pairs for chain in found[pair])
+    bundles = chains.chain_bundles(edges, asked).groupBy(*asked.columns, "extra_hops").sum("chains")
+    assert {row[:4]: row[4] for row in bundles.collect()} == counts
+    assert swept.call_count == 2
+
+
 def test_a_sweep_equals_brute_force_for_every_target(spark, tangle):
     rows, graph, _ = tangle
     origins = sorted(graph)[::9]
