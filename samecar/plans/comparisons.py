@@ -18,7 +18,8 @@ from samecar.operators.lookup import resolve_requests
 from samecar.plans import inputs
 from samecar.plans.gaps import build_teammate_deltas
 from samecar.runtime import literal_rows, materialize
-from samecar.sources.tables import load_edges, load_table
+from samecar.sources.edges import load_edges
+from samecar.sources.tables import load_table
 
 PATH_IDS = "array_join(path, ',') AS path_ids"
 

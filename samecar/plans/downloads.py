@@ -16,18 +16,11 @@ from samecar.plans import inputs
 from samecar.plans.rankings import rank_members, report_unranked
 from samecar.runtime import literal_rows, materialize
 from samecar.sources import csv_ingest, files
+from samecar.sources.edges import EDGE_TABLE, load_edges, save_edges
 from samecar.sources.lap_sheets import LAP_COLUMNS, judge_lines
 from samecar.sources.ranking_files import export_ranking
 from samecar.sources.schemas import SCHEMAS
-from samecar.sources.tables import (
-    EDGE_TABLE,
-    has_table,
-    load_edges,
-    load_raw_table,
-    load_tables,
-    save_edges,
-    save_table,
-)
+from samecar.sources.tables import has_table, load_raw_table, load_tables, save_table
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,8 @@ from samecar.operators.medians import exact_medians
 from samecar.operators.pairing import pair_drivers, with_mirrors
 from samecar.plans import inputs
 from samecar.runtime import materialize
-from samecar.sources.tables import load_table, load_tables, save_edges
+from samecar.sources.edges import save_edges
+from samecar.sources.tables import load_table, load_tables
 
 HALF_LIFE_DAYS = 730
 

@@ -11,7 +11,8 @@ from samecar.operators import deltas
 from samecar.operators.cohorts import ScreenedCohorts
 from samecar.operators.lookup import resolve_requests
 from samecar.runtime import materialize, scratch_path
-from samecar.sources.tables import EDGE_TABLE, has_table, load_edges, load_table, load_tables
+from samecar.sources.edges import EDGE_TABLE, has_edges, load_edges
+from samecar.sources.tables import load_table, load_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,8 @@ def dated_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def edges(spark: SparkSession, root: str) -> DataFrame:
     """Return the edge table that was stored under `root`, or else build one, so that laps are read only once."""
-    if has_table(spark, root, EDGE_TABLE):
-        log.info("Using the stored table %s. Build it again when laps or results change.", EDGE_TABLE)
+    if has_edges(spark, root):
+        log.info("Reading the stored table %s instead of the laps.", EDGE_TABLE)
         return load_edges(spark, root)
     return materialize(deltas.teammate_edges(race_deltas(spark, root)))
 

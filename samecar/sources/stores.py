@@ -12,7 +12,7 @@ from samecar.operators.corrections import rulings
 from samecar.operators.deltas import comparable_laps, deltas_between, pooled, race_deltas, timed_entries
 from samecar.operators.laps import distinct_laps
 from samecar.sources.commits import KeyedTable
-from samecar.sources.tables import EDGE_TABLE
+from samecar.sources.edges import kept_edges
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class CorrectableEdges:
 
     def __init__(self, spark: SparkSession, root: str):
         self._times = KeyedTable(spark, root, "comparable_times", ENTRY)
-        self._edges = KeyedTable(spark, root, EDGE_TABLE, PAIR)
+        self._edges = kept_edges(spark, root)
 
     def load(self, results: DataFrame, laps: LapStore) -> None:
         """Build the table from all laps, unless it has been built."""
@@ -94,7 +94,7 @@ class GrowingEdges:
     """Edge totals that grow by deliveries of whole races, without a look at earlier laps."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._edges = KeyedTable(spark, root, EDGE_TABLE, PAIR)
+        self._edges = kept_edges(spark, root)
 
     def is_empty(self) -> bool:
         """Tell whether nothing has been delivered yet."""

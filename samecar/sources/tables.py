@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from samecar.sources import files, schemas
 
 COMPRESSION = "zstd"
-EDGE_TABLE = "teammate_lap_deltas"
 
 
 class MissingTableError(ValueError):
@@ -47,13 +46,3 @@ def save_table(frame: DataFrame, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     frame.write.parquet(path, mode="overwrite", compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(files.literal_path(path))
-
-
-def save_edges(edges: DataFrame, root: str) -> DataFrame:
-    """Store the career gaps between teammates, which every comparison starts from."""
-    return save_table(edges, root, EDGE_TABLE)
-
-
-def load_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Open the table that `save_edges` stored, or raise `MissingTableError`."""
-    return load_raw_table(spark, root, EDGE_TABLE)

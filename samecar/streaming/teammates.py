@@ -13,15 +13,10 @@ from samecar.operators.laps import TIMED, file_by_pair
 from samecar.operators.pairing import with_mirrors
 from samecar.runtime import materialize
 from samecar.sources.commits import KeyedTable
-from samecar.sources.tables import EDGE_TABLE
+from samecar.sources.edges import kept_edges
 from samecar.streaming.feeds import start
 
 
-def live_edges(spark: SparkSession, out: str) -> KeyedTable:
-    """Open the table that `track_edges` keeps under `out`."""
-    return KeyedTable(spark, out, EDGE_TABLE, PAIR)
-
-
 def live_gaps(spark: SparkSession, out: str) -> KeyedTable:
     """Open the table that `track_live_gaps` keeps under `out`."""
     return KeyedTable(spark, out, "live_gaps", ["race_id", *PAIR])
@@ -33,7 +28,7 @@ def team_readiness(spark: SparkSession, out: str) -> KeyedTable:
 
 
 def track_edges(laps: DataFrame, results: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `live_edges` equal to a batch build over the static `results` and all laps so far.
+    """Keep the edge table equal to a batch build over the static `results` and all laps so far.
 
     The state is two sums per team and pair. A race's cap is part of their key, so it counts once however
     many batches bring the laps. Each batch pools again only the pairs that it touched.
@@ -47,7 +42,7 @@ def track_edges(laps: DataFrame, results: DataFrame, out: str, interval: str | N
         .where("delta_ms IS NOT NULL")
     )
     race_table = KeyedTable(laps.sparkSession, out, "race_deltas", [*TEAM, *PAIR])
-    edge_table = live_edges(laps.sparkSession, out)
+    edge_table = kept_edges(laps.sparkSession, out)
 
     def store(batch: DataFrame, label: str) -> None:
         touched = race_table.upsert(batch, label).select(*PAIR)

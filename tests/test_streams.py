@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from samecar.plans import gaps_sql, streams
+from samecar.sources.edges import load_edges
 from samecar.streaming import feeds, monitors, teammates
 from tests import tables
 from tests.support import assert_same_rows, query
@@ -104,9 +105,10 @@ def test_the_latest_ruling_stands(spark, replay):
     assert_same_rows(replay(partial(streams.stream_lap_corrections, spark), "lap_corrections"), expected)
 
 
-def test_streamed_edges_equal_the_batch_build(spark, root, replay):
+def test_streamed_edges_equal_the_batch_build(spark, root, replay, tmp_path):
     expected = query(root, gaps_sql.BUILD_TEAMMATE_DELTAS).fetchall()
     assert_same_rows(replay(partial(streams.stream_teammate_deltas, spark, root), "lap_times"), expected)
+    assert_same_rows(load_edges(spark, tmp_path / "out").collect(), expected)
 
 
 def test_live_gaps_end_where_the_matched_laps_do(spark, root, replay):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from samecar.plans import upkeep, upkeep_sql
+from samecar.plans import inputs, upkeep, upkeep_sql
 from samecar.sources import commits
 from samecar.sources.commits import AppendTable, KeyedTable
 from samecar.sources.tables import MissingTableError
@@ -34,6 +34,7 @@ def test_a_keyed_table_survives_a_stopped_write_and_compaction(spark, tmp_path,
     assert table().has_commit("compacted") and table().has_commit("second")
     assert_same_rows(table().read().collect(), [(1, None), (3, 30), (4, 41), (5, 50)])
     assert_same_rows(table().read(matching=rows((2, 0), (4, 0), (4, 1)).select("id")).collect(), [(4, 41)])
+    assert_same_rows(table().read(within="id BETWEEN 2 AND 4").collect(), [(3, 30), (4, 41)])
 
 
 def test_a_label_appended_twice_counts_once(spark, tmp_path):
@@ -97,3 +98,4 @@ def test_seasons_are_appended_once_and_without_earlier_laps(spark, tmp_path):
     stored = file_states(out)
     assert_same_rows(upkeep.append_season_deltas(spark, delivery, out).collect(), expected)
     assert file_states(out) == stored
+    assert_same_rows(inputs.edges(spark, out).collect(), [row[:4] for row in expected])
