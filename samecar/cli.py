@@ -26,7 +26,7 @@ from samecar.plans import (
     streams,
     upkeep,
 )
-from samecar.session import build_session
+from samecar.session import build_session, local_session
 from samecar.sources.tables import save_table
 
 TABLE_JOBS = (downloads, identities, audits, incidents, upkeep, streams)
@@ -61,24 +61,31 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        for parameter in inspect.signature(function).parameters.values():
-            if kind := ARGUMENT_TYPES.get(parameter.annotation):
-                if parameter.default is parameter.empty:
-                    command.add_argument(parameter.name, type=kind)
-                else:
-                    option = f"--{parameter.name.replace('_', '-')}"
-                    command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        _add_job_arguments(command, function)
         command.add_argument("--save", metavar="ROOT", help="store the whole result under ROOT, named after the job")
+        command.add_argument("--local", metavar="CORES", type=int, help="run on this machine, with settings to suit")
     return parser
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Make the job's required parameters positional arguments and the others options."""
+    for parameter in inspect.signature(job).parameters.values():
+        kind = ARGUMENT_TYPES.get(parameter.annotation)
+        if kind and parameter.default is parameter.empty:
+            command.add_argument(parameter.name, type=kind)
+        elif kind:
+            option = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and store its result or print the first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    name, save_root = arguments.pop("job"), arguments.pop("save")
+    name, save_root, cores = (arguments.pop(key) for key in ("job", "save", "local"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("samecar").setLevel(logging.INFO)
-    result = jobs()[name](spark or build_session(), **arguments)
+    spark = spark or (local_session(cores) if cores else build_session())
+    result = jobs()[name](spark, **arguments)
     if save_root:
         save_table(result, save_root, name)
     else:

@@ -2,13 +2,15 @@
 
 A commit is one Spark write to a new subfolder, `<number>-<label>`, and counts once its `_SUCCESS` marker
 exists. Nothing is ever rewritten or removed, so a stopped write leaves the table as it was, and a change
-costs only the changed rows. A table has one writer at a time.
+costs only the changed rows. A table has one writer at a time. An open table lists the commits once, and from
+then on sees only those and its own.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +31,26 @@ class _Commits:
 
     def exists(self) -> bool:
         """Tell whether any commit has finished."""
-        return bool(self._folders())
+        return bool(self._folders)
 
     def has_commit(self, label: str) -> bool:
         """Tell whether a commit with this label has finished."""
-        return any(_label(folder) == label for folder in self._folders())
+        return any(_label(folder) == label for folder in self._folders)
 
+    @cached_property
     def _folders(self) -> list[str]:
         return files.finished_folders(self._spark, self._path)
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A commit label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        number = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0) + 1
+        number = max((int(folder.partition("-")[0]) for folder in self._folders), default=0) + 1
         while files.exists(self._spark, f"{self._path}/{number:010d}-{label}"):
             number += 1
         folder = f"{number:010d}-{label}"
         numbered = rows.selectExpr("*", f"{number}L AS commit_no")
         numbered.write.parquet(f"{self._path}/{folder}", compression=COMPRESSION)
+        self._folders.append(folder)
         self._schema = numbered.schema
         return self._scan([folder]).select(*rows.columns)
 
@@ -66,7 +70,7 @@ class AppendTable(_Commits):
 
     def read(self) -> DataFrame:
         """Return all rows."""
-        latest = {_label(folder): folder for folder in self._folders()}
+        latest = {_label(folder): folder for folder in self._folders}
         return self._scan(list(latest.values())).drop("commit_no")
 
 
@@ -112,7 +116,7 @@ class KeyedTable(_Commits):
         return current.where("NOT deleted").drop("deleted", "commit_no")
 
     def _since_full_copy(self) -> list[str]:
-        folders = self._folders()
+        folders = self._folders
         return folders[max((i for i, folder in enumerate(folders) if _label(folder) == _FULL_COPY), default=0) :]
 
 

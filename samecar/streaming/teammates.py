@@ -84,39 +84,34 @@ def track_readiness(results: DataFrame, laps: DataFrame, out: str, interval: str
     """Keep `team_readiness`: whether each team has at least two cars, all timed on every lap up to its cap.
 
     Both feeds are streams and either may be first. A late result can lower a cap or add a car, so a stream
-    join would have to keep every lap. This keeps one bit per lap and judges again each team that a batch
-    touched, reading only the batch's range of races.
+    join would have to keep every lap. This keeps two kinds of *facts* about a run instead: its entries, by
+    constructor, and its timed laps, as one bit each. A batch judges again only the races that it touched.
     """
-    entries = results.where("constructor_id IS NOT NULL").select(*ENTRY, "laps")
-    lap_bits = laps.where(TIMED).selectExpr(*RUN, f"{LAP_WORD} AS word", f"{LAP_BIT} AS timed")
+    entries = results.where("constructor_id IS NOT NULL").selectExpr(
+        *RUN, "true AS is_entry", "constructor_id AS item", "laps"
+    )
+    lap_bits = laps.where(TIMED).selectExpr(*RUN, "false AS is_entry", f"{LAP_WORD} AS item", f"{LAP_BIT} AS timed")
+    fact_table = KeyedTable(laps.sparkSession, out, "run_facts", [*RUN, "is_entry", "item"])
+    team_table = team_readiness(laps.sparkSession, out)
     facts = (
         entries.unionByName(lap_bits, allowMissingColumns=True)
-        .groupBy(*ENTRY, "word")
+        .groupBy(*fact_table.keys)
         .agg(F.expr("min(laps) AS laps"), F.expr("bit_or(timed) AS timed"))
     )
-    entry_table = KeyedTable(laps.sparkSession, out, "entries", ENTRY)
-    word_table = KeyedTable(laps.sparkSession, out, "timed_lap_words", [*RUN, "word"])
-    team_table = team_readiness(laps.sparkSession, out)
 
     def store(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            races = F.col("race_id").between(*batch.agg(F.min("race_id"), F.max("race_id")).first())
-            new_entries = entry_table.upsert(batch.where("word IS NULL").select(*ENTRY, "laps"), label)
-            new_words = word_table.upsert(batch.where("word IS NOT NULL").select(*RUN, "word", "timed"), label)
-        finally:
-            batch.unpersist()
-        touched = entry_table.read(new_entries.select(*RUN).union(new_words.select(*RUN)), within=races)
-        cars = materialize(entry_table.read(touched.select(*TEAM), within=races))
-        team_table.upsert(_judge_teams(cars, word_table.read(cars.select(*RUN), within=races)), label)
+        touched = fact_table.upsert(batch, label).select("race_id")
+        race_range = F.col("race_id").between(*touched.agg(F.min("race_id"), F.max("race_id")).first())
+        team_table.upsert(_judge_teams(materialize(fact_table.read(touched, within=race_range))), label)
 
     return start(facts, out, "track_readiness", store, interval)
 
 
-def _judge_teams(cars: DataFrame, words: DataFrame) -> DataFrame:
-    caps = cars.groupBy(*TEAM).agg(F.expr("min(laps) AS cap_laps"))
+def _judge_teams(facts: DataFrame) -> DataFrame:
+    cars = facts.where("is_entry").selectExpr(*RUN, "item AS constructor_id", "laps")
+    words = facts.where("NOT is_entry").selectExpr(*RUN, "item AS word", "timed")
     return (
-        cars.join(caps, TEAM)
+        cars.join(cars.groupBy(*TEAM).agg(F.expr("min(laps) AS cap_laps")), TEAM)
         .join(words, RUN, "left")
         .groupBy(*ENTRY, "cap_laps")
         .agg(F.expr(f"sum(bit_count(timed & {bits_up_to('cap_laps')})) AS timed_laps"))

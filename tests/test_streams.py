@@ -96,6 +96,21 @@ def test_each_slow_lap_alerts_once(spark, replay):
     assert_same_rows(replay(partial(streams.stream_pace_alerts, spark), "lap_times"), expected)
 
 
+def test_a_running_stream_alerts_in_the_batch_that_completes_four_laps_across_two_blocks(spark, tmp_path):
+    durations = {13: 100, 14: 100, 15: 90, 16: 110, 17: 126}
+    deliveries = [([17, 14], 0), ([16, 17], 0), ([15], 1), ([17, 15, 13], 1)]
+    (tmp_path / "lap_times").mkdir()
+    stream = monitors.alert_on_pace(feeds.read_feed(spark, tmp_path, "lap_times"), tmp_path, "100 milliseconds")
+    try:
+        for number, (laps, alerts) in enumerate(deliveries):
+            tables.write_file(tmp_path / "upload", "lap_times", [tables.lap(1, 2, lap, durations[lap]) for lap in laps])
+            (tmp_path / "upload").rename(tmp_path / "lap_times" / f"{number}.parquet")
+            stream.processAllAvailable()
+            assert_same_rows(monitors.pace_alerts(spark, tmp_path).read().collect(), [(1, 2, 17, 126, 100)] * alerts)
+    finally:
+        stream.stop()
+
+
 def test_the_latest_ruling_stands(spark, replay):
     expected = []
     for key, rows in grouped(ROWS["lap_corrections"], lambda row: (row["race_id"], row["driver_id"], row["lap"])):
