@@ -12,6 +12,7 @@ from samecar.runtime import materialize
 
 # Enough slices for hashing to deal them evenly over the shuffle partitions.
 SLICES_PER_PARTITION = 8
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -31,13 +32,29 @@ def keyed(docs: DataFrame) -> DataFrame:
     """Return `texts` with a `key` that is unique, never null and ordered like `doc_id`.
 
     Ids that already are such a key are used as they are. Otherwise the rows are sorted and stored once: null
-    ids come first, and rows that share an id are ordered by a hash of their text.
+    ids come last, and rows that share an id are ordered by a hash of their text.
     """
     rows = texts(docs)
     if rows.select(F.count("*") == F.count_distinct("doc_id")).first()[0]:
         return rows.withColumn("key", F.col("doc_id"))
-    ordered = rows.withColumn("key", F.monotonically_increasing_id()).orderBy("doc_id", F.xxhash64("text"), "key")
-    return materialize(ordered.withColumn("key", F.monotonically_increasing_id()))
+    arrived = rows.withColumn("key", F.monotonically_increasing_id())
+    ordered = arrived.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "key")
+    return stored(ordered.withColumn("key", F.monotonically_increasing_id()))
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Keep `frame` as a table in the shared folder, and have Spark release the shuffles that made it.
+
+    No later step can need those shuffles, even if executors are lost. Left to the garbage collector, they would
+    pile up to several times the size of the corpus.
+    """
+    settings = frame.sparkSession.conf
+    earlier = settings.get(RELEASE_SHUFFLES)
+    settings.set(RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(RELEASE_SHUFFLES, earlier)
 
 
 def numbered(rows: DataFrame, unique: Sequence[str], name: str, by: Sequence[str] = ()) -> tuple[DataFrame, int]:

@@ -8,11 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.llm import exact_dedup, secret_scan, sharding
+from samecar.llm import (
+    bpe,
+    exact_dedup,
+    near_dedup,
+    packing,
+    secret_scan,
+    sharding,
+    substring_dedup,
+    vector_search,
+)
 from samecar.llm.corpus import whole_text
+from samecar.llm.tokenizer_files import read_tokenizer
 from samecar.sources.tables import load_raw_table
 
 SHARDS = 16
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
 
 
 def shard_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -62,5 +77,56 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return copies.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Tell what is left of each document once every run of 20 words that occurred before is removed.
+
+    Columns: `doc_id`, `n_words`, `n_removed`, `kept_sha256` (of the kept words joined by single spaces).
+    """
+    cleaned = substring_dedup.remove_repeats(_documents(spark, root))
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Find the ten embeddings with the highest inner product for each one whose id is divisible by 100.
+
+    Columns: `query_id`, `rank`, `vec_id`, `score`.
+    """
+    embeddings = load_raw_table(spark, root, "embeddings")
+    return vector_search.top_k(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """List the pieces of at most 1024 tokens into which the documents are cut. Each is a whole sequence.
+
+    Columns: `doc_id`, `start`, `length`, `ids_crc32`, `doc_tokens`, `sequence_id`, `offset` (in the sequence).
+    """
+    tokenizer = read_tokenizer(BYTE_TOKENIZER, tokenizer_folder)
+    return packing.pack_documents(_documents(spark, root), tokenizer, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+    )
+
+
+def token_round_trip(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode each document with the BPE automaton and decode it again.
+
+    Columns: `doc_id`, `n_tokens`, `ids_sha256` (of the decimal ids joined by spaces), `decoded_sha256`.
+    """
+    return bpe.round_trip(_documents(spark, root), read_tokenizer(WORD_TOKENIZER, tokenizer_folder)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Columns: `doc_id`, `n_shingles`, `component_id`, `kept`.
+    """
+    return near_dedup.find_near_copies(_documents(spark, root), near_dedup.Similarity(shingle_words=4))
+
+
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return load_raw_table(spark, root, "documents")

@@ -51,6 +51,12 @@ def prose(count, seed, vocabulary=5000):
     return " ".join(" ".join(chosen[at : at + 9]).capitalize() + "." for at in range(0, count, 9))
 
 
+def jumbled_texts(count, rng):
+    """Return random strings of the pieces that tokenizers treat specially."""
+    pieces = [*"".join(ODD_TEXTS[1:]), *" " * 20, "'s", "'LL", "the", "Word", "<", "<|endoftext|>", "<|startoftext|>"]
+    return ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(count)]
+
+
 def unordered(rows):
     """Return rows as tuples in an order that tolerates nulls."""
     return sorted(map(tuple, rows), key=repr)
