@@ -17,6 +17,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def logit(probabilities: np.ndarray) -> np.ndarray:
+    """Return the log-odds, the inverse of `sigmoid`."""
+    return np.log(probabilities) - np.log1p(-probabilities)
+
+
 class Adam:
     """Lowers a loss by changing `parameters` in place, at a `rate` that falls to zero over so many `steps`."""
 

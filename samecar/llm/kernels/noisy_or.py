@@ -8,75 +8,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from samecar.llm.kernels.arrays import expand, mix, run_starts, sorted_set
-from samecar.llm.kernels.descent import Adam, sigmoid, softplus
-from samecar.llm.kernels.text import slices, span_hashes, tokenize, utf8
+from samecar.llm.kernels.arrays import expand, run_starts
+from samecar.llm.kernels.descent import Adam, logit, sigmoid, softplus
+from samecar.llm.kernels.sentences import Cues, Sentences
+from samecar.llm.kernels.text import slices
 
-COUNTS = pa.schema(dict.fromkeys(["feature", "toxic", "clean", "before", "after"], pa.int64()))
 BAGS = pa.schema(
     {"draw": pa.int64(), "label": pa.int32(), "sentences": pa.list_(pa.int32()), "cues": pa.list_(pa.int32())}
 )
 SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 VERDICT = pa.schema({"score": pa.float64(), "sentences": pa.list_(SENTENCE)})
 
-WORD, STOP = 1, 2
-BYTE_CLASSES = bytes(STOP if byte in b".!?\n" else WORD * (byte >= 0x80 or chr(byte).isalnum()) for byte in range(256))
-# A word's features are the word and its leading bytes, through which its inflected forms share evidence.
-STEM_BYTES = (5, 7)
-# The log-odds of a sentence before its cues are counted, and what one certain cue adds to them.
+# The log-odds of a sentence before its cues are counted.
 SENTENCE_BIAS = -7.0
-CERTAIN_CUE = 11.0
+# What a sentence with one certain cue scores until the labels say otherwise: it takes two to condemn a text.
+LONE_CUE_SCORE = 0.35
 # The log-likelihood that a weight has to gain for each unit by which it leaves its prior.
-PENALTY = 0.3
-LEAST_WEIGHT = 1.0
+PENALTY = 1.0
 STEPS = 200
 
 
-class Sentences:
-    """The sentences of some texts, numbered through: runs of words up to a full stop, `!`, `?` or line break."""
-
-    def __init__(self, texts: pa.Array):
-        data, self.offsets = utf8(texts)
-        self.data = data.lower()
-        tokens = tokenize(self.data, self.offsets, BYTE_CLASSES)
-        is_word = np.frombuffer(BYTE_CLASSES, np.uint8)[np.frombuffer(self.data, np.uint8)[tokens.starts]] == WORD
-        doc = expand(tokens.counts())[0]
-        firsts = run_starts((np.cumsum(~is_word) + doc)[is_word])
-        self.starts, self.ends = tokens.starts[is_word], tokens.ends[is_word]
-        self.bounds = np.append(firsts, len(self.starts))
-        self.doc = doc[is_word][firsts]
-        self.sentence_of_word = expand(np.diff(self.bounds))[0]
-
-    def features(self) -> np.ndarray:
-        """Return the hashed features of the words, as a row for each kind."""
-        stems = (span_hashes(self.data, self.starts, np.minimum(self.starts + n, self.ends)) + n for n in STEM_BYTES)
-        return np.array([span_hashes(self.data, self.starts, self.ends), *stems]).view(np.int64)
-
-    def cue_pairs(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return, in order, each sentence with each of the sorted `cues` that it holds."""
-        features = self.features()
-        may_be_cue = np.zeros(1 << 20, bool)
-        may_be_cue[cues % len(may_be_cue)] = True
-        kind, word = np.nonzero(may_be_cue[features & (len(may_be_cue) - 1)])
-        cue = np.minimum(np.searchsorted(cues, features[kind, word]), len(cues) - 1)
-        is_cue = cues[cue] == features[kind, word]
-        return np.divmod(sorted_set(self.sentence_of_word[word[is_cue]] * len(cues) + cue[is_cue]), max(len(cues), 1))
-
-    def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return where the chosen sentences begin and end in their texts, in code points."""
-        continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
-        places = [self.offsets[self.doc[chosen]], self.starts[self.bounds[chosen]], self.ends[self.bounds[chosen + 1] - 1]]
-        origin, start, end = np.array(places) - np.searchsorted(continuations, places)
-        return start - origin, end - origin
-
-
 class NoisyOr(NamedTuple):
     """A text is clean only if each sentence is and nothing unexplained, the `leak`, makes it toxic.
 
     A sentence without any of the `cues` scores zero, so length alone never makes a text toxic.
     """
 
-    cues: np.ndarray
+    cues: Cues
     weights: np.ndarray
     leak: float
 
@@ -87,10 +45,11 @@ class NoisyOr(NamedTuple):
         firsts = run_starts(sentence)
         sentence, logits = sentence[firsts], SENTENCE_BIAS + np.add.reduceat(self.weights[cue], firsts)
         hazard = softplus(self.leak) + np.bincount(sentences.doc[sentence], softplus(logits), len(texts))
-        offends = sigmoid(logits) >= least_score
-        found = pa.StructArray.from_arrays([*sentences.spans(sentence[offends]), sigmoid(logits[offends])], type=SENTENCE)
-        offsets = np.searchsorted(sentences.doc[sentence[offends]], np.arange(len(texts) + 1))
-        return pa.record_batch([-np.expm1(-hazard), pa.ListArray.from_arrays(offsets, found)], VERDICT).to_struct_array()
+        scores = sigmoid(logits)
+        offends = scores >= least_score
+        found = pa.StructArray.from_arrays([*sentences.spans(sentence[offends]), scores[offends]], type=SENTENCE)
+        listed = pa.ListArray.from_arrays(sentences.doc[sentence[offends]].searchsorted(range(len(texts) + 1)), found)
+        return pa.record_batch([-np.expm1(-hazard), listed], VERDICT).to_struct_array()
 
 
 def judge_with(model: NoisyOr, least_score: float):
@@ -103,27 +62,7 @@ def judge_with(model: NoisyOr, least_score: float):
     return judge
 
 
-def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, slice by slice, the `toxic` and the `clean` examples that hold each feature.
-
-    `before` and `after` are sets of the feature's neighbours in toxic examples, with each word hashed to one bit.
-    """
-    for batch in slices(batches):
-        sentences = Sentences(batch["text"])
-        features, doc = sentences.features(), sentences.doc[sentences.sentence_of_word]
-        is_toxic = batch["label"].to_numpy() == 1
-        bits = np.where(is_toxic[doc], 1 << (features[0] & 63), 0)
-        for of_one_kind in features:
-            distinct, feature = np.unique(of_one_kind, return_inverse=True)
-            held, holder = np.divmod(sorted_set(feature * batch.num_rows + doc), batch.num_rows)
-            counts = [np.bincount(held[is_toxic[holder] == label], minlength=len(distinct)) for label in (True, False)]
-            before, after = np.zeros((2, len(distinct)), np.int64)
-            np.bitwise_or.at(before, feature[1:], bits[:-1] * (doc[1:] == doc[:-1]))
-            np.bitwise_or.at(after, feature[:-1], bits[1:] * (doc[1:] == doc[:-1]))
-            yield pa.record_batch([distinct, *counts, before, after], COUNTS)
-
-
-def to_bags(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
+def to_bags(batches: Iterator[pa.RecordBatch], cues: Cues) -> Iterator[pa.RecordBatch]:
     """Replace the `text` of each example by two lists of equal length: which of its sentences hold which cues."""
     for batch in slices(batches):
         sentences = Sentences(batch["text"])
@@ -133,7 +72,7 @@ def to_bags(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.
         yield pa.record_batch([batch["draw"], batch["label"], *lists], BAGS)
 
 
-def fit_noisy_or(bags: pa.Table, cues: np.ndarray, belief: np.ndarray) -> NoisyOr:
+def fit_noisy_or(bags: pa.Table, cues: Cues, belief: np.ndarray) -> NoisyOr:
     """Fit the sentence weights to the labels of the bags. No sentence has a label of its own.
 
     `belief` is the prior probability that each cue is toxic in itself. Without it, one cue per example would
@@ -144,16 +83,15 @@ def fit_noisy_or(bags: pa.Table, cues: np.ndarray, belief: np.ndarray) -> NoisyO
     bag = expand(listed.value_lengths().to_numpy())[0]
     firsts = run_starts((bag << 32) + listed.flatten().to_numpy())
     sentence, bag = expand(np.diff(firsts, append=len(cue)))[0], bag[firsts]
-    prior = CERTAIN_CUE * belief
+    prior = logit(LONE_CUE_SCORE * belief) - SENTENCE_BIAS
     weights, leak = prior.copy(), np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
     optimizer = Adam([weights, leak], rate=0.3, steps=STEPS)
     for _ in range(STEPS):
         logits = SENTENCE_BIAS + np.add.reduceat(weights[cue], firsts)
         hazard = softplus(leak) + np.bincount(bag, softplus(logits), len(labels))
         slope = 1 + labels / np.expm1(-hazard)
-        gradient = np.bincount(cue, (slope[bag] * sigmoid(logits))[sentence], len(cues))
+        gradient = np.bincount(cue, (slope[bag] * sigmoid(logits))[sentence], cues.count)
         # The leak is smoothed as if by one toxic and two clean examples without cues.
         optimizer.step([gradient + PENALTY * np.tanh(weights - prior), (slope.sum() + 3) * sigmoid(leak) - 1])
         np.maximum(weights, 0, out=weights)
-    matters = weights >= LEAST_WEIGHT
-    return NoisyOr(cues[matters], weights[matters], float(leak[0]))
+    return NoisyOr(cues, weights, float(leak[0]))

@@ -68,14 +68,18 @@ def tokenize(data: bytes, offsets: np.ndarray, classes: bytes = WORDS) -> Tokens
     return Tokens(data, offsets, starts, cuts[runs + 1], np.searchsorted(starts, offsets))
 
 
+def eight_bytes(data: bytes) -> np.ndarray:
+    """Return, for each place in `data`, the next eight bytes as a little-endian number."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash every byte of each non-empty span, eight at a time."""
-    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     lanes = (ends - starts + 7) >> 3
     span, lane = expand(lanes)
     at = starts[span] + 8 * lane
     overhang = 8 * np.maximum(at + 8 - ends[span], 0)
-    parts = mix((eight_bytes[at] << overhang.view(np.uint64)) + lane.view(np.uint64) * GOLDEN)
+    parts = mix((eight_bytes(data)[at] << overhang.view(np.uint64)) + lane.view(np.uint64) * GOLDEN)
     return mix(np.add.reduceat(parts, offsets_of(lanes)[:-1]) + (ends - starts).view(np.uint64))
 
 

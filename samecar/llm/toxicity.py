@@ -3,23 +3,34 @@
 One bad sentence makes a document toxic, however much harmless text surrounds it. The model says just that
 (multiple-instance learning): each sentence gets a probability from the cues in it, and a document's score is the
 noisy-or of its sentences. Fitting that score to the document labels teaches the sentence model, which then points
-at the offending sentences. Scoring needs no shuffle.
+at the offending sentences. No list of words is built in, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from samecar.llm import corpus, examples
-from samecar.llm.kernels import noisy_or
+from samecar.llm.kernels import noisy_or, sentences
+from samecar.llm.kernels.descent import logit, sigmoid
 
 MAX_CUES = 30_000
 THRESHOLD = 0.5
+LEAST_SENTENCE_SCORE = 0.25
+# The share of features that are toxic in themselves, and how often clean texts use one, relative to other features.
+CUE_PRIOR = 1e-5
+HARMLESS_USE = 0.05
+LEAST_BELIEF = 0.01
+# Words come in bursts, so one text vouches for a feature at most this often.
+SIGHTINGS_PER_EXAMPLE = 2
+# Neighbours are kept as 64 bits; from this many on, a feature's company counts as varied.
+VARIED_COMPANY = 32
 
 
 def fit_toxicity(
@@ -35,13 +46,16 @@ def fit_toxicity(
     every text gets the smoothed share of toxic examples as its score, which is 1/3 when there are none at all.
     """
     sample = corpus.stored(examples.labelled_sample(docs, labels, max_examples, max_bytes))
-    cues = _candidate_cues(sample, max_cues)
+    candidates = _candidate_cues(sample, max_cues)
+    cues = sentences.Cues(candidates["feature"].to_numpy())
     bags = sample.mapInArrow(partial(noisy_or.to_bags, cues=cues), from_arrow_schema(noisy_or.BAGS))
-    return noisy_or.fit_noisy_or(bags.toArrow().sort_by("draw"), cues)
+    return noisy_or.fit_noisy_or(bags.toArrow().sort_by("draw"), cues, sigmoid(candidates["log_odds"].to_numpy()))
 
 
-def score_toxicity(docs: DataFrame, model: noisy_or.NoisyOr, least_sentence_score: float = THRESHOLD) -> DataFrame:
-    """Return `doc_id`, `score` (0 to 1) and the offending `sentences` for every row.
+def score_toxicity(
+    docs: DataFrame, model: noisy_or.NoisyOr, least_sentence_score: float = LEAST_SENTENCE_SCORE
+) -> DataFrame:
+    """Return `doc_id`, `score` (0 to 1) and the offending `sentences` for every row, also a repeated one.
 
     A sentence has a `start` and an exclusive `end`, in code points from its first to its last word, and a `score`.
     A null or empty text has no sentences and scores like any other text without cues.
@@ -50,13 +64,29 @@ def score_toxicity(docs: DataFrame, model: noisy_or.NoisyOr, least_sentence_scor
     return corpus.texts(docs).select("doc_id", judge("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
-def _candidate_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """Return the sorted features that at least triple the odds of being toxic, the most significant if too many."""
-    toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not toxic or not clean:
-        return np.empty(0, np.int64)
-    counted = sample.mapInArrow(noisy_or.count_features, from_arrow_schema(noisy_or.COUNTS))
-    totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    suspect = totals.where(f"toxic * {clean} >= 3 * clean * {toxic}")
-    significance = F.expr(f"(toxic * {clean} - clean * {toxic}) / sqrt(toxic + clean)")
-    return np.sort(suspect.orderBy(significance.desc(), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
+def _candidate_cues(sample: DataFrame, max_cues: int) -> pa.Table:
+    """Return each `feature` that may be toxic in itself with the `log_odds` that it is, the likeliest first.
+
+    The alternative is that it fell into toxic texts by chance. Sightings beside the same neighbours count once,
+    or else every rare word of a much-copied toxic text would look like an insult.
+    """
+    counted = sample.mapInArrow(sentences.count_features, from_arrow_schema(sentences.COUNTS))
+    totals = corpus.stored(
+        counted.groupBy("feature").agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.least(F.bit_count(F.bit_or("before")), F.bit_count(F.bit_or("after"))).alias("company"),
+        )
+    )
+    chance = totals.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0]
+    if chance in (None, 0, 1):
+        return pa.schema({"feature": pa.int64(), "log_odds": pa.float64()}).empty_table()
+    toxic, company = F.col("toxic"), F.col("company")
+    sightings = F.greatest(F.least(SIGHTINGS_PER_EXAMPLE * toxic, company), F.when(company >= VARIED_COMPANY, toxic))
+    log_odds = (
+        sightings * math.log((1 - HARMLESS_USE * (1 - chance)) / chance)
+        + F.col("clean") * math.log(HARMLESS_USE)
+        + logit(CUE_PRIOR)
+    )
+    likely = totals.select("feature", log_odds.alias("log_odds")).where(F.col("log_odds") >= logit(LEAST_BELIEF))
+    return likely.orderBy(F.desc("log_odds"), "feature").limit(max_cues).toArrow()

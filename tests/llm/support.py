@@ -65,3 +65,16 @@ def unordered(rows):
 def plan_of(frame):
     """Return the physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def labels_of(spark, rows):
+    """Make a DataFrame of (doc_id, label) pairs."""
+    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def junk(count, seed):
+    """Return invented words that are deliberately corrupted: stuttered, shouted or set as a menu."""
+    chosen = words(count, seed)
+    stuttered = " ".join(word for word in chosen[::8] for _ in range(8))
+    return random.Random(seed).choice([stuttered, "!! ".join(chosen).upper(), " | ".join(chosen)])
