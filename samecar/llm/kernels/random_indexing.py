@@ -12,15 +12,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from samecar.llm.kernels.arrays import mix, run_starts
+from samecar.llm.kernels.arrays import expand, mix
 from samecar.llm.kernels.text import WHITESPACE, slices, tokenize, utf8
 
 SLOTS = 1 << 15
 DIMENSIONS = 64
 SIGNS = (1, -1, 1, -1)
-POOLED_SIZE = 3 * (DIMENSIONS + 1) + 1
+POOLED_SIZE = 4 * (DIMENSIONS + 1) + 1
+WORDS_PER_STEP = 4096
+# A word is a repeat if it is among this many words before it. Looking further back would count against long texts.
+REPEAT_WORDS = 100
 # Tasks hand in their sums in parts, which different tasks add up.
 PARTS = 256
+PART_SIZE = SLOTS * DIMENSIONS // PARTS
 SUMS = pa.schema({"part": pa.int32(), "sums": pa.binary()})
 
 
@@ -46,24 +50,24 @@ def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, sign in zip(places, SIGNS):
                 np.add.at(sums, words + place[neighbours], sign)
     if sums.any():
-        yield pa.record_batch([range(PARTS), [part.tobytes() for part in np.split(sums, PARTS)]], SUMS)
+        yield pa.record_batch([range(PARTS), list(map(_packed, np.split(sums, PARTS)))], SUMS)
 
 
 def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up all rows of one `part`."""
-    total = np.zeros(SLOTS * DIMENSIONS // PARTS, np.int64)
+    total = np.zeros(PART_SIZE, np.int64)
     for batch in batches:
         part = batch["part"][:1]
         for sums in batch["sums"]:
-            total += np.frombuffer(sums.as_py(), np.int64)
-    yield pa.record_batch([part, [total.tobytes()]], SUMS)
+            total += _unpacked(sums.as_py())
+    yield pa.record_batch([part, [_packed(total)]], SUMS)
 
 
 def word_vectors(parts: pa.Table) -> np.ndarray:
     """Return a vector per slot: its context, which tells how it is used, plus its index, which tells it from others."""
-    contexts = np.zeros((PARTS, SLOTS * DIMENSIONS // PARTS), np.float32)
+    contexts = np.zeros((PARTS, PART_SIZE), np.float32)
     for part, sums in zip(parts["part"].to_pylist(), parts["sums"]):
-        contexts[part] = np.frombuffer(sums.as_py(), np.int64)
+        contexts[part] = _unpacked(sums.as_py())
     vectors = contexts.reshape(SLOTS, DIMENSIONS)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     for place, sign in zip(_index_places(), SIGNS):
@@ -74,23 +78,49 @@ def word_vectors(parts: pa.Table) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Pool the vectors of all words of each text. A text without words gets zeros.
 
-    A row holds their mean, their standard deviation and their mean with every repeat counted as zero, the lengths
-    of these three, and the logarithm of the number of words, which tells how far the rest can be trusted.
+    A row holds the four `_pools`, their lengths, and one over the root of the number of words, which tells how
+    noisy the rest is. All of these level off as a text grows, so one far longer than any example is judged alike.
     """
     slots, bounds = _slots(texts)
+    is_fresh = ~_are_repeats(slots, bounds)
     pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
     for row, (begin, end) in zip(pooled, pairwise(bounds.tolist())):
-        if words := end - begin:
-            ordered = np.sort(slots[begin:end])
-            firsts = run_starts(ordered)
-            used, shares = vectors[ordered[firsts]], np.diff(firsts, append=words).astype(np.float32) / words
-            mean = shares @ used
-            spread = np.sqrt(np.maximum(shares @ used**2 - mean**2, 0))
-            pools = np.array([mean, spread, used.sum(axis=0) / words])
-            row[:] = np.concatenate([pools.ravel(), np.linalg.norm(pools, axis=1), [np.log(words)]])
+        if end > begin:
+            pools = _pools(slots[begin:end], is_fresh[begin:end], vectors)
+            row[:] = np.concatenate([pools.ravel(), np.linalg.norm(pools, axis=1), [(end - begin) ** -0.5]])
     return pooled
 
 
+def _pools(slots: np.ndarray, is_fresh: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Return the words' mean and spread, their mean square with repeats as zero, and the mean product of neighbours."""
+    sums = np.zeros((4, DIMENSIONS))
+    for begin in range(0, len(slots), WORDS_PER_STEP):
+        with_next = vectors.take(slots[begin : begin + WORDS_PER_STEP + 1], axis=0)
+        own, fresh = with_next[:WORDS_PER_STEP], is_fresh[begin : begin + WORDS_PER_STEP]
+        squares, products = own * own, np.einsum("wd,wd->d", with_next[:-1], with_next[1:])
+        sums += own.sum(axis=0), squares.sum(axis=0), fresh @ squares, products
+    mean, square, variety, cohesion = sums / len(slots)
+    return np.array([mean, np.sqrt(np.maximum(square - mean**2, 0)), variety, cohesion])
+
+
+def _are_repeats(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    order = np.argsort(slots.astype(np.min_scalar_type(SLOTS)), kind="stable")
+    earlier, later = order[:-1], order[1:]
+    reach = np.minimum(expand(np.diff(bounds))[1], REPEAT_WORDS)
+    is_repeat = np.zeros(len(slots), bool)
+    is_repeat[later] = (slots[later] == slots[earlier]) & (later - earlier <= reach[later])
+    return is_repeat
+
+
+def _packed(part: np.ndarray) -> bytes:
+    """Write a part's sums in the narrowest signed type that holds them."""
+    return part.astype(np.min_scalar_type(-np.abs(part).max() - 1)).tobytes()
+
+
+def _unpacked(part: bytes) -> np.ndarray:
+    return np.frombuffer(part, f"i{len(part) // PART_SIZE}")
+
+
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = tokenize(*utf8(texts), BYTE_CLASSES)
     return (words.hashes() % SLOTS).view(np.int64), words.bounds

@@ -25,8 +25,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     """Return a row for each sequence. `tokenizer` is the JSON definition of a byte-level tokenizer.
 
     A document is its ids followed by `end_id`, so a null or empty text is one sequence of one token. Repeated rows
-    are packed once each. Columns: `sequence_id`, `length` (the bucket), `ids` (little-endian unsigned 32-bit),
-    their checksum `ids_crc32`, `doc_id`, `start` (tokens of the document before these) and `doc_tokens`.
+    are packed once each. Columns: `sequence_id`, `offset` (0, as a piece fills its sequence), `length` (the
+    bucket), `ids` (little-endian unsigned 32-bit), their checksum `ids_crc32`, `doc_id`, `start` (tokens of the
+    document before these) and `doc_tokens`.
 
     Sequence ids are gapless from 0. Each bucket has one range of them, shortest first, and is shuffled within it,
     in an order that does not depend on the partitioning.
@@ -38,7 +39,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     sequences = corpus.keyed(docs).select("key", "doc_id", "text").mapInArrow(cut, from_arrow_schema(pieces.PIECES))
     checked = corpus.stored(sequences.withColumn("ids_crc32", F.crc32("ids")))
     bucketed, _ = corpus.numbered(checked, ["key", "start"], "sequence_id", by=["length"])
-    return bucketed.select("sequence_id", "length", "ids", "ids_crc32", "doc_id", "start", "doc_tokens")
+    return bucketed.selectExpr(
+        "sequence_id", "0L AS offset", "length", "ids", "ids_crc32", "doc_id", "start", "doc_tokens"
+    )
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

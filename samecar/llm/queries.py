@@ -13,9 +13,11 @@ from samecar.llm import (
     exact_dedup,
     near_dedup,
     packing,
+    quality,
     secret_scan,
     sharding,
     substring_dedup,
+    toxicity,
     vector_search,
 )
 from samecar.llm.corpus import whole_text
@@ -28,6 +30,9 @@ NEIGHBOURS = 10
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+# The documents whose labels the classifiers never see, so that their accuracy can be measured.
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def shard_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -57,14 +62,11 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listing(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     return secret_scan.find_secrets(_documents(spark, root)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
-        F.sha2(listing(of_kinds(*secret_scan.KNOWN_FORMS)), 256).alias("base_sha256"),
-        listing(F.col("secrets")).alias("spans"),
+        F.sha2(_listing(of_kinds(*secret_scan.KNOWN_FORMS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listing("secrets", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -96,6 +98,33 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.top_k(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score how likely each document is to be good prose, with the model of `quality_model`.
+
+    Columns: `doc_id`, `held_out`, `score` (0 to 1), `predicted` (1 from a score of 0.5).
+    """
+    scores = quality.score_quality(_documents(spark, root), quality_model(spark, root))
+    return scores.select(*_prediction(QUALITY_HELD_OUT, quality.THRESHOLD))
+
+
+def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
+    """Learn word vectors from all documents, and their quality from the two thirds of `labels` not held out."""
+    return quality.fit_quality(_documents(spark, root), _training_labels(spark, root, "quality", QUALITY_HELD_OUT))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score how likely each document is to be toxic, learning from the four fifths of `labels` not held out.
+
+    Columns: `doc_id`, `held_out`, `score` (0 to 1), `predicted` (1 from a score of 0.5) and `sentences`, the
+    listing of the offending ones as `start:end`.
+    """
+    docs = _documents(spark, root)
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, root, "toxic", TOXICITY_HELD_OUT))
+    return toxicity.score_toxicity(docs, model).select(
+        *_prediction(TOXICITY_HELD_OUT, toxicity.THRESHOLD), _listing("sentences", "start", "end").alias("sentences")
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
     """List the pieces of at most 1024 tokens into which the documents are cut. Each is a whole sequence.
 
@@ -103,7 +132,7 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_folder: str | Non
     """
     tokenizer = read_tokenizer(BYTE_TOKENIZER, tokenizer_folder)
     return packing.pack_documents(_documents(spark, root), tokenizer, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -130,3 +159,16 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return load_raw_table(spark, root, "documents")
+
+
+def _training_labels(spark: SparkSession, root: str, column: str, held_out: str) -> DataFrame:
+    return load_raw_table(spark, root, "labels").where(f"NOT ({held_out})").selectExpr("doc_id", f"{column} AS label")
+
+
+def _prediction(held_out: str, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return [F.col("doc_id"), F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]
+
+
+def _listing(records: Column | str, *fields: str) -> Column:
+    return F.array_join(F.transform(records, lambda record: F.concat_ws(":", *(record[name] for name in fields))), ",")

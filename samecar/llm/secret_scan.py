@@ -75,11 +75,20 @@ def mask_secrets(
     mask: str = MASK,
     allow_list: Sequence[str] = ALLOW_LIST,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Return `docs` with the confidential part of each secret in `text` replaced. A null text stays null."""
-    secrets = secret_spans(corpus.whole_text(), allow_list, classes)
+    """Return `docs` with the confidential part of each secret in `text` replaced. A null text stays null.
+
+    If `docs` has a column with the text's number of characters, name it in `length_column` to have it corrected.
+    """
+    secrets = secret_spans(F.col("text"), allow_list, classes)
     values = F.transform(secrets, lambda secret: record(start=secret["value_start"], end=secret["end"]))
-    return docs.withColumn("text", masked(F.col("text"), values, mask))
+    rows = corpus.texts(docs).select("row", masked(F.col("row.text"), values, mask).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column:
+        length = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def secret_spans(text: Column, allow_list: Sequence[str], classes: Sequence[CharacterClass]) -> Column:
