@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from itertools import product
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,43 +18,59 @@ from samecar.operators.trials import DEFAULT_SEED
 from samecar.runtime import materialize, materialize_counted, task_count
 from samecar.sources.tables import load_tables
 
+log = logging.getLogger(__name__)
+
 BEST_CIRCUITS = 5
-TRAITS = 3
+# The settings that are tried, the most cautious first.
+PENALTIES = (0.3, 0.15, 0.1, 0.05)
+TRAITS = (1, 4)
 SWEEPS = 8
-PENALTY = 0.1
-# Seconds per lap. A larger gap between teammates is a damaged car, not a circuit.
-LARGEST_GAP = 2.0
-HELD_OUT_PERCENT = 10
+# Races are dealt into folds. One is kept for the scorecard, and the next ones choose the settings.
+FOLDS = 10
+TUNING_FOLDS = 2
 LEAST_CELLS_PER_BLOCK = 25_000
 MOST_CELLS_PER_BLOCK = 5_000_000
 
+# Gaps are averaged and fitted as the inverse hyperbolic sine of seconds. That leaves ordinary gaps almost as they
+# are and can be undone, but a damaged car that loses a minute per lap no longer outweighs a whole career.
+_to_scale, _to_ms = "asinh(({}) / 1000)".format, "1000 * sinh({})".format
+_ERROR = f"avg(abs(gain_ms - {_to_ms('nanvl(prediction, 0)')}))"
+
 
 def circuit_affinity_model(
     spark: SparkSession, root: str, out: str | None = None, best: int = BEST_CIRCUITS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Name the `best` circuits for every compared driver, visited or not, by matrix factorisation.
 
-    `predicted_gap_ms` is how the driver's clean-lap gap to a teammate there should differ from the pair's
-    usual one; negative suits the driver. `observed_gap_ms` is null for a circuit never visited.
+    `predicted_gap_ms` is how the driver's clean-lap gap to a teammate there should differ from the pair's usual
+    one; negative suits the driver. `observed_gap_ms` is the mean of what it did, or null for a circuit never visited.
 
-    The suggestions come from all races. A second fit leaves some races out, and its error on them is stored
-    beside that of expecting the usual gap everywhere, as the table `circuit_affinity_scorecard`.
+    The number of traits and the penalty are chosen on held-out races, so the less the circuits matter, the smaller
+    the predictions. The error on further held-out races is stored beside that of expecting the usual gap
+    everywhere, as the table `circuit_affinity_scorecard`. The suggestions come from all races.
     """
     gaps = materialize(_race_gaps(*load_tables(spark, root, "results", "lap_times", "races")))
     # The factorisation takes 32-bit ids.
     drivers = materialize(running_totals(gaps.select("driver_id").distinct(), [], ["driver_id"], user="1"))
     circuits = materialize(running_totals(gaps.select("circuit_id").distinct(), [], ["circuit_id"], item="1"))
-    gaps = gaps.join(drivers, "driver_id").join(circuits, "circuit_id")
-    _validate(gaps, seed, out)
-
-    observed, model = _fit(gaps, seed)
-    if model:
+    # Whole races are held out, because a teammate's gap in the same race would give the answer away.
+    fold = f"pmod(xxhash64({int(seed)}L, race_id), {FOLDS}) AS fold"
+    gaps = materialize(gaps.join(drivers, "driver_id").join(circuits, "circuit_id").selectExpr("*", fold))
+
+    known = gaps.where("fold > 0")
+    settings = _best_settings(known.where(f"fold > {TUNING_FOLDS}"), known.where(f"fold <= {TUNING_FOLDS}"), seed)
+    if model := _fit(*_cells(known), *settings, seed):
+        tested = model.transform(_beyond_usual(gaps.where("fold = 0"), known))
+        scorecard.report(tested, "circuit_affinity", "mean absolute error", _ERROR, "avg(abs(gain_ms))", out)
+
+    observed, cell_count = _cells(gaps)
+    if model := _fit(observed, cell_count, *settings, seed):
         suggested = model.recommendForAllUsers(best)
     else:
         suggested = observed.selectExpr("user", "array(struct(item, rating)) AS recommendations")
     return (
         suggested.selectExpr("user", "posexplode(recommendations) AS (place, pick)")
-        .selectExpr("user", "pick.item", "place + 1 AS suit_rank", "-1000d * pick.rating AS predicted_gap_ms")
+        .selectExpr("user", "pick.item", "place + 1 AS suit_rank", f"-{_to_ms('pick.rating')} AS predicted_gap_ms")
         .join(observed, ["user", "item"], "left")
         .join(drivers, "user")
         .join(circuits, "item")
@@ -60,46 +79,53 @@ def circuit_affinity_model(
             "circuit_id",
             "suit_rank",
             "predicted_gap_ms",
-            "-1000 * rating AS observed_gap_ms",
-            "rating IS NOT NULL AS visited",
+            "-gain_ms AS observed_gap_ms",
+            "gain_ms IS NOT NULL AS visited",
         )
     )
 
 
 def _race_gaps(results: DataFrame, lap_times: DataFrame, races: DataFrame) -> DataFrame:
-    """Return each ordered pair's mean `gap` on clean laps in each race, in seconds."""
-    gap = f"greatest(least(avg(lap_gap_ms) / 1000, {LARGEST_GAP}), -{LARGEST_GAP})"
+    """Return each ordered pair's mean `gap_ms` on clean laps in each race."""
     means = (
         clean_gap_blocks(results, lap_times)
         .selectExpr("race_id", *PAIR, "explode(array_compact(gaps)) AS lap_gap_ms")
         .groupBy("race_id", *PAIR)
-        .agg(F.expr(f"{gap} AS gap"), F.expr("count(*) AS laps"))
+        .agg(F.expr("avg(lap_gap_ms) AS gap_ms"), F.expr("count(*) AS laps"))
         .join(races.where("circuit_id IS NOT NULL").select("race_id", "circuit_id"), "race_id")
     )
-    return with_mirrors(means, ["gap"])
+    return with_mirrors(means, ["gap_ms"])
 
 
 def _beyond_usual(gaps: DataFrame, known: DataFrame) -> DataFrame:
-    """Add `rating`: the time gained on the pair's mean gap in the `known` races, so higher is better."""
-    usual = known.groupBy(*PAIR).agg(F.expr("sum(gap * laps) / sum(laps) AS usual_gap"))
-    return gaps.join(usual, PAIR).selectExpr("*", "usual_gap - gap AS rating")
+    """Add `gain_ms`: the time gained on the pair's usual gap in the `known` races, so higher is better."""
+    usual = known.groupBy(*PAIR).agg(F.expr(f"{_to_ms(_mean_per_lap(_to_scale('gap_ms')))} AS usual_ms"))
+    return gaps.join(usual, PAIR).selectExpr("*", "usual_ms - gap_ms AS gain_ms")
 
 
-def _fit(gaps: DataFrame, seed: int) -> tuple[DataFrame, ALSModel | None]:
-    """Return the mean `rating` of each driver at each circuit and, unless there is none, its factorisation."""
-    cells, cell_count = materialize_counted(
-        _beyond_usual(gaps, gaps).groupBy("user", "item").agg(F.expr("sum(rating * laps) / sum(laps) AS rating"))
-    )
-    blocks = task_count(gaps.sparkSession, cell_count, LEAST_CELLS_PER_BLOCK, MOST_CELLS_PER_BLOCK)
-    als = ALS(rank=TRAITS, maxIter=SWEEPS, regParam=PENALTY, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
-    return cells, als.fit(cells) if cell_count else None
-
-
-def _validate(gaps: DataFrame, seed: int, out: str | None) -> None:
-    """Whole races are held out, because a teammate's gap in the same race would give the answer away."""
-    held_out = F.expr(f"pmod(xxhash64({int(seed)}L, race_id), 100) < {HELD_OUT_PERCENT}")
-    _, model = _fit(gaps.where(~held_out), seed)
-    if model:
-        tested = model.transform(_beyond_usual(gaps.where(held_out), gaps.where(~held_out)))
-        error, baseline = (f"1000 * sqrt(avg(pow(rating - {guess}, 2)))" for guess in ("nanvl(prediction, 0)", 0))
-        scorecard.report(tested, "circuit_affinity", "root mean squared error", error, baseline, out)
+def _cells(gaps: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count each driver's mean `gain_ms` at each circuit, and the `rating` that is fitted."""
+    means = F.expr(f"{_mean_per_lap('gain_ms')} AS gain_ms"), F.expr(f"{_mean_per_lap(_to_scale('gain_ms'))} AS rating")
+    return materialize_counted(_beyond_usual(gaps, gaps).groupBy("user", "item").agg(*means))
+
+
+def _mean_per_lap(value: str) -> str:
+    return f"sum({value} * laps) / sum(laps)"
+
+
+def _best_settings(training: DataFrame, held_out: DataFrame, seed: int) -> tuple[float, int]:
+    """Return the penalty and number of traits that predict the `held_out` races best."""
+    candidates = list(product(PENALTIES, TRAITS))
+    cases, case_count = materialize_counted(_beyond_usual(held_out, training))
+    if not case_count:
+        return candidates[0]
+    cells = _cells(training)
+    best = min(candidates, key=lambda tried: _fit(*cells, *tried, seed).transform(cases).selectExpr(_ERROR).first()[0])
+    log.info("Held-out races favour a penalty of %g and %d traits.", *best)
+    return best
+
+
+def _fit(cells: DataFrame, cell_count: int, penalty: float, traits: int, seed: int) -> ALSModel | None:
+    blocks = task_count(cells.sparkSession, cell_count, LEAST_CELLS_PER_BLOCK, MOST_CELLS_PER_BLOCK)
+    als = ALS(rank=traits, maxIter=SWEEPS, regParam=penalty, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
+    return als.fit(cells) if cell_count else None

@@ -13,9 +13,9 @@ from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_tables
 
-# Ratios are learnt in whole steps up to a ceiling, so a situation has at most 50,000 different ones.
+# The logarithm of a ratio is counted in whole steps, so 64-bit durations give under half a million different ones.
 RATIO_STEPS = 5_000
-HIGHEST_RATIO = 10
+# A situation that is rarer than this is judged by fewer of its classes.
 FEWEST_EXAMPLES = 20
 
 
@@ -24,12 +24,14 @@ def _loss_class(duration: str) -> str:
     return f"int(least(ceil(log2(greatest(({duration} / best_ms - 1) / 0.03d, 1))), 5))"
 
 
-# What is known before a lap, in classes: at most 6 * 6 * 6 situations.
+# What is known before a lap, in classes and the most telling first: at most 6 * 6 * 6 situations.
 SITUATION = {
-    "stage": "least(lap, 7)",
-    "own_loss": _loss_class("previous_ms"),
     "field_loss": _loss_class("field_previous_ms"),
+    "own_loss": _loss_class("previous_ms"),
+    "stage": "least(lap, 7)",
 }
+# A case's situation described by none, one, two and all three of those classes.
+_SITUATIONS = "array(array(), array(field_loss), array(field_loss, own_loss), array(field_loss, own_loss, stage))"
 
 
 def expected_lap_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -45,11 +47,8 @@ def expected_lap_model(spark: SparkSession, root: str, out: str | None = None) -
     lap_times, races = load_tables(spark, root, "lap_times", "races")
     blocks = materialize(_blocks_with_context(lap_times).join(races.select("race_id", "season"), "race_id"))
     is_test = F.col("season") == inputs.latest_season(races)
-    predictions = materialize(
-        _cases(blocks.where(is_test))
-        .join(F.broadcast(_median_ratios(_cases(blocks.where(~is_test)))), list(SITUATION), "left")
-        .selectExpr(*LAP, "actual_ms", "previous_ms", "best_ms * coalesce(ratio, 1) AS predicted_ms")
-    )
+    rated = _with_ratio(_cases(blocks.where(is_test)), materialize(_median_ratios(_cases(blocks.where(~is_test)))))
+    predictions = materialize(rated.selectExpr(*LAP, "actual_ms", "previous_ms", "best_ms * ratio AS predicted_ms"))
     error, baseline = (f"avg(abs({guess} - actual_ms))" for guess in ("predicted_ms", "previous_ms"))
     scorecard.report(predictions, "expected_lap", "mean absolute error", error, baseline, out)
     return predictions
@@ -90,11 +89,25 @@ def _cases(blocks: DataFrame) -> DataFrame:
 
 
 def _median_ratios(cases: DataFrame) -> DataFrame:
-    steps = f"greatest(bigint(rint({RATIO_STEPS} * least(actual_ms / best_ms, {HIGHEST_RATIO}))), 1) AS steps"
+    """Return the median `ratio` of every situation, and of those that leave out its last classes, down to all."""
     return (
-        cases.groupBy(*SITUATION, F.expr(steps))
+        cases.groupBy(*SITUATION, F.expr(f"bigint(rint({RATIO_STEPS} * ln(actual_ms / best_ms))) AS steps"))
         .agg(F.expr("count(*) AS examples"))
-        .groupBy(*SITUATION)
-        .agg(F.expr(f"percentile(steps, 0.5, examples) / {RATIO_STEPS} AS ratio"), F.expr("sum(examples) AS examples"))
-        .where(f"examples >= {FEWEST_EXAMPLES}")
+        .selectExpr(f"posexplode({_SITUATIONS}) AS (classes, situation)", "steps", "examples")
+        .groupBy("classes", "situation")
+        .agg(F.expr(f"exp(percentile(steps, 0.5, examples) / {RATIO_STEPS}) AS ratio"), F.expr("sum(examples) AS seen"))
+        .where(f"seen >= {FEWEST_EXAMPLES} OR classes = 0")
+        .select("situation", "ratio")
     )
+
+
+def _with_ratio(cases: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add the `ratio` of the most detailed situation that was learnt for each case, or 1 if none was."""
+    cases = cases.withColumn("ratio", F.lit(1.0))
+    for classes in range(len(SITUATION) + 1):
+        cases = (
+            cases.withColumn("situation", F.expr(f"{_SITUATIONS}[{classes}]"))
+            .join(F.broadcast(ratios.toDF("situation", "learnt")), "situation", "left")
+            .selectExpr("* EXCEPT (ratio, learnt)", "coalesce(learnt, ratio) AS ratio")
+        )
+    return cases

@@ -114,6 +114,6 @@ def _refine(points: DataFrame, centres: np.ndarray, styles: int) -> np.ndarray:
         if len(groups) < styles and any(group.spread for group in groups):
             means.append(max(groups, key=lambda group: group.spread).outlier)
         elif sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.drivers for group in groups):
-            break
+            return centres
         previous, centres = centres, np.array(means)
-    return centres
+    raise ArithmeticError(f"The styles did not settle in {MOST_STEPS} steps.")

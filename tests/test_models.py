@@ -92,6 +92,19 @@ def test_expected_laps_beat_the_previous_lap_and_see_only_earlier_laps(spark, le
     assert_same_rows(later.where("lap <= 5").drop("actual_ms", "previous_ms").collect(), early)
 
 
+def test_a_rare_situation_is_judged_by_a_coarser_one_and_no_ratio_is_too_high(spark, tmp_path):
+    training = [lap for driver in range(3) for lap in tables.run(1, driver, [1_000, 40_000])]
+    races = [{"race_id": 1, "season": 2023}, {"race_id": 2, "season": 2024}]
+    root = tables.write(tmp_path, races=races, lap_times=training + tables.run(2, 1, [2_000, 2_000]))
+    assert expected_laps.expected_lap_model(spark, root).first().predicted_ms == pytest.approx(80_000, rel=1e-3)
+
+
+def test_styles_that_have_not_settled_are_not_returned(spark, league, monkeypatch):
+    monkeypatch.setattr(styles, "MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        styles.driver_style_clusters(spark, league)
+
+
 def test_styles_are_close_to_the_best_clustering(spark, league):
     rows = styles.driver_style_clusters(spark, league).collect()
     sql = f"""WITH {inputs_sql.TIMED_LAPS},
@@ -145,3 +158,18 @@ def test_planted_circuit_affinities_are_found_also_for_unvisited_circuits(spark,
     assert any(not row.visited and row.observed_gap_ms is None for row in rows)
     scorecard = load_table(spark, tmp_path, "circuit_affinity_scorecard").first()
     assert scorecard.model < 0.6 * scorecard.baseline
+
+
+def test_noise_predicts_next_to_nothing_and_large_gaps_are_reported_as_they_were(spark, tmp_path):
+    generator = np.random.default_rng(1)
+    visits = [(d, c, generator.normal(0, 600)) for d, c in itertools.product(range(0, 120, 2), range(12))]
+    visits += [(200, 0, -30_000), (200, 1, 30_000)]
+    root = duel_tables(
+        tmp_path,
+        [(race, driver, driver + 1, gap) for race, (driver, _, gap) in enumerate(visits)],
+        [{"race_id": race, "circuit_id": circuit} for race, (_, circuit, _) in enumerate(visits)],
+    )
+    rows = circuits.circuit_affinity_model(spark, root, best=12).collect()
+    assert np.mean([abs(row.predicted_gap_ms) for row in rows if row.driver_id < 200]) < 30
+    observed = [row.observed_gap_ms for row in sorted(rows) if row.driver_id == 200 and row.visited]
+    assert observed == pytest.approx([-30_000, 30_000])
