@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from samecar.sources.edges import EDGE_TABLE, load_edges, save_edges
 from samecar.sources.lap_sheets import LAP_COLUMNS, judge_lines
 from samecar.sources.ranking_files import export_ranking
 from samecar.sources.schemas import SCHEMAS
-from samecar.sources.tables import has_table, load_raw_table, load_tables, save_table
+from samecar.sources.tables import has_table, load_raw_table, load_tables, save_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,8 @@ def ingest_csv_tree(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     out = inputs.output_root(spark, out)
     stored = [file.table_name for file in csv_ingest.ingest_directory(spark, folder, out) if file.is_stored]
-    descriptions = (csv_ingest.describe_table(spark, out, name) for name in stored)
-    return reduce(DataFrame.union, descriptions, literal_rows(spark, [], csv_ingest.CATALOGUE_SCHEMA))
+    descriptions = csv_ingest.run_together(spark, partial(csv_ingest.describe_table, spark, out), stored)
+    return literal_rows(spark, chain.from_iterable(descriptions), csv_ingest.CATALOGUE_SCHEMA)
 
 
 def resume_csv_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -96,8 +97,8 @@ def rank_season_from_csv(
     """Go from a raw download to the ranking of each series' current drivers in one call.
 
     The stages are ingest, edges, ranking as in `rank_cohorts`, and export of one CSV file per series to
-    `season_rankings`. They share only what they store under `out`, and a rerun skips those that finished. Drivers
-    who cannot be ranked are listed in the table `unranked_members`.
+    `season_rankings`. They share only what they store under `out`, and a rerun skips those that finished, unless
+    it asks for other `trials` or another `seed`. Drivers who cannot be ranked are listed in the table `unranked_members`.
 
     Returns per series and ranked driver `season`, `driver_ref`, `cohort_size` and `mean_position`.
     """
@@ -106,14 +107,23 @@ def rank_season_from_csv(
     results, lap_times, races, drivers = load_tables(spark, out, "results", "lap_times", "races", "drivers")
     if _is_due(EDGE_TABLE, has_table(spark, out, EDGE_TABLE)):
         save_edges(deltas.teammate_edges(deltas.race_deltas(results, lap_times)), out)
-    if _is_due(SEASON_RANKINGS, has_table(spark, out, SEASON_RANKINGS)):
-        save_table(_rank_current_grids(results, races, drivers, out, trials, seed), out, SEASON_RANKINGS)
-    ranking = load_raw_table(spark, out, SEASON_RANKINGS)
-    if _is_due("export", files.is_finished(spark, f"{out}/{SEASON_RANKINGS}")):
-        export_ranking(ranking, f"{out}/{SEASON_RANKINGS}", "series_id", file_per_group=True)
+    settings = {"trials": trials, "seed": seed}
+    if _is_due(SEASON_RANKINGS, _ranked_with(spark, out) == settings):
+        ranked = _rank_current_grids(results, races, drivers, out, trials, seed)
+        save_table(ranked.withMetadata("mean_position", settings), out, SEASON_RANKINGS)
+    ranking, export = load_raw_table(spark, out, SEASON_RANKINGS), f"{out}/{SEASON_RANKINGS}"
+    if _is_due("export", files.finished_at(spark, export) > files.finished_at(spark, table_path(out, SEASON_RANKINGS))):
+        export_ranking(ranking, export, "series_id", file_per_group=True)
     return ranking
 
 
+def _ranked_with(spark: SparkSession, out: str) -> dict | None:
+    """Return the settings of the stored ranking, if any. They are part of its schema, so no stop can lose them."""
+    if not has_table(spark, out, SEASON_RANKINGS):
+        return None
+    return load_raw_table(spark, out, SEASON_RANKINGS).schema["mean_position"].metadata
+
+
 def _rank_current_grids(
     results: DataFrame, races: DataFrame, drivers: DataFrame, out: str, trials: int, seed: int
 ) -> DataFrame:

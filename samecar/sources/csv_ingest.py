@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import logging
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,16 +21,24 @@ from samecar.sources.tables import has_table, load_raw_table, save_table
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 SUFFIX = ".csv"
 # Conversions that are submitted at once, so that small files do not leave the cluster idle.
 FILES_AT_ONCE = 8
 
-# From narrowest to widest: the stored type, the text that it accepts, and what the catalogue calls it.
+_DIGITS = "[+-]?[0-9]+"
+_NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# From narrowest to widest: the stored type and what the catalogue calls it. No numeric type could hold every
+# digit of the longest integers.
 _VALUE_TYPES = (
-    ("bigint", "[+-]?[0-9]+", "integer"),
-    ("decimal(38,0)", "[+-]?[0-9]+", "integer"),
-    ("double", "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", "double"),
-    ("date", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "date"),
+    ("bigint", "integer"),
+    ("decimal(38,0)", "integer"),
+    ("string", "integer"),
+    ("double", "double"),
+    ("date", "date"),
+    ("string", "string"),
 )
 CATALOGUE_SCHEMA = (
     "table_name string, column_no int, column_name string, value_type string, row_count bigint, null_count bigint"
@@ -58,23 +69,43 @@ def table_name(path: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, null_marker: str = NULL_MARKER) -> DataFrame:
     """Read a CSV file with a header. Short lines are padded with nulls and surplus fields are dropped.
 
-    With a `schema`, fields map to its columns in order and a value that does not fit is null. Without one,
-    each column takes the narrowest type that fits all its values. Spark's own inference is not used
-    because it reads clock text such as `1:02:03.456` as a timestamp.
+    With a `schema`, fields map to its columns in order and a value that does not fit is null. Without one, each
+    column takes the narrowest type that fits all its values, and its metadata hold its `header` and `value_type`.
+    Spark's own reader is not used: it takes `1:02:03.456` for a timestamp and a line of spaces for an empty one.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
-    reader = spark.read.options(header=True, escape='"', nullValue=null_marker)
-    source = files.literal_path(_readable(spark, path))
+    text = spark.read.text(files.literal_path(_readable(spark, path)))
+    lines = text.selectExpr("value", "monotonically_increasing_id() AS line").where("value != ''")
+    header_text, header_line = lines.first() or ('""', 0)
+    headers = StructType.fromDDL(schema).names if schema else next(csv.reader([header_text]))
+    by_position = ", ".join(f"c{i} string" for i in range(len(headers)))
+    fields = F.from_csv("value", by_position, {"escape": '"', "nullValue": null_marker})
+    cells = lines.where(f"line != {header_line}").select(fields.alias("fields")).select("fields.*")
     if schema:
-        fields = StructType.fromDDL(schema)
-        text = reader.csv(source, schema=", ".join(f"c{i} string" for i in range(len(fields))))
-        names, types = fields.names, [field.dataType.simpleString() for field in fields]
-    else:
-        text = reader.csv(source)
-        names, types = text.columns, _narrowest_types(_by_position(text))
-    typed = (f"try_cast(nullif(c{i}, '') AS {sql_type})" for i, sql_type in enumerate(types))
-    return _by_position(text).selectExpr(*typed).toDF(*names)
+        declared = (field.dataType.simpleString() for field in StructType.fromDDL(schema))
+        return cells.select(*(_typed(i, sql_type).alias(headers[i]) for i, sql_type in enumerate(declared)))
+    names = _storable_names(headers)
+    return cells.select(
+        *(
+            _typed(i, sql_type).alias(names[i], metadata={"header": headers[i], "value_type": value_type})
+            for i, (sql_type, value_type) in enumerate(_narrowest_types(cells))
+        )
+    )
+
+
+def _typed(position: int, sql_type: str) -> Column:
+    return F.expr(f"try_cast(nullif(c{position}, '') AS {sql_type})")
+
+
+def _storable_names(headers: list[str]) -> list[str]:
+    """Append its position to a header that is empty or, ignoring case, taken. Spark could not store it."""
+    names = {}
+    for position, name in enumerate(headers, 1):
+        while not name or name.lower() in names:
+            name = f"{name}_{position}"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def _readable(spark: SparkSession, path: str) -> str:
@@ -86,27 +117,28 @@ def _readable(spark: SparkSession, path: str) -> str:
     return copy
 
 
-def _by_position(frame: DataFrame) -> DataFrame:
-    """Rename the columns to c0, c1, ..., since a header may hold any text."""
-    return frame.toDF(*(f"c{i}" for i in range(len(frame.columns))))
+def _narrowest_types(cells: DataFrame) -> list[tuple[str, str]]:
+    """Find each column's entry of `_VALUE_TYPES` in one pass. A value sets the bit of the first that holds it."""
 
+    def types_seen(cell: str) -> str:
+        def matches(pattern: str) -> str:
+            return rf"{cell} RLIKE r'^{pattern}\z'"
 
-def _narrowest_types(text: DataFrame) -> list[str]:
-    """Find each column's type in one pass. A value sets the bit of its narrowest type, and plain text sets all."""
+        def fits(sql_type: str) -> str:
+            return f"try_cast({cell} AS {sql_type}) IS NOT NULL"
 
-    def classes_seen(column: str) -> str:
-        cases = " ".join(
-            f"WHEN {column} RLIKE '^{pattern}$' AND try_cast({column} AS {sql_type}) IS NOT NULL THEN {1 << bit}"
-            for bit, (sql_type, pattern, _) in enumerate(_VALUE_TYPES)
-        )
-        return f"bit_or(CASE WHEN coalesce({column}, '') = '' THEN 0 {cases} ELSE -1 END)"
+        return f"""bit_or(CASE WHEN coalesce({cell}, '') = '' THEN 0
+                               WHEN {matches(_DIGITS)} THEN if({fits("bigint")}, 1, if({fits("decimal(38,0)")}, 2, 4))
+                               WHEN {matches(_NUMBER)} THEN 8
+                               WHEN {matches(_DAY)} AND {fits("date")} THEN 16
+                               ELSE 32 END)"""
 
-    def common_type(classes: int | None) -> str:
-        seen = [sql_type for bit, (sql_type, _, _) in enumerate(_VALUE_TYPES) if (classes or 0) >> bit & 1]
-        mixes_dates_and_numbers = "date" in seen and len(seen) > 1
-        return seen[-1] if seen and not mixes_dates_and_numbers else "string"
+    def common_type(bits: int | None) -> tuple[str, str]:
+        seen = [entry for bit, entry in enumerate(_VALUE_TYPES) if (bits or 0) >> bit & 1]
+        mixes_dates_and_numbers = ("date", "date") in seen[1:]
+        return seen[-1] if seen and not mixes_dates_and_numbers else _VALUE_TYPES[-1]
 
-    return [common_type(classes) for classes in text.selectExpr(*map(classes_seen, text.columns)).first()]
+    return [common_type(bits) for bits in cells.selectExpr(*map(types_seen, cells.columns)).first()]
 
 
 def ingest_file(spark: SparkSession, path: str, root: str, schema: str | None = None) -> str:
@@ -138,22 +170,30 @@ def ingest_directory(spark: SparkSession, folder: str, root: str) -> list[FileOu
             return FileOutcome(path, name, "shadowed")
         return FileOutcome(path, name, ingest_file(spark, f"{folder}/{path}", root))
 
-    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(ingest), path) for path in paths]
-        return [job.result() for job in jobs]
+    return run_together(spark, ingest, paths)
 
 
-def describe_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Return one row of `CATALOGUE_SCHEMA` per column of a stored table."""
+def describe_table(spark: SparkSession, root: str, name: str) -> list[dict]:
+    """Read a stored table back and return one row of `CATALOGUE_SCHEMA` per column."""
     table = load_raw_table(spark, root, name)
-    labels = {sql_type: label for sql_type, _, label in _VALUE_TYPES}
-    present = ", ".join(f"count(c{i})" for i in range(len(table.columns)))
-    counts = _by_position(table).selectExpr("count(*) AS row_count", f"array({present}) AS present")
-    return counts.selectExpr("row_count", "posexplode(present) AS (i, present)").select(
-        F.lit(name).alias("table_name"),
-        F.expr("i + 1 AS column_no"),
-        F.get(F.lit(table.columns), "i").alias("column_name"),
-        F.get(F.lit([labels.get(sql_type, "string") for _, sql_type in table.dtypes]), "i").alias("value_type"),
-        "row_count",
-        F.expr("row_count - present AS null_count"),
-    )
+    by_position = [f"c{i}" for i in range(len(table.columns))]
+    rows, *present = table.toDF(*by_position).selectExpr(*(f"count({c})" for c in ["*", *by_position])).first()
+    labels = dict(_VALUE_TYPES)
+    return [
+        {
+            "table_name": name,
+            "column_no": number,
+            "column_name": field.metadata.get("header", field.name),
+            "value_type": field.metadata.get("value_type") or labels.get(field.dataType.simpleString(), "string"),
+            "row_count": rows,
+            "null_count": rows - present[number - 1],
+        }
+        for number, field in enumerate(table.schema, 1)
+    ]
+
+
+def run_together(spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
+    """Return `job` of each of `names`, several of which are submitted at once."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]
+        return [each.result() for each in running]

@@ -56,7 +56,26 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Tell whether a Spark write of zstd Parquet began at `path` and has not run to its end."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.isDirectory(hadoop_path) or is_finished(spark, path):
+        return False
+    return bool(_matching(spark, f"{literal_path(path)}/{{_temporary,part-*.zstd.parquet}}"))
+
+
+def finished_at(spark: SparkSession, folder: str) -> int:
+    """Return when a Spark write to `folder` or a folder in it last finished, in milliseconds, or 0 if none has."""
+    markers = _matching(spark, f"{literal_path(folder)}/{{_SUCCESS,*/_SUCCESS}}")
+    return max((marker.getModificationTime() for marker in markers), default=0)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Return the sorted names of the folders in `parent` that a Spark write finished."""
-    file_system, pattern = locate(spark, f"{literal_path(parent)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    markers = _matching(spark, f"{literal_path(parent)}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def _matching(spark: SparkSession, pattern: str) -> list:
+    file_system, hadoop_pattern = locate(spark, pattern)
+    return file_system.globStatus(hadoop_pattern) or []

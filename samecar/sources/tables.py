@@ -23,12 +23,17 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
     return files.is_finished(spark, table_path(root, name))
 
 
-def load_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Open a table by name, exactly as it is stored, or raise `MissingTableError`."""
+def load_raw_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Open a table by name, exactly as it is stored. A known `schema` spares Spark a job that would read it.
+
+    Raises `MissingTableError` if there is no such table, or if `save_table` began it and did not finish.
+    """
     path = table_path(root, name)
     if not files.exists(spark, path):
         raise MissingTableError(f"Table '{name}' is missing: there is nothing at {path}")
-    return spark.read.parquet(files.literal_path(path))
+    if files.is_half_written(spark, path):
+        raise MissingTableError(f"Table '{name}' is half-written: {path} has no _SUCCESS marker")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(files.literal_path(path))
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
