@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from samecar.operators import deltas
 from samecar.operators.cohorts import ScreenedCohorts
 from samecar.operators.lookup import resolve_requests
-from samecar.runtime import materialize, scratch_path
-from samecar.sources.edges import EDGE_TABLE, has_edges, load_edges
+from samecar.runtime import scratch_path, step_path
+from samecar.sources.edges import EDGE_TABLE, has_edges, load_edges, save_edges
 from samecar.sources.tables import load_table, load_tables
 
 log = logging.getLogger(__name__)
@@ -33,12 +33,20 @@ def dated_deltas(spark: SparkSession, root: str) -> DataFrame:
     return race_deltas(spark, root).join(races, "race_id")
 
 
-def edges(spark: SparkSession, root: str) -> DataFrame:
-    """Return the edge table that was stored under `root`, or else build one, so that laps are read only once."""
+def edges(spark: SparkSession, root: str, read_once: bool = False) -> DataFrame:
+    """Return the edges by the one rule that all graph jobs follow, so that their answers agree.
+
+    The table stored under `root` counts, if there is one. Otherwise the edges are built from the laps for this
+    run alone, and stored in scratch space unless the caller will `read_once`.
+    """
     if has_edges(spark, root):
         log.info("Reading the stored table %s instead of the laps.", EDGE_TABLE)
         return load_edges(spark, root)
-    return materialize(deltas.teammate_edges(race_deltas(spark, root)))
+    built = deltas.teammate_edges(race_deltas(spark, root))
+    if read_once:
+        return built
+    save_edges(built, scratch := step_path(spark))
+    return load_edges(spark, scratch)
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samecar.sources.edges import kept_edges
+from samecar.sources.edges import load_edges
 from samecar.sources.tables import load_table
 from samecar.streaming import monitors, teammates
 from samecar.streaming.feeds import read_feed
@@ -69,7 +69,7 @@ def stream_teammate_deltas(
     """
     results = load_table(spark, root, "results")
     teammates.track_edges(read_feed(spark, inbox, "lap_times"), results, out, interval).awaitTermination()
-    return kept_edges(spark, out).read()
+    return load_edges(spark, out)
 
 
 def stream_live_gaps(spark: SparkSession, root: str, inbox: str, out: str, interval: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from samecar.keys import PAIR
 from samecar.plans import inputs
-from samecar.runtime import broadcast_if_small
+from samecar.runtime import literal_rows
+from samecar.sources.edges import EDGE_SCHEMA
 from samecar.sources.stores import CorrectableEdges, GrowingEdges, LapStore, side_by_side
 from samecar.sources.tables import load_tables
 
@@ -29,21 +30,18 @@ def merge_lap_corrections(spark: SparkSession, root: str, out: str | None = None
 
 
 def refresh_corrected_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Carry the stewards' corrections through to the edges stored under `out`, timing only the corrected runs again.
+    """Carry the stewards' corrections through to the edges stored under `out`, timing only the corrected teams again.
 
-    The first run builds the edges from the uncorrected laps, each counted once.
+    The first run builds the edges from the uncorrected laps, each counted once, in place of any built table.
 
     Returns per ordered pair what this run did, an `outcome` of 'added', 'removed', 'changed' or 'same', with the
     old and new laps and gap per lap.
     """
     results, lap_times, corrections = load_tables(spark, root, "results", "lap_times", "lap_corrections")
-    out = inputs.output_root(spark, out)
-    laps, edges = LapStore(spark, out), CorrectableEdges(spark, out)
-    laps.load(lap_times)
-    edges.load(results, laps)
+    edges = CorrectableEdges(spark, inputs.output_root(spark, out))
+    edges.load(results, lap_times)
     stale = edges.read()
-    laps.merge(corrections)
-    edges.refresh(results, laps, corrections)
+    edges.correct(results, corrections)
     return side_by_side(stale, edges.read()).selectExpr(
         *PAIR,
         "outcome",
@@ -55,27 +53,18 @@ def refresh_corrected_deltas(spark: SparkSession, root: str, out: str | None = N
 
 
 def append_season_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Add the latest season, once it is complete, to the edges stored under `out`.
+    """Add each season of `races` that the edges stored under `out` lack. Run it when the latest season is complete.
 
-    The first run seeds the table with all earlier seasons. Later runs compute the new season alone, and skip it
-    if it has been added before.
+    The table records which seasons it holds, so their laps are not needed again and a rerun changes nothing.
 
-    Returns per ordered pair `laps`, `delta_per_lap` and the `added_laps` that the season brought.
+    Returns per ordered pair `laps`, `delta_per_lap` and the `added_laps` that the latest season brought.
     """
     results, lap_times, races = load_tables(spark, root, "results", "lap_times", "races")
     edges = GrowingEdges(spark, inputs.output_root(spark, out))
-    season = inputs.latest_season(races)
-
-    def deliver(name: str, delivered_races: DataFrame) -> None:
-        race_ids = broadcast_if_small(delivered_races.select("race_id"), delivered_races.count())
-        edges.deliver(name, *(table.join(race_ids, "race_id", "left_semi") for table in (results, lap_times)))
-
+    seasons = sorted(races.agg(F.collect_set("season")).first()[0])
+    for first, last in edges.missing_spans(seasons[:-1]) + edges.missing_spans(seasons[-1:]):
+        edges.deliver(first, last, results, lap_times, races)
     if edges.is_empty():
-        deliver(f"before-{season}", races.where(F.col("season") < season))
-    deliver(f"season-{season}", races.where(F.col("season") == season))
-    return edges.read().selectExpr(
-        *PAIR,
-        "laps",
-        "delta_ms / laps AS delta_per_lap",
-        f"if(delivery = 'season-{season}', added_laps, 0) AS added_laps",
-    )
+        return literal_rows(spark, [], f"{EDGE_SCHEMA}, added_laps bigint")
+    added_laps = F.when(F.col("newest.season").isin(seasons[-1:]), F.col("newest.laps")).otherwise(0)
+    return edges.read().select(*PAIR, "laps", F.expr("delta_ms / laps AS delta_per_lap"), added_laps.alias("added_laps"))

@@ -12,10 +12,11 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.sources import files
+from samecar.sources.pruning import may_match
 from samecar.sources.tables import COMPRESSION, MissingTableError
 
 # Reads merge at most this many commits of changes into a full copy.
@@ -33,9 +34,9 @@ class _Commits:
         """Tell whether any commit has finished."""
         return bool(self._folders)
 
-    def has_commit(self, label: str) -> bool:
-        """Tell whether a commit with this label has finished."""
-        return any(_label(folder) == label for folder in self._folders)
+    def labels(self) -> list[str]:
+        """Return the labels of the finished commits, oldest first."""
+        return list(map(_label, self._folders))
 
     @cached_property
     def _folders(self) -> list[str]:
@@ -75,7 +76,7 @@ class AppendTable(_Commits):
 
 
 class KeyedTable(_Commits):
-    """One row per non-null key: that of the latest commit which holds the key."""
+    """One row per non-null key: that of the latest commit which holds the key. Files are sorted by key."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str]):
         super().__init__(spark, root, name)
@@ -88,17 +89,24 @@ class KeyedTable(_Commits):
         """
         if len(self._since_full_copy()) > COMPACT_AFTER:
             self.compact()
-        return self._write(rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted"), label).drop("deleted")
+        marked = rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted")
+        return self._write(marked.sortWithinPartitions(*self.keys), label).drop("deleted")
+
+    def last_upsert(self) -> tuple[str, DataFrame]:
+        """Return the unique name of the latest upsert and its rows, including those that deleted a key."""
+        folder = next(folder for folder in reversed(self._folders) if _label(folder) != _FULL_COPY)
+        return folder, self._scan([folder]).drop("deleted", "commit_no")
 
     def compact(self) -> None:
         """Commit a full copy, after which reads ignore all earlier folders."""
-        self._write(self.read().selectExpr("*", "false AS deleted"), _FULL_COPY)
+        self._write(self.read().selectExpr("*", "false AS deleted").sortWithinPartitions(*self.keys), _FULL_COPY)
 
-    def read(self, matching: DataFrame | None = None, within: Column | str = "true") -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows; with `matching`, only those that agree with it in its key columns.
 
-        `within` is a condition on key columns. It reaches the scan, which skips the files that it rules out.
+        `matching` must have the first key, by which the scan skips the rest of the table.
         """
+        within = "true" if matching is None else may_match(matching, self.keys[0])
 
         def scan(folders: Sequence[str]) -> DataFrame:
             rows = self._scan(folders).where(within)

@@ -1,42 +1,67 @@
-"""The stored edge table, which every comparison starts from.
+"""The stored edge table, which every comparison starts from. A root has at most one.
 
-It is either *built* in one go, as a plain Parquet table, or *kept* current by an upkeep or streaming job, as
-a table of commits.
+It is *built* in one go, as a plain Parquet table, or *kept* current by one upkeep or streaming job. A keeper's
+commits lie inside the table's own folder and supersede any built rows there, and a new build replaces the whole
+folder. So whichever wrote last is what `load_edges` opens.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from samecar.keys import PAIR
 from samecar.operators.deltas import per_lap
 from samecar.runtime import materialize
 from samecar.sources.commits import KeyedTable
-from samecar.sources.tables import has_table, load_raw_table, save_table
+from samecar.sources.tables import has_table, load_raw_table, save_table, table_path
 
 EDGE_TABLE = "teammate_lap_deltas"
+EDGE_SCHEMA = "driver_id bigint, rival_id bigint, laps bigint, delta_per_lap double"
+# What a kept table follows.
+CORRECTIONS, SEASONS, LAP_FEED = KEEPERS = ("corrections", "seasons", "lap_feed")
 
 
-def save_edges(edges: DataFrame, root: str) -> DataFrame:
-    """Store a built edge table in place of any earlier one, and return the stored rows."""
-    return save_table(edges, root, EDGE_TABLE)
+class EdgeTableConflictError(ValueError):
+    """A job would add to an edge table without knowing which laps that table holds."""
 
 
-def kept_edges(spark: SparkSession, root: str) -> KeyedTable:
-    """Open the kept edge table. A row has `laps` and either their total `delta_ms` or `delta_per_lap`."""
-    return KeyedTable(spark, root, EDGE_TABLE, PAIR)
+def save_edges(edges: DataFrame, root: str) -> DataFrame:
+    """Store a built edge table in place of any earlier one, built or kept, and return the stored rows."""
+    return save_table(edges.to(StructType.fromDDL(EDGE_SCHEMA)), root, EDGE_TABLE)
 
 
 def has_edges(spark: SparkSession, root: str) -> bool:
-    """Tell whether `root` holds a finished edge table of either kind."""
-    return has_table(spark, root, EDGE_TABLE) or kept_edges(spark, root).exists()
+    """Tell whether `root` holds a finished edge table."""
+    return has_table(spark, root, EDGE_TABLE) or _keeper(spark, root) is not None
 
 
 def load_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Return the built edges, or else a snapshot of the kept ones; without either, raise `MissingTableError`."""
-    kept = kept_edges(spark, root)
-    if has_table(spark, root, EDGE_TABLE) or not kept.exists():
-        return load_raw_table(spark, root, EDGE_TABLE)
-    rows = kept.read()
-    edges = per_lap(rows) if "delta_ms" in rows.columns else rows
-    return materialize(edges.select(*PAIR, "laps", "delta_per_lap"))
+    """Return the edges as of now. Raises `MissingTableError` if there are none or they are half-written."""
+    if keeper := _keeper(spark, root):
+        return materialize(per_lap(_commits(spark, root, keeper).read().select(*PAIR, "laps", "delta_ms")))
+    return load_raw_table(spark, root, EDGE_TABLE, EDGE_SCHEMA)
+
+
+def kept_edges(spark: SparkSession, root: str, keeper: str) -> KeyedTable:
+    """Open the edge totals, `laps` and `delta_ms`, for one of `KEEPERS` to change.
+
+    A table that another job wrote is refused, since adding to it could count laps twice. Only corrections may
+    take over a built table, because they begin by timing all laps again.
+    """
+    writer = _keeper(spark, root)
+    if writer is None and keeper != CORRECTIONS and has_table(spark, root, EDGE_TABLE):
+        writer = "a full build"
+    if writer not in (None, keeper):
+        raise EdgeTableConflictError(
+            f"The edge table under {root} comes from {writer}, so it cannot follow {keeper}. Choose another folder."
+        )
+    return _commits(spark, root, keeper)
+
+
+def _keeper(spark: SparkSession, root: str) -> str | None:
+    return next((keeper for keeper in KEEPERS if _commits(spark, root, keeper).exists()), None)
+
+
+def _commits(spark: SparkSession, root: str, keeper: str) -> KeyedTable:
+    return KeyedTable(spark, table_path(root, EDGE_TABLE), f"_{keeper}", PAIR)

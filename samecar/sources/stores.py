@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.keys import ENTRY, LAP, PAIR, RUN
+from samecar.keys import ENTRY, LAP, PAIR, RUN, TEAM
 from samecar.operators.corrections import rulings
 from samecar.operators.deltas import comparable_laps, deltas_between, pooled, race_deltas, timed_entries
 from samecar.operators.laps import distinct_laps
+from samecar.operators.pairing import with_mirrors
+from samecar.runtime import broadcast_if_small, materialize, materialize_counted
 from samecar.sources.commits import KeyedTable
-from samecar.sources.edges import kept_edges
+from samecar.sources.edges import CORRECTIONS, EDGE_TABLE, SEASONS, kept_edges
+from samecar.sources.pruning import may_match
+from samecar.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -29,53 +34,92 @@ class LapStore:
             untouched = ["bigint(NULL) AS correction_id", "CAST(NULL AS timestamp_ntz) AS issued_at", "false AS voided"]
             self._laps.upsert(distinct_laps(lap_times).selectExpr("*", *untouched), "timing")
 
-    def merge(self, corrections: DataFrame) -> DataFrame:
-        """Apply the corrections that outrank a lap's standing one, and return them.
+    def merge(self, corrections: DataFrame) -> None:
+        """Apply the corrections that outrank a lap's standing one.
 
         A struck lap keeps its ruling, so that an older correction which arrives later cannot revive it.
         """
         offered = rulings(corrections.withColumn("issued_at", F.col("issued_at").cast("timestamp_ntz")))
-        standing = self._laps.read().where("correction_id IS NOT NULL")
+        standing = self._laps.read(corrections.select("race_id")).where("correction_id IS NOT NULL")
         winners = offered.join(
             standing.selectExpr(*LAP, "struct(issued_at, correction_id) AS standing"), LAP, "left"
         ).where("standing IS NULL OR struct(issued_at, correction_id) > standing")
-        return self._laps.upsert(winners.select(*standing.columns), "corrections")
+        changes, count = materialize_counted(winners.select(*standing.columns))
+        if count:
+            self._laps.upsert(changes, "corrections")
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """Return the laps that stand, with the `correction_id` that set each; with `runs`, only theirs."""
         return self._laps.read(runs).where("NOT voided").select(*LAP, "milliseconds", "correction_id")
 
 
-class CorrectableEdges:
-    """Edge totals, stored beside the entry times they came from so that a correction rereads few laps."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._times = KeyedTable(spark, root, "comparable_times", ENTRY)
-        self._edges = kept_edges(spark, root)
-
-    def load(self, results: DataFrame, laps: LapStore) -> None:
-        """Build the table from all laps, unless it has been built."""
-        if not self._edges.exists():
-            times = self._times.upsert(timed_entries(comparable_laps(results), laps.read()), "build")
-            self._edges.upsert(pooled(deltas_between(times), PAIR), "build")
-
-    def refresh(self, results: DataFrame, laps: LapStore, changed_runs: DataFrame) -> DataFrame:
-        """Time the changed runs again, then update, insert and delete edges. Returns the edges that changed."""
-        runs = changed_runs.select(*RUN).distinct()
-        entries = comparable_laps(results).join(runs, RUN, "left_semi")
-        retimed = timed_entries(entries, laps.read(runs)).select(*ENTRY, "comparable_ms")
-        self._times.upsert(entries.join(retimed, ENTRY, "left"), "refresh", delete_where="comparable_ms IS NULL")
-        changes = (
-            side_by_side(self.read(), pooled(deltas_between(self._times.read()), PAIR))
-            .where("outcome != 'same'")
-            .selectExpr(*PAIR, "new_laps AS laps", "new_delta_ms AS delta_ms")
+class RevisableEdges:
+    """Edge totals, stored with the race deltas that they sum, so that revising a race costs only that race's rows.
+
+    A revision is first committed to the race deltas, with what it adds, and then added to the edges under that
+    commit's name. One that was stopped in between is completed by the next.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keeper: str):
+        self._edges = kept_edges(spark, root, keeper)
+        self._races = KeyedTable(spark, table_path(root, EDGE_TABLE), f"_{keeper}_by_race", [*TEAM, *PAIR])
+
+    def revise(self, deltas: DataFrame, label: str) -> None:
+        """Put race `deltas` in place of the stored ones; a null `delta_ms` withdraws one. A repeat changes nothing."""
+        keys = self._races.keys
+        deltas = deltas.where("driver_id < rival_id").select(*keys, "laps", "delta_ms")
+        if self._races.exists():
+            self._catch_up()
+            deltas = materialize(deltas)
+            stored = self._races.read(deltas.select(*keys))
+        else:
+            stored = deltas.limit(0)
+        changes, count = materialize_counted(
+            deltas.join(stored.selectExpr(*keys, "laps AS old_laps", "delta_ms AS old_ms"), keys, "left")
+            .selectExpr(
+                *deltas.columns,
+                "if(delta_ms IS NULL, 0, laps) - coalesce(old_laps, 0) AS added_laps",
+                "coalesce(delta_ms, 0) - coalesce(old_ms, 0) AS added_ms",
+            )
+            .where("added_laps != 0 OR added_ms != 0")
         )
-        return self._edges.upsert(changes, "refresh", delete_where="laps IS NULL")
+        if count or not self._races.exists():
+            self._races.upsert(changes, label, delete_where="delta_ms IS NULL")
+            self._catch_up()
 
     def read(self) -> DataFrame:
         """Return (`driver_id`, `rival_id`, `laps`, `delta_ms`) as of now; later changes do not alter it."""
         return self._edges.read()
 
+    def _catch_up(self) -> None:
+        revision, changes = self._races.last_upsert()
+        if revision not in self._edges.labels():
+            added = with_mirrors(changes.selectExpr(*PAIR, "added_laps AS laps", "added_ms AS delta_ms"), ["delta_ms"])
+            self._edges.upsert(pooled(_with_stored(added, self._edges), PAIR), revision, delete_where="laps = 0")
+
+
+class CorrectableEdges(RevisableEdges):
+    """The edges over the laps of a `LapStore` in the same folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, CORRECTIONS)
+        self._laps = LapStore(spark, root)
+
+    def load(self, results: DataFrame, lap_times: DataFrame) -> None:
+        """Store the laps and their edges, unless that has been done."""
+        self._laps.load(lap_times)
+        if not self._edges.exists():
+            self.revise(race_deltas(results, self._laps.read()), "build")
+
+    def correct(self, results: DataFrame, corrections: DataFrame) -> None:
+        """Merge `corrections` into the laps, time the teams concerned again, and update, insert or delete edges."""
+        self._laps.merge(corrections)
+        results = results.where(may_match(corrections, "race_id"))
+        teams = results.join(corrections, RUN, "left_semi").select(*TEAM)
+        entries = materialize(comparable_laps(results.join(teams, TEAM, "left_semi")))
+        times = timed_entries(entries, self._laps.read(entries.select(*RUN))).select(*ENTRY, "comparable_ms")
+        self.revise(deltas_between(entries.join(times, ENTRY, "left")), "corrections")
+
 
 def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     """Match two tables of edge totals, with an `outcome` of 'added', 'removed', 'changed' or 'same'."""
@@ -91,31 +135,38 @@ def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class GrowingEdges:
-    """Edge totals that grow by deliveries of whole races, without a look at earlier laps."""
+    """Edge totals that grow by whole seasons, without a look at earlier laps."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._edges = kept_edges(spark, root)
+        self._edges = kept_edges(spark, root, SEASONS)
+
+    def missing_spans(self, seasons: list[int]) -> list[tuple[int, int]]:
+        """Return the (first, last) of each unbroken span of the `seasons` that the table does not hold."""
+        held = [tuple(map(int, label.split("_")[1:])) for label in self._edges.labels() if label.startswith(SEASONS)]
+        missing = sorted(season for season in seasons if not any(first <= season <= last for first, last in held))
+        spans = (list(span) for _, span in groupby(missing, lambda season: season - missing.index(season)))
+        return [(span[0], span[-1]) for span in spans]
+
+    def deliver(self, first: int, last: int, results: DataFrame, lap_times: DataFrame, races: DataFrame) -> None:
+        """Add the seasons from `first` to `last`. The commit's label names them, so no stop can separate the two."""
+        log.info("Adding seasons %d to %d.", first, last)
+        delivered = races.where(F.col("season").between(first, last)).select("race_id")
+        race_ids = broadcast_if_small(delivered, delivered.count())
+        deltas = race_deltas(*(table.join(race_ids, "race_id", "left_semi") for table in (results, lap_times)))
+        added = materialize(pooled(deltas, PAIR).selectExpr("*", f"struct({last} AS season, laps) AS newest"))
+        totals = _with_stored(added, self._edges).groupBy(*PAIR)
+        sums = F.expr("sum(laps) AS laps"), F.expr("sum(delta_ms) AS delta_ms"), F.expr("max(newest) AS newest")
+        self._edges.upsert(totals.agg(*sums), f"{SEASONS}_{first}_{last}")
 
     def is_empty(self) -> bool:
         """Tell whether nothing has been delivered yet."""
         return not self._edges.exists()
 
-    def deliver(self, delivery: str, results: DataFrame, lap_times: DataFrame) -> bool:
-        """Add a named delivery and return true, or return false if it has been applied before.
-
-        The name and the rows become visible in one commit, so no stop can separate them.
-        """
-        if self._edges.has_commit(delivery):
-            log.info("Skipping delivery %s: it has been applied.", delivery)
-            return False
-        rows = pooled(race_deltas(results, lap_times), PAIR).selectExpr("*", "laps AS added_laps")
-        if not self.is_empty():
-            stored = self._edges.read().select(*PAIR, "laps", "delta_ms")
-            rows = rows.unionByName(stored, allowMissingColumns=True)
-        totals = rows.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("laps", "delta_ms", "added_laps")))
-        self._edges.upsert(totals.where("added_laps IS NOT NULL").withColumn("delivery", F.lit(delivery)), delivery)
-        return True
-
     def read(self) -> DataFrame:
-        """Return each edge's totals, the last `delivery` that touched it and the `added_laps` it brought."""
+        """Return each edge's totals and, as `newest`, the last `season` and the `laps` of its latest span."""
         return self._edges.read()
+
+
+def _with_stored(added: DataFrame, edges: KeyedTable) -> DataFrame:
+    """Return `added` together with the stored rows of the same pairs."""
+    return added.unionByName(edges.read(added.select(*PAIR))) if edges.exists() else added

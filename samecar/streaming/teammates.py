@@ -10,10 +10,10 @@ from samecar.functions.lap_sets import LAP_BIT, LAP_WORD, bits_up_to
 from samecar.keys import ENTRY, PAIR, RUN, TEAM
 from samecar.operators import deltas
 from samecar.operators.laps import TIMED, file_by_pair
-from samecar.operators.pairing import with_mirrors
 from samecar.runtime import materialize
 from samecar.sources.commits import KeyedTable
-from samecar.sources.edges import kept_edges
+from samecar.sources.edges import LAP_FEED
+from samecar.sources.stores import RevisableEdges
 from samecar.streaming.feeds import start
 
 
@@ -31,7 +31,7 @@ def track_edges(laps: DataFrame, results: DataFrame, out: str, interval: str | N
     """Keep the edge table equal to a batch build over the static `results` and all laps so far.
 
     The state is two sums per team and pair. A race's cap is part of their key, so it counts once however
-    many batches bring the laps. Each batch pools again only the pairs that it touched.
+    many batches bring the laps. Each batch adds to the stored totals only what its races changed.
     """
     pairs = materialize(deltas.teammate_pairs(results).where("laps > 0"))
     races = (
@@ -41,15 +41,7 @@ def track_edges(laps: DataFrame, results: DataFrame, out: str, interval: str | N
         .agg(F.expr("sum(driver_ms) - sum(rival_ms) AS delta_ms"))
         .where("delta_ms IS NOT NULL")
     )
-    race_table = KeyedTable(laps.sparkSession, out, "race_deltas", [*TEAM, *PAIR])
-    edge_table = kept_edges(laps.sparkSession, out)
-
-    def store(batch: DataFrame, label: str) -> None:
-        touched = race_table.upsert(batch, label).select(*PAIR)
-        edges = deltas.teammate_edges(race_table.read(matching=touched))
-        edge_table.upsert(with_mirrors(edges, ["delta_per_lap"]), label)
-
-    return start(races, out, "track_edges", store, interval)
+    return start(races, out, "track_edges", RevisableEdges(laps.sparkSession, out, LAP_FEED).revise, interval)
 
 
 def track_live_gaps(laps: DataFrame, results: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
@@ -101,8 +93,7 @@ def track_readiness(results: DataFrame, laps: DataFrame, out: str, interval: str
 
     def store(batch: DataFrame, label: str) -> None:
         touched = fact_table.upsert(batch, label).select("race_id")
-        race_range = F.col("race_id").between(*touched.agg(F.min("race_id"), F.max("race_id")).first())
-        team_table.upsert(_judge_teams(materialize(fact_table.read(touched, within=race_range))), label)
+        team_table.upsert(_judge_teams(materialize(fact_table.read(touched))), label)
 
     return start(facts, out, "track_readiness", store, interval)
 
