@@ -57,16 +57,23 @@ def chain_bundles(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) ->
     A row stands for `chains` chains of equal `hops` and `bottleneck` whose gaps sum to `total`.
     `extra_hops` is their length beyond the pair's shortest chain.
     """
-    return _find_chains(edges, pairs, by, listing=False)
+    return _find_chains(HopTable(edges, by), pairs)
 
 
 def list_chains(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Return one row per chain: `path` (the ids after the origin), `hops`, `path_delta`, `bottleneck_laps`."""
-    return _find_chains(edges, pairs, (), listing=True).selectExpr(
+    return _find_chains(HopTable(edges), pairs, "trail").selectExpr(
         *QUESTION, "path", "hops", "total AS path_delta", "bottleneck AS bottleneck_laps"
     )
 
 
+def chain_steps(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Return once each edge that any chain of a pair walks: `node`, `next_node`, `laps`, `delta_per_lap`."""
+    graph = HopTable(edges)
+    walked = _find_chains(graph, pairs, "steps").selectExpr(*QUESTION, "explode(steps) AS step")
+    return walked.join(graph.steps(), "step").drop("step").distinct()
+
+
 def with_weight_shares(chains: DataFrame) -> DataFrame:
     """Add to `list_chains` each chain's `weight_share` in its pair's comparison."""
     weights = chains.groupBy(*QUESTION).agg(F.expr("sum(bottleneck_laps) AS pair_laps"))
@@ -75,19 +82,17 @@ def with_weight_shares(chains: DataFrame) -> DataFrame:
     )
 
 
-def _find_chains(edges: DataFrame, pairs: DataFrame, by: Sequence[str], listing: bool) -> DataFrame:
-    searches, pair_count = materialize_counted(
-        pairs.select(*by, *QUESTION).dropna().distinct().selectExpr("*", "monotonically_increasing_id() AS search")
-    )
-    graph = HopTable(edges, by)
+def _find_chains(graph: HopTable, pairs: DataFrame, record: str | None = None) -> DataFrame:
+    asked = pairs.select(*graph.by, *QUESTION).dropna().distinct()
+    searches, pair_count = materialize_counted(asked.selectExpr("*", "monotonically_increasing_id() AS search"))
     swept = _worth_sweeping(graph, searches)
     if swept is None:
-        chains = search_pairs(graph, searches, pair_count, listing)
+        chains = search_pairs(graph, searches, pair_count, record)
     else:
         swept_count, most_depth = swept.selectExpr("count(*)", "greatest(max(depth), 0)").first()
         others = searches.join(swept, "search", "left_anti")
-        chains = search_pairs(graph, others, pair_count - swept_count, listing).union(
-            sweep_pairs(graph, swept, most_depth, listing)
+        chains = search_pairs(graph, others, pair_count - swept_count, record).union(
+            sweep_pairs(graph, swept, most_depth, record)
         )
     return searches.join(chains, "search").drop("search")
 

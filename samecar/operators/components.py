@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     levels = []
     while link_count or not levels:
         tasks = max(1, math.ceil(link_count / links_per_task))
-        levels.append(_elect_leaders(links.coalesce(tasks), len(levels), links_per_task))
+        dealt = links.repartition(tasks) if tasks > 1 else links.coalesce(1)
+        levels.append(_elect_leaders(dealt, len(levels), links_per_task))
         if tasks == 1:
             break
         merged = contract(links, levels[-1]).where("a != b")

@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.operators.walks import HopTable, as_half, empty_chain, join_halves
+from samecar.operators.walks import HopTable, as_half, empty_chain, join_halves, merge_alike
 from samecar.runtime import checkpoint, materialize, materialize_measured, task_count
 
 # An end waits if expanding it makes this many times the rows of the other end, plus an allowance.
@@ -53,9 +53,9 @@ _FROM_GATE = "via IS NOT NULL"
 _IS_GATE = f"({_FROM_GATE} AND hops <= 1)"
 
 
-def search_pairs(graph: HopTable, searches: DataFrame, pair_count: int, listing: bool) -> DataFrame:
+def search_pairs(graph: HopTable, searches: DataFrame, pair_count: int, record: str | None) -> DataFrame:
     """Return the `walks.join_halves` of (`search`, `from_id`, `to_id`, `depth`), which has `pair_count` rows."""
-    state = _both_ends(searches, graph, listing)
+    state = _both_ends(searches, graph, record)
     upcoming = {"all_rows": FIRST_ROWS_PER_PAIR * pair_count, "largest_search": graph.most_teammates}
     steps = []
     while upcoming["all_rows"] or not steps:
@@ -72,7 +72,7 @@ def search_pairs(graph: HopTable, searches: DataFrame, pair_count: int, listing:
     return join_halves(meetings.selectExpr("*", "max_hops - depth AS shortest_hops", "explode(halves) AS half"))
 
 
-def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame:
+def _both_ends(searches: DataFrame, graph: HopTable, record: str | None) -> DataFrame:
     """Start one row at the origin and one at the target, which serves as the gate of the direct edge.
 
     A hub does not take the first hop; of two hubs, the origin does. If the origin stays, the target's hop
@@ -91,7 +91,7 @@ def _both_ends(searches: DataFrame, graph: HopTable, listing: bool) -> DataFrame
         f"""stack(2, bigint(NULL), bigint(from_id), from_id_hub_degree, true, {origin_moves},
                      bigint(to_id), bigint(to_id), to_id_hub_degree, {origin_moves}, to_id_hub_degree IS NULL)
             AS (via, node, degree, seeking, moving)""",
-        *empty_chain(listing),
+        *empty_chain(record),
     )
 
 
@@ -126,12 +126,16 @@ def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
         "chains": "1d",
         "total": "-delta_per_lap",
         "trail": "array(hub)",
+        "steps": "array(~step)",
     }
     return rows.union(reached_gates.selectExpr(*(f"{hop_from_hub.get(c, c)} AS {c}" for c in rows.columns)))
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Keep the rows that reach a node at its first level, and merge those with the same bottleneck."""
+    if "steps" in rows.columns:
+        # A window would copy the merged set into each of the rows that it came from.
+        rows = merge_alike(rows)
     order = "hops, bottleneck, trail" if "trail" in rows.columns else "hops, bottleneck"
     arrivals = f"PARTITION BY search, node, via ORDER BY {order}"
     return rows.selectExpr(

@@ -1,4 +1,4 @@
-"""The shape of the teammate network: triangles, bottlenecks, bridges and neighbourhood sizes.
+"""The shape of the teammate network: bottlenecks, bridges and neighbourhood sizes.
 
 Every function reads `edges` several times, so it should be a stored table.
 """
@@ -20,36 +20,6 @@ from samecar.runtime import materialize, materialize_counted
 REACH_SKETCH_BITS = 12
 
 
-def shared_teammates(edges: DataFrame) -> DataFrame:
-    """Return one row per edge with `driver_id` below `rival_id` and `third_id` who was teammate of both.
-
-    `third_delta` is the gap by way of the third driver and `third_laps` the weaker of its two edges.
-    Candidates come from the end with fewer teammates, so the teammates of a hub are never paired up.
-    """
-    degrees = edges.groupBy("driver_id").agg(F.expr("count(*) AS degree"))
-    legs = edges.select(*PAIR, "laps", "delta_per_lap")
-    first_leg = legs.toDF("near", "third_id", "laps_1", "gap_1")
-    second_leg = legs.toDF("third_id", "far", "laps_2", "gap_2")
-    return (
-        edges.where("driver_id < rival_id")
-        .join(degrees, "driver_id")
-        .join(degrees.selectExpr("driver_id AS rival_id", "degree AS rival_degree"), "rival_id")
-        .selectExpr(
-            "*",
-            "if(degree <= rival_degree, driver_id, rival_id) AS near",
-            "if(degree <= rival_degree, rival_id, driver_id) AS far",
-        )
-        .join(first_leg, "near")
-        .join(second_leg, ["third_id", "far"])
-        .selectExpr(
-            *edges.columns,
-            "third_id",
-            "least(laps_1, laps_2) AS third_laps",
-            "if(near = driver_id, gap_1 + gap_2, 0 - (gap_1 + gap_2)) AS third_delta",
-        )
-    )
-
-
 def widest_chains(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Return `best_bottleneck_laps`, the most laps that the weakest edge of any chain has, per linked pair.
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.operators.components import driver_networks
-from samecar.operators.walks import HopTable, as_half, empty_chain, join_halves
+from samecar.operators.pairing import with_mirrors
+from samecar.operators.triangles import shared_teammates
+from samecar.operators.walks import AFTER_HOP, HopTable, as_half, empty_chain, join_halves, merge_alike
 from samecar.runtime import checkpoint, materialize, materialize_measured
 
 LEVELS_PER_WRITE = 3
@@ -30,17 +32,14 @@ def best_connected(edges: DataFrame) -> DataFrame:
     )
 
 
-def shortest_chains(graph: HopTable, origins: DataFrame, listing: bool = False) -> DataFrame:
+def shortest_chains(graph: HopTable, origins: DataFrame, record: str | None = None) -> DataFrame:
     """Return all shortest chains from each `origin` to each `node` it reaches, merged as in `walks`."""
-    state = origins.selectExpr("origin", "origin AS node", "0 AS level", "true AS moving", *empty_chain(listing))
-    alike = [name for name in state.columns if name not in ("moving", "chains", "total")]
+    state = origins.selectExpr("origin", "origin AS node", "0 AS level", "true AS moving", *empty_chain(record))
     reached, spreading = [], True
     while spreading:
         for _ in range(LEVELS_PER_WRITE):
             state = (
-                graph.hop(state)
-                .groupBy(*alike)
-                .agg(F.expr("sum(chains) AS chains"), F.expr("sum(total) AS total"))
+                merge_alike(graph.hop(state))
                 .selectExpr("*", "min(hops) OVER (PARTITION BY origin, node) AS first_hops")
                 .where("hops = first_hops")
                 .selectExpr("* EXCEPT (first_hops, level)", "level + 1 AS level", "hops > level AS moving")
@@ -52,20 +51,20 @@ def shortest_chains(graph: HopTable, origins: DataFrame, listing: bool = False)
     return materialize(reduce(DataFrame.union, reached).drop("level", "moving"))
 
 
-def sweep_pairs(graph: HopTable, searches: DataFrame, most_depth: int, listing: bool) -> DataFrame:
+def sweep_pairs(graph: HopTable, searches: DataFrame, most_depth: int, record: str | None) -> DataFrame:
     """Return the `walks.join_halves` of (`search`, `from_id`, `to_id`, `depth`), whose two ends differ.
 
     No gate lies more than one level before the target. So every chain that counts is a shortest chain to
     that level, which all pairs of an origin share, followed by a short tail, which all pairs of a target share.
     """
-    shortest = shortest_chains(graph, searches.selectExpr("bigint(from_id) AS origin").distinct(), listing)
+    shortest = shortest_chains(graph, searches.selectExpr("bigint(from_id) AS origin").distinct(), record)
     distances = shortest.selectExpr("origin AS from_id", "node AS to_id", "hops AS shortest_hops").distinct()
     halves = shortest.selectExpr(
         "origin AS from_id", "node", "hops + 1 AS shortest_hops", f"{as_half(shortest)} AS half"
     )
     return join_halves(
         searches.join(distances, ["from_id", "to_id"])
-        .join(_tails(graph, searches.select("to_id").distinct(), most_depth + 1, listing), "to_id")
+        .join(_tails(graph, searches.select("to_id").distinct(), most_depth + 1, record), "to_id")
         .where("hops <= greatest(depth, 0) + 1 AND (node = from_id OR NOT on_other_gate)")
         .join(halves, ["from_id", "node", "shortest_hops"])
         .selectExpr("*", "min(hops) OVER (PARTITION BY search, via) AS shortest_tail")
@@ -73,10 +72,10 @@ def sweep_pairs(graph: HopTable, searches: DataFrame, most_depth: int, listing:
     )
 
 
-def _tails(graph: HopTable, targets: DataFrame, most_hops: int, listing: bool) -> DataFrame:
+def _tails(graph: HopTable, targets: DataFrame, most_hops: int, record: str | None) -> DataFrame:
     """Walk back from each `to_id` through each gate, `via`. A walk ends when it is `on_other_gate`."""
     gates = graph.teammates().selectExpr("node AS to_id", "next_node AS node", "true AS is_gate")
-    tails = targets.selectExpr("to_id", "to_id AS node", "bigint(NULL) AS via", "true AS moving", *empty_chain(listing))
+    tails = targets.selectExpr("to_id", "to_id AS node", "bigint(NULL) AS via", "true AS moving", *empty_chain(record))
     for level in range(1, most_hops + 1):
         tails = (
             graph.hop(tails.drop("on_other_gate"), via="coalesce(via, next_node)")
@@ -92,36 +91,30 @@ def compare_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Return (`origin`, `driver_id`, `hops`, `delta`): `chains.compare_pairs` at depth 1 for every target.
 
     A chain that is one hop longer than the shortest ends parent -> gate -> target, where the gate is as far
-    from the origin as the target, and the parent is the origin or no teammate of the target.
+    from the origin as the target, and the parent is the origin or no teammate of the target. Checking each parent
+    would expand a hub once per parent. So all chains to a gate take the last hop together, and those whose three
+    drivers form a triangle are subtracted again.
     """
     shortest = shortest_chains(HopTable(edges), origins)
     levels = shortest.select("origin", "node", "hops")
-    to_gate = _extend(shortest.selectExpr("*", "node AS parent"), edges).join(levels, levels.columns, "left_semi")
-    level_with_gate = levels.selectExpr("origin", "node", "hops + 1 AS hops")
-    teammates = edges.selectExpr("driver_id AS parent", "rival_id AS node", "true AS parent_is_teammate")
-    longer = (
-        _extend(to_gate, edges)
-        .join(level_with_gate, levels.columns, "left_semi")
-        .join(teammates, ["parent", "node"], "left")
-        .where("parent = origin OR parent_is_teammate IS NULL")
+    sideways = shortest.join(edges.withColumnsRenamed({"driver_id": "node", "rival_id": "next_node"}), "node").join(
+        levels.withColumnRenamed("node", "next_node"), ["origin", "next_node", "hops"], "left_semi"
     )
+    triangles = with_mirrors(shared_teammates(edges), ["third_delta"]).selectExpr(
+        "driver_id AS node", "third_id", "rival_id AS next_node", "third_laps AS laps", "third_delta AS delta_per_lap"
+    )
+    barred = shortest.where("hops > 0").withColumns({name: -F.col(name) for name in ("chains", "total")})
+    barred = barred.join(triangles, "node")
+    for driver in ("third_id", "next_node"):
+        next_level = levels.selectExpr("origin", f"node AS {driver}", "hops - 1 AS hops")
+        barred = barred.join(next_level, next_level.columns, "left_semi")
+    moved = [f"{AFTER_HOP.get(name, name)} AS {name}" for name in shortest.columns]
     return (
-        shortest.union(longer.select(*shortest.columns))
+        shortest.union(sideways.selectExpr(*moved))
+        .union(barred.selectExpr(*moved))
         .groupBy("origin", F.col("node").alias("driver_id"))
         .agg(
             F.expr("min(hops) AS hops"),
             F.expr("coalesce(sum(bottleneck * total) / sum(bottleneck * chains), 0d) AS delta"),
         )
     )
-
-
-def _extend(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    return rows.join(edges.withColumnRenamed("driver_id", "node"), "node").selectExpr(
-        "origin",
-        "parent",
-        "rival_id AS node",
-        "hops + 1 AS hops",
-        "least(bottleneck, laps) AS bottleneck",
-        "chains",
-        "total + chains * delta_per_lap AS total",
-    )

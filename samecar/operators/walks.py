@@ -2,8 +2,11 @@
 
 A row stands for `chains` different chains that end at `node` after `hops` hops and whose weakest edge has
 `bottleneck` laps; `total` sums their gaps. Merging chains like this keeps a search polynomial although
-the number of chains can double with every hop. `chains` is a double for the same reason. Where chains are
-to be listed, a row also has a `trail`, the nodes before this one, which keeps it from being merged.
+the number of chains can double with every hop. `chains` is a double for the same reason.
+
+A row may also *record* one of two arrays. Its `trail` lists the nodes before this one, which keeps it from being
+merged. Its `steps` are the set of edges that any of its chains walks, by their numbers in the `HopTable`; the
+complement of a number stands for that edge reversed.
 """
 
 from __future__ import annotations
@@ -16,13 +19,29 @@ from pyspark.sql import functions as F
 
 from samecar.runtime import broadcast_if_small, fits_broadcast, materialize_measured
 
-_CHAIN_COLUMNS = ("hops", "bottleneck", "chains", "total", "trail")
+_CHAIN_COLUMNS = ("hops", "bottleneck", "chains", "total", "trail", "steps")
+# SQL for a row's columns once it has crossed the edge that it was joined with.
+AFTER_HOP = {
+    "node": "next_node",
+    "hops": "hops + 1",
+    "bottleneck": "least(bottleneck, laps)",
+    "total": "total + chains * delta_per_lap",
+    "trail": "array_append(trail, node)",
+    "steps": "array_append(steps, step)",
+}
 
 
-def empty_chain(listing: bool) -> list[str]:
+def empty_chain(record: str | None = None) -> list[str]:
     """Return SQL for the columns of a chain that has not left its first node."""
-    trail = ["CAST(array() AS array<bigint>) AS trail"] if listing else []
-    return ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total", *trail]
+    recorded = [f"CAST(array() AS array<bigint>) AS {record}"] if record else []
+    return ["0 AS hops", "bigint(NULL) AS bottleneck", "1d AS chains", "0d AS total", *recorded]
+
+
+def merge_alike(rows: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in `chains`, `total` and `steps`."""
+    merged = {"chains": "sum(chains)", "total": "sum(total)", "steps": "array_distinct(flatten(collect_list(steps)))"}
+    alike = rows.groupBy(*(name for name in rows.columns if name not in merged))
+    return alike.agg(*(F.expr(f"{sql} AS {name}") for name, sql in merged.items() if name in rows.columns))
 
 
 def as_half(rows: DataFrame) -> str:
@@ -35,7 +54,10 @@ def join_halves(met: DataFrame) -> DataFrame:
 
     `met` also holds `search` and that pair's `shortest_hops`.
     """
-    path = "concat(slice(array_append(half.trail, node), 2, half.hops), reverse(trail)) AS path"
+    records = {
+        "trail": "concat(slice(array_append(half.trail, node), 2, half.hops), reverse(trail)) AS path",
+        "steps": "concat(half.steps, transform(steps, step -> ~step)) AS steps",
+    }
     return met.selectExpr(
         "search",
         "half.hops + hops AS hops",
@@ -43,7 +65,7 @@ def join_halves(met: DataFrame) -> DataFrame:
         "least(half.bottleneck, bottleneck) AS bottleneck",
         "half.chains * chains AS chains",
         "half.total * chains - total * half.chains AS total",
-        *([path] if "trail" in met.columns else []),
+        *(sql for name, sql in records.items() if name in met.columns),
     )
 
 
@@ -59,7 +81,7 @@ class HopTable:
         # One row per driver that leads nowhere leaves a copy behind, so a hop reads its input only once.
         stay = degrees.withColumnRenamed("rival_id", "node")
         self._table, measured = materialize_measured(
-            onward.unionByName(stay, allowMissingColumns=True),
+            onward.unionByName(stay, allowMissingColumns=True).selectExpr("*", "monotonically_increasing_id() AS step"),
             row_count="count(*)",
             most_teammates="coalesce(max(next_degree), 0)",
         )
@@ -73,6 +95,12 @@ class HopTable:
         """Return (`node`, `next_node`) for every edge."""
         return self._table.where("next_node IS NOT NULL").select(*self.by, "node", "next_node")
 
+    def steps(self) -> DataFrame:
+        """Return the edge (`node`, `next_node`, `laps`, `delta_per_lap`) that each `step` stands for."""
+        both_ways = "stack(2, step, node, next_node, delta_per_lap, ~step, next_node, node, 0 - delta_per_lap)"
+        edges = self._table.where("next_node IS NOT NULL")
+        return edges.selectExpr(f"{both_ways} AS (step, node, next_node, delta_per_lap)", "laps")
+
     def with_hub_degree(self, rows: DataFrame, driver: str) -> DataFrame:
         """Add `<driver>_hub_degree`: the teammates of that column's driver, if too many to list once per search."""
         if not self.has_hubs:
@@ -82,9 +110,9 @@ class HopTable:
         return rows.join(degrees, [*self.by, driver], "left")
 
     def edges_to_hubs(self) -> DataFrame:
-        """Return (`node`, `hub`, `laps`, `delta_per_lap`)."""
+        """Return (`node`, `hub`, `laps`, `delta_per_lap`, `step`)."""
         edges = self._table.where(f"next_node IS NOT NULL AND next_degree > {self._hub_degree}")
-        return edges.selectExpr(*self.by, "node", "next_node AS hub", "laps", "delta_per_lap")
+        return edges.selectExpr(*self.by, "node", "next_node AS hub", "laps", "delta_per_lap", "step")
 
     def hop(self, rows: DataFrame, **extra: str) -> DataFrame:
         """Keep all `rows` and add, for those that are `moving`, one per teammate of their `node`.
@@ -92,14 +120,7 @@ class HopTable:
         `extra` gives SQL for further columns of the added rows, which may use `next_node` and
         `next_degree`. The `moving` column is used up.
         """
-        moved = {
-            "node": "next_node",
-            "hops": "hops + 1",
-            "bottleneck": "least(bottleneck, laps)",
-            "total": "total + chains * delta_per_lap",
-            "trail": "array_append(trail, node)",
-            **extra,
-        }
+        moved = AFTER_HOP | extra
         columns = [
             f"if(next_node IS NULL, {name}, {moved[name]}) AS {name}" if name in moved else name
             for name in rows.columns

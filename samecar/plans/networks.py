@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from samecar.functions.numbers import GAP_DECIMALS
 from samecar.keys import PAIR
-from samecar.operators import deltas, structure
+from samecar.operators import structure
 from samecar.operators.communities import modularity_communities
 from samecar.operators.components import driver_networks
+from samecar.operators.triangles import shared_teammates
 from samecar.plans import inputs
 from samecar.runtime import materialize
 from samecar.sources.tables import load_table
@@ -24,7 +25,7 @@ def teammate_graph(spark: SparkSession, root: str) -> DataFrame:
     by_id = "sort_array(collect_list(struct(rival_id, laps)))"
     listed = f"array_join(transform({by_id}, edge -> edge.rival_id || ':' || edge.laps), ',')"
     neighbours = (
-        deltas.teammate_edges(inputs.race_deltas(spark, root))
+        inputs.edges(spark, root, read_once=True)
         .groupBy("driver_id")
         .agg(F.expr("count(*) AS teammate_count"), F.expr("sum(laps) AS shared_laps"), F.expr(f"{listed} AS teammates"))
     )
@@ -64,7 +65,7 @@ def shared_teammate_check(spark: SparkSession, root: str) -> DataFrame:
     faster.
     """
     return (
-        structure.shared_teammates(inputs.edges(spark, root))
+        shared_teammates(inputs.edges(spark, root))
         .groupBy(*PAIR, F.col("laps").alias("direct_laps"), F.col("delta_per_lap").alias("direct_delta"))
         .agg(
             F.expr("count(*) AS shared_teammates"),

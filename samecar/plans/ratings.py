@@ -15,13 +15,11 @@ from samecar.runtime import materialize
 from samecar.sources.tables import load_tables
 
 AVERAGE_LAP_MS = 90_000
-# Pulls a rating towards the average as firmly as this many laps against an average driver would.
-RATING_PENALTY = 10
 EFFECT_PENALTY = 1
 CAR = ["constructor_id", "season"]
 
 
-def least_squares_ratings(spark: SparkSession, root: str, penalty: float = RATING_PENALTY) -> DataFrame:
+def least_squares_ratings(spark: SparkSession, root: str, penalty: float = ratings.PACE_PENALTY) -> DataFrame:
     """Fit one lap time per driver to all edges at once, each weighted by its laps.
 
     The `penalty` keeps drivers with little evidence close to the average.
@@ -30,12 +28,9 @@ def least_squares_ratings(spark: SparkSession, root: str, penalty: float = RATIN
     seconds, and the `laps` behind it.
     """
     edges = inputs.edges(spark, root)
-    terms = edges.where("driver_id < rival_id").selectExpr(
-        "driver_id AS a", "rival_id AS b", "laps AS weight", "delta_per_lap AS target"
-    )
     return (
-        fit_differences(terms, penalty)
-        .selectExpr("node AS driver_id", f"{AVERAGE_LAP_MS} + value AS rated_lap_ms")
+        ratings.pace_offsets(edges, penalty)
+        .selectExpr("driver_id", f"{AVERAGE_LAP_MS} + offset_ms AS rated_lap_ms")
         .join(edges.groupBy("driver_id").agg(F.expr("sum(laps) AS laps")), "driver_id")
     )
 
@@ -80,14 +75,9 @@ def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
     """
     paces = _relative_paces(*load_tables(spark, root, "results", "lap_times", "races"))
     seats = paces.groupBy("driver_id", *CAR).agg(F.expr("count(*) AS weight"), F.expr("avg(pace) AS target"))
-    # A car sorts next to one of its drivers, which keeps the two in one block of the solver. Its unknown is
-    # the negated effect, which turns the sum of effects into a difference.
-    terms = materialize(
-        seats.join(seats.groupBy(*CAR).agg(F.expr("min(driver_id) AS first_driver")), CAR).selectExpr(
-            "*", "array(driver_id) AS a", "array(first_driver, constructor_id, season) AS b"
-        )
-    )
-    effects = materialize(fit_differences(terms, EFFECT_PENALTY))
+    # A car's unknown is its negated effect, which turns the sum of effects into a difference.
+    terms = materialize(seats.selectExpr("*", "array(driver_id) AS a", "array(constructor_id, season) AS b"))
+    effects = fit_differences(terms, EFFECT_PENALTY)
     return (
         terms.join(effects.selectExpr("node AS a", "100 + value AS driver_index"), "a")
         .join(effects.selectExpr("node AS b", "100 - value AS car_index"), "b")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def export_ranking(ranking: DataFrame, path: str, group: str = "cohort_id", file_per_group: bool = False) -> None:
-    """Write `driverRef,meanPosition`, each `group` together and best first; ties go to the lowest id.
+def export_ranking(ranking: DataFrame, path: str, group: str | None = None, file_per_group: bool = False) -> None:
+    """Write `driverRef,meanPosition`, best first; ties go to the lowest id.
 
-    The group is a leading column, or with `file_per_group` a folder `<group>=<id>` of its own.
+    Several rankings are told apart by `group`: a leading column, or with `file_per_group` a folder `<group>=<id>`.
     """
+    groups = [group] if group else []
     rows = (
-        ranking.repartition(ranking.sparkSession.sparkContext.defaultParallelism, group)
-        .sortWithinPartitions(group, "mean_position", "driver_id")
-        .selectExpr(group, "driver_ref AS driverRef", "mean_position AS meanPosition")
+        ranking.repartition(ranking.sparkSession.sparkContext.defaultParallelism if group else 1, *groups)
+        .sortWithinPartitions(*groups, "mean_position", "driver_id")
+        .selectExpr(*groups, "driver_ref AS driverRef", "mean_position AS meanPosition")
     )
-    writer = rows.write.partitionBy(group) if file_per_group else rows.write
+    writer = rows.write.partitionBy(*groups) if file_per_group else rows.write
     writer.csv(
         path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
