@@ -21,6 +21,7 @@ from samecar.plans import (
     incidents,
     matrices,
     networks,
+    publishing,
     rankings,
     ratings,
     streams,
@@ -29,7 +30,7 @@ from samecar.plans import (
 from samecar.session import build_session, local_session
 from samecar.sources.tables import save_table
 
-TABLE_JOBS = (downloads, identities, audits, incidents, upkeep, streams)
+TABLE_JOBS = (downloads, identities, audits, incidents, upkeep, publishing, streams)
 PACE_JOBS = (gaps, careers, comparisons, matrices, rankings, networks, ratings, estimates)
 MODEL_JOBS = (ageing, duels, expected_laps, styles, circuits)
 JOB_MODULES = (*TABLE_JOBS, *PACE_JOBS, *MODEL_JOBS)

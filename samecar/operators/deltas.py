@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from samecar.keys import ENTRY, PAIR, RUN, TEAM
 from samecar.operators.blocks import BLOCK_LAPS, fold_laps, per_slot
-from samecar.operators.pairing import pair_drivers, with_group_size
+from samecar.operators.pairing import pair_drivers, with_group_size, with_mirrors
+from samecar.runtime import materialize
 
 
 def _team_rows(results: DataFrame) -> DataFrame:
@@ -100,3 +101,27 @@ def per_lap(totals: DataFrame) -> DataFrame:
 def teammate_edges(deltas: DataFrame) -> DataFrame:
     """Return the *edges* (`driver_id`, `rival_id`, `laps`, `delta_per_lap`): career gaps, in both directions."""
     return per_lap(pooled(deltas, PAIR))
+
+
+def edges_with_errors(deltas: DataFrame) -> DataFrame:
+    """Return the edges with their `comparisons`, the `standard_error` of the gap and their `extreme_race_id`."""
+    races = materialize(deltas.where("driver_id < rival_id"))
+    errors = (
+        races.join(teammate_edges(races).drop("laps"), PAIR)
+        .groupBy(*PAIR, "delta_per_lap")
+        .agg(
+            F.expr("count(*) AS comparisons"),
+            F.expr("sum(laps) AS laps"),
+            F.expr("sum(pow(delta_ms - delta_per_lap * laps, 2)) AS squares"),
+            F.expr("min_by(race_id, struct(-abs(delta_ms), race_id)) AS extreme_race_id"),
+        )
+        .selectExpr(
+            *PAIR,
+            "laps",
+            "comparisons",
+            "delta_per_lap",
+            "sqrt(try_divide(squares * comparisons, comparisons - 1)) / laps AS standard_error",
+            "extreme_race_id",
+        )
+    )
+    return with_mirrors(errors, ["delta_per_lap"])

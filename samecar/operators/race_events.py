@@ -1,17 +1,18 @@
-"""What happened during a race, read from its lap times: cautions slow the whole field and pit stops one car."""
+"""What happened during a race, read from its lap times: cautions, pit stops and traffic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.keys import LAP
-from samecar.operators.blocks import unfold_laps
+from samecar.keys import LAP, RUN
+from samecar.operators.blocks import BLOCK_LAPS, per_slot, slot_sum, unfold_laps
 from samecar.operators.laps import SLOW_RATIO, flying_blocks, flying_laps, timed_blocks
 from samecar.operators.medians import exact_medians
 from samecar.runtime import materialize
 
 FIELD_LAP = ["race_id", "lap"]
+STRETCH_IN_GAPS = 8
 
 
 def slow_field_laps(lap_times: DataFrame) -> DataFrame:
@@ -54,3 +55,37 @@ def pit_stop_laps(lap_times: DataFrame) -> DataFrame:
         .join(at_speed, FIELD_LAP, "left_semi")
         .selectExpr(*LAP, "milliseconds - fastest_ms AS lost_ms")
     )
+
+
+def following_laps(lap_times: DataFrame, within_ms: int) -> DataFrame:
+    """Return the laps that a driver ended at most `within_ms` behind the car ahead, with `ahead_id` and `gap_ms`.
+
+    A lap's field is ordered in short stretches of elapsed time, so that a huge race is shared by many tasks. The
+    cars at the end of a stretch are copied into the next one, to be followed there.
+    """
+    stretch = f"DIV {STRETCH_IN_GAPS * max(within_ms, 1)}"
+    before = "lag({}) OVER (PARTITION BY race_id, lap, stretch ORDER BY elapsed_ms, driver_id)".format
+    return (
+        _elapsed_times(lap_times)
+        .selectExpr("*", f"explode(sequence(elapsed_ms {stretch}, (elapsed_ms + {within_ms}) {stretch})) AS stretch")
+        .selectExpr("*", f"{before('driver_id')} AS ahead_id", f"elapsed_ms - {before('elapsed_ms')} AS gap_ms")
+        .where(f"stretch = elapsed_ms {stretch} AND gap_ms <= {within_ms}")
+        .select(*LAP, "ahead_id", "gap_ms")
+    )
+
+
+def _elapsed_times(lap_times: DataFrame) -> DataFrame:
+    """Return `elapsed_ms` at the end of each lap up to which all of a run's laps are timed."""
+    earlier = "OVER (PARTITION BY race_id, driver_id ORDER BY first_lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        timed_blocks(lap_times)
+        .selectExpr("*", f"{per_slot('int(durations[{0}] IS NOT NULL)')} AS timed")
+        .selectExpr(
+            "*",
+            f"coalesce(sum({slot_sum('timed')}) {earlier}, 0) AS carried_laps",
+            f"coalesce(sum({slot_sum('durations')}) {earlier}, 0) AS carried_ms",
+        )
+        .selectExpr("*", f"explode(sequence(0, {BLOCK_LAPS - 1})) AS slot")
+        .where(f"carried_laps + {slot_sum('timed', 'slot')} = first_lap + slot")
+        .selectExpr(*RUN, "int(first_lap + slot) AS lap", f"carried_ms + {slot_sum('durations', 'slot')} AS elapsed_ms")
+    )

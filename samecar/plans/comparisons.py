@@ -14,9 +14,9 @@ from samecar.keys import PAIR, QUESTION
 from samecar.operators import deltas, sweep
 from samecar.operators.chains import DEFAULT_DEPTH, compare_pairs, list_chains, with_weight_shares
 from samecar.operators.components import driver_networks, within_networks
+from samecar.operators.corridors import step_shares
 from samecar.operators.lookup import resolve_requests
 from samecar.plans import inputs
-from samecar.plans.gaps import build_teammate_deltas
 from samecar.runtime import literal_rows, materialize
 from samecar.sources.edges import load_edges
 from samecar.sources.tables import load_table
@@ -30,7 +30,7 @@ def direct_deltas(spark: SparkSession, root: str) -> DataFrame:
     Returns per request `from_id`, `to_id`, their shared `laps` and `delta_per_lap`; the last two are null if
     they were never compared.
     """
-    edges = deltas.teammate_edges(inputs.race_deltas(spark, root))
+    edges = inputs.edges(spark, root, read_once=True)
     return (
         inputs.requests(spark, root)
         .join(edges.withColumnsRenamed({"driver_id": "from_id", "rival_id": "to_id"}), ["from_id", "to_id"], "left")
@@ -38,19 +38,17 @@ def direct_deltas(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_named_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def compare_named_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Estimate the gap per lap that two drivers would have in the same car, for every request.
 
-    The edge table is built, stored under `out` and searched for chains between the two. The gap is the mean
-    of the chains' gaps, each weighted by the laps of its weakest edge.
+    The edge table is searched for chains between the two. The gap is the mean of the chains' gaps, each weighted
+    by the laps of its weakest edge.
 
     Returns per request `from_id`, `to_id`, `delta` and an `outcome`: 'compared', or why there is no answer,
     which is 'unknown_driver', 'no_teammates' or 'not_connected'.
     """
-    out = inputs.output_root(spark, out)
     requests = inputs.requests(spark, root)
-    build_teammate_deltas(spark, root, out)
-    return answer_requests(load_edges(spark, out), requests)
+    return answer_requests(inputs.edges(spark, root), requests)
 
 
 def compare_two(spark: SparkSession, root: str, from_ref: str, to_ref: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -103,6 +101,35 @@ def score_paths(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def comparison_error_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Say how sure each answer of `compare_named_drivers` is, from the race-to-race scatter of the edges it uses.
+
+    An edge's influence is the net share of the chains' weight that walks it, so one that many chains share is
+    still a single piece of evidence. An edge from one race has no scatter and counts as uncertain by its whole gap.
+    Scatter needs single races, so this job always starts from the laps.
+
+    Returns per request for two different, linked drivers `delta`, its `standard_error`, the `pairings` behind it
+    and how many of those are `one_off_pairings`.
+    """
+    requests = inputs.requests(spark, root).where("from_id != to_id")
+    edges = materialize(deltas.edges_with_errors(inputs.race_deltas(spark, root)))
+    bars = (
+        step_shares(edges, within_networks(edges, requests))
+        .selectExpr("*", "least(node, next_node) AS driver_id", "greatest(node, next_node) AS rival_id")
+        .groupBy(*QUESTION, *PAIR)
+        .agg(F.expr("sum(if(node < next_node, share, -share)) AS influence"))
+        .join(edges, PAIR)
+        .groupBy(*QUESTION)
+        .agg(
+            F.expr("sum(influence * delta_per_lap) AS delta"),
+            F.expr("sqrt(sum(pow(influence * coalesce(standard_error, delta_per_lap), 2))) AS standard_error"),
+            F.expr("count(*) AS pairings"),
+            F.expr("count_if(standard_error IS NULL) AS one_off_pairings"),
+        )
+    )
+    return requests.join(bars, QUESTION).drop(*QUESTION)
+
+
 def comparison_history(spark: SparkSession, root: str) -> DataFrame:
     """Show whether an answer is stable, by asking again with the evidence as it stood after each season.
 

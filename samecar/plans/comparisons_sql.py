@@ -1,6 +1,7 @@
 """The results of `comparisons`, stated for DuckDB."""
 
 from samecar.plans import inputs_sql as shared
+from samecar.plans.gaps_sql import EDGE_STANDARD_ERRORS
 
 _REQUESTED_CHAINS = f"""
 WITH RECURSIVE {shared.EDGES}, {shared.REQUESTS}, {shared.ONE_GRAPH},
@@ -33,6 +34,22 @@ SELECT request_id, array_to_string(path, ',') AS path_ids, gap AS path_delta, we
 FROM requests JOIN chains USING (from_id, to_id, depth)
 """
 
+COMPARISON_ERROR_BARS = f"""{_REQUESTED_CHAINS},
+hops AS (
+    SELECT request_id, delta, weight / pair_weight AS share, unnest([from_id] || path[:-2]) AS a, unnest(path) AS b
+    FROM requests JOIN chains USING (from_id, to_id, depth) JOIN compared USING (from_id, to_id, depth)
+    WHERE from_id != to_id
+),
+pairings AS (
+    SELECT request_id, delta, least(a, b) AS driver_id, greatest(a, b) AS rival_id, sum(share * sign(b - a)) AS influence
+    FROM hops GROUP BY ALL
+)
+SELECT request_id, delta, sqrt(sum((influence * coalesce(standard_error, abs(delta_per_lap))) ** 2)) AS standard_error,
+       count(*) AS pairings, count(*) - count(e.standard_error) AS one_off_pairings
+FROM pairings JOIN ({EDGE_STANDARD_ERRORS}) e USING (driver_id, rival_id)
+GROUP BY request_id, delta
+"""
+
 COMPARISON_HISTORY = f"""
 WITH RECURSIVE {shared.RACE_DELTAS}, {shared.REQUESTS},
 graphs AS MATERIALIZED (

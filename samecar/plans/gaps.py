@@ -58,15 +58,18 @@ def race_deltas(spark: SparkSession, root: str) -> DataFrame:
     return inputs.race_deltas(spark, root)
 
 
-def build_teammate_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_teammate_deltas(
+    spark: SparkSession, root: str, out: str | None = None, lap_table: str = "lap_times"
+) -> DataFrame:
     """Pool all `race_deltas` into the edge table, `teammate_lap_deltas`, and store it under `out`.
 
     An earlier edge table is replaced. With `out` equal to `root`, later graph jobs read this table and leave
-    the laps alone.
+    the laps alone. `lap_table` may name another table of laps, such as `trusted_laps`.
 
     Returns the stored rows: per ordered pair, the compared `laps` and `delta_per_lap`, the total gap over them.
     """
-    return save_edges(deltas.teammate_edges(inputs.race_deltas(spark, root)), inputs.output_root(spark, out))
+    races = deltas.race_deltas(*load_tables(spark, root, "results", lap_table))
+    return save_edges(deltas.teammate_edges(races), inputs.output_root(spark, out))
 
 
 def season_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -217,22 +220,4 @@ def edge_standard_errors(spark: SparkSession, root: str) -> DataFrame:
     Returns per ordered pair the number of `comparisons`, `delta_per_lap`, its `standard_error` as a ratio of
     sums (null after a single race) and `extreme_race_id`, the race with the largest gap, to look at first.
     """
-    races = materialize(inputs.race_deltas(spark, root).where("driver_id < rival_id"))
-    errors = (
-        races.join(deltas.teammate_edges(races).drop("laps"), PAIR)
-        .groupBy(*PAIR, "delta_per_lap")
-        .agg(
-            F.expr("count(*) AS comparisons"),
-            F.expr("sum(laps) AS laps"),
-            F.expr("sum(pow(delta_ms - delta_per_lap * laps, 2)) AS squares"),
-            F.expr("min_by(race_id, struct(-abs(delta_ms), race_id)) AS extreme_race_id"),
-        )
-        .selectExpr(
-            *PAIR,
-            "comparisons",
-            "delta_per_lap",
-            "sqrt(try_divide(squares * comparisons, comparisons - 1)) / laps AS standard_error",
-            "extreme_race_id",
-        )
-    )
-    return with_mirrors(errors, ["delta_per_lap"])
+    return deltas.edges_with_errors(inputs.race_deltas(spark, root)).drop("laps")

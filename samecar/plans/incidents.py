@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samecar.keys import LAP, RUN
 from samecar.operators import race_events
-from samecar.sources.tables import load_table
+from samecar.operators.deltas import distinct_entries
+from samecar.sources.tables import load_table, load_tables
+
+FOLLOWING_MS = 1_000
+SHORTEST_SPELL = 3
 
 
 def neutralised_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +38,7 @@ def neutralised_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pit_stop_laps(spark: SparkSession, root: str) -> DataFrame:
-    """Find the pit stops, which the tables do not record: laps on which one car was slow and the field was not.
+    """Find the pit stops from lap times alone: laps on which one car was slow and the field was not.
 
     A lap after the first is slow beyond 107% of the driver's best of that race. It counts as a stop if more
     than half of the field's laps of that number were not slow. A spin looks the same, and a stop under
@@ -42,3 +47,45 @@ def pit_stop_laps(spark: SparkSession, root: str) -> DataFrame:
     Returns `race_id`, `driver_id`, `lap` and `lost_ms`, the time lost against that best lap.
     """
     return race_events.pit_stop_laps(load_table(spark, root, "lap_times"))
+
+
+def pit_stop_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Hold the pit lane's log, the table `pit_stops`, against the stops that `pit_stop_laps` sees in the lap times.
+
+    Returns per lap that either names the `pit_ms` logged, the `lost_ms` seen and a `verdict`: 'confirmed' by both;
+    'booked_late' for a lap that is only seen and the next one, which is only logged; else 'unlogged' or 'unseen'.
+    """
+    lap_times, pit_stops = load_tables(spark, root, "lap_times", "pit_stops")
+    logged = pit_stops.selectExpr(*LAP, "milliseconds AS pit_ms", "true AS logged").distinct()
+    run = "OVER (PARTITION BY race_id, driver_id ORDER BY lap)"
+    verdict = f"""CASE WHEN logged AND lost_ms IS NOT NULL THEN 'confirmed'
+                       WHEN logged AND lag(if(logged, NULL, lap)) {run} = lap - 1L THEN 'booked_late'
+                       WHEN logged THEN 'unseen'
+                       WHEN lead(if(lost_ms IS NULL, lap, NULL)) {run} = lap + 1L THEN 'booked_late'
+                       ELSE 'unlogged' END AS verdict"""
+    return logged.join(race_events.pit_stop_laps(lap_times), LAP, "full").selectExpr(*LAP, verdict, "pit_ms", "lost_ms")
+
+
+def traffic_spells(
+    spark: SparkSession, root: str, within_ms: int = FOLLOWING_MS, shortest: int = SHORTEST_SPELL
+) -> DataFrame:
+    """Find where a driver was stuck behind one car, so that their lap times show that car's pace and not their own.
+
+    The order on the road comes from the summed lap times, for as long as none of a driver's laps is missing. A spell
+    is `shortest` or more consecutive laps that ended at most `within_ms` behind the same car.
+
+    Returns per spell its `first_lap` and `last_lap`, `ahead_id`, `mean_gap_ms` and whether the two are `teammates`.
+    """
+    lap_times, results = load_tables(spark, root, "lap_times", "results")
+    teams = distinct_entries(results).groupBy(*RUN).agg(F.expr("collect_set(constructor_id) AS teams"))
+    return (
+        race_events.following_laps(lap_times, within_ms)
+        .selectExpr("*", "lap - row_number() OVER (PARTITION BY race_id, driver_id, ahead_id ORDER BY lap) AS spell")
+        .groupBy(*RUN, "ahead_id", "spell")
+        .agg(F.expr("min(lap) AS first_lap"), F.expr("max(lap) AS last_lap"), F.expr("avg(gap_ms) AS mean_gap_ms"))
+        .where(f"last_lap - first_lap + 1 >= {int(shortest)}")
+        .join(teams, RUN, "left")
+        .join(teams.toDF("race_id", "ahead_id", "ahead_teams"), ["race_id", "ahead_id"], "left")
+        .selectExpr("*", "arrays_overlap(teams, ahead_teams) IS TRUE AS teammates")
+        .select(*RUN, "first_lap", "last_lap", "ahead_id", "mean_gap_ms", "teammates")
+    )
