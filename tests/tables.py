@@ -23,6 +23,7 @@ _COLUMNS = {
     "pair_requests": "request_id int64, from_ref string, to_ref string, additional_depth int32",
     "lap_corrections": """correction_id int64, race_id int64, driver_id int64, lap int32, milliseconds int64,
         voided bool, issued_at timestamp[us], reason string""",
+    "pit_stops": "race_id int64, driver_id int64, lap int32, milliseconds int64",
     "csv_files": "file_path string, header_line string",
     "csv_lines": "line_id int64, file_path string, line_text string",
 }
@@ -64,6 +65,30 @@ def correction(number, race, driver, lap_number, milliseconds, day, voided=None)
     return lap(race, driver, lap_number, milliseconds, correction_id=number, voided=voided, issued_at=issued_at)
 
 
+def duels(pairings):
+    """The `results` and `lap_times` of one race, numbered from 0, for each (driver, rival, laps, gap per lap)."""
+    cars = [(race, d, laps, ms) for race, (a, b, laps, gap) in enumerate(pairings) for d, ms in ((a, gap), (b, 0))]
+    return {
+        "results": [entry(race, 1, driver, laps) for race, driver, laps, _ in cars],
+        "lap_times": [row for race, driver, laps, ms in cars for row in run(race, driver, [90_000 + ms] * laps)],
+    }
+
+
+def named(ids):
+    """The `drivers` with these ids, each called d<id>."""
+    return [{"driver_id": driver, "driver_ref": f"d{driver}"} for driver in ids]
+
+
+def cohorts(members_by_cohort):
+    return [{"cohort_id": cohort, "driver_id": d} for cohort, members in members_by_cohort.items() for d in members]
+
+
+def requests(pairs, depth=None):
+    """The `pair_requests`, numbered from 0, about pairs of `named` drivers."""
+    refs = ({"from_ref": f"d{a}", "to_ref": f"d{b}"} for a, b in pairs)
+    return [{"request_id": number, "additional_depth": depth, **both} for number, both in enumerate(refs)]
+
+
 def awkward_rows(seed=5):
     """A small extra championship full of nulls, copies, ties, gaps, orphans and ids beyond 32 bits."""
     generator = random.Random(seed)

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from samecar.operators import chains, search, sweep, walks
-from tests import brute_force
+from samecar.operators import chains, corridors, search, sweep, walks
+from samecar.plans import matrices, rankings
+from tests import brute_force, tables
 from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings
 
 PAIR_SCHEMA = "from_id long, to_id long, depth int"
@@ -127,10 +128,45 @@ def test_a_sweep_equals_brute_force_for_every_target(spark, tangle):
     assert_same_rows(swept.collect(), expected)
 
 
+def test_a_sweep_does_not_expand_a_hub_once_per_parent(spark):
+    # Every parent leads to the hub and to one of the hub's teammates: 400 million ways, were they all listed.
+    origin, hub, parents = 0, 10**6, range(1, 20_001)
+    pairings = [row for p in parents for row in ((origin, p, 5, 1), (p, hub, 5, 1), (p, -p, 5, 1), (hub, -p, 5, 7))]
+    swept = sweep.compare_from(frame(spark, mirrored(pairings), EDGE_SCHEMA), frame(spark, [(origin,)], "origin long"))
+    deltas = swept.where("driver_id < 0").selectExpr("min(delta)", "max(delta)", "count(*)")
+    mean = (2 + 9 * (len(parents) - 1)) / len(parents)
+    assert_same_rows(deltas.collect(), [(mean, mean, len(parents))])
+
+
+@pytest.mark.parametrize(("hub_degree", "targets_to_sweep"), [(5, 100), (1000, 5)])
+def test_the_share_of_each_edge_equals_brute_force(spark, tangle, monkeypatch, hub_degree, targets_to_sweep):
+    monkeypatch.setattr(walks, "hub_degree", lambda _: hub_degree)
+    monkeypatch.setattr(chains, "FEWEST_TARGETS_TO_SWEEP", targets_to_sweep)
+    monkeypatch.setattr(chains, "ROWS_PER_SEARCH", 10**6)
+    rows, graph, pairs = tangle
+    pairs, shares = [pair for pair in pairs if pair[0] != pair[1]], Counter()
+    for pair in pairs:
+        weights = {chain: brute_force.score(graph, chain)[1] for chain in brute_force.chains(graph, *pair)}
+        for chain, weight in weights.items():
+            shares.update({(*pair, *step): weight / sum(weights.values()) for step in itertools.pairwise(chain)})
+    found = corridors.step_shares(frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
+    assert_same_rows(found.drop("laps", "delta_per_lap").collect(), [(*key, share) for key, share in shares.items()])
+
+
+LAYERS = [[0], *([100 * level + i for i in range(10)] for level in range(1, 12)), [1]]
+LAYERED = [(a, b, 7, b % 10) for here, there in itertools.pairwise(LAYERS) for a in here for b in there]
+
+
+def test_a_hundred_billion_chains_are_weighed_and_resampled_without_listing_them(spark, tmp_path):
+    root = tables.write(tmp_path, **tables.duels(LAYERED), cohorts=tables.cohorts({1: [0, 1]}))
+    expected = [(1, driver, 2, 0.2, False) for layer in LAYERS[1:-1] for driver in layer]
+    assert_same_rows(matrices.linking_drivers(spark, root).collect(), expected)
+    intervals = rankings.bootstrap_ranking_intervals(spark, root, replicates=3)
+    assert_same_rows(intervals.select("driver_id", "first_share").collect(), [(0, 0.0), (1, 1.0)])
+
+
 def test_a_hundred_billion_chains_are_compared_without_listing_them(spark):
-    layers = [[0], *([100 * level + i for i in range(10)] for level in range(1, 12)), [1]]
-    pairings = [(a, b, 7, b % 10) for here, there in itertools.pairwise(layers) for a in here for b in there]
-    edges = frame(spark, mirrored(pairings), EDGE_SCHEMA)
+    edges = frame(spark, mirrored(LAYERED), EDGE_SCHEMA)
     compared = chains.compare_pairs(edges, frame(spark, [(0, 1, 1)], PAIR_SCHEMA))
     assert_same_rows(compared.collect(), [(0, 1, 1, 11 * 4.5 + 1, 12)])
 

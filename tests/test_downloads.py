@@ -66,6 +66,28 @@ def test_a_tree_becomes_one_table_per_stem(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("lines", "catalogue", "rows"),
+    [
+        (["id,Id,", "1,x"], [("id", "integer", 0), ("Id", "string", 0), ("", "string", 1)], [(1, "x", None)]),
+        (["n", "9" * 40, "-7"], [("n", "integer", 0)], [("9" * 40,), ("-7",)]),
+        (["n", "9" * 40, "0.5"], [("n", "double", 0)], [(1e40,), (0.5,)]),
+        (["a,b", " ", "", "a,b"], [("a", "string", 0), ("b", "string", 1)], [(" ", None), ("a", "b")]),
+    ],
+    ids=["clashing headers", "forty digits", "forty digits and a fraction", "a space and a repeated header"],
+)
+def test_the_catalogue_tells_what_the_file_said_and_no_value_is_lost(spark, tmp_path, lines, catalogue, rows):
+    described = downloads.ingest_csv_tree(spark, write_tree(tmp_path / "tree", {"t.csv": lines}), tmp_path)
+    assert [(row.column_name, row.value_type, row.null_count) for row in described.collect()] == catalogue
+    assert [tuple(row) for row in load_table(spark, tmp_path, "t").collect()] == rows
+
+
+def test_a_file_that_is_read_in_many_parts_loses_only_its_header(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    table = csv_ingest.read_csv(spark, f"{write_tree(tmp_path, {'t.csv': ['n', *map(str, range(2000))]})}/t.csv")
+    assert sorted(row.n for row in table.collect()) == list(range(2000))
+
+
 def test_a_stopped_ingest_is_finished_without_touching_finished_tables(spark, tmp_path):
     folder, out = write_tree(tmp_path / "tree", TREE), tmp_path / "out"
     csv_ingest.ingest_file(spark, f"{folder}/b/deep/er/laps.csv", out)
@@ -163,6 +185,11 @@ def test_a_download_is_ranked_from_the_command_line_and_a_rerun_skips_every_stag
     expected = [(7, 2, 2024, "quick, very", 3, 0.0), (7, 3, 2024, None, 3, 1.0), (7, 1, 2024, "slow", 3, 2.0)]
     assert_same_rows(downloads.rank_season_from_csv(spark, folder, out, trials=500).collect(), expected)
     assert file_states(out) == stored
+    for changed in {"trials": 500, "seed": 1}, {"trials": 7, "seed": 1}:
+        stored = file_states(out)
+        assert_same_rows(downloads.rank_season_from_csv(spark, folder, out, **changed).collect(), expected)
+        redone = {path.relative_to(out).parts[0] for path, _ in file_states(out).items() - stored.items()}
+        assert redone == {"season_rankings.parquet", "season_rankings", "unranked_members.parquet"}
 
     capsys.readouterr()
     cli.main(["compare_two", str(out), "slow", "rapid", "--depth", "0"], spark)
@@ -186,8 +213,8 @@ def test_a_single_championship_is_ingested_built_and_ranked_step_by_step(spark,
     cli.main(["build_teammate_deltas", root, "--out", root], spark)
     cli.main(["rank_drivers", root, "1,3,404", "--out", root], spark)
 
-    parts = (tmp_path / "tables" / "cohort_rankings").glob("*.csv")
-    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == ["1,steady,0.0", "1,slow,1.0"]
+    (ranking_file,) = (tmp_path / "tables" / "cohort_rankings").glob("*.csv")
+    assert ranking_file.read_text().splitlines() == ["driverRef,meanPosition", "steady,0.0", "slow,1.0"]
     assert all("teammate_lap_deltas" in path for path in inputs.edges(spark, root).inputFiles())
     by_season = gaps.season_deltas(spark, root).where("driver_id = 2").select("season", "rival_id", "delta_per_lap")
     assert_same_rows(by_season.collect(), [(2023, 1, -5.0), (2024, 3, -3.0)])

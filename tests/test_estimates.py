@@ -7,7 +7,7 @@ import pytest
 from samecar.operators import bootstrap
 from samecar.operators.cohorts import ScreenedCohorts
 from samecar.operators.deltas import teammate_edges
-from samecar.plans import estimates, inputs_sql
+from samecar.plans import estimates, inputs_sql, rankings
 from samecar.runtime import materialize
 from tests import brute_force, tables
 from tests.support import assert_same_rows, frame, mirrored, query
@@ -82,9 +82,8 @@ def test_resampled_rankings_redo_the_comparisons_and_move_only_close_drivers(spa
     cohorts = ScreenedCohorts.of(materialize(teammate_edges(deltas)), listed)
 
     pairings = defaultdict(list)
-    for a, b, replicates in bootstrap.resampled_edges(deltas, 5, seed=1).collect():
-        for replicate, laps, delta in replicates:
-            pairings[replicate].append((a, b, laps, delta))
+    for replicate, *edge in bootstrap.resampled_edges(deltas, 5, seed=1).where("driver_id < rival_id").collect():
+        pairings[replicate].append(edge)
     expected = [
         (*pair, 1, replicate, brute_force.compare(brute_force.adjacency(mirrored(edges)), *pair))
         for replicate, edges in pairings.items()
@@ -96,3 +95,17 @@ def test_resampled_rankings_redo_the_comparisons_and_move_only_close_drivers(spa
     spans = [(row.driver_id, row.low_place, row.high_place, row.first_share) for row in rows]
     assert spans == [(1, 0, 0, 1), (2, 1, 2, 0), (3, 1, 2, 0), (4, 3, 3, 0), (9, 0, 0, 1)]
     assert rows[1].mean_place == pytest.approx(1.5, abs=0.15)
+
+
+def test_the_noise_of_trials_is_not_reported_as_doubt_about_races(spark, tmp_path):
+    # With one race per pair and one chain per comparison, every replicate has the same contradictory matrix.
+    ring = [(n, (n + 1) % 10, 1, -50) for n in range(10)]
+    graph, members = brute_force.adjacency(mirrored(ring)), [0, 1, 3, 4, 7]
+    slower = {pair for pair in itertools.permutations(members, 2) if brute_force.compare(graph, *pair) > 0}
+    ends = [brute_force.sorted_order(start, slower) for start in itertools.permutations(members)]
+    order = sorted(members, key=lambda driver: sum(end.index(driver) for end in ends))
+    assert len(set(map(tuple, ends))) > 1
+
+    root = tables.write(tmp_path, **tables.duels(ring), cohorts=tables.cohorts({1: members}))
+    rows = rankings.bootstrap_ranking_intervals(spark, root).orderBy("mean_place").collect()
+    assert [(row.driver_id, row.low_place, row.high_place) for row in rows] == [(d, n, n) for n, d in enumerate(order)]

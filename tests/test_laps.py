@@ -56,3 +56,37 @@ def test_a_single_lost_lap_is_restored_from_the_race_time(spark, tmp_path):
             (5, "mismatch", 1, -97, None),
         ],
     )
+
+
+def test_the_pit_lane_log_is_held_against_the_lap_times(spark, tmp_path):
+    logged = [tables.lap(1, 1, 2, 24), tables.lap(1, 1, 2, 24), tables.lap(1, 2, 4, None), tables.lap(1, 3, 8, 26)]
+    root = tables.write(tmp_path / "logged", write_race(tmp_path), pit_stops=logged)
+    assert_same_rows(
+        incidents.pit_stop_audit(spark, root).drop("race_id").collect(),
+        [
+            (1, 2, "confirmed", 24, 25),
+            (2, 4, "unseen", None, None),
+            (3, 7, "booked_late", None, 28),
+            (3, 8, "booked_late", 26, None),
+            (4, 8, "unlogged", None, 25),
+        ],
+    )
+
+
+def test_a_spell_needs_three_close_laps_behind_one_car_and_no_missing_lap(spark, tmp_path):
+    runs = {
+        1: [79_500, *[80_000] * 19],
+        # Exactly a second behind, but a millisecond more on lap 4.
+        2: [80_500, 80_000, 80_000, 80_001, 79_999, *[80_000] * 15],
+        # Level with driver 2 until lap 4 goes missing.
+        3: [80_500, 80_000, 80_000, None, 160_000, *[80_000] * 15],
+        # Close for two laps only.
+        4: [80_600, 80_000, 99_000],
+    }
+    root = tables.write(
+        tmp_path,
+        results=[tables.entry(1, team, driver, 20) for team, driver in [(7, 1), (7, 2), (None, 2), (None, 3)]],
+        lap_times=[lap for driver, durations in runs.items() for lap in tables.run(1, driver, durations)] * 2,
+    )
+    expected = [(1, 2, 1, 3, 1, 1000.0, True), (1, 2, 5, 20, 1, 1000.0, True), (1, 3, 1, 3, 2, 0.0, False)]
+    assert_same_rows(incidents.traffic_spells(spark, root).collect(), expected)

@@ -1,5 +1,6 @@
 """The jobs whose results SQL cannot state, run from the tables of a championship small enough for brute force."""
 
+import hashlib
 import itertools
 
 import numpy as np
@@ -22,14 +23,13 @@ PLACES = {driver: np.array([order.index(driver) for order in OUTCOMES]) for driv
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
     """Driver 6 never races, 9 races alone and unregistered, and the cohorts hold repeats and strangers."""
-    cars = [(race, d, laps, ms) for race, (a, b, laps, gap) in enumerate(PAIRINGS) for d, ms in ((a, gap), (b, 0))]
-    members = {1: [*CIRCLE, 1, 6, 7, 404], 2: [8], 3: [404]}
+    raced = tables.duels(PAIRINGS)
     return tables.write(
         tmp_path_factory.mktemp("championship"),
-        results=[tables.entry(race, 1, driver, laps) for race, driver, laps, _ in cars] + [tables.entry(0, None, 9, 3)],
-        lap_times=[lap for race, driver, laps, ms in cars for lap in tables.run(race, driver, [90_000 + ms] * laps)],
+        results=[*raced["results"], tables.entry(0, None, 9, 3)],
+        lap_times=raced["lap_times"],
         drivers=[{"driver_id": driver, "driver_ref": None if driver == 2 else f"d{driver}"} for driver in range(1, 9)],
-        cohorts=[{"cohort_id": cohort, "driver_id": driver} for cohort in members for driver in members[cohort]],
+        cohorts=tables.cohorts({1: [*CIRCLE, 1, 6, 7, 404], 2: [8], 3: [404]}),
     )
 
 
@@ -44,6 +44,15 @@ def test_ahead_shares(spark, root):
     assert_same_rows(rankings.ahead_shares(spark, root).collect(), expected, tolerance=0.01)
 
 
+def test_replayed_trials_start_in_md5_order_and_end_where_three_bubble_sorts_do(spark, root):
+    trials = range(rankings.REPLAY_TRIALS)
+    starts = [sorted(CIRCLE, key=lambda d: hashlib.md5(f"42:{trial}:{d}".encode()).hexdigest()) for trial in trials]
+    ends = {d: [brute_force.sorted_order(start, SLOWER).index(d) for start in starts] for d in CIRCLE}
+    expected = [(1, t, d, starts[t].index(d), ends[d][t], float(np.mean(ends[d]))) for t in trials for d in CIRCLE]
+    expected += [(2, trial, 8, 0, 0, 0.0) for trial in trials]
+    assert_same_rows(rankings.replay_seeded_trials(spark, root).collect(), expected)
+
+
 def test_fewest_upsets_order(spark, root):
     def upsets(order):
         return sum(pair in SLOWER for pair in itertools.combinations(order, 2))
@@ -57,7 +66,7 @@ def test_fewest_upsets_order(spark, root):
 def test_rank_all_drivers(spark, root):
     expected = [(1, driver, None if driver == 2 else f"d{driver}", 5, PLACES[driver].mean()) for driver in CIRCLE]
     expected += [(6, 6, "d6", 1, 0.0), (7, 7, "d7", 2, 1.0), (7, 8, "d8", 2, 0.0), (9, 9, None, 1, 0.0)]
-    ranked = rankings.rank_all_drivers(spark, root, trials=100_000).drop("place")
+    ranked = rankings.rank_all_drivers(spark, root).drop("place")
     assert_same_rows(ranked.collect(), expected, tolerance=0.02)
 
 

@@ -1,11 +1,12 @@
 """The distributed fits against dense linear algebra and plain loops."""
 
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from samecar.operators.linear import SparseSolver
+from samecar.operators import linear
 from samecar.operators.ratings import bradley_terry
 from samecar.plans import gaps_sql, inputs_sql, ratings
 from tests.support import assert_same_rows, frame, query
@@ -98,16 +99,16 @@ def test_season_elo_ratings(spark, league):
     assert_same_rows(ratings.season_elo_ratings(spark, league).collect(), expected)
 
 
-@pytest.mark.parametrize("symmetric", [True, False])
-def test_a_system_of_several_blocks_is_solved(spark, symmetric):
-    generator = np.random.default_rng(1)
-    weights = generator.random((40, 40)) * (generator.random((40, 40)) < 0.08) * (1 - np.eye(40))
-    weights[0], weights[:, 0] = 0, 0
-    weights = weights + weights.T if symmetric else weights
-    diagonal, rhs = 3 * weights.sum(axis=1) + 1, generator.normal(size=40)
+def test_a_system_with_a_hub_is_solved_in_many_partitions_with_one_write_per_pass(spark, as_if_large, monkeypatch):
+    generator, size = np.random.default_rng(1), 60
+    weights = np.triu(generator.random((size, size)) * (generator.random((size, size)) < 0.05), 1)
+    weights[0], weights[1, 2:] = 0, 1
+    weights += weights.T
+    diagonal, rhs = 3 * weights.sum(axis=1) + 1, generator.normal(size=size)
     links = [(node, other, weights[node, other]) for node, other in np.argwhere(weights).tolist()]
-    couplings = frame(spark, links + [(node, None, 0.0) for node in range(40)], "node int, other int, weight double")
-    equations = frame(spark, zip(range(40), diagonal, rhs), "node int, diagonal double, rhs double")
-    solved = SparseSolver(couplings, entries_per_block=70).solve(equations, couplings, symmetric)
+    couplings = frame(spark, links, "node int, other int, weight double")
+    equations = frame(spark, zip(range(size), diagonal, rhs), "node int, diagonal double, rhs double")
+    monkeypatch.setattr(linear, "materialize_measured", write := Mock(wraps=linear.materialize_measured))
     expected = np.linalg.solve(np.diag(diagonal) - weights, rhs)
-    assert_same_rows(solved.collect(), enumerate(expected.tolist()), tolerance=1e-8)
+    assert_same_rows(linear.solve(equations, couplings).collect(), enumerate(expected.tolist()), tolerance=1e-8)
+    assert write.call_count < 15

@@ -1,12 +1,15 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
-from samecar.plans import inputs, upkeep, upkeep_sql
-from samecar.sources import commits
+from samecar.plans import comparisons, gaps, inputs, networks, rankings, streams, upkeep, upkeep_sql
+from samecar.sources import commits, pruning, stores
 from samecar.sources.commits import AppendTable, KeyedTable
+from samecar.sources.edges import LAP_FEED, EdgeTableConflictError, load_edges
 from samecar.sources.tables import MissingTableError
 from tests import tables
-from tests.support import assert_same_rows, file_states, frame, query
+from tests.support import assert_same_rows, file_states, frame, mirrored, physical_plan, query
 from tests.tables import correction, entry, run
 
 
@@ -25,16 +28,18 @@ def test_a_keyed_table_survives_a_stopped_write_and_compaction(spark, tmp_path,
         table().upsert(rows((1, 0)).selectExpr("id", "int(1 / score) AS score"), "second")
     (tmp_path / "scores" / "0000000002-second").mkdir(exist_ok=True)
     (tmp_path / "scores" / "0000000002-second" / "part-0.parquet").write_bytes(b"PAR1")
-    assert not table().has_commit("second")
+    assert table().labels() == ["first"]
     assert_same_rows(table().read().collect(), [(1, 10), (2, 20), (3, 30)])
 
     table().upsert(rows((1, None), (2, -1), (4, 40)), "second", delete_where="score < 0")
     table().upsert(rows((4, 41)), "third")
     table().upsert(rows((5, 50)), "fourth")
-    assert table().has_commit("compacted") and table().has_commit("second")
+    assert table().labels() == ["first", "second", "third", "compacted", "fourth"]
     assert_same_rows(table().read().collect(), [(1, None), (3, 30), (4, 41), (5, 50)])
     assert_same_rows(table().read(matching=rows((2, 0), (4, 0), (4, 1)).select("id")).collect(), [(4, 41)])
-    assert_same_rows(table().read(within="id BETWEEN 2 AND 4").collect(), [(3, 30), (4, 41)])
+    assert table().read(matching=rows().select("id")).collect() == []
+    monkeypatch.setattr(pruning, "MOST_LISTED_VALUES", 2)
+    assert_same_rows(table().read(matching=rows((2, 0), (3, 0), (4, 0)).select("id")).collect(), [(3, 30), (4, 41)])
 
 
 def test_a_label_appended_twice_counts_once(spark, tmp_path):
@@ -99,3 +104,93 @@ def test_seasons_are_appended_once_and_without_earlier_laps(spark, tmp_path):
     assert_same_rows(upkeep.append_season_deltas(spark, delivery, out).collect(), expected)
     assert file_states(out) == stored
     assert_same_rows(inputs.edges(spark, out).collect(), [row[:4] for row in expected])
+
+
+def write_seasons(root, seasons, **more):
+    """One two-lap race between the same two drivers in each season; driver 1 is a millisecond per lap faster."""
+    return tables.write(
+        root,
+        races=[{"race_id": season, "season": season} for season in seasons],
+        results=[entry(season, 1, driver, 2) for season in seasons for driver in (1, 2)],
+        lap_times=[lap for season in seasons for driver in (1, 2) for lap in run(season, driver, [100 + driver] * 2)],
+        **more,
+    )
+
+
+def test_a_skipped_or_late_season_is_caught_up(spark, tmp_path):
+    deliveries = [([2019, 2021, 2022], 6), ([2019, 2021, 2022, 2023, 2024], 10), (range(2019, 2025), 12)]
+    for number, (seasons, laps) in enumerate(deliveries):
+        appended = upkeep.append_season_deltas(spark, write_seasons(tmp_path / str(number), seasons), tmp_path)
+        assert_same_rows(appended.collect(), [(1, 2, laps, -1.0, 2), (2, 1, laps, 1.0, 2)])
+
+
+def test_all_graph_jobs_see_a_refresh_of_the_built_table_and_then_a_rebuild(spark, tmp_path):
+    struck = [correction(lap, 2024, 2, lap, None, day=1, voided=True) for lap in (1, 2)]
+    root = write_seasons(
+        tmp_path,
+        [2023, 2024],
+        lap_corrections=[correction(3, 2023, 1, 1, 199, day=1), *struck],
+        drivers=tables.named([1, 2]),
+        pair_requests=tables.requests([(1, 2)]),
+        cohorts=tables.cohorts({1: [1, 2]}),
+    )
+    gaps.build_teammate_deltas(spark, root, root)
+    upkeep.refresh_corrected_deltas(spark, root, root)
+    assert comparisons.direct_deltas(spark, root).first().delta_per_lap == 48
+    assert comparisons.compare_named_drivers(spark, root).first().delta == 48
+    assert comparisons.score_paths(spark, root).first().path_delta == 48
+    assert networks.teammate_graph(spark, root).first().shared_laps == 2
+    assert rankings.rank_cohorts(spark, root, root, trials=10).where("driver_id = 1").first().mean_position == 1
+    gaps.build_teammate_deltas(spark, root, root)
+    assert_same_rows(load_edges(spark, root).collect(), mirrored([(1, 2, 4, -1)]))
+
+
+@pytest.mark.parametrize("first_job", [gaps.build_teammate_deltas, upkeep.refresh_corrected_deltas])
+def test_nothing_is_added_to_edges_that_another_job_wrote(spark, tmp_path, first_job):
+    root = write_seasons(tmp_path, [2024])
+    first_job(spark, root, root)
+    with pytest.raises(EdgeTableConflictError, match="cannot follow seasons"):
+        upkeep.append_season_deltas(spark, root, root)
+    (tmp_path / "lap_times").mkdir()
+    with pytest.raises(EdgeTableConflictError, match="cannot follow lap_feed"):
+        streams.stream_teammate_deltas(spark, root, root, root)
+    assert_same_rows(load_edges(spark, root).collect(), mirrored([(1, 2, 2, -1)]))
+
+
+def test_a_half_written_edge_table_is_not_opened(spark, tmp_path):
+    root = write_seasons(tmp_path, [2024])
+    gaps.build_teammate_deltas(spark, root, root)
+    (tmp_path / "teammate_lap_deltas.parquet" / "_SUCCESS").unlink()
+    with pytest.raises(MissingTableError, match="half-written"):
+        comparisons.compare_two(spark, root, "d1", "d2")
+
+
+def race_deltas(races, delta_ms):
+    """One race of ten laps for each id, between one of a hundred pairs."""
+    pair = "id % 100 AS driver_id", "100 + id % 100 AS rival_id"
+    return races.selectExpr("id AS race_id", "1L AS constructor_id", *pair, f"{delta_ms}L AS delta_ms", "10L AS laps")
+
+
+def test_revising_one_race_neither_scans_nor_pools_the_others(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    edges = stores.RevisableEdges(spark, tmp_path, LAP_FEED)
+    edges.revise(race_deltas(spark.range(1000), 5), "history")
+    monkeypatch.setattr(stores, "materialize_counted", compared := Mock(wraps=stores.materialize_counted))
+    monkeypatch.setattr(stores, "pooled", pooled := Mock(wraps=stores.pooled))
+    edges.revise(race_deltas(spark.range(307, 308), 55), "change")
+    assert "EqualTo(race_id,307)" in physical_plan(compared.call_args.args[0])
+    assert "In(driver_id, [107,7])" in physical_plan(pooled.call_args.args[0])
+    assert pooled.call_args.args[0].count() == 4
+    assert_same_rows(edges.read().where("abs(delta_ms) != 50").collect(), [(7, 107, 100, 100), (107, 7, 100, -100)])
+
+
+def test_a_revision_that_stops_between_its_two_commits_is_completed_once(spark, tmp_path, monkeypatch):
+    def edges():
+        return stores.RevisableEdges(spark, tmp_path, LAP_FEED)
+
+    edges().revise(race_deltas(spark.range(2), 5), "first")
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(stores, "pooled", Mock(side_effect=InterruptedError))
+        edges().revise(race_deltas(spark.range(1), 6), "second")
+    edges().revise(race_deltas(spark.range(1, 2), 7), "third")
+    assert_same_rows(edges().read().where("delta_ms > 0").collect(), [(0, 100, 10, 6), (1, 101, 10, 7)])
