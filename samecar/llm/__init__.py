@@ -7,5 +7,8 @@ Operators take a DataFrame of documents with an integer `doc_id` and a `text`. U
 - an empty table gives an empty result with the usual columns;
 - further columns, whatever their names, are ignored, or passed through where the result is documents.
 
+Most operators read their input more than once, so it should be a stored table. A task holds a few megabytes of
+text at a time, or one document if that is longer.
+
 `queries` applies each operator to the tables of a root folder. Nothing outside this package imports it.
 """

@@ -13,6 +13,8 @@ from samecar.runtime import materialize
 # Enough slices for hashing to deal them evenly over the shuffle partitions.
 SLICES_PER_PARTITION = 8
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+BATCH_LIMIT, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def whole_text() -> Column:
@@ -23,22 +25,29 @@ def whole_text() -> Column:
 def texts(docs: DataFrame) -> DataFrame:
     """Return `doc_id`, a `text` that is never null, and the untouched document as the struct `row`.
 
-    Working columns can thus never clash with the caller's. Spark reads `row` only if it is used.
+    Working columns can thus never clash with the caller's. Spark reads `row` only if it is used. Unless the
+    session has its own limit on the bytes of an Arrow batch, it is given one that suits texts.
     """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_LIMIT, settings.get(BATCH_LIMIT, TEXT_BATCH_BYTES))
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("row"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Return `texts` with a `key` that is unique, never null and ordered like `doc_id`.
+    """Return `texts` with the `key` of `with_key`."""
+    return with_key(texts(docs))
+
+
+def with_key(rows: DataFrame) -> DataFrame:
+    """Add to rows of `doc_id` and `row` a `key` that is unique, never null and ordered like `doc_id`.
 
     Ids that already are such a key are used as they are. Otherwise the rows are sorted and stored once: null
-    ids come last, and rows that share an id are ordered by a hash of their text.
+    ids come last, and rows that share an id are ordered by a hash of their content.
     """
-    rows = texts(docs)
     if rows.select(F.count("*") == F.count_distinct("doc_id")).first()[0]:
         return rows.withColumn("key", F.col("doc_id"))
     arrived = rows.withColumn("key", F.monotonically_increasing_id())
-    ordered = arrived.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "key")
+    ordered = arrived.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")), "key")
     return stored(ordered.withColumn("key", F.monotonically_increasing_id()))
 
 
