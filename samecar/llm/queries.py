@@ -41,14 +41,10 @@ def shard_manifest(spark: SparkSession, root: str) -> DataFrame:
     Columns: `doc_id`, `size` (bytes of the text and a separator), `text_crc32`, `law` (what the shards have
     equal), `shard`, `slot` and `grown_shard` (null, since one more shard means a new deal).
     """
-    return sharding.assign_shards(_documents(spark, root), SHARDS).select(
-        "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    size, checksum = F.octet_length(whole_text()).cast("long") + 1, F.crc32(whole_text())
+    described = _documents(spark, root).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    return sharding.assign_shards(described, SHARDS).selectExpr(
+        *described.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -20,11 +20,13 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     The shards' row counts are at most one apart. The result depends on the ids and `seed`, not on how `docs`
     is ordered or partitioned. Every row gets a slot of its own, also a repeated one or one with nulls, and is
-    otherwise unchanged. Input columns named like the three new ones are replaced.
+    otherwise unchanged. Input columns named like the three new ones are replaced. Only `doc_id` is needed, so
+    a manifest can be drawn up without moving any text.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows, count = corpus.numbered(corpus.keyed(docs).select("key", "row"), ["key"], "row_number")
+    keyed = corpus.with_key(docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")))
+    rows, count = corpus.numbered(keyed.drop("doc_id"), ["key"], "row_number")
     position = F.arrow_udf(feistel.permutation(count, seed), "long")("row_number")
     added = {
         "row_number": F.col("row_number"),
