@@ -12,7 +12,7 @@ import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,14 +71,18 @@ def _candidate_cues(sample: DataFrame, max_cues: int) -> pa.Table:
     or else every rare word of a much-copied toxic text would look like an insult.
     """
     counted = sample.mapInArrow(sentences.count_features, from_arrow_schema(sentences.COUNTS))
+    measured = Observation()
     totals = corpus.stored(
-        counted.groupBy("feature").agg(
+        counted.groupBy("feature")
+        .agg(
             F.sum("toxic").alias("toxic"),
             F.sum("clean").alias("clean"),
             F.least(F.bit_count(F.bit_or("before")), F.bit_count(F.bit_or("after"))).alias("company"),
         )
+        .observe(measured, F.expr("sum(toxic) / sum(toxic + clean) AS chance"))
+        .where("toxic > 0")
     )
-    chance = totals.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0]
+    chance = measured.get["chance"]
     if chance in (None, 0, 1):
         return pa.schema({"feature": pa.int64(), "log_odds": pa.float64()}).empty_table()
     toxic, company = F.col("toxic"), F.col("company")
