@@ -14,13 +14,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from samecar.llm.kernels.arrays import offsets_of, portions
 from samecar.llm.kernels.automaton import TokenAutomaton
-from samecar.llm.kernels.text import SLICE_BYTES, WHITESPACE, joined_lists, slices
+from samecar.llm.kernels.text import WHITESPACE, slices
+from samecar.llm.kernels.word_cache import CACHED_SLICE_BYTES, WordCache
 
 ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 DECODED = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 ROUND_TRIP = pa.unify_schemas([ENCODED, DECODED])
-# The more text is encoded together, the more of its words are repeats.
-VOCABULARY_SLICE_BYTES = 18 << 20
 AUTOMATON_STEP_BYTES = 1 << 18
 IDS_PER_STEP = 1 << 19
 # Added tokens pass through the automaton as single symbols, written with code points above the byte alphabet.
@@ -53,15 +52,10 @@ class Codec:
         tokens = {token_id: token for token, token_id in (vocabulary | added).items()}
         self.labels = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.string())
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """Yield the ids of the texts, some texts at a time. Each distinct run between white space is encoded once."""
-        split = pc.ascii_split_whitespace(texts)
-        runs, bounds = split.values.dictionary_encode(), split.offsets.to_numpy()
-        del split
-        steps = portions(pc.binary_length(runs.dictionary).to_numpy(), AUTOMATON_STEP_BYTES)
-        run_ids = pa.concat_arrays([self._encode_each(runs.dictionary[begin:end]) for begin, end in steps])
-        for begin, end in portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-            yield joined_lists(run_ids, runs.indices, bounds[begin : end + 1])
+    def encode_runs(self, runs: pa.Array) -> pa.LargeListArray:
+        """Return the ids of each of some runs of characters between white space."""
+        steps = portions(pc.binary_length(runs).to_numpy(), AUTOMATON_STEP_BYTES)
+        return pa.concat_arrays([self._encode_each(runs[begin:end]) for begin, end in steps])
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         """Emit the label of each id's arc, with a space between labels. Null and unknown ids emit nothing."""
@@ -94,7 +88,8 @@ class Codec:
     def _require_supported(self, settings: dict) -> None:
         model = settings["model"]
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [t[name] for t in settings["added_tokens"] for name in ("lstrip", "rstrip", "single_word", "normalized")]
+        for token in settings["added_tokens"]:
+            options += [token[name] for name in ("lstrip", "rstrip", "single_word", "normalized")]
         if model["type"] != "BPE" or settings["decoder"] or any(options):
             raise ValueError("Only plain BPE tokenizers without a decoder can be compiled")
         probe = self.splitter is not None and self.splitter.pre_tokenize_str(f"a{WHITESPACE.decode()}é")
@@ -104,11 +99,10 @@ class Codec:
 
 def encode_batches(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
     """Turn (`doc_id`, `text`) into (`doc_id`, `ids`)."""
-    for batch in slices(batches, VOCABULARY_SLICE_BYTES):
-        done = 0
-        for ids in codec.encode(batch["text"]):
-            yield pa.record_batch([batch["doc_id"].slice(done, len(ids)), ids], ENCODED)
-            done += len(ids)
+    cache = WordCache(codec.encode_runs)
+    for batch in slices(batches, CACHED_SLICE_BYTES):
+        runs = pc.ascii_split_whitespace(batch["text"])
+        yield pa.record_batch([batch["doc_id"], cache.ids_of(runs.values, runs.offsets.to_numpy())], ENCODED)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:

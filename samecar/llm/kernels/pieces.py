@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import string
+from array import array
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from samecar.llm.kernels.arrays import offsets_of, portions, sorted_set
-from samecar.llm.kernels.text import SLICE_BYTES, joined_lists, slices, strings, utf8
+from samecar.llm.kernels.arrays import offsets_of, sorted_set
+from samecar.llm.kernels.text import slices, strings, utf8
+from samecar.llm.kernels.word_cache import CACHED_SLICE_BYTES, WordCache
 
 PIECES = pa.schema(
     {
@@ -21,9 +25,9 @@ PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-# The more text is tokenized together, the more of its words are repeats.
-VOCABULARY_SLICE_BYTES = 18 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_LINE = 256
+LINES_PER_CALL = 64
+LETTERS, PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
 # The bytes with which white space or a control character can begin in UTF-8.
 BLANK_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -32,7 +36,8 @@ class WordwiseTokenizer:
     """Gives the ids of a byte-level `tokenizers` model, but asks it only once for each distinct word.
 
     Such a model always starts a new token at a space that is followed by something other than white space or an
-    added token. Texts can therefore be cut there, and the parts encoded in any order.
+    added token, at punctuation after a letter, and after a lone line break. Texts can therefore be cut there, and
+    the parts encoded in any order.
     """
 
     def __init__(self, definition: str):
@@ -42,57 +47,72 @@ class WordwiseTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.opens_word = np.ones(256, bool)
-        self.opens_word[list(BLANK_LEADS)] = False
+        openers, marks = set(range(256)) - set(BLANK_LEADS), set(PUNCTUATION)
         for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[token_id] = len(token.content.encode())
-            self.opens_word[token.content.encode()[0]] = False
-
-    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
-        """Yield the ids of the texts, some texts at a time."""
+            spelling = token.content.encode()
+            self.token_bytes[token_id] = len(spelling)
+            openers, marks = openers - {spelling[0]}, marks - set(spelling)
+        self.openers, self.marks, self.letters = (_byte_set(members) for members in (openers, marks, LETTERS))
+        self.cache = WordCache(self._encode_each)
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """Return the ids of the texts."""
         data, offsets = utf8(texts)
-        cuts = self._word_starts(data, offsets)
-        words, bounds = strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-        del data, cuts
-        word_ids = self._encode_each(words.dictionary)
-        for begin, end in portions(np.diff(offsets), SLICE_BYTES):
-            yield joined_lists(word_ids, words.indices, bounds[begin : end + 1])
-
-    def _word_starts(self, data: bytes, also: np.ndarray) -> np.ndarray:
-        codes = np.frombuffer(data, np.uint8)
+        opens, is_mark, is_letter = (_in(data, members) for members in (self.openers, self.marks, self.letters))
+        is_cut = self._spaced(data, offsets)
+        is_cut[1:-1] |= is_letter[:-1] & is_mark[1:]
+        is_cut[2:-1] |= is_mark[:-2] & (np.frombuffer(data, np.uint8)[1:-1] == ord("\n")) & opens[2:]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return self.cache.ids_of(strings(data, cuts), np.searchsorted(cuts, offsets))
+
+    def _spaced(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Mark the spaces at which a token starts whatever comes before, with one more place for the end."""
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[:-2] = (codes[:-1] == ord(" ")) & np.frombuffer(data.translate(self.opens_word), bool)[1:]
-        is_start[also] = True
-        return np.flatnonzero(is_start)
+        is_start[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & _in(data, self.openers)[1:]
+        is_start[offsets - 1] = False
+        return is_start
 
     def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
-        """Encode many words per call. One that began a text, with no space before it, has to begin a call."""
+        """Encode many words as one line. One that does not begin with a space has to begin a line."""
         data, offsets = utf8(words)
-        opened_text = offsets[~np.isin(offsets, self._word_starts(data, []), kind="table")]
-        calls = strings(data, sorted_set(np.concatenate([offsets[::WORDS_PER_CALL], opened_text])))
-        encoded = (self.tokenizer.encode_batch_fast([call.as_py()], add_special_tokens=False)[0] for call in calls)
-        ids = np.concatenate([np.empty(0, np.int32), *(np.array(each.ids, np.int32) for each in encoded)])
+        unspaced = offsets[~self._spaced(data, offsets)[offsets]]
+        starts = sorted_set(np.concatenate([offsets[::WORDS_PER_LINE], unspaced]))
+        lines, ids = strings(data, starts).to_numpy(zero_copy_only=False).tolist(), array("i")
+        for begin in range(0, len(lines), LINES_PER_CALL):
+            call = lines[begin : begin + LINES_PER_CALL]
+            for line in self.tokenizer.encode_batch_fast(call, add_special_tokens=False):
+                ids.fromlist(line.ids)
+        ids = np.array(ids, np.int32)
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets), ids)
 
 
+def _byte_set(members: Container[int]) -> bytes:
+    return bytes(byte in members for byte in range(256))
+
+
+def _in(data: bytes, byte_set: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(byte_set), bool)
+
+
 def cut_documents(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, longest: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize each document (`key`, `doc_id`, `text`), append `end_id` and return its pieces."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = WordwiseTokenizer(definition)
-    for batch in slices(batches, VOCABULARY_SLICE_BYTES):
-        done = 0
-        for encoded in tokenizer.encode(batch["text"]):
-            bounds = encoded.offsets.to_numpy()
-            ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
-            doc_tokens = np.diff(bounds) + 1
-            doc, length = binary_pieces(doc_tokens, longest)
-            offsets = offsets_of(length)
-            start = offsets[:-1] - offsets_of(doc_tokens)[doc]
-            packed = strings(ids.tobytes(), 4 * offsets).view(pa.large_binary())
-            owners = batch.select(["key", "doc_id"]).take(done + doc)
-            yield pa.record_batch([*owners.columns, start, length, doc_tokens[doc], packed], PIECES)
-            done += len(encoded)
+    for batch in slices(batches, CACHED_SLICE_BYTES):
+        encoded = tokenizer.encode(batch["text"])
+        bounds = encoded.offsets.to_numpy()
+        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
+        doc_tokens = np.diff(bounds) + 1
+        doc, length = binary_pieces(doc_tokens, longest)
+        offsets = offsets_of(length)
+        start = offsets[:-1] - offsets_of(doc_tokens)[doc]
+        packed = strings(ids.tobytes(), 4 * offsets).view(pa.large_binary())
+        owners = batch.select(["key", "doc_id"]).take(doc)
+        yield pa.record_batch([*owners.columns, start, length, doc_tokens[doc], packed], PIECES)
 
 
 def binary_pieces(doc_tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:

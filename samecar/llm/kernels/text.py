@@ -91,9 +91,3 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
         covered += step
     return hashes
-
-
-def joined_lists(lists: pa.Array, indices: pa.Array, bounds: np.ndarray) -> pa.LargeListArray:
-    """For each range of `indices` between two `bounds`, join the `lists` that they name into one."""
-    taken = lists.take(indices[bounds[0] : bounds[-1]])
-    return pa.LargeListArray.from_arrays(taken.offsets.to_numpy()[bounds - bounds[0]], taken.values)

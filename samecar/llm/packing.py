@@ -53,6 +53,7 @@ def _require_byte_level(definition: dict) -> None:
     """Refuse tokenizers whose ids for a word could depend on the text around it."""
     splitter = definition["pre_tokenizer"] or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_spaces = any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
+    added = definition["added_tokens"]
+    takes_spaces = any(t["lstrip"] or t["rstrip"] or t["single_word"] or {*t["content"]} & {*" \n"} for t in added)
     if not splits_words or splitter["add_prefix_space"] or definition["normalizer"] or takes_spaces:
         raise ValueError("Packing needs a byte-level tokenizer that neither normalizes text nor adds or strips spaces")

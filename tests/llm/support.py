@@ -54,6 +54,7 @@ def prose(count, seed, vocabulary=5000):
 def jumbled_texts(count, rng):
     """Return random strings of the pieces that tokenizers treat specially."""
     pieces = [*"".join(ODD_TEXTS[1:]), *" " * 20, "'s", "'LL", "the", "Word", "<", "<|endoftext|>", "<|startoftext|>"]
+    pieces += [*".,'|>", ".\n", "!\n"]
     return ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(count)]
 
 

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from samecar.llm import bpe
 from samecar.llm.kernels.automaton import TokenAutomaton
+from samecar.llm.kernels.codec import encode_batches
 from samecar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from samecar.llm.tokenizer_files import read_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, jumbled_texts, prose, unordered, with_clashing_columns
@@ -51,7 +52,8 @@ def test_codec_equals_the_library(definition):
     texts = jumbled_texts(3000, rng) + ["".join(rng.choices(tokens, k=3)) for _ in range(20_000)] + [" ".join(tokens)]
     texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(30)) for _ in range(500)] + ["a" * 3001, "!" * 2000]
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
-    encoded = pa.concat_arrays(list(codec.encode(pa.array(texts))))
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(5000)
+    encoded = pa.concat_arrays([batch["ids"] for batch in encode_batches(batches, codec)])
     assert encoded.to_pylist() == expected
     assert codec.decode(encoded).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from samecar.llm import packing
+from samecar.llm.kernels import word_cache
 from samecar.llm.kernels.pieces import WordwiseTokenizer, binary_pieces
 from samecar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from samecar.llm.tokenizer_files import read_tokenizer
@@ -24,11 +25,12 @@ def library_ids(definition, texts):
     return [each.ids for each in encoded]
 
 
-def test_encoding_word_by_word_equals_the_library(definition):
-    tokenizer = WordwiseTokenizer(definition)
-    for texts in jumbled_texts(3000, random.Random(1)), [""], ["", " ", ""], [" a"]:
-        encoded = [ids for part in tokenizer.encode(pa.array(texts)) for ids in part.to_pylist()]
-        assert encoded == library_ids(definition, texts)
+@pytest.mark.parametrize("cached_bytes", [word_cache.MOST_CACHED_BYTES, 20_000])
+def test_encoding_word_by_word_equals_the_library(definition, monkeypatch, cached_bytes):
+    monkeypatch.setattr(word_cache, "MOST_CACHED_BYTES", cached_bytes)
+    tokenizer, rng = WordwiseTokenizer(definition), random.Random(1)
+    for texts in [""], *(jumbled_texts(100, rng) for _ in range(30)), ["", " ", ""], [" a"]:
+        assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(definition, texts)
 
 
 def test_lengths_are_the_binary_digits():
@@ -45,7 +47,8 @@ def test_sequences_rebuild_every_document(spark, definition):
     assert lengths == sorted(lengths) and set(lengths) == {2**n for n in range(11)}
     rebuilt = defaultdict(list)
     for row in sorted(sequences, key=lambda row: row.start):
-        assert (row.start, 4 * row.length, row.ids_crc32) == (len(rebuilt[row.doc_id]), len(row.ids), zlib.crc32(row.ids))
+        assert row.start == len(rebuilt[row.doc_id])
+        assert (4 * row.length, row.ids_crc32) == (len(row.ids), zlib.crc32(row.ids))
         rebuilt[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
     assert rebuilt == {doc_id: [*ids, 0] for doc_id, ids in enumerate(library_ids(definition, texts))}
     assert all(row.doc_tokens == len(rebuilt[row.doc_id]) for row in sequences)
