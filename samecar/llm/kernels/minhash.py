@@ -17,7 +17,6 @@ from samecar.llm.kernels.text import slices, tokenize, utf8, window_hashes
 SKETCHES = pa.schema(
     {"key": pa.int64(), "doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())}
 )
-SHINGLES = pa.schema({"node": pa.int64(), "component": pa.int64(), "shingle": pa.int64()})
 LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 UNIVERSE = 1 << 21
 SHINGLES_PER_STEP = 1024
@@ -74,14 +73,6 @@ def sketch(
         yield pa.record_batch([batch["key"], batch["doc_id"], list(map(len, sets)), digests, listed], SKETCHES)
 
 
-def list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Return a row for each shingle of each `node`, with the node's `component`."""
-    for batch in slices(batches):
-        sets = shingle_sets(batch["text"], width)
-        owners = batch.select(["node", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
-        yield pa.record_batch([*owners.columns, np.concatenate(sets).view(np.int64)], SHINGLES)
-
-
 def link_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """For rows (`cell`, `component`, `text`) sorted by cell, return enough links to join all similar components."""
     members = (
@@ -98,23 +89,48 @@ def link_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> I
 def spanning_links(components: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Yield a spanning forest of the components that have two sets with a Jaccard similarity of `percent` or more.
 
-    One set at a time is measured against all, smallest component first. The last component needs no turn, so a
-    group of near copies costs one pass, not one per member.
+    One set at a time is measured against all. The first is the most typical one of the largest component, and no
+    set that has joined it needs a turn, so a group of near copies costs one turn, not one per member.
+    """
+    labels, cell = np.array(components), SetIndex(sets)
+    _, numbers, members = np.unique(labels, return_inverse=True, return_counts=True)
+    turns = np.lexsort([cell.quirk_counts, -members[numbers]]).tolist()
+    for probe in turns:
+        if probe == turns[0] or labels[probe] != labels[turns[0]]:
+            shared = cell.intersection_sizes(probe)
+            is_similar = 100 * shared >= percent * (cell.sizes + cell.sizes[probe] - shared)
+            if joined := sorted_set(labels[is_similar & (labels != labels[probe])]).tolist():
+                yield from ((int(labels[probe]), label) for label in joined)
+                labels[np.isin(labels, joined)] = labels[probe]
+
+
+class SetIndex:
+    """Exact intersections of one set with many, at a cost that follows how much they differ, not how long they are.
+
+    Each set is indexed by its *quirks*: the shingles that it has although most lack them, or lacks although most
+    have them. Two sets differ in exactly the quirks that they do not share.
     """
-    labels, sizes = np.array(components), np.array([len(shingles) for shingles in sets])
-    offsets = offsets_of(sizes)
-    vocabulary, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    waiting = np.arange(len(sets))
-    while True:
-        _, firsts, counts = np.unique(labels[waiting], return_index=True, return_counts=True)
-        if len(counts) < 2:
-            return
-        probe = waiting[firsts[counts.argmin()]]
-        waiting = waiting[waiting != probe]
-        in_probe = np.zeros(len(vocabulary), np.int32)
-        in_probe[shingles[offsets[probe] : offsets[probe + 1]]] = 1
-        shared = np.add.reduceat(in_probe[shingles], offsets[:-1], dtype=np.int64)
-        is_similar = 100 * shared >= percent * (sizes + sizes[probe] - shared)
-        joined = sorted_set(labels[is_similar & (labels != labels[probe])])
-        yield from ((int(labels[probe]), label) for label in joined.tolist())
-        labels[np.isin(labels, joined)] = labels[probe]
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, is_usual = np.repeat(np.arange(len(sets)), self.sizes), 2 * holders > len(sets)
+        has_usual = is_usual[shingle]
+        lacks = np.ones((len(sets), is_usual.sum()), bool)
+        lacks[owner[has_usual], offsets_of(is_usual)[shingle[has_usual]]] = False
+        lacker, lacked = np.nonzero(lacks)
+        owner = np.concatenate([owner[~has_usual], lacker])
+        quirk = np.concatenate([shingle[~has_usual], np.flatnonzero(is_usual)[lacked]])
+        self.quirk_counts = np.bincount(owner, minlength=len(sets))
+        self._quirks, self._owners = _lists(owner, quirk, len(sets)), _lists(quirk, owner, len(holders))
+
+    def intersection_sizes(self, probe: int) -> np.ndarray:
+        """Return how many shingles each set has in common with the set numbered `probe`."""
+        sharers = self._owners.take(self._quirks[probe].values).flatten().to_numpy()
+        differing = self.quirk_counts + self.quirk_counts[probe] - 2 * np.bincount(sharers, minlength=len(self.sizes))
+        return (self.sizes + self.sizes[probe] - differing) // 2
+
+
+def _lists(keys: np.ndarray, values: np.ndarray, count: int) -> pa.LargeListArray:
+    """List the `values` of each key from 0 to `count` - 1."""
+    return pa.LargeListArray.from_arrays(offsets_of(np.bincount(keys, minlength=count)), values[np.argsort(keys)])

@@ -4,12 +4,12 @@ Documents with equal sets become one *node*. Each node's circulant MinHash signa
 that agree on a band share a *bucket*. Every link within a bucket is then decided on the full sets, but pairs are
 never listed: nodes meet in *cells* of bounded size, which return only a spanning forest.
 
-1. The smallest node of a bucket is its *pivot*. A cell holds a pivot and its followers from all bands, which
-   settles all those buckets at once. A crowd of followers is cut into tiles, each with a copy of the pivot; that
-   still unites a large group of near copies in one pass.
-2. Only crowded buckets that still hold several components go on. Nodes that share too few shingles with other
-   components leave, which dissolves crowds that merely have a passage in common. The rest is compared tile by
-   tile, except for members of the bucket's largest component among themselves.
+1. A bucket's *pivot* is the node with the most company over all its bands: among edited copies, the original. A
+   cell holds a pivot and its followers from all bands, which settles all those buckets at once. A crowd of
+   followers is cut into tiles, each with a copy of the pivot; that still unites a group of near copies in one pass.
+2. Only crowds that still hold several components go on. Nodes that share too few shingles with other components
+   leave, which dissolves crowds that merely have a passage in common. The rest is compared tile by tile, except
+   for members of the crowd's largest component among themselves.
 
 No bucket is capped. The only way to miss a link is for two nodes to agree on no band.
 """
@@ -19,17 +19,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from samecar.llm import corpus
-from samecar.llm.kernels import minhash
+from samecar.llm.kernels import minhash, overlap
+from samecar.llm.kernels.parcels import PARCELS
 from samecar.operators.components import connected_components, follow
 from samecar.runtime import broadcast_if_small
 
-# Counted on top of a node's shingles, so that a tile of tiny documents is bounded in rows too.
-NODE_OVERHEAD = 128
+# Tiles of short texts are bounded in nodes too. Those that must meet each other are copied for every meeting, so
+# once there are enough of them to keep many tasks busy, they grow instead.
+FOLLOWERS_PER_TILE = 128
+ENOUGH_TILES = 8
+CONTENDERS_PER_TILE = 4096
 
 
 @dataclass(frozen=True)
@@ -77,82 +81,83 @@ def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sketched = rows.select("key", "doc_id", "text").mapInArrow(sketch, from_arrow_schema(minhash.SKETCHES))
     sketches = corpus.stored(sketched)
-    sets = sketches.where("size > 0").groupBy("digest")
-    nodes = sets.agg(F.min("key").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    members = sketches.drop("bands").join(sets.agg(F.min("key").alias("component")), "digest", "left")
-    members = members.selectExpr("key", "doc_id", "size", "coalesce(component, key) AS component")
+    sets = sketches.where("size > 0")
+    # Every set's rows start in the component of the first, and a row without words in one of its own.
+    alike = corpus.stored(_with_totals(sets.drop("bands"), "digest", F.min("key").alias("component")).drop("digest"))
+    members = alike.unionByName(sketches.where("size = 0").selectExpr("key", "doc_id", "size", "key AS component"))
+    nodes = sets.join(alike.where("key = component"), "key", "left_semi").selectExpr("key AS node", "size", "bands")
     for leaders in _merge_similar(nodes, rows.selectExpr("key AS node", "text"), similarity):
         members = follow(members, "component", leaders)
-    members = corpus.stored(members)
-    firsts = members.groupBy("component").agg(F.min("key").alias("first"), F.min("doc_id").alias("component_id"))
-    return members.join(firsts, "component").withColumn("kept", F.expr("key = first"))
+    firsts = F.min("key").alias("first"), F.min("doc_id").alias("component_id")
+    return _with_totals(corpus.stored(members), "component", *firsts).withColumn("kept", F.expr("key = first"))
 
 
 def _merge_similar(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """Return tables of (`node`, `leader`) which, followed in turn, take all linked nodes to the same one."""
-    buckets = corpus.stored(_shared_buckets(nodes))
-    followers = buckets.select("pivot", "node", "size").distinct()
-    pivots = corpus.stored(followers.groupBy("pivot").agg(F.expr(f"ceil({_load(similarity)}) AS tiles")))
+    followers = corpus.stored(_followers(nodes))
+    tiles = F.ceil(_load(similarity, FOLLOWERS_PER_TILE)).alias("tiles")
+    pivots = corpus.stored(followers.groupBy("pivot").agg(tiles))
     own_tiles = "if(node = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
     tiled = followers.join(pivots, "pivot").selectExpr("pivot", "node", f"explode({own_tiles}) AS tile")
     cells = tiled.selectExpr("xxhash64(pivot, tile) AS cell", "node", "node AS component")
     leaders = _leaders(cells, texts, similarity)
 
-    crowded = pivots.where("tiles > 1")
-    if crowded.isEmpty():
-        return [leaders]
-    crowds = buckets.join(crowded, "pivot", "left_semi").selectExpr("bucket", "node", "size", "node AS component")
-    unsettled = corpus.stored(_mixed_buckets(corpus.stored(follow(crowds, "component", leaders))))
+    crowds = followers.join(pivots.where("tiles > 1"), "pivot", "left_semi").selectExpr("*", "node AS component")
+    unsettled = _mixed_crowds(follow(crowds, "component", leaders))
     if unsettled.isEmpty():
         return [leaders]
     contenders = corpus.stored(_able_to_link(unsettled, texts, similarity))
     return [leaders, _leaders(_tile_pairs(contenders, similarity), texts, similarity)]
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Return the members (`node`, `size`) of each `bucket` that has several, with its `pivot`."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Return each `pivot` with every `node` (and its `size`) of the buckets that it leads, itself included."""
     members = nodes.selectExpr("explode(bands) AS bucket", "node", "size")
-    smallest = F.expr("min_by(node, shiftleft(size, 32) + hash(node)) AS pivot")
-    pivots = members.groupBy("bucket").agg(smallest, F.count("*").alias("members")).where("members > 1")
-    return members.join(pivots.drop("members"), "bucket")
+    shared = _with_totals(members, "bucket", F.count("*").alias("members"), having="members > 1")
+    ranked = corpus.stored(shared.selectExpr(*members.columns, "sum(members) OVER (PARTITION BY node) AS company"))
+    pivot = F.expr("max_by(node, struct(company, -size, node)) AS pivot")
+    return _with_totals(ranked, "bucket", pivot).select("pivot", "node", "size").distinct()
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets with several components, and add the `least_size` in each."""
-    spread = members.groupBy("bucket").agg(
-        F.expr("min(component) < max(component) AS is_mixed"), F.min("size").alias("least_size")
-    )
-    return members.join(spread.where("is_mixed").drop("is_mixed"), "bucket")
+def _mixed_crowds(members: DataFrame) -> DataFrame:
+    """Keep the crowds with several components, and add the `least_size` in each."""
+    totals = F.expr("min(component) < max(component) AS is_mixed"), F.min("size").alias("least_size")
+    return corpus.stored(_with_totals(corpus.stored(members), "pivot", *totals, having="is_mixed"))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the members whose shingles in common with other components would be enough for a link."""
-    listed = partial(minhash.list_shingles, width=similarity.shingle_words)
-    nodes = _with_texts(members.select("node", "component").distinct(), texts)
-    shingles = corpus.stored(nodes.mapInArrow(listed, from_arrow_schema(minhash.SHINGLES)))
-    owners = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
-    common = shingles.join(owners.where("is_common"), "shingle").groupBy("node").agg(F.count("*").alias("common"))
+    nodes = members.select("node", "component", "size").distinct()
+    tiles = nodes.agg(F.ceil(_load(similarity, CONTENDERS_PER_TILE))).first()[0]
+    tiled = _with_texts(nodes.selectExpr("node", "component", f"pmod(xxhash64(node), {tiles}) AS tile"), texts)
+    ask, answer, count = overlap.census(similarity.shingle_words, tiles)
+    questions = tiled.groupBy("tile").applyInArrow(ask, from_arrow_schema(PARCELS)).groupBy("address")
+    answers = questions.applyInArrow(answer, from_arrow_schema(PARCELS)).groupBy("address")
+    common = tiled.groupBy("tile").cogroup(answers).applyInArrow(count, from_arrow_schema(overlap.OVERLAPS))
     least_union = "size + greatest(least_size - common, 0)"
     return members.join(common, "node").where(f"100 * common >= {similarity.percent} * ({least_union})")
 
 
 def _tile_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return cells in which any two members of a bucket meet, unless both are in its largest component.
+    """Return cells in which any two members of a crowd meet, unless both are in its largest component.
 
     The other components fill tiles 0 to `outer_tiles` - 1, and the largest fills `main_tiles` more.
     """
-    loads = members.groupBy("bucket", "component").agg(F.expr(f"{_load(similarity)} AS load"))
-    layout = loads.groupBy("bucket").agg(
-        F.expr("max(struct(load, component)).component AS main"),
-        F.expr("ceil(max(load)) AS main_tiles"),
-        F.expr("ceil(sum(load) - max(load)) AS outer_tiles"),
+    load = _load(similarity, CONTENDERS_PER_TILE).alias("load")
+    loads = members.groupBy("pivot", "component").agg(load, F.count("*").alias("nodes"))
+    main = "max(struct(load, nodes, component))"
+    tiles = f"ceil(greatest({{}}, least(({{}}) / {FOLLOWERS_PER_TILE}, {ENOUGH_TILES})))".format
+    layout = loads.groupBy("pivot").agg(
+        F.expr(f"{main}.component").alias("main"),
+        F.expr(tiles(f"{main}.load", f"{main}.nodes")).alias("main_tiles"),
+        F.expr(tiles(f"sum(load) - {main}.load", f"sum(nodes) - {main}.nodes")).alias("outer_tiles"),
     )
     tile = "if(component = main, outer_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), outer_tiles))"
     others = "sequence(0, outer_tiles - 1 + if(component = main, 0, main_tiles))"
     return (
-        members.join(corpus.stored(layout.where("outer_tiles > 0")), "bucket")
-        .selectExpr("bucket", "node", "component", f"{tile} AS tile", f"explode({others}) AS other")
-        .selectExpr("xxhash64(bucket, least(tile, other), greatest(tile, other)) AS cell", "node", "component")
+        members.join(corpus.stored(layout.where("outer_tiles > 0")), "pivot")
+        .selectExpr("pivot", "node", "component", f"{tile} AS tile", f"explode({others}) AS other")
+        .selectExpr("xxhash64(pivot, least(tile, other), greatest(tile, other)) AS cell", "node", "component")
     )
 
 
@@ -168,6 +173,14 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(nodes, nodes.count()), "node")
 
 
-def _load(similarity: Similarity) -> str:
-    """Return the SQL aggregate for how many tiles some nodes fill."""
-    return f"sum(size + {NODE_OVERHEAD}) / {similarity.tile_shingles}"
+def _with_totals(rows: DataFrame, key: str, *totals: Column, having: str = "true") -> DataFrame:
+    """Join each row with the `totals` of its group, if those satisfy `having`. A group may hold most rows.
+
+    The totals are stored first. Spark splits a hot key over many tasks only in a join of two plain shuffles.
+    """
+    return rows.join(corpus.stored(rows.groupBy(key).agg(*totals).where(having)), key)
+
+
+def _load(similarity: Similarity, nodes_per_tile: int) -> Column:
+    """Return the aggregate for how many tiles some nodes fill."""
+    return F.greatest(F.sum("size") / similarity.tile_shingles, F.count("*") / nodes_per_tile)

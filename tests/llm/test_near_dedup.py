@@ -4,9 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from samecar.llm import near_dedup
-from samecar.llm.kernels.minhash import CirculantMinHash
+from samecar.llm.kernels.minhash import CirculantMinHash, SetIndex
 from samecar.llm.near_dedup import Similarity
 from tests.llm.support import (
     ODD_TEXTS,
@@ -65,11 +67,31 @@ def test_crowds_are_settled_without_comparing_their_members_pairwise(spark, monk
     texts += [passage + [f"own{n}x{at}" for at in range(10 + n % 20)] for n in range(600)]
     compared, leaders = [], near_dedup._leaders
     monkeypatch.setattr(near_dedup, "_leaders", lambda cells, *rest: compared.append(cells) or leaders(cells, *rest))
-    found = near_dedup.find_near_copies(documents(spark, enumerate(map(" ".join, texts))), Similarity(tile_shingles=4000))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = near_dedup.find_near_copies(docs, Similarity(tile_shingles=4000))
     assert [row.component_id for row in sorted(found.collect())] == [0] * 300 + list(range(300, 900))
     assert [cells.count() for cells in compared[1:]] == [0]
 
 
+def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FOLLOWERS_PER_TILE", 8)
+    rng, original, rows = random.Random(9), words(100, "original"), []
+    for doc_id in range(400):
+        edits = {at: rng.choice(["this", "that", "other"]) for at in rng.sample(range(5, 95, 6), rng.randrange(3, 6))}
+        rows.append((doc_id, " ".join(edits.get(at, word) for at, word in enumerate(original))))
+    expected = brute_force(rows, 5)
+    assert 50 < sum(kept for *_, kept in expected) < 350
+    assert sorted(near_dedup.find_near_copies(documents(spark, rows)).collect()) == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=9))
+def test_intersections_from_quirks_are_exact(sets):
+    index = SetIndex([np.array(sorted(each), np.uint64) for each in sets])
+    for number, probe in enumerate(sets):
+        assert index.intersection_sizes(number).tolist() == [len(probe & other) for other in sets]
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(words(100_000, seed=1))
     rows = [(5, long), (4, long + " end"), (7, "a b"), (7, "a b"), (None, "A B"), (None, "c"), (8, None), (9, None)]
