@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,26 +38,30 @@ JOB_MODULES = (*TABLE_JOBS, *PACE_JOBS, *MODEL_JOBS)
 # The parameter annotations that can be given on a command line.
 ARGUMENT_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 PREVIEW_ROWS = 40
+PROGRAM, PURPOSE = "samecar", "Rank racing drivers by their pace against teammates."
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return by name the public functions of `JOB_MODULES` that take a session."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Return by name the public functions of `modules` that take a session and return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and "spark" in inspect.signature(function).parameters
+        and inspect.signature(function).return_annotation == "DataFrame"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, program: str = PROGRAM, purpose: str = PURPOSE
+) -> argparse.ArgumentParser:
     """Return a parser with a subcommand for each of `jobs`, explained by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="samecar", description="Rank racing drivers by their pace against teammates.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -79,14 +84,20 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
             command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    program: str = PROGRAM,
+    purpose: str = PURPOSE,
+) -> None:
     """Run one job, and store its result or print the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules, program, purpose).parse_args(argv))
     name, save_root, cores = (arguments.pop(key) for key in ("job", "save", "local"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("samecar").setLevel(logging.INFO)
     spark = spark or (local_session(cores) if cores else build_session())
-    result = jobs()[name](spark, **arguments)
+    result = jobs(modules)[name](spark, **arguments)
     if save_root:
         save_table(result, save_root, name)
     else:

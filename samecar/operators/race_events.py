@@ -76,7 +76,8 @@ def following_laps(lap_times: DataFrame, within_ms: int) -> DataFrame:
 
 def _elapsed_times(lap_times: DataFrame) -> DataFrame:
     """Return `elapsed_ms` at the end of each lap up to which all of a run's laps are timed."""
-    earlier = "OVER (PARTITION BY race_id, driver_id ORDER BY first_lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    run = "PARTITION BY race_id, driver_id ORDER BY first_lap"
+    earlier = f"OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         timed_blocks(lap_times)
         .selectExpr("*", f"{per_slot('int(durations[{0}] IS NOT NULL)')} AS timed")

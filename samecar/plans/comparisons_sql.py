@@ -41,7 +41,8 @@ hops AS (
     WHERE from_id != to_id
 ),
 pairings AS (
-    SELECT request_id, delta, least(a, b) AS driver_id, greatest(a, b) AS rival_id, sum(share * sign(b - a)) AS influence
+    SELECT request_id, delta, least(a, b) AS driver_id, greatest(a, b) AS rival_id,
+           sum(share * sign(b - a)) AS influence
     FROM hops GROUP BY ALL
 )
 SELECT request_id, delta, sqrt(sum((influence * coalesce(standard_error, abs(delta_per_lap))) ** 2)) AS standard_error,

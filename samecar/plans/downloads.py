@@ -98,7 +98,8 @@ def rank_season_from_csv(
 
     The stages are ingest, edges, ranking as in `rank_cohorts`, and export of one CSV file per series to
     `season_rankings`. They share only what they store under `out`, and a rerun skips those that finished, unless
-    it asks for other `trials` or another `seed`. Drivers who cannot be ranked are listed in the table `unranked_members`.
+    it asks for other `trials` or another `seed`. Drivers who cannot be ranked are listed in the table
+    `unranked_members`.
 
     Returns per series and ranked driver `season`, `driver_ref`, `cohort_size` and `mean_position`.
     """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samecar.keys import PAIR
+from samecar.operators.deltas import per_lap
 from samecar.plans import inputs
 from samecar.runtime import literal_rows
 from samecar.sources.edges import EDGE_SCHEMA
@@ -67,4 +68,4 @@ def append_season_deltas(spark: SparkSession, root: str, out: str | None = None)
     if edges.is_empty():
         return literal_rows(spark, [], f"{EDGE_SCHEMA}, added_laps bigint")
     added_laps = F.when(F.col("newest.season").isin(seasons[-1:]), F.col("newest.laps")).otherwise(0)
-    return edges.read().select(*PAIR, "laps", F.expr("delta_ms / laps AS delta_per_lap"), added_laps.alias("added_laps"))
+    return per_lap(edges.read()).select(*PAIR, "laps", "delta_per_lap", added_laps.alias("added_laps"))

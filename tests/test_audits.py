@@ -73,11 +73,8 @@ def test_clock_texts_are_read_strictly(spark, tmp_path):
 def test_one_person_is_found_under_any_spelling_but_not_without_a_birthday(spark, tmp_path):
     born = date(1990, 1, 1)
     people = [("Zoé", born), (" ZOE ", born), ("zoé", born), ("Zoé", date(1991, 1, 1)), *[("Zoé", None)] * 2]
-    root = tables.write(
-        tmp_path,
-        drivers=[{"driver_id": n, "forename": name, "surname": "Åse", "dob": dob} for n, (name, dob) in enumerate(people)],
-        results=[entry(1, 1, 1, 1), entry(1, 2, 1, 1), entry(2, None, 1, 1)],
-    )
+    rows = [{"driver_id": n, "forename": name, "surname": "Åse", "dob": dob} for n, (name, dob) in enumerate(people)]
+    root = tables.write(tmp_path, drivers=rows, results=[entry(1, 1, 1, 1), entry(1, 2, 1, 1), entry(2, None, 1, 1)])
     assert_same_rows(audits.duplicate_driver_records(spark, root).collect(), [(0, 0, 3, 0), (1, 0, 3, 2), (2, 0, 3, 0)])
 
 
