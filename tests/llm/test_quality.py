@@ -81,7 +81,8 @@ def test_without_both_labels_every_text_gets_the_smoothed_share(spark, rows, lab
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     rng = random.Random(1)
     docs = documents(spark, [(n, f"{n} " + "x" * rng.randrange(50)) for n in range(100)] + [(None, "no id")])
-    labels = labels_of(spark, [(0, 1), (0, 0), (1, None), (2, 7), (None, 1), (500, 1), *((n, 1) for n in range(3, 100))])
+    unusable = [(0, 1), (0, 0), (1, None), (2, 7), (None, 1), (500, 1)]
+    labels = labels_of(spark, unusable + [(n, 1) for n in range(3, 100)])
 
     def drawn(max_examples, max_bytes):
         return [row.text for row in examples.labelled_sample(docs, labels, max_examples, max_bytes).collect()]
