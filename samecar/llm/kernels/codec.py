@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from samecar.llm.kernels.arrays import offsets_of, portions
 from samecar.llm.kernels.automaton import TokenAutomaton
 from samecar.llm.kernels.text import WHITESPACE, slices
-from samecar.llm.kernels.word_cache import CACHED_SLICE_BYTES, WordCache
+from samecar.llm.kernels.word_cache import WordCache
 
 ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 DECODED = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -99,10 +99,11 @@ class Codec:
 
 def encode_batches(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
     """Turn (`doc_id`, `text`) into (`doc_id`, `ids`)."""
-    cache = WordCache(codec.encode_runs)
-    for batch in slices(batches, CACHED_SLICE_BYTES):
+    cache = WordCache()
+    for batch in slices(batches):
         runs = pc.ascii_split_whitespace(batch["text"])
-        yield pa.record_batch([batch["doc_id"], cache.ids_of(runs.values, runs.offsets.to_numpy())], ENCODED)
+        ids = cache.ids_of(runs.values, runs.offsets.to_numpy(), codec.encode_runs)
+        yield pa.record_batch([batch["doc_id"], ids], ENCODED)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from samecar.llm.kernels.arrays import offsets_of, sorted_set
 from samecar.llm.kernels.text import slices, strings, utf8
-from samecar.llm.kernels.word_cache import CACHED_SLICE_BYTES, WordCache
+from samecar.llm.kernels.word_cache import WordCache
 
 PIECES = pa.schema(
     {
@@ -53,7 +53,7 @@ class WordwiseTokenizer:
             self.token_bytes[token_id] = len(spelling)
             openers, marks = openers - {spelling[0]}, marks - set(spelling)
         self.openers, self.marks, self.letters = (_byte_set(members) for members in (openers, marks, LETTERS))
-        self.cache = WordCache(self._encode_each)
+        self.cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """Return the ids of the texts."""
@@ -64,7 +64,7 @@ class WordwiseTokenizer:
         is_cut[2:-1] |= is_mark[:-2] & (np.frombuffer(data, np.uint8)[1:-1] == ord("\n")) & opens[2:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return self.cache.ids_of(strings(data, cuts), np.searchsorted(cuts, offsets))
+        return self.cache.ids_of(strings(data, cuts), np.searchsorted(cuts, offsets), self._encode_each)
 
     def _spaced(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """Mark the spaces at which a token starts whatever comes before, with one more place for the end."""
@@ -102,7 +102,7 @@ def cut_documents(
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = WordwiseTokenizer(definition)
-    for batch in slices(batches, CACHED_SLICE_BYTES):
+    for batch in slices(batches):
         encoded = tokenizer.encode(batch["text"])
         bounds = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")

@@ -74,8 +74,8 @@ def eight_bytes(data: bytes) -> np.ndarray:
 
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash every byte of each non-empty span, eight at a time."""
-    lanes = (ends - starts + 7) >> 3
+    """Hash every byte of each span, eight at a time."""
+    lanes = np.maximum(ends - starts + 7, 8) >> 3
     span, lane = expand(lanes)
     at = starts[span] + 8 * lane
     overhang = 8 * np.maximum(at + 8 - ends[span], 0)

@@ -6,30 +6,50 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# The cache is indexed anew for each slice of text, so slices are not much smaller than it is.
-CACHED_SLICE_BYTES = 6 << 20
-MOST_CACHED_BYTES = 12 << 20
+from samecar.llm.kernels.text import span_hashes, utf8
+
+MOST_CACHED_BYTES = 24 << 20
 
 
 class WordCache:
-    """Remembers what `encode`, which gives a list of ids for each word, has answered. When full, it starts afresh."""
+    """Words and their ids in flat arrays, found by hash and confirmed by spelling. When full, it starts afresh."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]):
-        self._encode = encode
+    def __init__(self):
         self._clear()
 
-    def ids_of(self, words: pa.Array, bounds: np.ndarray) -> pa.LargeListArray:
-        """Return the ids of each text, whose `words` lie between two of the `bounds`."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(self._words.type)]).dictionary_encode()
-        if len(numbered.dictionary) > known:
-            self._words = numbered.dictionary
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        by_word = self._ids.take(numbered.indices[known:])
-        if self._words.nbytes > MOST_CACHED_BYTES:
+    def ids_of(
+        self, words: pa.Array, bounds: np.ndarray, encode: Callable[[pa.Array], pa.LargeListArray]
+    ) -> pa.LargeListArray:
+        """Return the ids of each text, whose `words` lie between two `bounds`. New words are given to `encode`."""
+        if self._words.nbytes + self._ids.nbytes > MOST_CACHED_BYTES:
             self._clear()
+        distinct = words.dictionary_encode()
+        places = self._places(distinct.dictionary.cast(pa.large_string()), encode)
+        by_word = self._ids.take(places).take(distinct.indices)
         return pa.LargeListArray.from_arrays(by_word.offsets.to_numpy()[bounds], by_word.values)
 
+    def _places(self, words: pa.Array, encode: Callable[[pa.Array], pa.LargeListArray]) -> np.ndarray:
+        """Return where the distinct `words` are kept, having added those that were not."""
+        data, offsets = utf8(words)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        slots = np.searchsorted(self._hashes, hashes)
+        found = self._place_by_hash[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(found), words).fill_null(True))
+        if len(new):
+            found[new] = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._place_by_hash = np.insert(self._place_by_hash, slots[new], found[new])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, encode(self._words[-len(new) :])])
+        places = np.empty_like(found)
+        places[order] = found
+        return places
+
     def _clear(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
+        """Keep only a null word under the highest hash, at which every search ends."""
+        self._words, self._ids = pa.array([None], pa.large_string()), pa.array([[]], pa.large_list(pa.int32()))
+        self._hashes, self._place_by_hash = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
