@@ -22,6 +22,8 @@ import numpy as np
 from samecar.llm.kernels.arrays import offsets_of
 
 Merge = tuple[int, int, int]
+# With fewer words left than this, a step on arrays costs more than a plain loop over them.
+FEWEST_WORDS_IN_STEP = 16
 
 
 class TokenAutomaton:
@@ -47,7 +49,7 @@ class TokenAutomaton:
         gaps = offsets + np.arange(len(offsets))
         label = self._longest_labels(np.insert(symbols.astype(np.int64), offsets, self.gap))
         at = gaps[:-1] + 1
-        while len(at):
+        while len(at) >= FEWEST_WORDS_IN_STEP:
             trying = at
             while len(trying):
                 tokens = label[trying]
@@ -55,6 +57,7 @@ class TokenAutomaton:
                 trying = trying[is_refused]
                 label[trying] = self.shorter[tokens[is_refused]]
             at = at[label[at + 1] != self.gap] + 1
+        self._finish_singly(label, at)
         ends_token = np.zeros(len(label), bool)
         at = gaps[1:] - 1
         while len(at):
@@ -64,6 +67,17 @@ class TokenAutomaton:
         ends = np.flatnonzero(ends_token)
         return label[ends], np.searchsorted(ends, gaps)
 
+    def _finish_singly(self, labels: np.ndarray, places: np.ndarray) -> None:
+        """Take the longest words from their `places` to their ends, by the same transitions."""
+        tables = labels, self.limits, self.row, self.column, self.length, self.shorter
+        label, limits, row, column, length, shorter = map(memoryview, tables)
+        for at in places.tolist():
+            while (token := label[at]) != self.gap:
+                while bisect_right(limits, row[label[at - length[token]]] + column[token]) % 2:
+                    token = shorter[token]
+                label[at] = token
+                at += 1
+
     def _apply_gadgets(self, symbols: Sequence[int], merges: Sequence[Merge]) -> dict[int, tuple[int, ...]]:
         """Fill the transition table and return the base symbols of every token that labels some arc."""
         family = [1] * self.gap

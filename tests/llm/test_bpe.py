@@ -50,7 +50,8 @@ def test_codec_equals_the_library(definition):
     library, codec, rng = Tokenizer.from_str(definition), bpe.compile_tokenizer(definition), random.Random(1)
     tokens = sorted(token.removesuffix("</w>") for token in library.get_vocab())
     texts = jumbled_texts(3000, rng) + ["".join(rng.choices(tokens, k=3)) for _ in range(20_000)] + [" ".join(tokens)]
-    texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(30)) for _ in range(500)] + ["a" * 3001, "!" * 2000]
+    texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(30)) for _ in range(500)]
+    texts += ["a" * 300_001, "!" * 2000]
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(5000)
     encoded = pa.concat_arrays([batch["ids"] for batch in encode_batches(batches, codec)])
