@@ -44,27 +44,32 @@ def best_matches(
 
     Each dimension is a list of the candidates by falling magnitude, which serves queries of either sign, so all
     queries share one reading. Each round reads half of what is left. No unread entry is larger than the next one
-    in its list, which bounds every score from both sides. Whole vectors are looked up only for the winners.
+    in its list, which bounds every score from both sides. Bounds only tighten, so a candidate that is out for a
+    whole group of queries is forgotten. Whole vectors are looked up only for the winners.
     """
     count, dimensions = vectors.shape
     owners = np.argsort(-np.abs(vectors), axis=0)
     entries = np.take_along_axis(vectors, owners, axis=0)
     seen, unseen = np.zeros_like(vectors), np.ones_like(vectors)
-    is_open, depth = np.ones(len(queries), bool), 0
-    while is_open.any():
+    groups = np.array_split(np.arange(len(queries)), len(queries) * count // BOUNDS_PER_STEP + 1)
+    searches, depth = [(asked, np.arange(count)) for asked in groups], 0
+    while searches:
         stop = count - (count - depth) // 2
         read = owners[depth:stop], np.arange(dimensions)
         seen[read], unseen[read], depth = entries[depth:stop], 0, stop
         frontier = np.abs(entries[depth]) if depth < count else 0
-        for asked in np.array_split(np.flatnonzero(is_open), is_open.sum() * count // BOUNDS_PER_STEP + 1):
-            known, slack = queries[asked] @ seen.T, (np.abs(queries[asked]) * frontier) @ unseen.T
-            contending = _contenders(known - slack, known + slack, query_ids[asked, None] != vec_ids, k)
+        unsettled = []
+        for asked, alive in searches:
+            known, slack = queries[asked] @ seen[alive].T, (np.abs(queries[asked]) * frontier) @ unseen[alive].T
+            contending = _contenders(known - slack, known + slack, query_ids[asked, None] != vec_ids[alive], k)
             is_settled = (contending.sum(axis=1) <= k) | ~(contending & (slack > 0)).any(axis=1)
-            is_open[asked[is_settled]] = False
-            for query, finalists in zip(asked[is_settled], map(np.flatnonzero, contending[is_settled])):
-                scores = vectors[finalists] @ queries[query]
+            for query, is_finalist in zip(asked[is_settled], contending[is_settled]):
+                scores = vectors[alive[is_finalist]] @ queries[query]
                 best = np.argsort(-scores, kind="stable")[:k]
-                yield Answer(query_ids[query], vec_ids[finalists[best]], scores[best], depth)
+                yield Answer(query_ids[query], vec_ids[alive[is_finalist][best]], scores[best], depth)
+            if not is_settled.all():
+                unsettled.append((asked[~is_settled], alive[contending[~is_settled].any(axis=0)]))
+        searches = unsettled
 
 
 def _contenders(lower: np.ndarray, upper: np.ndarray, is_eligible: np.ndarray, k: int) -> np.ndarray:

@@ -42,7 +42,8 @@ def top_k(
     candidate_blocks = task_count(spark, candidate_count, least=block_rows / 16, most=block_rows)
 
     def dealt(side: DataFrame, own: int, others: int, cell: str):
-        placed = side.selectExpr("*", f"pmod(xxhash64(vec_id), {own}) AS own", f"explode(sequence(1, {others})) AS other")
+        block = f"pmod(xxhash64(vec_id), {own}) AS own"
+        placed = side.selectExpr("*", block, f"explode(sequence(1, {others})) AS other")
         cells = placed.selectExpr("vec_id", "embedding", f"bigint({cell}) AS cell")
         return cells.repartition(query_blocks * candidate_blocks, "cell").groupBy("cell")
 
