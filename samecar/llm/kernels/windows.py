@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from samecar.llm.kernels.arrays import expand, mix, run_starts
+from samecar.llm.kernels.parcels import packed, unpacked
 from samecar.llm.kernels.text import slices, tokenize, utf8, window_hashes
 
 SIGHTING = np.dtype([("fingerprint", "<u8"), ("key", "<i8"), ("start", "<i4")])
-PARCELS = pa.schema({"bucket": pa.int64(), "sightings": pa.binary()})
 LINKS = pa.schema({"key": pa.int64(), "start": pa.int32(), "source": pa.int64(), "source_start": pa.int32()})
 SLICE_BYTES = 4 << 20
 SIGHTINGS_PER_MERGE = 1 << 20
@@ -32,13 +31,9 @@ def sight_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
         sightings = np.rec.fromarrays([window_hashes(hashes, width)[at], keys[doc], start], dtype=SIGHTING)
         firsts, later, earlier = _match(sightings)
         # An independent hash picks the bucket, so fingerprints need to differ only within one bucket.
-        bucket = (window_hashes(mix(hashes), width)[at[firsts]] % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        cuts = run_starts(bucket[order])
-        parcels = [_pack(sightings.take(firsts[order[begin:end]])) for begin, end in pairwise([*cuts, len(order)])]
-        yield pa.record_batch([bucket[order[cuts]].tolist(), parcels], PARCELS)
-        salted = mix(keys[:1].view(np.uint64)) % buckets
-        yield pa.record_batch([salted.tolist(), [_pack(sightings.take(np.union1d(later, earlier)))]], PARCELS)
+        yield packed(sightings.take(firsts), window_hashes(mix(hashes), width)[at[firsts]] % buckets)
+        recurring = np.union1d(later, earlier)
+        yield packed(sightings.take(recurring), (mix(keys[:1].view(np.uint64)) % buckets).repeat(len(recurring)))
 
 
 def link_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,21 +62,10 @@ def _match(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    load, size = [], 0
+    load = []
     for batch in batches:
-        for parcel in batch["sightings"]:
-            load.append(_unpack(parcel.as_py()))
-            size += len(load[-1])
-            if size >= SIGHTINGS_PER_MERGE:
-                yield load
-                load, size = [], 0
+        load.append(unpacked(batch["records"], SIGHTING))
+        if sum(map(len, load)) >= SIGHTINGS_PER_MERGE:
+            yield load
+            load = []
     yield load
-
-
-def _pack(sightings: np.ndarray) -> bytes:
-    """Lay the records out byte plane by byte plane, so that the shuffle's compression removes the high bytes."""
-    return np.frombuffer(sightings.tobytes(), np.uint8).reshape(-1, SIGHTING.itemsize).T.tobytes()
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(parcel, np.uint8).reshape(SIGHTING.itemsize, -1).T.tobytes(), SIGHTING)

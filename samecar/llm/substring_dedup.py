@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from samecar.llm import corpus
 from samecar.llm.kernels import phrases, windows
+from samecar.llm.kernels.parcels import PARCELS
 
 WINDOW_WORDS = 20
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -36,7 +37,7 @@ def remove_repeats(
     `n_removed` and the `removed` spans (`start` and exclusive `end`, in words).
 
     A null text comes back empty, and one shorter than a window unchanged. Rows with null or shared ids are
-    ordered as by `corpus.keyed`, so one of several identical rows keeps its text.
+    ordered as by `corpus.with_key`, so one of several identical rows keeps its text.
     """
     if window_words < 1:
         raise ValueError("A window must have at least one word")
@@ -59,8 +60,8 @@ def _borrowed_passages(rows: DataFrame, window_words: int, bucket_bytes: int) ->
     """
     text_bytes = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     sight = partial(windows.sight_windows, width=window_words, buckets=text_bytes // bucket_bytes + 1)
-    parcels = rows.select("key", "text").mapInArrow(sight, from_arrow_schema(windows.PARCELS))
-    links = parcels.groupBy("bucket").applyInArrow(windows.link_bucket, from_arrow_schema(windows.LINKS))
+    parcels = rows.select("key", "text").mapInArrow(sight, from_arrow_schema(PARCELS))
+    links = parcels.groupBy("address").applyInArrow(windows.link_bucket, from_arrow_schema(windows.LINKS))
     return (
         links.groupBy("key", "source", F.expr("start - source_start"), F.expr(f"source_start div {window_words + 1}"))
         .agg(F.min("source_start").alias("first"), (F.max("source_start") + window_words).alias("stop"))

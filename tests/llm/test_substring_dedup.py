@@ -47,7 +47,8 @@ def test_removal_equals_brute_force(spark):
 
 
 @pytest.mark.parametrize("width", [1, 5])
-def test_many_slices_buckets_and_automata_give_the_same(spark, monkeypatch, as_if_large, width):
+def test_many_slices_buckets_and_automata_give_the_same(spark, monkeypatch, settings, as_if_large, width):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(windows, "SLICE_BYTES", 700)
     monkeypatch.setattr(windows, "SIGHTINGS_PER_MERGE", 40)
     monkeypatch.setattr(phrases, "SHARD_TEXT_BYTES", 300)
