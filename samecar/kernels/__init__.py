@@ -5,7 +5,7 @@ They import nothing from this package and are pickled by value, so executors nee
 
 from pyspark import cloudpickle
 
-from samecar.kernels import linking, resampling, sorting
+from samecar.kernels import linking, resampling, sorting, weighing
 
-for _module in (linking, resampling, sorting):
+for _module in (linking, resampling, sorting, weighing):
     cloudpickle.register_pickle_by_value(_module)

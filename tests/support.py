@@ -1,13 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from samecar.runtime import literal_rows
+from samecar.runtime import literal_rows, step_path
 
 EDGE_SCHEMA = "driver_id long, rival_id long, laps long, delta_per_lap double"
 
@@ -61,3 +63,15 @@ def physical_plan(result):
 def file_states(folder):
     """Every file under `folder` with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stored_steps(spark):
+    """Yield a list, which afterwards holds the tables that the block has left in the shared folder."""
+
+    def folders():
+        return {path.parent for path in Path(step_path(spark).removeprefix("file:")).parent.rglob("part-*.parquet")}
+
+    before, left = folders(), []
+    yield left
+    left += [pq.read_table(folder) for folder in folders() - before]

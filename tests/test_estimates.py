@@ -4,13 +4,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from samecar.operators import bootstrap
+from samecar.operators import bootstrap, corridors
 from samecar.operators.cohorts import ScreenedCohorts
 from samecar.operators.deltas import teammate_edges
 from samecar.plans import estimates, inputs_sql, rankings
 from samecar.runtime import materialize
 from tests import brute_force, tables
-from tests.support import assert_same_rows, frame, mirrored, query
+from tests.support import assert_same_rows, frame, mirrored, query, stored_steps
 
 DELTA_SCHEMA = "race_id long, constructor_id long, driver_id long, rival_id long, delta_ms long, laps long"
 
@@ -109,3 +109,26 @@ def test_the_noise_of_trials_is_not_reported_as_doubt_about_races(spark, tmp_pat
     root = tables.write(tmp_path, **tables.duels(ring), cohorts=tables.cohorts({1: members}))
     rows = rankings.bootstrap_ranking_intervals(spark, root).orderBy("mean_place").collect()
     assert [(row.driver_id, row.low_place, row.high_place) for row in rows] == [(d, n, n) for n, d in enumerate(order)]
+
+
+def test_replicates_are_compared_without_storing_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(corridors, "PAIRS_PER_LOT", 2)
+    layers = [[0], [1, 2, 3], [4, 5, 6], [7, 8, 9], [10], [11]]
+    links = [(a, b) for here, there in itertools.pairwise(layers) for a in here for b in there]
+    deltas = race_deltas(spark, {(a, b): [(90 * a - 70 * b, 1 + a * b % 7), (a * b, 1 + b % 3)] for a, b in links})
+    members, replicates = (0, 5, 11), 200
+    listed = frame(spark, [(1, driver) for driver in members], "cohort_id long, driver_id long")
+    cohorts = ScreenedCohorts.of(materialize(teammate_edges(deltas)), listed)
+    with stored_steps(spark) as steps:
+        compared = bootstrap.resampled_comparisons(deltas, cohorts, replicates, seed=1).collect()
+    assert max(map(len, steps)) < replicates
+
+    edges = defaultdict(list)
+    for replicate, *edge in bootstrap.resampled_edges(deltas, replicates, seed=1).collect():
+        edges[replicate].append(edge)
+    expected = [
+        (*pair, 1, replicate, brute_force.compare(brute_force.adjacency(rows), *pair))
+        for replicate, rows in edges.items()
+        for pair in itertools.permutations(members, 2)
+    ]
+    assert_same_rows(compared, expected)
