@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from samecar.operators import chains, corridors, search, sweep, walks
+from samecar.operators import chains, corridors, panels, search, sweep, walks
 from samecar.plans import matrices, rankings
 from tests import brute_force, tables
 from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings
@@ -181,3 +181,46 @@ def test_searches_from_to_and_through_a_hub_do_not_expand_it(spark, monkeypatch)
     compared = chains.compare_pairs(frame(spark, mirrored(pairings), EDGE_SCHEMA), frame(spark, pairs, PAIR_SCHEMA))
     assert_same_rows(compared.collect(), expected)
     assert max(planned_rows) <= 20 * len(pairs)
+
+
+KNOTS = mirrored(random_pairings(1, 10, 14, (1.3, 1.8)) + random_pairings(2, 4, 40, (2, 4)))
+
+
+def grouped_pairs(graph, depths):
+    """All pairs within overlapping groups, each drawn from one network but for one member."""
+    generator, pairs = random.Random(5), []
+    for number, driver in enumerate(sorted(graph)[::12]):
+        members = {*generator.choices(list(brute_force.distances(graph, driver)), k=9), generator.choice(list(graph))}
+        pairs += [(*pair, depth, number) for pair in itertools.permutations(members, 2) for depth in depths]
+    return pairs
+
+
+def assert_groups_equal_brute_force(spark, rows, pairs):
+    graph, asked = brute_force.adjacency(rows), frame(spark, pairs, f"{PAIR_SCHEMA}, heat int")
+    compared = chains.compare_pairs(frame(spark, rows, EDGE_SCHEMA), asked, group=["heat"])
+    expected = [
+        (*pair, brute_force.compare(graph, *pair), len(found[0]) - 1)
+        for pair in {pair[:3] for pair in pairs}
+        if (found := brute_force.chains(graph, *pair))
+    ]
+    assert_same_rows(compared.collect(), expected)
+
+
+def test_groups_that_share_their_searches_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(chains, "search_pairs", Mock(side_effect=AssertionError("searched pair by pair")))
+    rows, graph = KNOTS, brute_force.adjacency(KNOTS)
+    crowd = mirrored(random_pairings(6, 1, 80, (2, 2)))
+    assert len(brute_force.adjacency(crowd)) > panels.SEATS
+    everyone = [(*pair, 1, -1) for pair in itertools.permutations(brute_force.adjacency(crowd), 2)]
+    assert_groups_equal_brute_force(spark, rows + crowd, grouped_pairs(graph, [-1, 0, 1, 2]) + everyone)
+
+
+def test_large_panels_are_spread_over_tasks_and_many_take_turns(spark, as_if_large, monkeypatch):
+    for name, value in {"SEATS": 4, "WAVES": 2, "MOST_ROWS_PER_STEP": 1_500, "MOST_ROWS_PER_PANEL": 100}.items():
+        monkeypatch.setattr(panels, name, value)
+    monkeypatch.setattr(panels, "_meetings", waves := Mock(wraps=panels._meetings))
+    monkeypatch.setattr(panels, "_step", step := Mock(wraps=panels._step))
+    rows = mirrored(random_pairings(7, 3, 12, (2, 2.5)))
+    assert_groups_equal_brute_force(spark, rows, grouped_pairs(brute_force.adjacency(rows), [1, 2]))
+    assert waves.call_count > 1
+    assert {call.kwargs["spread"] for call in step.call_args_list} == {False, True}

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from samecar import cli, runtime
-from tests.support import physical_plan
+from tests.support import physical_plan, stored_steps
 
 
 def test_steps_are_stored_in_the_folder_that_the_session_names(spark):
@@ -45,3 +45,13 @@ def test_every_job_is_a_documented_subcommand():
     assert all(name in usage for name in cli.jobs())
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["ingest_csv_tree"])
+
+
+def test_a_loop_removes_only_its_own_passing_steps_and_earlier_versions(spark):
+    with stored_steps(spark) as steps:
+        rows = start = runtime.materialize(spark.range(2))
+        versions = runtime.LoopState(spark)
+        for _ in range(2):
+            with runtime.passing_steps(spark):
+                rows = versions.replace(runtime.materialize(rows).union(start))
+    assert sorted(map(len, steps)) == [start.count(), rows.count()] == [2, 6]
