@@ -8,7 +8,7 @@ import pytest
 from samecar.operators import chains, corridors, panels, search, sweep, walks
 from samecar.plans import matrices, rankings
 from tests import brute_force, tables
-from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings
+from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings, stored_steps
 
 PAIR_SCHEMA = "from_id long, to_id long, depth int"
 
@@ -224,3 +224,17 @@ def test_large_panels_are_spread_over_tasks_and_many_take_turns(spark, as_if_lar
     assert_groups_equal_brute_force(spark, rows, grouped_pairs(brute_force.adjacency(rows), [1, 2]))
     assert waves.call_count > 1
     assert {call.kwargs["spread"] for call in step.call_args_list} == {False, True}
+
+
+def test_the_edge_shares_of_groups_equal_brute_force_and_store_no_table_per_hop(spark):
+    rows, graph = KNOTS, brute_force.adjacency(KNOTS)
+    pairs, shares = grouped_pairs(graph, [1, 2]), Counter()
+    for pair in {pair[:3] for pair in pairs}:
+        weights = {chain: brute_force.score(graph, chain)[1] for chain in brute_force.chains(graph, *pair)}
+        for chain, weight in weights.items():
+            shares.update({(*pair, *step): weight / sum(weights.values()) for step in itertools.pairwise(chain)})
+    asked = frame(spark, pairs, f"{PAIR_SCHEMA}, heat int")
+    with stored_steps(spark) as steps:
+        found = corridors.step_shares(frame(spark, rows, EDGE_SCHEMA), asked, group=["heat"])
+    assert_same_rows(found.drop("laps", "delta_per_lap").collect(), [(*key, share) for key, share in shares.items()])
+    assert not any({"from_id", "node"} <= set(table.column_names) for table in steps)

@@ -1,7 +1,10 @@
 """Jobs on chains of teammates, traced by hand on small made-up networks."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from samecar.operators import chains
 from samecar.plans import comparisons, identities, matrices, networks, rankings
 from tests import tables
 from tests.support import assert_same_rows
@@ -112,3 +115,15 @@ def test_an_edge_that_two_chains_share_is_one_piece_of_evidence(spark, tmp_path)
     )
     expected = [(0, 14.0, (3**2 + 4 * 2**2) ** 0.5, 5, 4), (1, -10.0, 3.0, 1, 0)]
     assert_same_rows(comparisons.comparison_error_bars(spark, root).collect(), expected)
+
+
+COHORT_JOBS = [
+    matrices.linking_drivers,
+]
+
+
+@pytest.mark.parametrize("job", COHORT_JOBS)
+def test_the_pairs_of_a_cohort_are_not_searched_one_by_one(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(chains, "search_pairs", Mock(side_effect=AssertionError("searched pair by pair")))
+    cohort = tables.write(tmp_path, **tables.duels(TRIANGLE), cohorts=tables.cohorts({1: [1, 2, 3]}))
+    assert {row.cohort_id for row in job(spark, cohort).collect()} == {1}
