@@ -118,7 +118,7 @@ def _meetings(state: DataFrame, graph: HopTable, all_rows: float, largest_panel:
 def _step(state: DataFrame, graph: HopTable, tasks: int, spread: bool) -> DataFrame:
     """Return the state after one hop, with `needed`, `panel_rows` and `halves` as in a step of `search`."""
     via = f"if({_FROM_GATE} AND hops = 0, next_node, via)"
-    rows = graph.hop(state.withColumn("level", F.col("level") + 1), degree="next_degree", via=via)
+    rows = graph.hop_stored(state.withColumn("level", F.col("level") + 1), degree="next_degree", via=via)
     together = ["panel", "node"] if spread else ["panel"]
     rows = rows.repartition(tasks, *together) if tasks > 1 or not graph.is_broadcast else rows.coalesce(1)
     rows = _settle_gates(_find_meetings(first_arrivals(rows, ["panel", "node", "seat", "via"])), spread)

@@ -44,8 +44,9 @@ FREE_ROWS = 32
 # Each step knows how many rows the next will make; only the first has to guess.
 FIRST_ROWS_PER_PAIR = 12
 LEAST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 2_000_000
-MOST_ROWS_PER_SEARCH = MOST_ROWS_PER_TASK
+# A task sorts its rows several times, and should do so without spilling.
+MOST_ROWS_PER_TASK = 500_000
+MOST_ROWS_PER_SEARCH = 2_000_000
 
 _FROM_ORIGIN = "via IS NULL"
 _FROM_GATE = "via IS NOT NULL"
@@ -110,7 +111,8 @@ def _step(state: DataFrame, graph: HopTable, tasks: int, spread: bool) -> DataFr
 
 def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
     """Move the fronts one hop. The target's first hop makes its gates; those of a hub appear when reached."""
-    rows = graph.hop(state, degree="next_degree", seeking="true", via=f"if({_FROM_GATE} AND hops = 0, next_node, via)")
+    via = f"if({_FROM_GATE} AND hops = 0, next_node, via)"
+    rows = graph.hop_stored(state, degree="next_degree", seeking="true", via=via)
     if not graph.has_hubs:
         return rows
     reached_gates = (

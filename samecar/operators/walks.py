@@ -13,11 +13,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samecar.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_measured
+from samecar.runtime import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    materialize_bucketed,
+    materialize_measured,
+    step_path,
+    task_count,
+)
+
+LEAST_EDGES_PER_BUCKET = 10_000
+MOST_EDGES_PER_BUCKET = 1_000_000
 
 _CHAIN_COLUMNS = ("hops", "bottleneck", "chains", "total", "trail", "steps")
 # SQL for a row's columns once it has crossed the edge that it was joined with.
@@ -118,6 +130,8 @@ class HopTable:
         self.is_broadcast = fits_broadcast(self.size)
         self._hub_degree = hub_degree(self.size)
         self.has_hubs = self.most_teammates > self._hub_degree
+        # The buckets are written on first use, but must last as long as the table.
+        self._path = step_path(edges.sparkSession)
 
     def teammates(self) -> DataFrame:
         """Return (`node`, `next_node`) for every edge."""
@@ -156,6 +170,20 @@ class HopTable:
         ]
         return rows.join(self._hops, [*self.by, "node", "moving"], "left").selectExpr(*columns)
 
+    def hop_stored(self, rows: DataFrame, **extra: str) -> DataFrame:
+        """Return the `hop` of stored `rows`. Only those that are `moving` are shuffled, and the edges never."""
+        if self.is_broadcast:
+            return self.hop(rows, **extra)
+        kept, moved = rows.drop("moving"), AFTER_HOP | extra
+        onward = rows.where("moving").join(self._by_node.hint("shuffle_hash"), [*self.by, "node"])
+        return kept.union(onward.selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in kept.columns)))
+
+    @cached_property
+    def _by_node(self) -> DataFrame:
+        buckets = task_count(self._table.sparkSession, self.size, LEAST_EDGES_PER_BUCKET, MOST_EDGES_PER_BUCKET)
+        edges = self._table.where("next_node IS NOT NULL").repartition(buckets, *self.by, "node")
+        return materialize_bucketed(edges, [*self.by, "node"], buckets, self._path)
+
 
 def hub_degree(edge_count: int) -> int:
     """Beyond the root of the edge count, finding a driver's teammates by search is cheaper than listing them."""

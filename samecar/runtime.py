@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -116,6 +116,20 @@ def _stored_at(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int, path: str | None = None) -> DataFrame:
+    """Materialize `frame` in `buckets` by `keys`, so that no join on those keys has to shuffle it again.
+
+    Spark learns of buckets only from its catalog. The entry is dropped at once, which leaves the files in place.
+    `frame` should be partitioned alike, or every task writes to every bucket. `path` may name an unused `step_path`.
+    """
+    spark, name = frame.sparkSession, f"samecar_step_{uuid.uuid4().hex}"
+    frame.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path or step_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_measured(
     frame: DataFrame, cut: Callable[[DataFrame], DataFrame] = materialize, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,7 @@ import pytest
 from samecar.operators import chains, corridors, panels, search, sweep, walks
 from samecar.plans import matrices, rankings
 from tests import brute_force, tables
-from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, random_pairings, stored_steps
+from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, physical_plan, random_pairings, stored_steps
 
 PAIR_SCHEMA = "from_id long, to_id long, depth int"
 
@@ -238,3 +238,13 @@ def test_the_edge_shares_of_groups_equal_brute_force_and_store_no_table_per_hop(
         found = corridors.step_shares(frame(spark, rows, EDGE_SCHEMA), asked, group=["heat"])
     assert_same_rows(found.drop("laps", "delta_per_lap").collect(), [(*key, share) for key, share in shares.items()])
     assert not any({"from_id", "node"} <= set(table.column_names) for table in steps)
+
+
+def test_a_step_through_large_graphs_shuffles_the_fronts_but_not_the_edges(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(search, "materialize_measured", write := Mock(wraps=search.materialize_measured))
+    seasons = {1: mirrored(PAIRINGS[1:3]), 2: mirrored(PAIRINGS[:3])}
+    edges = frame(spark, [(*row, n) for n, rows in seasons.items() for row in rows], f"{EDGE_SCHEMA}, season int")
+    pairs = frame(spark, [(11, 12, 1, season) for season in seasons], f"{PAIR_SCHEMA}, season int")
+    compared = chains.compare_pairs(edges, pairs, by=["season"])
+    assert_same_rows(compared.collect(), [(1, 11, 12, 1, -60.0, 2), (2, 11, 12, 1, -70.0, 1)])
+    assert {physical_plan(call.args[0]).count("Exchange") for call in write.call_args_list} == {2}
