@@ -9,7 +9,7 @@ import pytest
 from samecar.operators import linear
 from samecar.operators.ratings import bradley_terry
 from samecar.plans import gaps_sql, inputs_sql, ratings
-from tests.support import assert_same_rows, frame, query
+from tests.support import assert_same_rows, frame, physical_plan, query
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,14 @@ def test_a_system_with_a_hub_is_solved_in_many_partitions_with_one_write_per_pas
     expected = np.linalg.solve(np.diag(diagonal) - weights, rhs)
     assert_same_rows(linear.solve(equations, couplings).collect(), enumerate(expected.tolist()), tolerance=1e-8)
     assert write.call_count < 15
+
+
+def test_a_pass_of_the_solver_has_one_shuffle_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(linear, "task_count", lambda *_: 3, raising=False)
+    monkeypatch.setattr(linear, "materialize_measured", write := Mock(wraps=linear.materialize_measured))
+    terms = [(1, 2, 3, 10.0), (2, 3, 5, -4.0), (1, 3, 1, 2.0), (3, 4, 2, 7.0)]
+    fitted = linear.fit_differences(frame(spark, terms, "a long, b long, weight long, target double"), 1)
+    assert_same_rows(fitted.collect(), ridge([({a: 1, b: -1}, *rest) for a, b, *rest in terms], penalty=1).items())
+    plans = [physical_plan(call.args[0]) for call in write.call_args_list]
+    assert {(plan.count("Exchange"), "Broadcast" in plan) for plan in plans} == {(1, False)}
+    assert not spark.catalog.listTables(pattern="samecar_step_*")
