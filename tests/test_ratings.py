@@ -9,6 +9,7 @@ import pytest
 from samecar.operators import linear
 from samecar.operators.ratings import bradley_terry
 from samecar.plans import gaps_sql, inputs_sql, ratings
+from samecar.runtime import materialize_measured
 from tests.support import assert_same_rows, frame, physical_plan, query
 
 
@@ -123,3 +124,11 @@ def test_a_pass_of_the_solver_has_one_shuffle_and_no_broadcast(spark, monkeypatc
     plans = [physical_plan(call.args[0]) for call in write.call_args_list]
     assert {(plan.count("Exchange"), "Broadcast" in plan) for plan in plans} == {(1, False)}
     assert not spark.catalog.listTables(pattern="samecar_step_*")
+
+
+def test_no_step_towards_the_strengths_broadcasts_them(spark, monkeypatch):
+    write = Mock(wraps=materialize_measured)
+    for module in ("linear", "ratings"):
+        monkeypatch.setattr(f"samecar.operators.{module}.materialize_measured", write)
+    bradley_terry(frame(spark, [(1, 2, 2, 1), (2, 1, 1, 2)], "node long, other long, wins long, losses long"))
+    assert {"Broadcast" in physical_plan(call.args[0]) for call in write.call_args_list} == {False}
