@@ -76,8 +76,8 @@ def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
     paces = _relative_paces(*load_tables(spark, root, "results", "lap_times", "races"))
     seats = paces.groupBy("driver_id", *CAR).agg(F.expr("count(*) AS weight"), F.expr("avg(pace) AS target"))
     # A car's unknown is its negated effect, which turns the sum of effects into a difference.
-    terms = materialize(seats.selectExpr("*", "array(driver_id) AS a", "array(constructor_id, season) AS b"))
-    effects = fit_differences(terms, EFFECT_PENALTY)
+    terms = materialize(_with_unknowns(materialize(seats)))
+    effects = fit_differences(terms, EFFECT_PENALTY, two_sided=True)
     return (
         terms.join(effects.selectExpr("node AS a", "100 + value AS driver_index"), "a")
         .join(effects.selectExpr("node AS b", "100 - value AS car_index"), "b")
@@ -85,6 +85,14 @@ def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_unknowns(seats: DataFrame) -> DataFrame:
+    """Give drivers even numbers `a` and cars odd numbers `b`: the narrowest keys for every pass to move."""
+    drivers = seats.select("driver_id").distinct().selectExpr("*", "2 * monotonically_increasing_id() AS a")
+    cars = seats.select(*CAR).distinct().selectExpr("struct(*) AS car", "2 * monotonically_increasing_id() + 1 AS b")
+    numbered = seats.join(materialize(drivers), "driver_id")
+    return numbered.withColumn("car", F.struct(*CAR)).join(materialize(cars), "car").drop("car")
+
+
 def _relative_paces(results: DataFrame, lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Give each entry its mean clean lap, in log percent above the average of its championship race."""
     clean_laps = flying_laps(flying_blocks(lap_times)).where("clean")

@@ -10,6 +10,7 @@ from samecar.operators import linear
 from samecar.operators.ratings import bradley_terry
 from samecar.plans import gaps_sql, inputs_sql, ratings
 from samecar.runtime import materialize_measured
+from tests import tables
 from tests.support import assert_same_rows, frame, physical_plan, query
 
 
@@ -132,3 +133,23 @@ def test_no_step_towards_the_strengths_broadcasts_them(spark, monkeypatch):
         monkeypatch.setattr(f"samecar.operators.{module}.materialize_measured", write)
     bradley_terry(frame(spark, [(1, 2, 2, 1), (2, 1, 1, 2)], "node long, other long, wins long, losses long"))
     assert {"Broadcast" in physical_plan(call.args[0]) for call in write.call_args_list} == {False}
+
+
+def test_drivers_and_cars_reach_the_solver_as_plain_distinct_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "fit_differences", fit := Mock(wraps=ratings.fit_differences))
+    races = [{"race_id": race, "series_id": 1, "season": race} for race in (0, 1)]
+    root = tables.write(tmp_path, **tables.duels([(0, 1, 3, 50), (0, 1, 3, 50)]), races=races)
+    assert ratings.driver_car_effects(spark, root).count() == 4
+    unknowns = fit.call_args.args[0].select("a", "b")
+    assert unknowns.dtypes == [("a", "bigint"), ("b", "bigint")]
+    assert len({unknown for row in unknowns.collect() for unknown in row}) == 4
+
+
+def test_the_passes_of_a_two_sided_fit_store_one_side_only(spark, monkeypatch):
+    monkeypatch.setattr(linear, "task_count", lambda *_: 3)
+    monkeypatch.setattr(linear, "materialize_measured", write := Mock(wraps=linear.materialize_measured))
+    terms = [(a, b, 1 + a * b % 4, float(a * a - b)) for a in range(3) for b in range(10 + a, 16)]
+    fitted = linear.fit_differences(frame(spark, terms, "a int, b int, weight int, target double"), 1, two_sided=True)
+    assert_same_rows(fitted.collect(), ridge([({a: 1, b: -1}, *rest) for a, b, *rest in terms], penalty=1).items())
+    assert physical_plan(write.call_args.args[0]).count("Exchange") == 2
+    assert write.call_args.args[0].count() == 3
