@@ -70,6 +70,6 @@ class ScreenedCohorts:
     def comparisons(self) -> DataFrame:
         """Fill the matrices with `delta` and `shortest_hops`. A pair in several cohorts is searched once."""
         pairs = self.pairs()
-        return pairs.join(compare_pairs(self.edges, pairs), ["from_id", "to_id", "depth"]).select(
+        return pairs.join(compare_pairs(self.edges, pairs, group=["cohort_id"]), ["from_id", "to_id", "depth"]).select(
             "cohort_id", "from_id", "to_id", "delta", "shortest_hops"
         )

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from samecar.operators import chains
-from samecar.plans import comparisons, identities, matrices, networks, rankings
+from samecar.plans import comparisons, identities, matrices, networks, publishing, rankings
 from tests import tables
 from tests.support import assert_same_rows
 
@@ -119,6 +119,7 @@ def test_an_edge_that_two_chains_share_is_one_piece_of_evidence(spark, tmp_path)
 
 COHORT_JOBS = [
     matrices.linking_drivers,
+    publishing.rerank_corrected_cohorts,
 ]
 
 
