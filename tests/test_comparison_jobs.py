@@ -120,6 +120,7 @@ def test_an_edge_that_two_chains_share_is_one_piece_of_evidence(spark, tmp_path)
 COHORT_JOBS = [
     matrices.linking_drivers,
     publishing.rerank_corrected_cohorts,
+    matrices.depth_sensitivity,
 ]
 
 
