@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samecar.keys import RUN, TEAM
+from samecar.keys import ENTRY, RUN, TEAM
 from samecar.operators import deltas
 from samecar.operators.laps import TIMED
 from samecar.operators.ordered import running_totals
 from samecar.plans import inputs
-from samecar.runtime import materialize
+from samecar.runtime import materialize, task_count
 from samecar.sources.tables import load_tables
 
 FORM_RACES = 5
 DRIVER = ["driver_id"]
 CHAMPIONSHIP = ["series_id", "season"]
+# Counting distinct races holds four wide keys per entry in memory.
+LEAST_ENTRIES_PER_TASK = 10_000
+MOST_ENTRIES_PER_TASK = 100_000
 
 
 def driver_team_spells(spark: SparkSession, root: str) -> DataFrame:
@@ -78,15 +81,17 @@ def driver_delta_breakdown(spark: SparkSession, root: str) -> DataFrame:
     Returns per driver, `slice_kind` and `slice_value` the `races`, `laps` and `delta_per_lap`. The kind 'career'
     is the total, and the value 'unknown' takes the races that cannot be placed.
     """
-    races, circuits = load_tables(spark, root, "races", "circuits")
+    results, races, circuits = load_tables(spark, root, "results", "races", "circuits")
+    tasks = task_count(spark, results.count(), LEAST_ENTRIES_PER_TASK, MOST_ENTRIES_PER_TASK)
     hosts = races.join(circuits, "circuit_id", "left").select("race_id", "season", "country")
     slices = """stack(4, 'career', 'all',
                          'constructor', string(constructor_id),
                          'season', coalesce(string(season), 'unknown'),
                          'country', coalesce(country, 'unknown')) AS (slice_kind, slice_value)"""
     return (
-        inputs.race_deltas(spark, root)
+        deltas.pooled(inputs.race_deltas(spark, root), ENTRY)
         .join(hosts, "race_id", "left")
+        .repartition(tasks, *RUN)
         .selectExpr("*", slices)
         .groupBy("driver_id", "slice_kind", "slice_value")
         .agg(

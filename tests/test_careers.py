@@ -1,12 +1,13 @@
 """Gaps and careers in one made-up championship, traced by hand from driver 1's side."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from samecar.plans import careers, gaps
 from tests import tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tests.tables import entry, run
 
 LAST = date(2024, 6, 1)
@@ -122,3 +123,11 @@ def test_standard_errors_and_a_tie_for_the_extreme_race(spark, root):
     squares = (-8 - 2 * 1.5) ** 2 + (6 - 1.5) ** 2 + (8 - 1.5) ** 2
     expected = [(2, 3, 1.5, (squares * 3 / 2) ** 0.5 / 4, 2), (3, 2, -2.5, 0.5, 9)]
     assert_same_rows(first_driver(gaps.edge_standard_errors(spark, root)), expected)
+
+
+def test_more_entries_are_broken_down_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(careers, "MOST_ENTRIES_PER_TASK", 2, raising=False)
+    breakdown = careers.driver_delta_breakdown(spark, tables.write(tmp_path, **tables.duels([(1, 2, 5, 10)] * 9)))
+    assert re.search(r"hashpartitioning\(race_id#\w+, driver_id#\w+, 9\)", physical_plan(breakdown))
+    totals = breakdown.where("slice_kind = 'career'").drop("slice_kind", "slice_value")
+    assert_same_rows(totals.collect(), [(1, 9, 45, 10.0), (2, 9, 45, -10.0)])
