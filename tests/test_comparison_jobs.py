@@ -7,7 +7,7 @@ import pytest
 from samecar.operators import chains
 from samecar.plans import comparisons, identities, matrices, networks, publishing, rankings
 from tests import tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_steps
 
 # (driver, rival, laps, gap per lap). The triangle 1, 2, 3 compares as 1 < 2 by 10, 2 < 3 by 10 and 3 < 1 by 10.
 # Driver 4 is far slower than all three and exactly as fast as 5.
@@ -129,3 +129,12 @@ def test_the_pairs_of_a_cohort_are_not_searched_one_by_one(spark, tmp_path, monk
     monkeypatch.setattr(chains, "search_pairs", Mock(side_effect=AssertionError("searched pair by pair")))
     cohort = tables.write(tmp_path, **tables.duels(TRIANGLE), cohorts=tables.cohorts({1: [1, 2, 3]}))
     assert {row.cohort_id for row in job(spark, cohort).collect()} == {1}
+
+
+def test_the_error_bar_of_a_long_chain_stores_no_table_per_hop(spark, tmp_path):
+    line = tables.duels([(driver, driver + 1, 1, 10) for driver in range(4)])
+    asked = [{"request_id": 1, "from_ref": "d0", "to_ref": "d4"}]
+    chain = tables.write(tmp_path, **line, drivers=tables.named(range(5)), pair_requests=asked)
+    with stored_steps(spark) as steps:
+        assert_same_rows(comparisons.comparison_error_bars(spark, chain).collect(), [(1, 40.0, 20.0, 4, 4)])
+    assert not any("bottleneck" in table.column_names for table in steps)
