@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samecar.functions.lap_sets import LAP_BIT, LAP_WORD
 from samecar.keys import LAP, RUN
 from samecar.operators.blocks import BLOCK_LAPS, SLOT, per_slot
 from samecar.operators.corrections import rulings
 from samecar.operators.laps import SLOT_DURATION, SLOW_RATIO, TIMED
+from samecar.runtime import materialize_measured, passing_steps, task_count
 from samecar.sources.commits import AppendTable, KeyedTable
 from samecar.streaming.feeds import start
 
 FEED_WINDOW = "10 minutes"
 # A lap is judged against the middle one of the three durations before it.
 BASELINE_LAPS = 3
+# One word of the set of a run's laps. `null_keys` tells a missing race, driver or lap from number 0.
+LAP_SET = ["race", "driver", "word", "null_keys"]
+LEAST_LAPS_PER_TASK = 50_000
+MOST_LAPS_PER_TASK = 1_000_000
 
 
 def accepted_laps(spark: SparkSession, out: str) -> AppendTable:
@@ -44,18 +50,47 @@ def lap_rulings(spark: SparkSession, out: str) -> KeyedTable:
 
 
 def land_laps(laps: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
-    """Append each lap exactly once: to `accepted_laps` if it is timed, else to `rejected_laps`."""
-    accepted, rejected = accepted_laps(laps.sparkSession, out), rejected_laps(laps.sparkSession, out)
+    """Append each lap exactly once: to `accepted_laps` if it is timed, else to `rejected_laps`.
+
+    The table `landed_laps` remembers them at one bit each. A batch commits to it last, so a batch that is replayed
+    either finds its own label there or replaces its rows in both tables.
+    """
+    spark = laps.sparkSession
+    accepted, rejected = accepted_laps(spark, out), rejected_laps(spark, out)
+    landed = KeyedTable(spark, out, "landed_laps", LAP_SET)
 
     def store(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            accepted.append(batch.where(TIMED), label)
-            rejected.append(batch.where(f"({TIMED}) IS NOT TRUE"), label)
-        finally:
-            batch.unpersist()
-
-    return start(laps.dropDuplicates(LAP), out, "land_laps", store, interval)
+        if label in landed.labels():
+            return
+        with passing_steps(batch.sparkSession):
+            new = _new_laps(batch, landed).persist()
+            try:
+                accepted.append(new.where(TIMED).select(*batch.columns), label)
+                rejected.append(new.where(f"({TIMED}) IS NOT TRUE").select(*batch.columns), label)
+                landed.upsert(new.groupBy(*LAP_SET).agg(F.expr("bit_or(bits | bit) AS bits")), label)
+            finally:
+                new.unpersist()
+
+    return start(laps, out, "land_laps", store, interval)
+
+
+def _new_laps(batch: DataFrame, landed: KeyedTable) -> DataFrame:
+    """Return once each lap that has not landed, with its `LAP_SET`, its `bit` and the `bits` of those that have."""
+    arrived = batch.selectExpr(
+        "*",
+        "coalesce(race_id, 0) AS race",
+        "coalesce(driver_id, 0) AS driver",
+        f"coalesce({LAP_WORD}, 0) AS word",
+        "int(race_id IS NULL) + 2 * int(driver_id IS NULL) + 4 * int(lap IS NULL) AS null_keys",
+        f"coalesce({LAP_BIT}, 1) AS bit",
+    )
+    races, measured = materialize_measured(arrived.groupBy("race").count(), laps="coalesce(sum(count), 0)")
+    tasks = task_count(batch.sparkSession, measured["laps"], LEAST_LAPS_PER_TASK, MOST_LAPS_PER_TASK)
+    distinct = arrived.repartition(tasks, *LAP_SET).dropDuplicates([*LAP_SET, "bit"])
+    if not landed.exists():
+        return distinct.selectExpr("*", "0L AS bits")
+    known = landed.read(races.select("race")).repartition(tasks, *LAP_SET)
+    return distinct.join(known.hint("merge"), LAP_SET, "left").fillna(0, "bits").where("(bits & bit) = 0")
 
 
 def landed_by_race(spark: SparkSession, out: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import defaultdict
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -145,3 +146,22 @@ def test_readiness_follows_both_feeds(spark, replay):
         expected.append((race, team, len(cars), cap, complete, complete == len(cars) >= 2))
     assert {row[-1] for row in expected} == {True, False}
     assert_same_rows(replay(partial(streams.stream_team_readiness, spark), "results", "lap_times"), expected)
+
+
+def test_landed_laps_take_a_bit_each_and_land_once_after_a_stop_between_the_tables(spark, tmp_path, monkeypatch):
+    keys = [(1, 2, lap) for lap in range(-1, 129)] + [(0, 0, 1), (None, 0, 1), (0, None, 1), (0, 0, None)]
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+
+    def deliver(number, laps):
+        tables.write_file(inbox / "lap_times" / f"{number}.parquet", "lap_times", [tables.lap(*k, 90) for k in laps])
+        streams.stream_lap_ingest(spark, inbox, out)
+
+    deliver(0, keys[::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Planned crash"):
+        patch.setattr(monitors.KeyedTable, "upsert", Mock(side_effect=RuntimeError("Planned crash")))
+        deliver(1, keys[::3] * 2)
+    deliver(2, keys)
+    streams.stream_lap_ingest(spark, inbox, out)
+    stored = monitors.accepted_laps(spark, out).read().union(monitors.rejected_laps(spark, out).read())
+    assert_same_rows(stored.select("race_id", "driver_id", "lap").collect(), keys)
+    assert monitors.KeyedTable(spark, out, "landed_laps", monitors.LAP_SET).read().count() == 7
