@@ -121,6 +121,7 @@ COHORT_JOBS = [
     matrices.linking_drivers,
     publishing.rerank_corrected_cohorts,
     matrices.depth_sensitivity,
+    matrices.comparison_cycles,
 ]
 
 
