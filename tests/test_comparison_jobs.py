@@ -122,6 +122,7 @@ COHORT_JOBS = [
     publishing.rerank_corrected_cohorts,
     matrices.depth_sensitivity,
     matrices.comparison_cycles,
+    rankings.ranking_tiers,
 ]
 
 
