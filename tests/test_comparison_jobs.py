@@ -123,6 +123,7 @@ COHORT_JOBS = [
     matrices.depth_sensitivity,
     matrices.comparison_cycles,
     rankings.ranking_tiers,
+    rankings.replay_seeded_trials,
 ]
 
 
