@@ -124,6 +124,7 @@ COHORT_JOBS = [
     matrices.comparison_cycles,
     rankings.ranking_tiers,
     rankings.replay_seeded_trials,
+    rankings.fewest_upsets_order,
 ]
 
 
