@@ -125,6 +125,7 @@ COHORT_JOBS = [
     rankings.ranking_tiers,
     rankings.replay_seeded_trials,
     rankings.fewest_upsets_order,
+    rankings.ahead_shares,
 ]
 
 
