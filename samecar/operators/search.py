@@ -13,7 +13,8 @@ half the steps. A step is one join with the edges, one shuffle and one checkpoin
 Three rules keep a driver with very many teammates, a *hub*, from swamping a step. An end that would cost
 much more to expand waits for the other, so a hub on the way is met rather than expanded. The gates of a hub
 are not listed: each appears when the origin's search arrives at it. And once any one search outgrows a task,
-the step is *spread*: rows are shuffled by node too, and totals are aggregated and joined back.
+the step is *spread*: rows are shuffled by node too, and totals are aggregated and joined back. Otherwise, in a
+graph too large to broadcast, the state stays in buckets by search and only the edges at its fronts are shuffled.
 
 Columns of the search state, besides those of `walks`
     search        the pair
@@ -30,13 +31,13 @@ Columns of the search state, besides those of `walks`
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samecar.operators.walks import HopTable, as_half, empty_chain, first_arrivals, join_halves, with_totals
-from samecar.runtime import checkpoint, materialize_measured, task_count
+from samecar.runtime import checkpoint, joins_within_buckets, materialize_bucketed, materialize_measured, task_count
 
 # An end waits if expanding it makes this many times the rows of the other end, plus an allowance.
 IMBALANCE = 4
@@ -52,21 +53,25 @@ _FROM_ORIGIN = "via IS NULL"
 _FROM_GATE = "via IS NOT NULL"
 # The rows that stand on a gate itself, or on the target.
 _IS_GATE = f"({_FROM_GATE} AND hops <= 1)"
+_MOVED = {"degree": "next_degree", "seeking": "true", "via": f"if({_FROM_GATE} AND hops = 0, next_node, via)"}
 
 
 def search_pairs(graph: HopTable, searches: DataFrame, pair_count: int, record: str | None) -> DataFrame:
     """Return the `walks.join_halves` of (`search`, `from_id`, `to_id`, `depth`), which has `pair_count` rows."""
     state = _both_ends(searches, graph, record)
     upcoming = {"all_rows": FIRST_ROWS_PER_PAIR * pair_count, "largest_search": graph.most_teammates}
-    steps = []
+    steps, buckets = [], 0
     while upcoming["all_rows"] or not steps:
         tasks = task_count(state.sparkSession, upcoming["all_rows"], LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        rows, upcoming = materialize_measured(
-            _step(state, graph, tasks, spread=upcoming["largest_search"] > MOST_ROWS_PER_SEARCH),
-            checkpoint,
-            all_rows="count_if(needed) + sum(if(moving, degree, 0))",
-            largest_search="max(if(needed, search_rows, 0))",
-        )
+        spread = upcoming["largest_search"] > MOST_ROWS_PER_SEARCH
+        stored_in, buckets = buckets, graph.buckets_for(tasks, buckets, spread)
+        with joins_within_buckets(state.sparkSession):
+            rows, upcoming = materialize_measured(
+                _step(state, graph, tasks, stored_in, buckets, spread=spread),
+                partial(materialize_bucketed, keys=["search"], buckets=buckets) if buckets else checkpoint,
+                all_rows="count_if(needed) + sum(if(moving, degree, 0))",
+                largest_search="max(if(needed, search_rows, 0))",
+            )
         steps.append(rows)
         state = rows.where("needed").drop("needed", "halves", "search_rows")
     meetings = reduce(DataFrame.union, steps)
@@ -96,23 +101,25 @@ def _both_ends(searches: DataFrame, graph: HopTable, record: str | None) -> Data
     )
 
 
-def _step(state: DataFrame, graph: HopTable, tasks: int, spread: bool) -> DataFrame:
+def _step(state: DataFrame, graph: HopTable, tasks: int, stored_in: int, buckets: int, spread: bool) -> DataFrame:
     """Return the state after one hop, with three more columns.
 
     `needed` marks the rows that the next step starts from, and `search_rows` bounds the rows that their
     search will then have. `halves` holds the origin's chains that a row met, if together they count.
     """
-    rows, together = _advance(state, graph), ["search", "node"] if spread else ["search"]
-    # The last few distant pairs take many steps of very few rows, which are not worth a shuffle.
-    rows = rows.repartition(tasks, *together) if tasks > 1 or not graph.is_broadcast else rows.coalesce(1)
+    if stored_in and buckets:
+        rows = graph.hop_in_place(state, "search", stored_in, buckets, **_MOVED)
+    else:
+        rows, together = _advance(state, graph), ["search", "node"] if spread else ["search"]
+        # The last few distant pairs take many steps of very few rows, which are not worth a shuffle.
+        rows = rows.repartition(tasks, *together) if tasks > 1 or not graph.is_broadcast else rows.coalesce(1)
     rows = _settle_gates(_find_meetings(first_arrivals(rows, ["search", "node", "via"])), spread)
     return _plan_next_hop(rows, state.columns, spread).where("needed OR halves IS NOT NULL")
 
 
 def _advance(state: DataFrame, graph: HopTable) -> DataFrame:
     """Move the fronts one hop. The target's first hop makes its gates; those of a hub appear when reached."""
-    via = f"if({_FROM_GATE} AND hops = 0, next_node, via)"
-    rows = graph.hop_stored(state, degree="next_degree", seeking="true", via=via)
+    rows = graph.hop_stored(state, **_MOVED)
     if not graph.has_hubs:
         return rows
     reached_gates = (

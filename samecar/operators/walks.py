@@ -6,7 +6,8 @@ the number of chains can double with every hop. `chains` is a double for the sam
 
 A row may also *record* one of two arrays. Its `trail` lists the nodes before this one, which keeps it from being
 merged. Its `steps` are the set of edges that any of its chains walks, by their numbers in the `HopTable`; the
-complement of a number stands for that edge reversed.
+complement of a number stands for that edge reversed. Chains with `steps` are weighed later, from those edges, so
+they gather no bottleneck or gap on the way, and all that reach a node together are one row.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from samecar.runtime import (
 
 LEAST_EDGES_PER_BUCKET = 10_000
 MOST_EDGES_PER_BUCKET = 1_000_000
+# Searches that outgrow their buckets get this many times what they need, and keep them until most are spare.
+ROOM_TO_GROW = 2
+MOST_SPARE_ROOM = 8
 
 _CHAIN_COLUMNS = ("hops", "bottleneck", "chains", "total", "trail", "steps")
 # SQL for a row's columns once it has crossed the edge that it was joined with.
@@ -162,29 +166,61 @@ class HopTable:
         `extra` gives SQL for further columns of the added rows, which may use `next_node` and
         `next_degree`. The `moving` column is used up.
         """
-        moved = AFTER_HOP | extra
-        columns = [
-            f"if(next_node IS NULL, {name}, {moved[name]}) AS {name}" if name in moved else name
-            for name in rows.columns
-            if name != "moving"
-        ]
-        return rows.join(self._hops, [*self.by, "node", "moving"], "left").selectExpr(*columns)
+        return _hop_along(rows, self._hops, self.by, extra)
 
     def hop_stored(self, rows: DataFrame, **extra: str) -> DataFrame:
         """Return the `hop` of stored `rows`. Only those that are `moving` are shuffled, and the edges never."""
         if self.is_broadcast:
             return self.hop(rows, **extra)
-        kept, moved = rows.drop("moving"), AFTER_HOP | extra
-        onward = rows.where("moving").join(self._by_node.hint("shuffle_hash"), [*self.by, "node"])
+        kept, moved = rows.drop("moving"), _after_hop(rows, extra)
+        edges = self._by_node.where("next_node IS NOT NULL")
+        onward = rows.where("moving").join(edges.hint("shuffle_hash"), [*self.by, "node"])
         return kept.union(onward.selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in kept.columns)))
 
+    def buckets_for(self, tasks: int, stored_in: int, spread: bool) -> int:
+        """Return the buckets that searches are kept in after a step of `tasks`; they are now `stored_in` so many.
+
+        There are none if the edges are broadcast, or if the step shuffles by node for hubs or because it is `spread`.
+        """
+        if self.is_broadcast or self.has_hubs or spread:
+            return 0
+        if 0 < stored_in < tasks:
+            return ROOM_TO_GROW * tasks
+        return stored_in if tasks <= stored_in <= MOST_SPARE_ROOM * tasks else tasks
+
+    def hop_in_place(self, rows: DataFrame, owner: str, stored_in: int, buckets: int, **extra: str) -> DataFrame:
+        """Return the `hop` of `rows` that are `stored_in` buckets by the column `owner`, in `buckets` partitions by it.
+
+        The edges come to the rows: an owner fetches a node's edges once, however many of its chains end there, and
+        the rows multiply only after that. Under `joins_within_buckets` they move only if the number of buckets changes.
+        """
+        fronts = rows.where("moving").select(owner, *self.by, "node").distinct()
+        fetched = fronts.join(self._by_node.hint("shuffle_hash"), [*self.by, "node"]).repartition(buckets, owner)
+        hops = fetched.selectExpr("*", "true AS moving").drop(*self.by).hint("shuffle_hash")
+        return _hop_along(rows if stored_in == buckets else rows.repartition(buckets, owner), hops, [owner], extra)
+
     @cached_property
     def _by_node(self) -> DataFrame:
         buckets = task_count(self._table.sparkSession, self.size, LEAST_EDGES_PER_BUCKET, MOST_EDGES_PER_BUCKET)
-        edges = self._table.where("next_node IS NOT NULL").repartition(buckets, *self.by, "node")
+        edges = self._table.repartition(buckets, *self.by, "node")
         return materialize_bucketed(edges, [*self.by, "node"], buckets, self._path)
 
 
+def _after_hop(rows: DataFrame, extra: dict[str, str]) -> dict[str, str]:
+    unweighed = ("bottleneck", "total") if "steps" in rows.columns else ()
+    return {name: sql for name, sql in AFTER_HOP.items() if name not in unweighed} | extra
+
+
+def _hop_along(rows: DataFrame, hops: DataFrame, keys: Sequence[str], extra: dict[str, str]) -> DataFrame:
+    moved = _after_hop(rows, extra)
+    columns = [
+        f"if(next_node IS NULL, {name}, {moved[name]}) AS {name}" if name in moved else name
+        for name in rows.columns
+        if name != "moving"
+    ]
+    return rows.join(hops, [*keys, "node", "moving"], "left").selectExpr(*columns)
+
+
 def hub_degree(edge_count: int) -> int:
     """Beyond the root of the edge count, finding a driver's teammates by search is cheaper than listing them."""
     return math.isqrt(edge_count)

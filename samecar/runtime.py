@@ -23,6 +23,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 # Without this, shuffle files stay until a garbage collection happens to find their query.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_BY_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 _step_folders: dict[str, str] = {}
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
@@ -71,6 +72,17 @@ def passing_steps(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let a block join tables without a shuffle if they are partitioned alike by only some of the join's keys."""
+    earlier = spark.conf.get(_SHUFFLE_BY_ALL_JOIN_KEYS)
+    spark.conf.set(_SHUFFLE_BY_ALL_JOIN_KEYS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_BY_ALL_JOIN_KEYS, earlier)
+
+
 class LoopState:
     """A table that a loop keeps replacing, in a new folder of its own. Only the latest version takes up space."""
 

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import random
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,21 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(monkeypatch, module):
+    """Return a list that gains, for each step that `module` stores, the names of all columns that it shuffles."""
+    store, steps = module.materialize_measured, []
+
+    def watched(rows, *args, **measures):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+        steps.append(set(re.findall(r"(\w+)#", " ".join(shuffled))))
+        return store(rows, *args, **measures)
+
+    monkeypatch.setattr(module, "materialize_measured", watched)
+    return steps
+
+
 def file_states(folder):
     """Every file under `folder` with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

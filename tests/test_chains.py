@@ -248,3 +248,30 @@ def test_a_step_through_large_graphs_shuffles_the_fronts_but_not_the_edges(spark
     compared = chains.compare_pairs(edges, pairs, by=["season"])
     assert_same_rows(compared.collect(), [(1, 11, 12, 1, -60.0, 2), (2, 11, 12, 1, -70.0, 1)])
     assert {physical_plan(call.args[0]).count("Exchange") for call in write.call_args_list} == {2}
+
+
+def bucket_changes(monkeypatch):
+    """Return a set that gains, for each hop in place, 1 if it adds buckets, -1 if it drops some, or else 0."""
+    hop, changes = walks.HopTable.hop_in_place, set()
+
+    def watched(graph, rows, owner, stored_in, buckets, **extra):
+        changes.add((buckets > stored_in) - (buckets < stored_in))
+        return hop(graph, rows, owner, stored_in, buckets, **extra)
+
+    monkeypatch.setattr(walks.HopTable, "hop_in_place", watched)
+    return changes
+
+
+def test_chains_kept_in_buckets_equal_brute_force_as_the_buckets_change(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(search, "task_count", Mock(side_effect=itertools.chain([2, 2, 5], itertools.repeat(1))))
+    changes, rows = bucket_changes(monkeypatch), mirrored(random_pairings(8, 4, 20, (1.3, 2.5)))
+    graph = brute_force.adjacency(rows)
+    pairs = [(a, b, (a + b) % 4) for a in graph for b in list(graph)[::5]]
+    expected = [
+        (*pair, list(chain[1:]), len(chain) - 1, *brute_force.score(graph, chain))
+        for pair in pairs
+        for chain in brute_force.chains(graph, *pair)
+    ]
+    listed = chains.list_chains(frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs + UNANSWERABLE, PAIR_SCHEMA))
+    assert_same_rows(listed.collect(), expected)
+    assert changes == {-1, 0, 1}

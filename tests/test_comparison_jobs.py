@@ -4,10 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from samecar.operators import chains
+from samecar.operators import chains, search
 from samecar.plans import comparisons, identities, matrices, networks, publishing, rankings
 from tests import tables
-from tests.support import assert_same_rows, stored_steps
+from tests.support import assert_same_rows, shuffled_columns, stored_steps
 
 # (driver, rival, laps, gap per lap). The triangle 1, 2, 3 compares as 1 < 2 by 10, 2 < 3 by 10 and 3 < 1 by 10.
 # Driver 4 is far slower than all three and exactly as fast as 5.
@@ -143,3 +143,19 @@ def test_the_error_bar_of_a_long_chain_stores_no_table_per_hop(spark, tmp_path):
     with stored_steps(spark) as steps:
         assert_same_rows(comparisons.comparison_error_bars(spark, chain).collect(), [(1, 40.0, 20.0, 4, 4)])
     assert not any("bottleneck" in table.column_names for table in steps)
+
+
+def assert_only_edges_are_shuffled(steps):
+    assert len(steps) > 1
+    for columns in steps[1:]:
+        assert "next_node" in columns
+        assert not columns & {"via", "hops", "chains", "steps"}
+
+
+def test_error_bars_in_a_large_graph_shuffle_no_chains_after_the_first_hop(spark, tmp_path, as_if_large, monkeypatch):
+    steps = shuffled_columns(monkeypatch, search)
+    asked = {"drivers": tables.named([21, 24]), "pair_requests": tables.requests([(21, 24)])}
+    bars = comparisons.comparison_error_bars(spark, tables.write(tmp_path, **tables.duels(DETOUR), **asked))
+    assert_same_rows(bars.collect(), [(0, 52.5, (10**2 + 2 * 2.5**2 + 3 * 22.5**2) ** 0.5, 6, 6)])
+    assert_only_edges_are_shuffled(steps)
+    assert not set().union(*steps) & {"laps", "delta_per_lap"}
