@@ -275,3 +275,14 @@ def test_chains_kept_in_buckets_equal_brute_force_as_the_buckets_change(spark, a
     listed = chains.list_chains(frame(spark, rows, EDGE_SCHEMA), frame(spark, pairs + UNANSWERABLE, PAIR_SCHEMA))
     assert_same_rows(listed.collect(), expected)
     assert changes == {-1, 0, 1}
+
+
+def test_panels_kept_in_buckets_equal_brute_force_as_the_buckets_change(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(panels, "task_count", Mock(side_effect=itertools.chain([2, 2, 5], itertools.repeat(1))))
+    monkeypatch.setattr(panels, "MOST_ROWS_PER_STEP", 1_500)
+    monkeypatch.setattr(panels, "WAVES", 2)
+    monkeypatch.setattr(panels, "_meetings", waves := Mock(wraps=panels._meetings))
+    changes, rows = bucket_changes(monkeypatch), mirrored(random_pairings(7, 3, 12, (2, 2.5)))
+    assert_groups_equal_brute_force(spark, rows, grouped_pairs(brute_force.adjacency(rows), [1, 2]))
+    assert waves.call_count > 1
+    assert changes == {-1, 0, 1}

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from samecar.operators import chains, search
+from samecar.operators import chains, panels, search
 from samecar.plans import comparisons, identities, matrices, networks, publishing, rankings
 from tests import tables
 from tests.support import assert_same_rows, shuffled_columns, stored_steps
@@ -159,3 +159,19 @@ def test_error_bars_in_a_large_graph_shuffle_no_chains_after_the_first_hop(spark
     assert_same_rows(bars.collect(), [(0, 52.5, (10**2 + 2 * 2.5**2 + 3 * 22.5**2) ** 0.5, 6, 6)])
     assert_only_edges_are_shuffled(steps)
     assert not set().union(*steps) & {"laps", "delta_per_lap"}
+
+
+MATRIX_JOBS = [
+    matrices.comparison_cycles,
+]
+
+
+@pytest.mark.parametrize("job", MATRIX_JOBS)
+def test_cohorts_in_a_large_graph_shuffle_no_chains_after_the_first_hop(spark, tmp_path, monkeypatch, job):
+    cohort = tables.write(tmp_path, **tables.duels(TRIANGLE), cohorts=tables.cohorts({1: [1, 2, 3]}))
+    expected = job(spark, cohort).collect()
+    monkeypatch.setattr("samecar.runtime.BROADCAST_ROW_LIMIT", -1)
+    steps = shuffled_columns(monkeypatch, panels)
+    assert expected
+    assert_same_rows(job(spark, cohort).collect(), expected)
+    assert_only_edges_are_shuffled(steps)
