@@ -62,15 +62,19 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows):
+    """Return the names of the columns that each shuffle of `rows` moves."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())]
+
+
 def shuffled_columns(monkeypatch, module):
     """Return a list that gains, for each step that `module` stores, the names of all columns that it shuffles."""
     store, steps = module.materialize_measured, []
 
     def watched(rows, *args, **measures):
-        with redirect_stdout(io.StringIO()) as plan:
-            rows.explain("formatted")
-        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
-        steps.append(set(re.findall(r"(\w+)#", " ".join(shuffled))))
+        steps.append(set().union(*shuffles(rows)))
         return store(rows, *args, **measures)
 
     monkeypatch.setattr(module, "materialize_measured", watched)

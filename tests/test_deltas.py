@@ -1,13 +1,14 @@
 import itertools
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
-from samecar.operators import blocks, pairing
+from samecar.operators import blocks, deltas, pairing
 from samecar.plans import gaps
 from samecar.sources.tables import MissingTableError
 from tests import tables
-from tests.support import assert_same_rows, frame, mirrored, physical_plan
+from tests.support import assert_same_rows, frame, mirrored, physical_plan, shuffles
 
 # (race, team, driver, laps completed, lap times)
 ENTRIES = [
@@ -57,6 +58,29 @@ def test_a_cap_may_fall_on_any_lap_of_a_block(spark, tmp_path):
     assert_same_rows(gaps.comparable_times(spark, root).collect(), [(cap, 1, 1, cap, 2**cap - 1) for cap in caps])
 
 
+def test_slots_are_shuffled_once_and_sum_up_to_any_cap_despite_gaps_repeats_and_nulls(spark, as_if_large):
+    generator, numbers = random.Random(1), [None, -20, 0, 1, 2, 15, 16, 17, 20, 32, 33, 70, 2**31 - 1]
+    drivers = [None, *range(60)]
+    entries = [(1, team, driver, generator.choice(numbers)) for driver in drivers for team in range(4)]
+    laps = [
+        (1, driver, lap, generator.choice([None, 0, generator.randrange(-100, 10**6)]))
+        for driver in drivers
+        for lap in generator.choices(numbers, k=generator.randrange(12))
+    ]
+    expected = []
+    for race, team, driver, cap in entries:
+        if driver is not None and cap is not None and cap > 0:
+            times = [ms for _, own, lap, ms in laps if own == driver and None not in (lap, ms) and lap <= cap]
+            expected += [(race, team, driver, cap, sum(times))] if times else []
+    timed = deltas.timed_entries(
+        frame(spark, entries, "race_id long, constructor_id long, driver_id long, laps long"),
+        frame(spark, laps, "race_id long, driver_id long, lap int, milliseconds long"),
+    )
+    moved = shuffles(timed)
+    assert_same_rows(timed.collect(), expected)
+    assert moved and not any("elapsed" in columns for columns in moved)
+
+
 def test_a_rebuild_replaces_the_stored_zstd_table(spark, tmp_path):
     gaps.build_teammate_deltas(spark, write_entries(tmp_path / "all", ENTRIES), tmp_path / "out")
     rebuilt = gaps.build_teammate_deltas(spark, write_entries(tmp_path / "few", ENTRIES[:2]), tmp_path / "out")
