@@ -8,7 +8,7 @@ import pytest
 
 from samecar.plans import estimates, rankings
 from tests import brute_force, tables
-from tests.support import assert_same_rows, mirrored
+from tests.support import assert_same_rows, mirrored, shuffles
 
 # (driver, rival, laps, gap per lap), one race each. Drivers 1 to 5 beat each other in a circle.
 PAIRINGS = [(1, 2, 3, -50), (2, 3, 4, -40), (3, 4, 2, -70), (4, 5, 5, -30), (1, 5, 3, 60), (7, 8, 1, 10)]
@@ -53,6 +53,16 @@ def test_replayed_trials_start_in_md5_order_and_end_where_three_bubble_sorts_do(
     assert_same_rows(rankings.replay_seeded_trials(spark, root).collect(), expected)
 
 
+def test_replayed_trials_get_their_means_across_blocks_without_being_shuffled(spark, root, monkeypatch):
+    monkeypatch.setattr("samecar.operators.trials.MOST_WORK_PER_TASK", 3 * len(CIRCLE) ** 2)
+    replayed = rankings.replay_seeded_trials(spark, root, trials=10, seed=7)
+    moved, rows = shuffles(replayed), replayed.collect()
+    assert len(rows) == 10 * (len(CIRCLE) + 1)
+    for row in rows:
+        assert row.mean_position == sum(other.final_position for other in rows if other.driver_id == row.driver_id) / 10
+    assert moved and not any(columns & {"trial", "starts", "final_position"} for columns in moved)
+
+
 def test_fewest_upsets_order(spark, root):
     def upsets(order):
         return sum(pair in SLOWER for pair in itertools.combinations(order, 2))
