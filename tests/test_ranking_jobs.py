@@ -2,11 +2,12 @@
 
 import hashlib
 import itertools
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from samecar.plans import estimates, rankings
+from samecar.plans import estimates, inputs, rankings
 from tests import brute_force, tables
 from tests.support import assert_same_rows, mirrored, shuffles
 
@@ -73,6 +74,15 @@ def test_fewest_upsets_order(spark, root):
     assert circle[0].upsets == min(map(upsets, itertools.permutations(CIRCLE)))
 
 
+def test_fewest_upsets_order_shuffles_lap_blocks_once_without_broadcasts(spark, root, settings, monkeypatch):
+    expected = rankings.fewest_upsets_order(spark, root).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(inputs, "save_edges", save := Mock(wraps=inputs.save_edges))
+    assert_same_rows(rankings.fewest_upsets_order(spark, root).collect(), expected)
+    moved = shuffles(save.call_args.args[0])
+    assert moved and not any("elapsed" in columns for columns in moved)
+
+
 def test_rank_all_drivers(spark, root):
     expected = [(1, driver, None if driver == 2 else f"d{driver}", 5, PLACES[driver].mean()) for driver in CIRCLE]
     expected += [(6, 6, "d6", 1, 0.0), (7, 7, "d7", 2, 1.0), (7, 8, "d8", 2, 0.0), (9, 9, None, 1, 0.0)]
