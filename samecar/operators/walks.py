@@ -194,10 +194,14 @@ class HopTable:
         The edges come to the rows: an owner fetches a node's edges once, however many of its chains end there, and
         the rows multiply only after that. Under `joins_within_buckets` they move only if the number of buckets changes.
         """
+        if stored_in != buckets:
+            # Spark redoes a join of two fresh shuffles by all its keys if they have fewer partitions than the session.
+            # That would scatter an owner's rows, and each window after the hop would shuffle them again.
+            rows = materialize_bucketed(rows.repartition(buckets, owner), [owner], buckets)
         fronts = rows.where("moving").select(owner, *self.by, "node").distinct()
         fetched = fronts.join(self._by_node.hint("shuffle_hash"), [*self.by, "node"]).repartition(buckets, owner)
         hops = fetched.selectExpr("*", "true AS moving").drop(*self.by).hint("shuffle_hash")
-        return _hop_along(rows if stored_in == buckets else rows.repartition(buckets, owner), hops, [owner], extra)
+        return _hop_along(rows, hops, [owner], extra)
 
     @cached_property
     def _by_node(self) -> DataFrame:

@@ -8,7 +8,16 @@ import pytest
 from samecar.operators import chains, corridors, panels, search, sweep, walks
 from samecar.plans import matrices, rankings
 from tests import brute_force, tables
-from tests.support import EDGE_SCHEMA, assert_same_rows, frame, mirrored, physical_plan, random_pairings, stored_steps
+from tests.support import (
+    EDGE_SCHEMA,
+    assert_same_rows,
+    frame,
+    mirrored,
+    physical_plan,
+    random_pairings,
+    shuffled_columns,
+    stored_steps,
+)
 
 PAIR_SCHEMA = "from_id long, to_id long, depth int"
 
@@ -286,3 +295,18 @@ def test_panels_kept_in_buckets_equal_brute_force_as_the_buckets_change(spark, a
     assert_groups_equal_brute_force(spark, rows, grouped_pairs(brute_force.adjacency(rows), [1, 2]))
     assert waves.call_count > 1
     assert changes == {-1, 0, 1}
+
+
+@pytest.mark.parametrize(("module", "group"), [(panels, ["heat"]), (search, [])], ids=["panels", "pairs"])
+def test_a_hop_into_fewer_buckets_than_shuffle_partitions_shuffles_no_chains(
+    spark, as_if_large, settings, monkeypatch, module, group
+):
+    settings({"spark.sql.shuffle.partitions": "11"})
+    monkeypatch.setattr(walks, "MOST_SPARE_ROOM", 2)
+    monkeypatch.setattr(module, "task_count", Mock(side_effect=itertools.chain([2, 3], itertools.repeat(2))))
+    changes, steps = bucket_changes(monkeypatch), shuffled_columns(monkeypatch, module)
+    line = frame(spark, mirrored((driver, driver + 1, 5, 10) for driver in range(6)), EDGE_SCHEMA)
+    compared = chains.compare_pairs(line, frame(spark, [(0, 6, 1, 1)], f"{PAIR_SCHEMA}, heat int"), group=group)
+    assert_same_rows(compared.collect(), [(0, 6, 1, 60.0, 6)])
+    assert changes >= {-1, 1}
+    assert not any("chains" in columns for columns in steps[1:])
